@@ -22,8 +22,8 @@ EXTRA_DIRECTIONS = 8
 def embed_vertices(edges: DataFrame, dimensions: int = 16, steps: int = 4) -> DataFrame:
     """Return ``(id, embedding)``: a unit vector per vertex, to be compared by dot product.
 
-    Direction and repeats of edges are ignored. A neighbour weighs less the more links it has,
-    since sharing a hub says little.
+    The direction of edges is ignored. A neighbour weighs less the more links it has, since
+    sharing a hub says little.
     """
     axes = [f"axis_{index}" for index in range(dimensions + EXTRA_DIRECTIONS)]
     averages = [F.expr(f"sum(pull * {axis}) / sum(pull) AS {axis}") for axis in axes]

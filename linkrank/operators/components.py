@@ -94,7 +94,7 @@ def _split_strong(edges: DataFrame, phase: int) -> tuple[Layout, DataFrame, Data
         undecided = labels.where("(upstream = downstream) IS NOT TRUE").join(
             may_be_on_cycle, "id", "semi"
         )
-        leaving = routes.send(undecided).where("forward")
+        leaving = routes.send(undecided).where(ALONG)
         same_class = "upstream <=> dst_upstream AND downstream <=> dst_downstream"
         remaining, measured = checkpoint_measured(
             graph.at_target(leaving, undecided).where(same_class).select("src", "dst"),

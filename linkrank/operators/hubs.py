@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.totals import total
 from linkrank.operators.graph import reverse, with_copies
-from linkrank.operators.layout import laid_out
+from linkrank.operators.layout import Load, laid_out
 from linkrank.operators.lineage import RollingCheckpoint
 
 # A pass multiplies the total by at most the number of edges, so ten unscaled passes stay far
@@ -28,8 +28,8 @@ def hub_authority_scores(edges: DataFrame, iterations: int = 20) -> DataFrame:
     arrived = F.expr("sum(copies * score) AS score")
     with laid_out(links) as graph:
         directions = [
-            graph.routes(links, "out_rows", copies),
-            graph.routes(reverse(links), "in_rows", copies),
+            graph.routes(links, Load.FORWARD, copies),
+            graph.routes(reverse(links), Load.BACKWARD, copies),
         ]
         saves = RollingCheckpoint(keep=2)
         scores = graph.vertices.selectExpr("id", "1D AS score")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.totals import total
 from linkrank.operators.graph import with_copies
-from linkrank.operators.layout import Layout, Routes
+from linkrank.operators.layout import Layout, Load, Routes
 from linkrank.operators.lineage import RollingCheckpoint
 
 
@@ -78,7 +78,7 @@ def transition_routes(graph: Layout) -> Routes:
     unlinked = graph.vertices.where("in_degree = 0").selectExpr("id", "id", "0L")
     return graph.routes(
         with_copies(graph.edges).select("src", "dst", "copies").union(unlinked),
-        "out_rows",
+        Load.FORWARD,
         F.expr("sum(copies / out_degree) AS weight"),
         sources=graph.vertices.select("id", "out_degree"),
     )

@@ -10,32 +10,42 @@ import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.totals import or_zero, total
 from linkrank.operators.graph import degrees
-from linkrank.operators.lineage import checkpoint_measured
+from linkrank.operators.lineage import cached_scan, checkpoint_measured
 from linkrank.operators.skew import SLICE, HotKeys, hot_threshold
 from linkrank.session import session_settings
 
-MIN_TASK_ROWS = 25_000
+MIN_TASK_ROWS = 50_000
 TARGET_TASK_ROWS = 4_000_000
 MAX_TASKS = 100_000
 
-# Adaptive execution would re-cut the partitions that the cached links rely on, and size estimates
-# mean nothing after a few iterations. The other settings shorten the planning of each iteration
-# and let all iterations share their generated code.
 LOOP_SETTINGS = {
+    # Adaptive execution would re-cut the partitions that the cached links rely on.
     "spark.sql.adaptive.enabled": "false",
+    # Size estimates mean nothing after a few iterations, so no plan may depend on them.
     "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    # Ids hardly compress, and the links are decoded in every iteration.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Every iteration is planned anew; these make that quicker and let all share generated code.
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
+class Load(Enum):
+    """How many links a vertex is the source of, if they run with, against or both ways."""
+
+    FORWARD = "out_rows"
+    BACKWARD = "in_rows"
+    TWO_WAY = "out_rows + in_rows"
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """Choose how many tasks share the rows: all cores if that pays, and whole waves beyond."""
     cores = spark.sparkContext.defaultParallelism
@@ -66,35 +76,36 @@ class Layout:
 
     Attributes:
         vertices: the checkpointed result of ``graph.degrees``.
+        heaviest: the greatest load of any vertex, by the name of the ``Load``.
     """
 
     edges: DataFrame
     vertices: DataFrame
     vertex_count: int
     edge_rows: int
-    heaviest_vertex_rows: int
+    heaviest: dict[str, int]
     tasks: int
     cleanup: ExitStack
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows on the executors until the block ends; Spark recomputes lost partitions."""
         self.cleanup.callback(rows.unpersist)
-        return rows.persist()
+        return cached_scan(rows)
 
-    def hot_vertices(self, load: str) -> HotKeys:
-        """Return the vertices whose ``load``, an expression over ``vertices``, is too high."""
-        task_rows = (self.vertex_count + self.edge_rows) / self.tasks
-        if self.heaviest_vertex_rows < hot_threshold(task_rows):
+    def hot_vertices(self, load: Load) -> HotKeys:
+        """Return the vertices with too high a load for one task; usually this runs no job."""
+        link_rows = self.edge_rows * (2 if load is Load.TWO_WAY else 1)
+        task_rows = (self.vertex_count + link_rows) / self.tasks
+        if self.heaviest[load.name] < hot_threshold(task_rows):
             return HotKeys()
-        return HotKeys.among(self.vertices.selectExpr("id", load), task_rows)
+        return HotKeys.among(self.vertices.selectExpr("id", load.value), task_rows)
 
     def routes(
-        self, links: DataFrame, load: str, *merged: Column, sources: DataFrame | None = None
+        self, links: DataFrame, load: Load, *merged: Column, sources: DataFrame | None = None
     ) -> Routes:
         """Partition links by source and cache them.
 
         Args:
-            load: an expression over ``vertices`` that bounds the rows a source has in ``links``.
             merged: aggregates that collapse a pair's rows, which needs no further shuffle.
             sources: per-vertex columns of the source that the aggregates may use.
         """
@@ -105,12 +116,11 @@ class Layout:
             placed = Routes(placed, hot).send(sources)
         if merged:
             placed = placed.groupBy(*key, "dst").agg(*merged)
-        # Messages for one target then meet the partial aggregation back to back.
-        return Routes(self.cache(placed.sortWithinPartitions("dst")), hot)
+        return Routes(self.cache(placed), hot)
 
     def at_target(self, links: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
         """Join links to the per-vertex ``values`` at their target, as ``dst_<name>`` columns."""
-        hot = self.hot_vertices("out_rows + in_rows")
+        hot = self.hot_vertices(Load.TWO_WAY)
         names = ["dst" if name == "id" else f"dst_{name}" for name in values.columns]
         copied = hot.copy(values.toDF(*names), "dst").hint("shuffle_hash")
         dealt = hot.deal(links.drop(SLICE), "dst")
@@ -124,13 +134,14 @@ def laid_out(edges: DataFrame) -> Iterator[Layout]:
     The edges are read here and again for each set of routes, so checkpoint costly ones first.
     Results must be checkpointed inside the block, since its caches are dropped at the end.
     """
-    vertices, size = checkpoint_measured(
+    vertices, measured = checkpoint_measured(
         degrees(edges),
-        F.count("*").alias("vertex_count"),
-        total("out_rows").alias("edge_rows"),
-        or_zero(F.max(F.col("out_rows") + F.col("in_rows"))).alias("heaviest_vertex_rows"),
+        F.expr("count(*) AS vertex_count"),
+        F.expr("coalesce(sum(out_rows), 0) AS edge_rows"),
+        *[F.expr(f"coalesce(max({load.value}), 0) AS {load.name}") for load in Load],
     )
-    tasks = task_count(edges.sparkSession, size["vertex_count"] + size["edge_rows"])
+    vertex_count, edge_rows = measured.pop("vertex_count"), measured.pop("edge_rows")
+    tasks = task_count(edges.sparkSession, vertex_count + edge_rows)
     settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": tasks}
     with session_settings(edges.sparkSession, settings), ExitStack() as cleanup:
-        yield Layout(edges, vertices, **size, tasks=tasks, cleanup=cleanup)
+        yield Layout(edges, vertices, vertex_count, edge_rows, measured, tasks, cleanup)

@@ -1,4 +1,4 @@
-"""Reliable checkpoints: they cut a plan's lineage and outlive the executors that wrote them."""
+"""Keeping intermediate results in ways that survive the loss of executors."""
 
 from collections import deque
 from typing import Any
@@ -26,6 +26,19 @@ def checkpoint_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame,
     return checkpoint(rows.observe(observation, *measures)), observation.get
 
 
+def cached_scan(rows: DataFrame) -> DataFrame:
+    """Persist the rows and return a frame whose whole plan is a scan of that cache.
+
+    Spark finds a cache by comparing plans, which can fail for the renamed copies in a plan that
+    uses the rows several times; it then silently computes them again. The bare scan cannot miss,
+    and is quicker to plan. Lost partitions are still recomputed. Unpersist ``rows`` when done.
+    """
+    spark = rows.sparkSession
+    scan = rows.persist()._jdf.queryExecution().withCachedData()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, scan), spark)
+
+
 class RollingCheckpoint:
     """Checkpoints the successive states of a loop and removes the superseded ones.
 

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import reverse, with_copies
-from linkrank.operators.layout import Layout, Routes, laid_out
+from linkrank.operators.layout import Layout, Load, Routes, laid_out
 from linkrank.operators.lineage import RollingCheckpoint
 
 STEPS_PER_CHECKPOINT = 6
 
 # Conditions on the rows of ``two_way_routes``: along the edges, against them, or either way.
-ALONG = "forward"
-AGAINST = "backward"
+ALONG = "along"
+AGAINST = "NOT along"
 EITHER_WAY = "true"
 
 
@@ -39,14 +39,9 @@ def with_self_links(graph: Layout, links: DataFrame) -> DataFrame:
 
 
 def two_way_routes(graph: Layout) -> Routes:
-    """Cache one row for each direction of every linked pair, flagged by which edges exist."""
+    """Cache every edge twice, once ``along`` its direction and once against it."""
     links = graph.edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, along)")
-    return graph.routes(
-        with_self_links(graph, links),
-        "out_rows + in_rows",
-        F.expr("bool_or(along) AS forward"),
-        F.expr("bool_or(NOT along) AS backward"),
-    )
+    return graph.routes(with_self_links(graph, links), Load.TWO_WAY)
 
 
 def spread_until_settled(
@@ -121,7 +116,7 @@ def nearest_origins(graph: Layout, origins: DataFrame) -> DataFrame:
     # A label is hops * width + the origin's index, so one numeric minimum settles both.
     width = max(len(ids), 1)
     index = F.nullif(F.array_position(listed, F.col("id")), F.lit(0)) - 1
-    routes = graph.routes(with_self_links(graph, graph.edges.select("src", "dst")), "out_rows")
+    routes = graph.routes(with_self_links(graph, graph.edges.select("src", "dst")), Load.FORWARD)
     labels = graph.vertices.select("id", index.alias("label"))
     reached = spread_least(routes, labels, {"label": "true"}, toll=width).state
     return reached.select(
@@ -152,7 +147,7 @@ def peel_dead_ends(edges: DataFrame) -> DataFrame:
             F.expr("bool_or(src != dst) AS lost_link"),
         ]
         return spread_until_settled(
-            graph.routes(backward, "in_rows"),
+            graph.routes(backward, Load.BACKWARD),
             start,
             gathered,
             lambda rows: rows.selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.totals import or_zero
-from linkrank.operators.layout import laid_out
+from linkrank.operators.layout import Load, laid_out
 from linkrank.operators.lineage import RollingCheckpoint, checkpoint
 from linkrank.operators.propagation import with_self_links
 
@@ -90,7 +90,7 @@ def supporter_counts(edges: DataFrame, max_hops: int = 3) -> DataFrame:
     target = F.col("dst").alias("id")
     with laid_out(edges) as graph:
         links = with_self_links(graph, edges.select("src", "dst"))
-        routes = graph.routes(links, "out_rows", F.count("*").alias("copies"))
+        routes = graph.routes(links, Load.FORWARD)
         saves = RollingCheckpoint(keep=max_hops)
         balls = [routes.links.groupBy(target).agg(F.hll_sketch_agg("src", VERTEX_SKETCH_BITS))]
         for _ in range(max_hops - 1):

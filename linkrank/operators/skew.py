@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLICE = "key_slice"
-MIN_HOT_ROWS = 50_000
+MIN_HOT_ROWS = 100_000
 SLICES_PER_TASK = 8
 SAMPLED_ROWS_PER_HOT_KEY = 50
 ONE_TASK_BYTES = 8 * 2**20

@@ -1,9 +1,9 @@
 """Ranking from text files to text files, as one job or stage by stage.
 
 An output prefix is the start of several folder names: ``<prefix>v0`` is the start snapshot,
-``<prefix>v<2i>`` the snapshot after iteration i, ``<prefix>vf`` the final ranking, and
-``<prefix>quarantine`` holds the bad input lines. With ``strict``, a bad line fails the job
-instead. No job replaces an existing output.
+``<prefix>v<2i>`` the snapshot after iteration i, and ``<prefix>vf`` the final ranking. Bad input
+lines go to ``<output>-quarantine``, beside the folder that they were meant for; with ``strict``
+they fail the job instead. No job replaces an existing output.
 """
 
 from dataclasses import replace
@@ -36,13 +36,22 @@ def ranking_path(prefix: str) -> str:
     return f"{prefix}vf"
 
 
-def quarantine_path(prefix: str, kind: str = "lines") -> str:
-    """Name the Parquet table of one kind of bad input."""
-    return f"{prefix}quarantine/{kind}"
+def quarantine_path(output: str, kind: str = "lines") -> str:
+    """Name the table of the bad input that was kept out of an output."""
+    return f"{output.rstrip('/')}-quarantine/{kind}"
 
 
-def _quarantine_beside(output: str) -> str:
-    return quarantine_path(f"{output.rstrip('/')}-")
+def _read_edges(
+    spark: SparkSession, source: str, output: str, comment: str | None, strict: bool
+) -> DataFrame:
+    require_unused(spark, output)
+    quarantine = quarantine_path(output)
+    return read_edge_list(spark, source, comment=comment, strict=strict, quarantine=quarantine)
+
+
+def _read_snapshot(spark: SparkSession, source: str, output: str, strict: bool) -> DataFrame:
+    require_unused(spark, output)
+    return read_state(spark, source, "text", strict=strict, quarantine=quarantine_path(output))
 
 
 def _with_joined_links(state: DataFrame, *columns: str) -> DataFrame:
@@ -60,12 +69,10 @@ def rank_files(
     single_file: bool = False,
 ) -> DataFrame:
     """Rank the edge lists at ``source``; return ``(id, rank, position)`` from the written file."""
-    require_unused(spark, ranking_path(prefix))
-    edges = read_edge_list(
-        spark, source, comment=comment, strict=strict, quarantine=quarantine_path(prefix)
-    )
-    write_ranking(rank(checkpoint(edges), settings), ranking_path(prefix), single_file=single_file)
-    return read_ranking(spark, ranking_path(prefix)).select("id", "rank", "position")
+    output = ranking_path(prefix)
+    edges = checkpoint(_read_edges(spark, source, output, comment, strict))
+    write_ranking(rank(edges, settings), output, single_file=single_file)
+    return read_ranking(spark, output).select("id", "rank", "position")
 
 
 def ingest(
@@ -82,18 +89,14 @@ def ingest(
     Only sources get a line, though N counts all vertices. Edges whose ids hold a delimiter of
     the snapshot format are bad input.
     """
-    require_unused(spark, snapshot_path(prefix, 0))
-    parsed = read_edge_list(
-        spark, source, comment=comment, strict=strict, quarantine=quarantine_path(prefix)
-    )
+    output = snapshot_path(prefix, 0)
+    parsed = checkpoint(_read_edges(spark, source, output, comment, strict))
     is_writable = ~holds_delimiter(F.col("src")) & ~holds_delimiter(F.col("dst"))
-    edges = screen(
-        checkpoint(parsed), is_writable, "id holds @ or ,", strict, quarantine_path(prefix, "edges")
-    )
+    edges = screen(parsed, is_writable, "id holds @ or ,", strict, quarantine_path(output, "edges"))
     vertex_count = settings.vertex_count or max(vertices(edges).count(), 1)
     state = steps.initial_ranks(adjacency(edges), replace(settings, vertex_count=vertex_count))
-    write_state(state, snapshot_path(prefix, 0), "text")
-    return _with_joined_links(read_state(spark, snapshot_path(prefix, 0), "text"), "id", "rank")
+    write_state(state, output, "text")
+    return _with_joined_links(read_state(spark, output, "text"), "id", "rank")
 
 
 def spread_and_damp(
@@ -105,8 +108,7 @@ def spread_and_damp(
     strict: bool = False,
 ) -> DataFrame:
     """Write the damped successor of a snapshot; return ``(id, inbound, rank, links)``."""
-    require_unused(spark, output)
-    state = read_state(spark, source, "text", strict=strict, quarantine=_quarantine_beside(output))
+    state = _read_snapshot(spark, source, output, strict)
     damped = steps.damp(steps.spread(checkpoint(state)), settings)
     write_state(damped, output, "text")
     return _with_joined_links(damped, "id", "inbound", "rank")
@@ -121,8 +123,7 @@ def restore_leak(
     strict: bool = False,
 ) -> DataFrame:
     """Write a damped snapshot with its leak restored; return ``(id, damped, rank, links)``."""
-    require_unused(spark, output)
-    state = read_state(spark, source, "text", strict=strict, quarantine=_quarantine_beside(output))
+    state = _read_snapshot(spark, source, output, strict)
     restored = steps.redistribute(state, settings)
     write_state(restored, output, "text")
     return _with_joined_links(restored, "id", "damped", "rank")
@@ -132,8 +133,7 @@ def report(
     spark: SparkSession, source: str, output: str, *, strict: bool = False, single_file: bool = False
 ) -> DataFrame:
     """Write a snapshot's ranking; return ``(position, id, rank)`` from the written file."""
-    require_unused(spark, output)
-    state = read_state(spark, source, "text", strict=strict, quarantine=_quarantine_beside(output))
+    state = _read_snapshot(spark, source, output, strict)
     write_ranking(checkpoint(steps.ranks_of(state)), output, single_file=single_file)
     return read_ranking(spark, output)
 
@@ -156,10 +156,8 @@ def resume(
     if not 0 <= iteration <= settings.iterations:
         raise ValueError(f"iteration must lie between 0 and {settings.iterations}, not {iteration}")
     last_snapshot = snapshot_path(prefix, settings.iterations)
-    require_unused(spark, last_snapshot, ranking_path(prefix))
-    state = checkpoint(
-        read_state(spark, source, "text", strict=strict, quarantine=quarantine_path(prefix))
-    )
+    require_unused(spark, last_snapshot)
+    state = checkpoint(_read_snapshot(spark, source, ranking_path(prefix), strict))
     edges = steps.edges_of(state).select("src", "dst")
     start = state.groupBy("id").agg(F.sum("rank").alias("rank"))
     ranks = rank(edges, replace(settings, iterations=settings.iterations - iteration), start)
@@ -177,17 +175,11 @@ def convert_edges(
     strict: bool = False,
 ) -> DataFrame:
     """Store edge lists as a Parquet table of ``(src, dst)`` and return it."""
-    require_unused(spark, output)
-    edges = read_edge_list(
-        spark, source, comment=comment, strict=strict, quarantine=_quarantine_beside(output)
-    )
-    return write_table(edges, output)
+    return write_table(_read_edges(spark, source, output, comment, strict), output)
 
 
 def convert_snapshot(
     spark: SparkSession, source: str, output: str, *, strict: bool = False
 ) -> DataFrame:
     """Store a text snapshot as a Parquet table of ``(id, rank, links)`` and return it."""
-    require_unused(spark, output)
-    state = read_state(spark, source, "text", strict=strict, quarantine=_quarantine_beside(output))
-    return write_table(state, output)
+    return write_table(_read_snapshot(spark, source, output, strict), output)

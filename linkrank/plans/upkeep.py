@@ -64,9 +64,8 @@ def merge_link_changes(spark: SparkSession, data_dir: str, output: str | None =
     output = output or fresh_folder(spark, "merged")
     links = VersionedTable(spark, f"{output}/links")
     stored = links.read() if links.exists() else changes.crawl_states(crawl_edges(spark, data_dir))
-    quarantine = VersionedTable(spark, f"{output}/quarantine").next_folder()
     feed = read_table(spark, data_dir, "link_changes")
-    reports = screen(feed, changes.is_report(), "not a report", quarantine=quarantine)
+    reports = screen(feed, changes.is_report(), "not a report", quarantine=f"{output}/quarantine")
     merged = links.replace(changes.apply_reports(stored, reports))
     return merged.where("copies > 0").selectExpr(
         "src", "dst", "copies", "change_id AS last_change_id"

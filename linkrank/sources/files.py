@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -14,11 +14,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def require_unused(spark: SparkSession, *paths: str) -> None:
+def require_unused(spark: SparkSession, path: str) -> None:
     """Fail before any work is done if an output is already there; outputs are never replaced."""
-    for path in paths:
-        if exists(spark, path):
-            raise FileExistsError(f"output {path} already exists")
+    if exists(spark, path):
+        raise FileExistsError(f"output {path} already exists")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

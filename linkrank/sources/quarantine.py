@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 
 from linkrank.errors import BadInputError
+from linkrank.sources.stored import VersionedTable
 
 
 def screen(
@@ -18,8 +19,8 @@ def screen(
         is_good: the test, which must never be null.
         fault: what to call a bad row in the error message.
         strict: raise ``BadInputError`` if any row is bad.
-        quarantine: a new folder that receives the bad rows as Parquet. Without it, and without
-            ``strict``, they are passed over and no extra scan is made.
+        quarantine: the path of a ``VersionedTable`` that gets each run's bad rows. Without it,
+            and without ``strict``, they are passed over and no extra scan is made.
     """
     bad_rows = rows.where(~is_good)
     if strict:
@@ -27,5 +28,5 @@ def screen(
         if example is not None:
             raise BadInputError(f"{fault}: {example.asDict()}")
     elif quarantine is not None:
-        bad_rows.write.parquet(quarantine)
+        VersionedTable(rows.sparkSession, quarantine).replace(bad_rows)
     return rows.where(is_good)

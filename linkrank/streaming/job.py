@@ -52,9 +52,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """Return the result so far; at least one batch must have been stored."""
 
-    def quarantine_folder(self, batch_id: int) -> str:
-        """Name a new folder for the bad rows of a batch."""
-        return self.quarantine.part(batch_part(batch_id)).next_folder()
+    def quarantine_path(self, batch_id: int) -> str:
+        """Name the table for the bad rows of a batch."""
+        return self.quarantine.part(batch_part(batch_id)).path
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"``, or else until the input is used up."""

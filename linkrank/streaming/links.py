@@ -22,7 +22,7 @@ class EdgeFiles(StreamJob):
         self.edges = BatchTable(spark, f"{output}/edges", link_counts)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        edges = parse_edges(batch, quarantine=self.quarantine_folder(batch_id))
+        edges = parse_edges(batch, quarantine=self.quarantine_path(batch_id))
         self.edges.add(batch_id, link_counts(edges))
 
     def read(self) -> DataFrame:
@@ -37,7 +37,7 @@ class LinkUpserts(StreamJob):
         self.links = BatchTable(spark, f"{output}/links", changes.latest_states)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        quarantine = self.quarantine_folder(batch_id)
+        quarantine = self.quarantine_path(batch_id)
         reports = screen(batch, changes.is_report(), "not a report", quarantine=quarantine)
         self.links.add(batch_id, changes.latest_states(reports))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkrank.sources.stored import VersionedTable
 from linkrank.sources.tables import COLUMNS, table_path
 
 
@@ -43,6 +44,10 @@ def by_id(result: DataFrame, column: str = "rank") -> dict:
     return dict(rows)
 
 
+def stored(spark: SparkSession, path: Path | str) -> DataFrame:
+    return VersionedTable(spark, str(path)).read()
+
+
 def write_lines(folder: Path, name: str, lines: Iterable[str]) -> str:
     folder.mkdir(exist_ok=True)
     (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")

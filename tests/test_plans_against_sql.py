@@ -1,0 +1,42 @@
+"""Every job whose result SQL can state, against DuckDB: on a sample, odd rows and no rows."""
+
+import pytest
+
+from linkrank.plans import (
+    common_sql,
+    rankings,
+    rankings_sql,
+    reports,
+    reports_sql,
+    stages,
+    stages_sql,
+    upkeep,
+    upkeep_sql,
+)
+from tests.support import assert_matches_sql
+
+CASES = [
+    pytest.param(getattr(jobs, name.lower()), statement, id=name.lower())
+    for jobs, statements in [
+        (rankings, rankings_sql),
+        (reports, reports_sql),
+        (stages, stages_sql),
+        (upkeep, upkeep_sql),
+    ]
+    for name, statement in vars(statements).items()
+    if name[0].isupper() and not hasattr(common_sql, name)
+]
+
+pytestmark = pytest.mark.parametrize(("job", "statement"), CASES)
+
+
+def test_on_a_sample(spark, small_crawl, job, statement):
+    assert_matches_sql(job(spark, small_crawl), small_crawl, statement)
+
+
+def test_on_odd_and_skewed_rows(spark, odd_crawl, as_if_large, job, statement):
+    assert_matches_sql(job(spark, odd_crawl), odd_crawl, statement)
+
+
+def test_on_empty_tables(spark, empty_crawl, job, statement):
+    assert_matches_sql(job(spark, empty_crawl), empty_crawl, statement)
