@@ -65,7 +65,11 @@ COMMANDS: dict[str, tuple[Callable, str, str]] = {
         "store edge lists as Parquet",
         "source output --no-comments",
     ),
-    "convert-snapshot": (text_jobs.convert_snapshot, "store a snapshot as Parquet", "source output"),
+    "convert-snapshot": (
+        text_jobs.convert_snapshot,
+        "store a text snapshot as Parquet",
+        "source output",
+    ),
 }
 
 SETTING_NAMES = ("damping", "iterations", "vertex_count")

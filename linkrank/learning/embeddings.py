@@ -40,7 +40,8 @@ def embed_vertices(edges: DataFrame, dimensions: int = 16, steps: int = 4) -> Da
         points = checkpoint(points.select("id", F.array(*axes).alias("point")))
 
     if graph.vertex_count < 2:
-        return points.select("id", F.array_repeat(F.lit(dimensions**-0.5), dimensions).alias("embedding"))
+        any_unit_vector = F.array_repeat(F.lit(dimensions**-0.5), dimensions)
+        return points.select("id", any_unit_vector.alias("embedding"))
     points = points.withColumn("point", array_to_vector(F.col("point")))
     reduction = Pipeline(
         stages=[

@@ -6,8 +6,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import degrees, neighbours
-from linkrank.operators.lineage import checkpoint
+from linkrank.operators.graph import degrees, edge_ends, neighbours
+from linkrank.operators.lineage import materialize
 from linkrank.operators.skew import lookup_end
 
 # Aggregates over a vertex's rows of ``graph.neighbours``. The neighbour is ``src``, so
@@ -45,10 +45,11 @@ def vertex_features(edges: DataFrame, evidence: Evidence) -> DataFrame:
 
     A vertex is not its own neighbour, so its own label never leaks into its features.
     """
-    described = checkpoint(degrees(edges).join(evidence.known, "id", "left"))
+    described = materialize(degrees(edges).join(evidence.known, "id", "left"))
     features = LINK_FEATURES | evidence.features
+    both_ends = edge_ends(edges).selectExpr("id AS src")
     aggregated = (
-        lookup_end(neighbours(edges), described, "src")
+        lookup_end(neighbours(edges), described, "src", keys_like=both_ends)
         .groupBy(F.col("dst").alias("id"))
         .agg(*[F.expr(f"{formula} AS {name}") for name, formula in features.items()])
     )
@@ -56,4 +57,4 @@ def vertex_features(edges: DataFrame, evidence: Evidence) -> DataFrame:
     table = described.join(aggregated, "id", "left").selectExpr(
         *evidence.known.columns, f"array({values}) AS features"
     )
-    return checkpoint(table).withColumn("features", array_to_vector(F.col("features")))
+    return materialize(table).withColumn("features", array_to_vector(F.col("features")))

@@ -16,33 +16,44 @@ from pyspark.sql import functions as F
 from linkrank.functions.chance import uniform_draw
 from linkrank.functions.totals import total
 from linkrank.operators.graph import degrees
-from linkrank.operators.lineage import checkpoint, checkpoint_measured
+from linkrank.operators.lineage import materialize, materialize_measured
 from linkrank.operators.ordering import best_first, top_per_group, with_positions
-from linkrank.operators.skew import lookup, lookup_end
-from linkrank.operators.walks import number_slots, pick_slots
+from linkrank.operators.skew import lookup, lookup_ends
+from linkrank.operators.walks import Slots, number_slots, pick_slots
 
 SIGNALS = ("paths", "links_back", "popularity")
 WALKS_PER_LINK = 4
 
 
-def _path_evidence(links: DataFrame, vertices: DataFrame) -> DataFrame:
+def _direct_evidence(links: DataFrame) -> DataFrame:
+    return links.selectExpr(
+        "stack(2, src, dst, 1, 0, dst_in_degree, dst, src, 0, 1, src_in_degree)"
+        " AS (src, dst, linked, links_back, popularity)",
+        "dst_out_degree",
+    ).where("linked = 1 OR dst_out_degree > 0")
+
+
+def _path_evidence(slots: Slots) -> DataFrame:
     """Continue each link by a few random ones; a path through a busy vertex counts for less."""
-    slots = number_slots(links)
-    middles = slots.spans.join(vertices, "id").selectExpr(
-        "id AS dst", "first_slot", "slot_count", "1 / (in_degree + out_degree) AS paths"
+    first_links = slots.edges.selectExpr(
+        "src", "dst", "1 / (dst_in_degree + dst_out_degree) AS paths"
     )
-    walks = pick_slots(lookup(links, middles, "dst"), F.lit(WALKS_PER_LINK), uniform_draw("src", "dst"))
-    ends = slots.edges.select("slot", "dst")
-    return lookup(walks.select("src", "slot", "paths"), ends, "slot").drop("slot")
+    at_middle = lookup(first_links, slots.spans.withColumnRenamed("id", "dst"), "dst")
+    walks = pick_slots(at_middle, F.lit(WALKS_PER_LINK), uniform_draw("src", "dst"))
+    second_links = slots.edges.selectExpr("slot", "dst", "dst_in_degree AS popularity")
+    return lookup(walks.select("src", "slot", "paths"), second_links, "slot")
 
 
-def _popular_candidates(vertices: DataFrame, k: int) -> DataFrame:
+def _popular_candidates(links: DataFrame, vertices: DataFrame, k: int) -> DataFrame:
     """Offer each source so many popular vertices that ``k`` remain without it and its targets."""
-    by_popularity = with_positions(vertices.select("id", "in_degree"), best_first("in_degree"))
-    wanted = vertices.where("out_degree > 0").selectExpr(
-        "id AS src", f"explode(sequence(1L, {k} + 1 + out_degree)) AS position"
+    in_the_way = F.expr(f"count_if(dst_position <= {k} + 1 + src_out_degree) AS in_the_way")
+    wanted = (
+        links.groupBy("src")
+        .agg(in_the_way)
+        .selectExpr("src", f"explode(sequence(1L, {k} + 1 + in_the_way)) AS position")
     )
-    return lookup(wanted, by_popularity.selectExpr("position", "id AS dst"), "position").drop("position")
+    popular = vertices.selectExpr("position", "id AS dst", "in_degree AS popularity")
+    return lookup(wanted, popular, "position")
 
 
 def _least_squares_sums() -> list[Column]:
@@ -64,23 +75,24 @@ def _fit(sums: dict[str, float]) -> Column:
 
 def suggest_links(edges: DataFrame, k: int = 10) -> DataFrame:
     """Return ``(src, dst, position)``: for each source, ``k`` other vertices it has no edge to."""
-    links = checkpoint(edges.select("src", "dst").distinct())
-    vertices = checkpoint(degrees(links))
-    evidence = links.selectExpr(
-        "stack(2, src, dst, 1, 0, dst, src, 0, 1) AS (src, dst, linked, links_back)"
+    distinct = materialize(edges.select("src", "dst").distinct())
+    vertices = with_positions(
+        degrees(distinct).select("id", "in_degree", "out_degree"), best_first("in_degree")
     )
-    for more in (_path_evidence(links, vertices), _popular_candidates(vertices, k)):
+    vertices = materialize(vertices)
+    slots = number_slots(lookup_ends(distinct, vertices))
+    evidence = _direct_evidence(slots.edges)
+    for more in (_path_evidence(slots), _popular_candidates(slots.edges, vertices, k)):
         evidence = evidence.unionByName(more, allowMissingColumns=True)
-    pairs = (
+    candidates, sums = materialize_measured(
         evidence.where("src != dst")
         .groupBy("src", "dst")
-        .agg(*[total(name).alias(name) for name in ("linked", "links_back", "paths")])
-    )
-    described = lookup_end(pairs, vertices.select("id", "in_degree"), "dst", keys_like=evidence)
-    candidates, sums = checkpoint_measured(
-        described.withColumnRenamed("dst_in_degree", "popularity"), *_least_squares_sums()
+        .agg(
+            *[total(name).alias(name) for name in ("linked", "links_back", "paths")],
+            F.max("popularity").alias("popularity"),
+        ),
+        *_least_squares_sums(),
     )
     order = [_fit(sums).desc(), *best_first("popularity", "dst")]
     best = top_per_group(candidates.where("linked = 0"), "src", order, k)
-    sources = vertices.where("out_degree > 0").selectExpr("id AS src")
-    return best.join(sources, "src", "semi").select("src", "dst", "position")
+    return best.select("src", "dst", "position")

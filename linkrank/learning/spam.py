@@ -22,9 +22,9 @@ def spam_scores(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """
     table = vertex_features(edges, Evidence(labels, JUDGED_NEIGHBOURS))
     training = table.where("is_spam IS NOT NULL").selectExpr("features", "double(is_spam) AS label")
-    spam_rate = training.agg(F.avg("label")).first()[0]
-    if spam_rate in (None, 0, 1):
-        return table.select("id", F.lit(0.5 if spam_rate is None else spam_rate).alias("spam_score"))
+    spam_rate = training.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
+    if spam_rate in (0, 1):
+        return table.select("id", F.lit(spam_rate).alias("spam_score"))
     learner = GeneralizedLinearRegression(
         family="binomial", regParam=1e-3, maxIter=8, tol=1e-2, predictionCol="spam_score"
     )

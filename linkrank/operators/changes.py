@@ -51,7 +51,8 @@ def apply_reports(states: DataFrame, reports: DataFrame) -> DataFrame:
 
 def copy_differences(states: DataFrame, reports: DataFrame) -> DataFrame:
     """Return ``(src, dst, copies)``: by how much the reports change each pair's edges."""
-    rows = states.withColumn("is_stored", F.lit(True)).unionByName(reports, allowMissingColumns=True)
+    stored = states.withColumn("is_stored", F.lit(True))
+    rows = stored.unionByName(reports, allowMissingColumns=True)
     after = F.max(_by_recency())["copies"]
     before = F.max(F.when(F.col("is_stored"), _by_recency()))["copies"]
     return rows.groupBy("src", "dst").agg((after - or_zero(before)).alias("copies"))

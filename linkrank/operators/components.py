@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from linkrank.operators.layout import Layout, Routes, laid_out
-from linkrank.operators.lineage import checkpoint, checkpoint_measured
+from linkrank.operators.lineage import checkpoint_measured, materialize
 from linkrank.operators.propagation import AGAINST, ALONG, EITHER_WAY, spread_least, two_way_routes
 from linkrank.operators.skew import lookup, lookup_ends
 
@@ -43,10 +43,10 @@ def _weak_labels(edges: DataFrame, depth: int) -> DataFrame:
     if spread.settled:
         return spread.state
     between = lookup_ends(edges, spread.state).selectExpr("src_label AS src", "dst_label AS dst")
-    merged = _weak_labels(checkpoint(between.where("src != dst").distinct()), depth + 1)
+    merged = _weak_labels(materialize(between.where("src != dst").distinct()), depth + 1)
     roots = name_components(merged).selectExpr("id AS label", "component AS root")
     relabelled = lookup(spread.state, roots, "label", "left")
-    return checkpoint(relabelled.selectExpr("id", "coalesce(root, label) AS label"))
+    return materialize(relabelled.selectExpr("id", "coalesce(root, label) AS label"))
 
 
 def weakly_connected(edges: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
 
 def flag_traps(edges: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``is_trap``: the vertex's component has an edge inside it and none leaving it."""
-    components = checkpoint(components)
+    components = materialize(components)
     traps = (
         lookup_ends(edges, components.select("id", "component"))
         .groupBy(F.col("src_component").alias("component"))

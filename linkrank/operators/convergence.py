@@ -36,7 +36,7 @@ def _run_until(
     per stride, and a stride ends at the latest where that bound promises success.
     """
     if tolerance < MIN_TOLERANCE or damping >= 1:
-        raise ValueError(f"convergence needs a tolerance of {MIN_TOLERANCE} or more and damping < 1")
+        raise ValueError(f"convergence needs tolerance >= {MIN_TOLERANCE} and damping < 1")
     run = rank_iterations(graph, RankSettings(damping), start, keep=MAX_STRIDE + 1)
     recent = list(islice(run, 3))
     while (change := _total_change(*recent[-2:])) >= tolerance:
@@ -86,6 +86,27 @@ def refresh(
         return _run_until(graph, tolerance, damping, start)[-1].ranks
 
 
+def error_bounds(
+    edges: DataFrame, ranks: DataFrame, damping: float = DEFAULTS.damping
+) -> DataFrame:
+    """Return one row that brackets the distance of ``(id, rank)`` from the fixed point.
+
+    ``residual`` is the total change that one iteration makes. As an iteration shrinks distances by
+    the damping factor, the total error lies between ``min_error`` and ``max_error``. The ranks are
+    first fitted to the graph as in ``refresh``.
+    """
+    with laid_out(edges) as graph:
+        run = rank_iterations(graph, RankSettings(damping), _warm_start(graph, ranks))
+        changes = _changes(*islice(run, 2))
+    residual = total("change")
+    return changes.agg(
+        F.count("*").alias("vertex_count"),
+        residual.alias("residual"),
+        (residual / (1 + damping)).alias("min_error"),
+        F.least(F.try_divide(residual, F.lit(1 - damping)), F.lit(2.0)).alias("max_error"),
+    )
+
+
 def preview_top(
     edges: DataFrame, k: int = 100, relative_error: float = 0.15, settings: RankSettings = DEFAULTS
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.totals import or_zero, total
-from linkrank.operators.lineage import checkpoint, checkpoint_measured
+from linkrank.operators.lineage import materialize, materialize_measured
 from linkrank.operators.skew import lookup
 
 
@@ -47,7 +47,7 @@ def correlations(observations: DataFrame) -> DataFrame:
     splits a value, yet stays small, since one ``x`` has at most one cell per ``y``. Places and
     pairs are then counted inside each range, and between ranges from the ranges' totals.
     """
-    cells, overall = checkpoint_measured(
+    cells, overall = materialize_measured(
         observations.groupBy("x", "y")
         .agg(F.count("*").cast("double").alias("n"))
         .repartitionByRange("x")
@@ -57,7 +57,7 @@ def correlations(observations: DataFrame) -> DataFrame:
         F.expr("try_divide(sum(n * y), sum(n)) AS y_mean"),
     )
     count = overall["count"]
-    y_values, y_measured = checkpoint_measured(
+    y_values, y_measured = materialize_measured(
         cells.groupBy("y")
         .agg(F.sum("n").alias("y_ties"))
         .withColumn("y_index", _before(F.lit(1), within=[], by="y"))
@@ -70,7 +70,7 @@ def correlations(observations: DataFrame) -> DataFrame:
         .select("part", _before("n", within=[], by="part").alias("offset"))
     )
     up_to_x = Window.partitionBy("part").orderBy("x")
-    placed = checkpoint(
+    placed = materialize(
         lookup(cells, y_values, "y")
         .join(offsets, "part")
         .withColumn("x_ties", F.sum("n").over(up_to_x.rangeBetween(0, 0)))

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.totals import total
 from linkrank.operators.graph import degrees, link_counts, neighbours, out_degrees, with_copies
-from linkrank.operators.lineage import checkpoint
-from linkrank.operators.ordering import best_first, top_per_group
+from linkrank.operators.lineage import materialize
+from linkrank.operators.ordering import best_first, top_per_group, with_positions
 from linkrank.operators.skew import lookup, lookup_end
 from linkrank.operators.steps import edge_shares, sum_inbound
 from linkrank.settings import DEFAULTS
 
 
-def mass_balance(edges: DataFrame, ranks: DataFrame, damping: float = DEFAULTS.damping) -> DataFrame:
+def mass_balance(
+    edges: DataFrame, ranks: DataFrame, damping: float = DEFAULTS.damping
+) -> DataFrame:
     """Return one row: where the ranks' mass lies, and how much the next iteration would leak."""
     is_vertex = F.col("out_degree").isNotNull()
     masses = (
@@ -63,7 +65,7 @@ def flow_between_sites(edges: DataFrame, ranks: DataFrame, sites: DataFrame) ->
     """Return ``(src_site, dst_site, edge_count, flow, inflow_share)`` for ``(id, site_id)``."""
     sources = sites.join(edge_shares(edges, ranks), "id", "left")
     with_source = lookup_end(with_copies(edges), sources, "src")
-    flows = checkpoint(
+    flows = materialize(
         lookup_end(with_source, sites, "dst", keys_like=edges)
         .groupBy(F.col("src_site_id").alias("src_site"), F.col("dst_site_id").alias("dst_site"))
         .agg(
@@ -75,3 +77,17 @@ def flow_between_sites(edges: DataFrame, ranks: DataFrame, sites: DataFrame) ->
     return lookup(flows, inflows, "dst_site").select(
         *flows.columns, F.try_divide("flow", "inflow").alias("inflow_share")
     )
+
+
+def unknown_targets(edges: DataFrame, ranks: DataFrame, known: DataFrame) -> DataFrame:
+    """Return ``(position, id, in_degree, inbound)`` for targets not ``known``, most rank first."""
+    outward = lookup_end(with_copies(edges), known.select("id"), "dst", "anti")
+    waiting = (
+        lookup_end(outward, edge_shares(edges, ranks), "src", "left", keys_like=edges)
+        .groupBy(F.col("dst").alias("id"))
+        .agg(
+            F.sum("copies").alias("in_degree"),
+            total(F.col("src_share") * F.col("copies")).alias("inbound"),
+        )
+    )
+    return with_positions(waiting, best_first("inbound")).select("position", *waiting.columns)

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.totals import total
-from linkrank.operators.ordering import with_positions
-from linkrank.operators.skew import find_hot_keys, lookup_end, lookup_ends
+from linkrank.operators.skew import find_hot_keys, lookup_end
 
 
 def has_both_ends() -> Column:
@@ -18,6 +17,13 @@ def with_copies(edges: DataFrame) -> DataFrame:
     return edges if "copies" in edges.columns else edges.selectExpr("*", "1L AS copies")
 
 
+def single_edges(edges: DataFrame) -> DataFrame:
+    """Return one ``(src, dst)`` row for each copy of an edge."""
+    if "copies" in edges.columns:
+        return edges.selectExpr("src", "explode(array_repeat(dst, int(copies))) AS dst")
+    return edges.select("src", "dst")
+
+
 def link_counts(edges: DataFrame) -> DataFrame:
     """Collapse repeats into one ``(src, dst, copies)`` row per pair."""
     return with_copies(edges).groupBy("src", "dst").agg(F.sum("copies").alias("copies"))
@@ -90,7 +96,7 @@ def unordered_pairs(edges: DataFrame) -> DataFrame:
 
 
 def neighbours(edges: DataFrame) -> DataFrame:
-    """Return ``(src, dst, forward, backward)`` both ways round for different linked vertices.
+    """Return ``(src, dst, forward, backward)`` in both directions for different linked vertices.
 
     ``forward`` counts the edges from ``src`` to ``dst`` and ``backward`` the opposite ones; one
     of the two may be 0.
@@ -107,18 +113,16 @@ def adjacency(edges: DataFrame) -> DataFrame:
     Only snapshots need this shape; ranking works on edge rows. The links of a hot source are
     sorted in ranges by many tasks, leaving one task just the joining of the finished runs.
     """
-    if "copies" in edges.columns:
-        edges = edges.selectExpr("src", "explode(array_repeat(dst, int(copies))) AS dst")
-    edges = edges.selectExpr("src AS id", "dst")
+    edges = single_edges(edges).selectExpr("src AS id", "dst")
     sorted_targets = F.sort_array(F.collect_list("dst")).alias("links")
     hot = find_hot_keys(edges, "id")
     if not hot:
         return edges.groupBy("id").agg(sorted_targets)
 
-    marked = hot.mark(edges, "id")
-    ordinary = marked.where("slices IS NULL").groupBy("id").agg(sorted_targets)
+    is_hot = hot.slice_count("id") > 1
+    ordinary = edges.where(~is_hot).groupBy("id").agg(sorted_targets)
     runs = (
-        marked.where("slices IS NOT NULL")
+        edges.where(is_hot)
         .withColumn("origin", F.spark_partition_id())
         .repartitionByRange("id", "dst", "origin")
         .withColumn("run", F.spark_partition_id())
@@ -127,16 +131,3 @@ def adjacency(edges: DataFrame) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("run", "links")))
     return ordinary.union(runs.groupBy("id").agg(F.flatten(in_order["links"])))
-
-
-def number_vertices(edges: DataFrame) -> DataFrame:
-    """Return ``(id, vertex_no)``, numbering the vertices from 0 in id order."""
-    return with_positions(vertices(edges), ["id"]).selectExpr("id", "position - 1 AS vertex_no")
-
-
-def encode_edges(edges: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Replace both ends of every edge by their ``vertex_no``."""
-    others = [name for name in edges.columns if name not in ("src", "dst")]
-    return lookup_ends(edges, numbers).selectExpr(
-        "src_vertex_no AS src", "dst_vertex_no AS dst", *others
-    )

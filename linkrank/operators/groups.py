@@ -50,8 +50,10 @@ def _trails(edges: DataFrame, members: DataFrame, settings: RankSettings) -> Dat
             steps.append(saves.save(moved)[0])
 
         tagged = [held.selectExpr("*", f"{step} AS step") for step, held in enumerate(steps)]
-        trail = ", ".join(f"sum(held) FILTER (WHERE step = {step})" for step in range(len(steps)))
-        trails = reduce(DataFrame.union, tagged).groupBy("id").agg(F.expr(f"array({trail}) AS trail"))
+        by_step = ", ".join(f"sum(held) FILTER (WHERE step = {step})" for step in range(len(steps)))
+        trail = F.expr(f"array({by_step}) AS trail")
+        # The steps are partitioned alike, so their union is grouped without a shuffle.
+        trails = reduce(DataFrame.union, tagged).groupBy("id").agg(trail)
         result = checkpoint(trails.join(members, "id"))
         saves.clear()
         return result

@@ -120,7 +120,7 @@ class Layout:
 
     def at_target(self, links: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
         """Join links to the per-vertex ``values`` at their target, as ``dst_<name>`` columns."""
-        hot = self.hot_vertices(Load.TWO_WAY)
+        hot = self.hot_vertices(Load.BACKWARD)
         names = ["dst" if name == "id" else f"dst_{name}" for name in values.columns]
         copied = hot.copy(values.toDF(*names), "dst").hint("shuffle_hash")
         dealt = hot.deal(links.drop(SLICE), "dst")
@@ -128,11 +128,14 @@ class Layout:
 
 
 @contextmanager
-def laid_out(edges: DataFrame) -> Iterator[Layout]:
+def laid_out(edges: DataFrame, extra_rows: int = 0) -> Iterator[Layout]:
     """Measure a graph and tune the session to iterate on it, for the length of the block.
 
-    The edges are read here and again for each set of routes, so checkpoint costly ones first.
+    The edges are read here and again for each set of routes, so materialize costly ones first.
     Results must be checkpointed inside the block, since its caches are dropped at the end.
+
+    Args:
+        extra_rows: the size of a state that has more than one row per vertex.
     """
     vertices, measured = checkpoint_measured(
         degrees(edges),
@@ -141,7 +144,7 @@ def laid_out(edges: DataFrame) -> Iterator[Layout]:
         *[F.expr(f"coalesce(max({load.value}), 0) AS {load.name}") for load in Load],
     )
     vertex_count, edge_rows = measured.pop("vertex_count"), measured.pop("edge_rows")
-    tasks = task_count(edges.sparkSession, vertex_count + edge_rows)
+    tasks = task_count(edges.sparkSession, vertex_count + edge_rows + extra_rows)
     settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": tasks}
     with session_settings(edges.sparkSession, settings), ExitStack() as cleanup:
         yield Layout(edges, vertices, vertex_count, edge_rows, measured, tasks, cleanup)

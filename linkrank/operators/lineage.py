@@ -1,29 +1,67 @@
-"""Keeping intermediate results in ways that survive the loss of executors."""
+"""Keeping intermediate results in ways that survive the loss of executors.
+
+Lineage is cut in two ways, both into the shared folder. A *checkpoint* starts quickly and
+remembers its partitioning, which suits the per-vertex state of a loop. A *materialized* Parquet
+table is smaller, far quicker to scan and tells the optimizer its true size, which suits edges and
+anything read several times.
+"""
 
 from collections import deque
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from linkrank.session import shared_folder
+from linkrank.session import fresh_folder, shared_folder
 from linkrank.sources import files
+from linkrank.sources.stored import write_table
+
+Measured = tuple[DataFrame, dict[str, Any]]
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared folder."""
+    """Compute the rows now and keep them as a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the rows and take named aggregates of them in the same pass.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them as a table until the application ends."""
+    folder = fresh_folder(rows.sparkSession, "scratch")
+    stored = write_table(rows, folder)
+    files.remove_own_folder_at_exit(rows.sparkSession, folder)
+    return stored
 
-    The aggregates are taken in the job's last stage, where Spark counts a retried task once.
-    """
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows now and keep them as a table until the ``with`` block ends."""
+    folder = fresh_folder(rows.sparkSession, "scratch")
+    try:
+        yield write_table(rows, folder)
+    finally:
+        files.remove_own_folder(rows.sparkSession, folder)
+
+
+def _measuring(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: tuple[Column, ...]
+) -> Measured:
+    """Observe the rows in the last stage of the job, where Spark counts a retried task once."""
     if not measures:
-        return checkpoint(rows), {}
+        return keep(rows), {}
     observation = Observation()
-    return checkpoint(rows.observe(observation, *measures)), observation.get
+    return keep(rows.observe(observation, *measures)), observation.get
+
+
+def checkpoint_measured(rows: DataFrame, *measures: Column) -> Measured:
+    """Checkpoint the rows and take named aggregates of them in the same pass."""
+    return _measuring(checkpoint, rows, measures)
+
+
+def materialize_measured(rows: DataFrame, *measures: Column) -> Measured:
+    """Materialize the rows and take named aggregates of them in the same pass."""
+    return _measuring(materialize, rows, measures)
 
 
 def cached_scan(rows: DataFrame) -> DataFrame:
@@ -50,7 +88,7 @@ class RollingCheckpoint:
         self._keep = keep
         self._saved: deque[DataFrame] = deque()
 
-    def save(self, state: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def save(self, state: DataFrame, *measures: Column) -> Measured:
         """Checkpoint the next state like ``checkpoint_measured``."""
         saved, measured = checkpoint_measured(state, *measures)
         self._saved.append(saved)

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.operators.lineage import checkpoint
+from linkrank.operators.lineage import materialize
 
 SERIAL = "row_serial"
 
@@ -25,10 +25,10 @@ def number_runs(rows: DataFrame, run: Sequence[str]) -> DataFrame:
     """Add ``position``, from 1, to rows that already lie in ordered runs.
 
     The ``run`` columns name and order the runs, and ``SERIAL`` counts up within each. A run is a
-    partition or a file split, so one row per run is small enough to collect and broadcast. The
-    checkpoint pins the runs, whose borders could move if they were computed twice.
+    partition or a file split, so one row per run is small enough to collect and broadcast.
+    Storing the rows pins the runs, whose borders could move if they were computed twice.
     """
-    pinned = checkpoint(rows)
+    pinned = materialize(rows)
     sizes = pinned.groupBy(*run).agg(F.count("*").alias("size"), F.max(SERIAL).alias("last"))
     runs = sizes.toArrow().sort_by([(name, "ascending") for name in run])
     shift = pc.subtract(pc.cumulative_sum(runs["size"]), runs["last"])

@@ -13,7 +13,7 @@ def summarize(rows: DataFrame) -> DataFrame:
     Rows shrink to pairs, pairs to vertices and vertices to totals. Rows with a null end travel
     along as the pair and the vertex *null*, and a pair's own figures ride on its lower end.
     """
-    blanked = rows.select(*[F.when(has_both_ends(), F.col(end)).alias(end) for end in ("src", "dst")])
+    blanked = rows.withColumns({end: F.when(has_both_ends(), F.col(end)) for end in ("src", "dst")})
     ends = unordered_pairs(blanked).selectExpr(
         "low = high AS is_loop",
         "stack(2, low, upward, downward, true, high, downward, upward, false)"

@@ -133,8 +133,8 @@ def peel_dead_ends(edges: DataFrame) -> DataFrame:
     vertex, or null if it stays because it can reach a cycle; the second counts its edges to
     vertices that stay.
     """
+    backward = reverse(with_copies(edges)).select("src", "dst", "copies")
     with laid_out(edges) as graph:
-        backward = with_self_links(graph, reverse(with_copies(edges)).select("src", "dst", "copies"))
         start = graph.vertices.selectExpr(
             "id",
             "if(out_degree = 0, 1, NULL) AS peel_round",
@@ -147,7 +147,7 @@ def peel_dead_ends(edges: DataFrame) -> DataFrame:
             F.expr("bool_or(src != dst) AS lost_link"),
         ]
         return spread_until_settled(
-            graph.routes(backward, Load.BACKWARD),
+            graph.routes(with_self_links(graph, backward), Load.BACKWARD),
             start,
             gathered,
             lambda rows: rows.selectExpr(

@@ -88,24 +88,22 @@ def supporter_counts(edges: DataFrame, max_hops: int = 3) -> DataFrame:
     if max_hops < 1:
         raise ValueError(f"max_hops must be positive, not {max_hops}")
     target = F.col("dst").alias("id")
+    never_falling = F.max("others").over(Window.partitionBy("id").orderBy("hops"))
     with laid_out(edges) as graph:
-        links = with_self_links(graph, edges.select("src", "dst"))
-        routes = graph.routes(links, Load.FORWARD)
-        saves = RollingCheckpoint(keep=max_hops)
-        balls = [routes.links.groupBy(target).agg(F.hll_sketch_agg("src", VERTEX_SKETCH_BITS))]
+        routes = graph.routes(with_self_links(graph, edges.select("src", "dst")), Load.FORWARD)
+        saves = RollingCheckpoint(keep=None)
+        sources = F.hll_sketch_agg("src", VERTEX_SKETCH_BITS).alias("ball")
+        balls = [routes.links.groupBy(target).agg(sources)]
         for _ in range(max_hops - 1):
-            balls[-1], _ = saves.save(balls[-1].toDF("id", "ball"))
-            balls.append(routes.send(balls[-1]).groupBy(target).agg(F.hll_union_agg("ball")))
+            balls[-1], _ = saves.save(balls[-1])
+            merged = F.hll_union_agg("ball").alias("ball")
+            balls.append(routes.send(balls[-1]).groupBy(target).agg(merged))
 
         sizes = [
-            ball.toDF("id", "ball").selectExpr("id", f"{hops} AS hops", "hll_sketch_estimate(ball) AS size")
+            ball.selectExpr("id", f"{hops} AS hops", "hll_sketch_estimate(ball) - 1 AS others")
             for hops, ball in enumerate(balls, start=1)
         ]
-        never_falling = F.max("size").over(Window.partitionBy("id").orderBy("hops"))
-        counts = checkpoint(
-            reduce(DataFrame.union, sizes).select(
-                "id", "hops", (never_falling - 1).alias("supporter_estimate")
-            )
-        )
+        estimate = never_falling.alias("supporter_estimate")
+        counts = checkpoint(reduce(DataFrame.union, sizes).select("id", "hops", estimate))
         saves.clear()
         return counts

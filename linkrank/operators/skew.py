@@ -5,48 +5,51 @@ aggregate on the same key, which is the usual case here (edges joined to degrees
 a hot key are dealt into slices, and its one partner row is copied to each slice.
 """
 
-from dataclasses import dataclass
+import math
+from collections.abc import Hashable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE = "key_slice"
 MIN_HOT_ROWS = 100_000
-SLICES_PER_TASK = 8
+SLICES_PER_TASK = 16
 SAMPLED_ROWS_PER_HOT_KEY = 50
 ONE_TASK_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys to split, as a small local frame of ``(hot_key, slices)``; false if none."""
+    """The keys to split, each with its number of slices; false if there are none."""
 
-    table: DataFrame | None = None
+    slices: Mapping[Hashable, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return self.table is not None
+        return bool(self.slices)
 
     @classmethod
     def among(cls, loads: DataFrame, task_rows: float) -> "HotKeys":
         """Pick from ``(key, rows)`` the keys that would fill half a task of ``task_rows`` rows.
 
-        There are at most twice as many such keys as tasks, which bounds what is collected here
-        and broadcast later.
+        There are at most twice as many such keys as tasks, which bounds what is collected.
         """
-        rows = F.col("rows")
-        slices = F.ceil(rows * SLICES_PER_TASK / max(task_rows, MIN_HOT_ROWS)).cast("int")
-        hot = loads.toDF("hot_key", "rows").where(rows >= hot_threshold(task_rows))
-        local = hot.select("hot_key", slices.alias("slices")).toArrow()
-        return cls(loads.sparkSession.createDataFrame(local)) if local.num_rows else cls()
+        slice_rows = max(task_rows, MIN_HOT_ROWS) / SLICES_PER_TASK
+        hot = loads.toDF("key", "rows").where(F.col("rows") >= hot_threshold(task_rows))
+        return cls({key: 2 ** math.ceil(math.log2(n / slice_rows)) for key, n in hot.collect()})
+
+    def slice_count(self, key: str) -> Column:
+        """Return the number of slices of each row's key: one set lookup per power of two."""
+        result = F.lit(1)
+        for count in sorted(set(self.slices.values())):
+            keys = [hot_key for hot_key, slices in self.slices.items() if slices == count]
+            result = F.when(F.col(key).isin(keys), count).otherwise(result)
+        return result
 
     def join_columns(self, key: str) -> list[str]:
         """Return the columns on which the results of ``deal`` and ``copy`` match."""
         return [key, SLICE] if self else [key]
 
-    def mark(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``slices``: how many slices the row's key has, or null if it is not hot."""
-        return rows.join(F.broadcast(self.table.withColumnRenamed("hot_key", key)), key, "left")
-
     def deal(self, rows: DataFrame, key: str) -> DataFrame:
         """Assign every row to one slice of its key.
 
@@ -55,16 +58,14 @@ class HotKeys:
         """
         if not self:
             return rows
-        choice = F.xxhash64(*rows.columns, F.spark_partition_id())
-        chosen = F.coalesce(F.pmod(choice, "slices").cast("int"), F.lit(0))
-        return self.mark(rows, key).select(*rows.columns, chosen.alias(SLICE))
+        choice = F.hash(*rows.columns, F.spark_partition_id())
+        return rows.withColumn(SLICE, F.pmod(choice, self.slice_count(key)))
 
     def copy(self, rows: DataFrame, key: str) -> DataFrame:
         """Repeat every row once for each slice of its key."""
         if not self:
             return rows
-        slices = F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1)
-        return self.mark(rows, key).select(*rows.columns, F.explode(slices).alias(SLICE))
+        return rows.withColumn(SLICE, F.explode(F.sequence(F.lit(0), self.slice_count(key) - 1)))
 
 
 def hot_threshold(task_rows: float) -> float:
@@ -94,7 +95,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
         loads.unpersist()
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
+def _fits_broadcast(rows: DataFrame) -> bool:
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
@@ -109,13 +110,16 @@ def lookup(
 ) -> DataFrame:
     """Join to each row the one row of ``values`` with the same ``key``.
 
+    ``values`` is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
+    Otherwise both sides are shuffled, with the hot keys of ``rows`` split.
+
     Args:
         how: an inner, left, semi or anti join.
         keys_like: a frame that has the same hot keys as ``rows`` but is cheaper to sample,
             such as the table that they are computed from.
     """
-    if _will_be_broadcast(values):
-        return rows.join(values, key, how)
+    if _fits_broadcast(values):
+        return rows.join(F.broadcast(values), key, how)
     hot = find_hot_keys(rows if keys_like is None else keys_like, key)
     return hot.deal(rows, key).join(hot.copy(values, key), hot.join_columns(key), how).drop(SLICE)
 

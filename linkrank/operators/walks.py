@@ -7,8 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.chance import uniform_draw
-from linkrank.operators.layout import Layout, Routes, laid_out
-from linkrank.operators.lineage import RollingCheckpoint, checkpoint, checkpoint_measured
+from linkrank.operators.graph import single_edges
+from linkrank.operators.layout import Layout, laid_out
+from linkrank.operators.lineage import (
+    RollingCheckpoint,
+    checkpoint,
+    checkpoint_measured,
+    materialize,
+)
 from linkrank.operators.ordering import with_positions
 from linkrank.operators.skew import HotKeys, hot_threshold
 from linkrank.settings import DEFAULTS
@@ -18,7 +24,7 @@ class Slots(NamedTuple):
     """Edge rows numbered so that each source's are consecutive, and a join can pick one.
 
     Attributes:
-        edges: ``(slot, src, dst)``.
+        edges: the edge rows with their ``slot``.
         spans: ``(id, first_slot, slot_count)`` for every source.
     """
 
@@ -28,8 +34,9 @@ class Slots(NamedTuple):
 
 def number_slots(edges: DataFrame) -> Slots:
     """Number the edge rows by a range sort, which spreads a hot source over many tasks."""
-    rows = edges.select("src", "dst", F.spark_partition_id().alias("input"))
-    numbered = with_positions(rows, rows.columns).selectExpr("position AS slot", "src", "dst")
+    rows = edges.withColumn("input", F.spark_partition_id())
+    ordered = with_positions(rows, ["src", "dst", "input"])
+    numbered = ordered.select(F.col("position").alias("slot"), *edges.columns)
     spans = numbered.groupBy(F.col("src").alias("id")).agg(
         F.min("slot").alias("first_slot"), F.count("*").alias("slot_count")
     )
@@ -42,34 +49,47 @@ def pick_slots(rows: DataFrame, picks: Column, offset: Column) -> DataFrame:
     The slots are evenly spaced from a random ``offset`` in [0, 1): each is equally likely, none is
     taken twice, and a span with no more than ``picks`` slots is taken whole.
     """
+    slot = F.expr("first_slot + (pick * slot_count + floor(offset * slot_count)) DIV picks")
     return (
         rows.withColumns({"picks": F.least(picks, F.col("slot_count")), "offset": offset})
         .where("picks > 0 AND slot_count > 0")
         .selectExpr("*", "explode(sequence(0L, picks - 1)) AS pick")
-        .withColumn("slot", F.expr("first_slot + (pick * slot_count + floor(offset * slot_count)) DIV picks"))
+        .withColumn("slot", slot)
     )
 
 
-def _exit_routes(graph: Layout, slots: Slots, origins: int, walkers: int) -> Routes:
-    """Cache routes from each slot to its target and the target's span.
-
-    Every origin may send a row to the same slot, so the slots of much-linked vertices are
-    copied to several tasks, by the share of all walkers that their in-degree suggests.
-    """
-    exits = graph.at_target(slots.edges, slots.spans, "left").selectExpr(
-        "slot", "dst", "dst_first_slot AS first_slot", "dst_slot_count AS slot_count"
-    )
-    hot = HotKeys()
+def _crowded_slots(graph: Layout, spans: DataFrame, origins: int, walkers: int) -> HotKeys:
+    """Foresee the slots that very many origins use at once, from their source's in-degree."""
     task_rows = origins * walkers / graph.tasks
-    if origins >= hot_threshold(task_rows):
-        load = f"least({origins}, in_rows / {graph.edge_rows} / slot_count * {origins * walkers})"
-        crowded = graph.vertices.join(slots.spans, "id").where(f"{load} >= {hot_threshold(task_rows)}")
-        every_slot = "explode(sequence(first_slot, first_slot + slot_count - 1))"
-        hot = HotKeys.among(crowded.selectExpr(every_slot, load), task_rows)
-    return Routes(graph.cache(hot.copy(exits, "slot").repartition(*hot.join_columns("slot"))), hot)
+    if origins < hot_threshold(task_rows):
+        return HotKeys()
+    arriving = F.col("in_rows") / graph.edge_rows * (origins * walkers)
+    crowded = (
+        graph.vertices.join(spans, "id")
+        .withColumn("rows", F.least(F.lit(origins), arriving / F.col("slot_count")))
+        .where(F.col("rows") >= hot_threshold(task_rows))
+        .selectExpr("explode(sequence(first_slot, first_slot + slot_count - 1))", "rows")
+    )
+    return HotKeys.among(crowded, task_rows)
+
 
+class _Exits:
+    """Where each slot leads, cached by slot together with the span of its target."""
 
-def _move(walkers: DataFrame, exits: Routes, damping: float) -> DataFrame:
+    def __init__(self, graph: Layout, slots: Slots, hot: HotKeys) -> None:
+        exits = graph.at_target(slots.edges, slots.spans, "left").selectExpr(
+            "slot", "dst AS id", "dst_first_slot AS first_slot", "dst_slot_count AS slot_count"
+        )
+        self._hot = hot
+        self._key = hot.join_columns("slot")
+        self._exits = graph.cache(hot.copy(exits, "slot").repartition(*self._key))
+
+    def follow(self, picked: DataFrame) -> DataFrame:
+        """Add to rows with a ``slot`` the ``id`` and the span of the vertex behind it."""
+        return self._exits.join(self._hot.deal(picked, "slot").hint("shuffle_hash"), self._key)
+
+
+def _move(walkers: DataFrame, exits: _Exits, damping: float) -> DataFrame:
     """Let the share ``damping`` of the walkers follow a link; a fraction does so by chance."""
     leaving = F.col("walkers") * damping
     chance = [F.col(name) for name in ("origin", "id", "step")]
@@ -83,9 +103,8 @@ def _move(walkers: DataFrame, exits: Routes, damping: float) -> DataFrame:
         (F.greatest(leaving, F.lit(1.0)) / F.col("picks")).alias("walkers"),
     )
     return (
-        exits.hot.deal(picked, "slot")
-        .join(exits.links.hint("shuffle_hash"), exits.hot.join_columns("slot"))
-        .groupBy("origin", "step", F.col("dst").alias("id"), "first_slot", "slot_count")
+        exits.follow(picked)
+        .groupBy("origin", "step", "id", "first_slot", "slot_count")
         .agg(F.sum("walkers").alias("walkers"))
     )
 
@@ -109,17 +128,17 @@ def related_vertices(
     Returns:
         ``(origin, id, score_estimate)`` for the other vertices that score at least ``min_score``.
     """
-    slots = number_slots(edges)
-    with laid_out(edges) as graph:
-        slots = Slots(slots.edges, graph.cache(slots.spans))
-        placed = slots.spans.join(origins, "id", "semi")
-        start, measured = checkpoint_measured(
-            placed.selectExpr(
-                "id AS origin", "0 AS step", "id", "first_slot", "slot_count", f"{walkers}D AS walkers"
-            ),
-            F.count("*").alias("origins"),
-        )
-        exits = _exit_routes(graph, slots, measured["origins"], walkers)
+    slots = number_slots(single_edges(edges))
+    slots = Slots(slots.edges, materialize(slots.spans))
+    start, measured = checkpoint_measured(
+        slots.spans.join(origins, "id", "semi").selectExpr(
+            "id AS origin", "0 AS step", "*", f"{walkers}D AS walkers"
+        ),
+        F.count("*").alias("origins"),
+    )
+    origin_count = measured["origins"]
+    with laid_out(slots.edges, extra_rows=origin_count * walkers) as graph:
+        exits = _Exits(graph, slots, _crowded_slots(graph, slots.spans, origin_count, walkers))
         saves = RollingCheckpoint(keep=None)
         crowds = [start]
         for _ in range(steps):

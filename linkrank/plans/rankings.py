@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import changes, variants
 from linkrank.operators.convergence import converge
-from linkrank.operators.graph import edge_ends
+from linkrank.operators.graph import edge_ends, reverse
 from linkrank.operators.groups import rank_groups
 from linkrank.operators.hubs import hub_authority_scores
-from linkrank.operators.lineage import checkpoint
-from linkrank.operators.ordering import top_k
+from linkrank.operators.lineage import materialize
+from linkrank.operators.ordering import best_first, top_k, top_per_group
 from linkrank.operators.ranking import history, rank, trace
 from linkrank.operators.sites import links_between_sites, links_inside_sites
 from linkrank.operators.skew import lookup_ends
@@ -111,19 +111,19 @@ def trusted_rank_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_without_spam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the graph without the pages judged spam and without any link from or to them."""
     spam = spam_labels(read_table(spark, data_dir, "spam_verdicts")).where("is_spam").select("id")
-    return rank(checkpoint(lookup_ends(crawl_edges(spark, data_dir), spam, "anti")))
+    return rank(materialize(lookup_ends(crawl_edges(spark, data_dir), spam, "anti")))
 
 
 def site_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank whole sites by the links between them."""
     links = links_between_sites(crawl_edges(spark, data_dir), page_sites(spark, data_dir))
-    return rank(checkpoint(links)).withColumnRenamed("id", "site_id")
+    return rank(materialize(links)).withColumnRenamed("id", "site_id")
 
 
 def rank_within_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the pages of every site by that site's own links; each site's ranks sum to 1."""
     sites = page_sites(spark, data_dir)
-    links = checkpoint(links_inside_sites(crawl_edges(spark, data_dir), sites))
+    links = materialize(links_inside_sites(crawl_edges(spark, data_dir), sites))
     return rank_groups(links, sites, "site_id")
 
 
@@ -140,7 +140,7 @@ def weekly_rank_series(
     reports = read_table(spark, data_dir, "link_changes").where(changes.is_report())
     weeks = changes.report_weeks(reports) if weeks is None else weeks
     for mondays in batched(weeks, variants.WALKS_PER_PASS):
-        pairs = checkpoint(changes.copies_by_week(crawl, reports, mondays))
+        pairs = materialize(changes.copies_by_week(crawl, reports, mondays))
         ranks = variants.rank_versions(pairs, [changes.week_column(monday) for monday in mondays])
         for monday in mondays:
             of_week = ranks.where(F.col("version") == changes.week_column(monday))
@@ -154,3 +154,21 @@ def weekly_rank_series(
 def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every page as a list of good links and as a target of good lists."""
     return hub_authority_scores(crawl_edges(spark, data_dir))
+
+
+def top_ten_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the ten best pages after every iteration, to see from when on the list is settled."""
+    ranks = history(crawl_edges(spark, data_dir))
+    best = top_per_group(ranks, "iteration", best_first(), 10)
+    return best.select("iteration", "position", "id", "rank")
+
+
+def trust_seed_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the pages without a spam label by how far trust would spread from them.
+
+    ``reach`` is the rank in the reversed graph, so the highest are the ones to judge next
+    (Gyongyi, Garcia-Molina and Pedersen, 2004).
+    """
+    labels = spam_labels(read_table(spark, data_dir, "spam_verdicts"))
+    reach = rank(reverse(crawl_edges(spark, data_dir))).withColumnRenamed("rank", "reach")
+    return reach.join(labels, "id", "anti")

@@ -57,7 +57,8 @@ RANK_DECLARED_VERTEX_COUNT = f"""
 WITH RECURSIVE {CRAWL_EDGES}, {VERTICES},
 seeds AS MATERIALIZED (
     SELECT 0 AS part, id, 0.8::DOUBLE AS damping, 1 / n AS teleport, 1 / n AS start_rank
-    FROM vertices, (SELECT count(*) AS n FROM (SELECT id FROM vertices UNION SELECT id FROM web_pages))
+    FROM vertices,
+         (SELECT count(*) AS n FROM (SELECT id FROM vertices UNION SELECT id FROM web_pages))
 ), {MATRIX}, {walk()}
 SELECT id, rank FROM walk WHERE iteration = 20
 """
@@ -130,7 +131,9 @@ SELECT id AS site_id, rank FROM ranks
 
 RANK_WITHIN_SITES = f"""
 WITH RECURSIVE {_SITE_LINKS},
-parted AS (SELECT src_site AS part, src, dst, 1 AS copies FROM site_links WHERE src_site = dst_site),
+parted AS (
+    SELECT src_site AS part, src, dst, 1 AS copies FROM site_links WHERE src_site = dst_site
+),
 {_SEPARATE_WALKS}
 SELECT id, part AS site_id, rank FROM walk WHERE iteration = 20
 """
@@ -140,7 +143,8 @@ WITH RECURSIVE {REPORTS}, {CRAWLED_PAIRS},
 weeks AS (SELECT DISTINCT date_trunc('week', seen_utc)::DATE AS part FROM reports),
 reported AS (
     SELECT part, src, dst, copies FROM weeks JOIN reports ON seen_utc < part + 7
-    QUALIFY row_number() OVER (PARTITION BY part, src, dst ORDER BY seen_at DESC, change_id DESC) = 1
+    WINDOW recency AS (PARTITION BY part, src, dst ORDER BY seen_at DESC, change_id DESC)
+    QUALIFY row_number() OVER recency = 1
 ),
 parted AS MATERIALIZED (
     SELECT part, src, dst, coalesce(reported.copies, base.copies) AS copies
@@ -165,3 +169,12 @@ SELECT id, coalesce(max(score) FILTER (pass = 40), 0) AS hub,
        coalesce(max(score) FILTER (pass = 39), 0) AS authority
 FROM scores GROUP BY id
 """
+
+TRUST_SEED_CANDIDATES = f"""
+WITH RECURSIVE {SPAM_LABELS},
+edges AS MATERIALIZED (
+    SELECT link.dst AS src, link.src AS dst, 1 AS copies FROM link_edges link
+    WHERE link.src IS NOT NULL AND link.dst IS NOT NULL
+), {RANKS}
+SELECT id, rank AS reach FROM ranks WHERE id NOT IN (SELECT id FROM spam_labels)
+"""

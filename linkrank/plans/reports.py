@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import flows, profile, standings
 from linkrank.operators.cocitation import cocited_pairs
+from linkrank.operators.convergence import error_bounds
 from linkrank.operators.correlation import correlations
 from linkrank.operators.graph import out_degrees, reverse
 from linkrank.operators.ranking import rank
@@ -91,3 +92,14 @@ def mutual_link_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
 def cocited_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find related pages: pairs that five or more of the same pages link to."""
     return cocited_pairs(crawl_edges(spark, data_dir), min_citers=5)
+
+
+def published_rank_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bound how far the published ranking is from today's, to decide whether a run is due."""
+    return error_bounds(crawl_edges(spark, data_dir), published_ranks(spark, data_dir))
+
+
+def crawl_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order the linked pages that the catalogue lacks by the rank that is waiting for them."""
+    edges, ranks = crawl_edges(spark, data_dir), published_ranks(spark, data_dir)
+    return flows.unknown_targets(edges, ranks, read_table(spark, data_dir, "web_pages"))

@@ -21,7 +21,8 @@ WITH {STATE}
 SELECT (SELECT count(*) FROM state_lines) AS line_count,
        (SELECT count(*) FROM state_lines) - count(*) AS invalid_count,
        count(DISTINCT id) AS id_count,
-       (SELECT count(*) FROM (SELECT id FROM state GROUP BY id HAVING count(*) > 1)) AS repeated_ids,
+       (SELECT count(*) FROM (SELECT id FROM state GROUP BY id HAVING count(*) > 1))
+           AS repeated_ids,
        (SELECT count(*) FROM (SELECT unnest(links) FROM state EXCEPT SELECT id FROM state))
            AS missing_ids,
        coalesce(sum(len(links)), 0)::BIGINT AS link_count,
@@ -157,3 +158,31 @@ SELECT a.dst AS id_a, b.dst AS id_b, count(*) AS common_citers,
 FROM citations a JOIN citations b ON a.src = b.src AND a.dst < b.dst
 GROUP BY a.dst, b.dst, a.citers, b.citers HAVING count(*) >= 5
 """
+
+PUBLISHED_RANK_ERROR = f"""
+WITH {CRAWL_EDGES}, {VERTICES},
+fitted AS MATERIALIZED (
+    SELECT id, out_degree, uniform,
+           uniform * coalesce(rank_value / avg(rank_value) OVER (), 1) AS rank
+    FROM vertices LEFT JOIN published_ranks USING (id)
+),
+arrivals AS (
+    SELECT dst AS id, 0.8 * sum(rank / out_degree) AS arrived
+    FROM edges JOIN fitted ON id = src GROUP BY dst
+)
+SELECT count(*) AS vertex_count, coalesce(sum(abs(change)), 0) AS residual,
+       residual / 1.8 AS min_error, least(residual / 0.2, 2) AS max_error
+FROM (
+    SELECT coalesce(arrived, 0) + (1 - sum(arrived) OVER ()) * uniform - rank AS change
+    FROM fitted LEFT JOIN arrivals USING (id)
+)
+"""
+
+CRAWL_PRIORITIES = f"""
+WITH {CARRIED}
+SELECT row_number() OVER (ORDER BY inbound DESC, id) AS position, *
+FROM (
+    SELECT dst AS id, count(*) AS in_degree, coalesce(sum(share), 0) AS inbound
+    FROM carried WHERE dst NOT IN (SELECT id FROM web_pages) GROUP BY dst
+)
+"""

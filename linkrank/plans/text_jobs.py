@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from linkrank.functions.edge_text import COMMENT_MARK
 from linkrank.functions.snapshot_text import holds_delimiter, joined_links
 from linkrank.operators import steps
+from linkrank.operators.encoding import rank_text_edges
 from linkrank.operators.graph import adjacency, vertices
-from linkrank.operators.lineage import checkpoint
+from linkrank.operators.lineage import materialize
 from linkrank.operators.ranking import rank
 from linkrank.settings import DEFAULTS, RankSettings
 from linkrank.sources.edge_list import read_edge_list
@@ -70,8 +71,8 @@ def rank_files(
 ) -> DataFrame:
     """Rank the edge lists at ``source``; return ``(id, rank, position)`` from the written file."""
     output = ranking_path(prefix)
-    edges = checkpoint(_read_edges(spark, source, output, comment, strict))
-    write_ranking(rank(edges, settings), output, single_file=single_file)
+    edges = _read_edges(spark, source, output, comment, strict)
+    write_ranking(rank_text_edges(edges, settings), output, single_file=single_file)
     return read_ranking(spark, output).select("id", "rank", "position")
 
 
@@ -90,7 +91,7 @@ def ingest(
     the snapshot format are bad input.
     """
     output = snapshot_path(prefix, 0)
-    parsed = checkpoint(_read_edges(spark, source, output, comment, strict))
+    parsed = materialize(_read_edges(spark, source, output, comment, strict))
     is_writable = ~holds_delimiter(F.col("src")) & ~holds_delimiter(F.col("dst"))
     edges = screen(parsed, is_writable, "id holds @ or ,", strict, quarantine_path(output, "edges"))
     vertex_count = settings.vertex_count or max(vertices(edges).count(), 1)
@@ -109,7 +110,7 @@ def spread_and_damp(
 ) -> DataFrame:
     """Write the damped successor of a snapshot; return ``(id, inbound, rank, links)``."""
     state = _read_snapshot(spark, source, output, strict)
-    damped = steps.damp(steps.spread(checkpoint(state)), settings)
+    damped = steps.damp(steps.spread(materialize(state)), settings)
     write_state(damped, output, "text")
     return _with_joined_links(damped, "id", "inbound", "rank")
 
@@ -130,11 +131,16 @@ def restore_leak(
 
 
 def report(
-    spark: SparkSession, source: str, output: str, *, strict: bool = False, single_file: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    strict: bool = False,
+    single_file: bool = False,
 ) -> DataFrame:
     """Write a snapshot's ranking; return ``(position, id, rank)`` from the written file."""
     state = _read_snapshot(spark, source, output, strict)
-    write_ranking(checkpoint(steps.ranks_of(state)), output, single_file=single_file)
+    write_ranking(materialize(steps.ranks_of(state)), output, single_file=single_file)
     return read_ranking(spark, output)
 
 
@@ -157,7 +163,7 @@ def resume(
         raise ValueError(f"iteration must lie between 0 and {settings.iterations}, not {iteration}")
     last_snapshot = snapshot_path(prefix, settings.iterations)
     require_unused(spark, last_snapshot)
-    state = checkpoint(_read_snapshot(spark, source, ranking_path(prefix), strict))
+    state = materialize(_read_snapshot(spark, source, ranking_path(prefix), strict))
     edges = steps.edges_of(state).select("src", "dst")
     start = state.groupBy("id").agg(F.sum("rank").alias("rank"))
     ranks = rank(edges, replace(settings, iterations=settings.iterations - iteration), start)

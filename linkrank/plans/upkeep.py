@@ -10,7 +10,8 @@ from linkrank.functions.snapshot_text import joined_links
 from linkrank.functions.totals import or_zero
 from linkrank.operators import changes, graph, steps
 from linkrank.operators.convergence import refresh
-from linkrank.operators.lineage import checkpoint
+from linkrank.operators.encoding import encode_edges, number_vertices
+from linkrank.operators.lineage import materialize
 from linkrank.operators.ranking import rank
 from linkrank.operators.standings import change_log
 from linkrank.session import fresh_folder
@@ -49,9 +50,9 @@ def encode_vertex_ids(spark: SparkSession, data_dir: str, output: str | None = N
     Writes ``<output>/dictionary``, which is returned, and the numbered ``<output>/edges``.
     """
     output = output or fresh_folder(spark, "encoded")
-    edges = checkpoint(parse_edges(read_table(spark, data_dir, "edge_lines")))
-    dictionary = write_table(graph.number_vertices(edges), f"{output}/dictionary")
-    write_table(graph.encode_edges(edges, dictionary), f"{output}/edges")
+    edges = materialize(parse_edges(read_table(spark, data_dir, "edge_lines")))
+    dictionary = write_table(number_vertices(edges), f"{output}/dictionary")
+    write_table(encode_edges(edges, dictionary), f"{output}/edges")
     return dictionary
 
 
@@ -101,5 +102,5 @@ def refresh_ranks_after_changes(
     """Store the ranks of the changed graph, to within 0.001, starting from the published ones."""
     reports = read_table(spark, data_dir, "link_changes").where(changes.is_report())
     states = changes.apply_reports(changes.crawl_states(crawl_edges(spark, data_dir)), reports)
-    ranks = refresh(checkpoint(changes.live_edges(states)), published_ranks(spark, data_dir))
+    ranks = refresh(materialize(changes.live_edges(states)), published_ranks(spark, data_dir))
     return write_table(ranks, output or fresh_folder(spark, "refreshed"))

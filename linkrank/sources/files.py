@@ -32,3 +32,9 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the calling code created earlier in this run."""
     file_system, location = _locate(spark, folder)
     file_system.delete(location, True)
+
+
+def remove_own_folder_at_exit(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling code just created, once the application ends."""
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)

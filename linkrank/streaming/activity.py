@@ -63,8 +63,8 @@ class InlinkBursts(StreamJob):
         self.windows = BatchTable(spark, f"{output}/windows", summed_by("window_start", "dst"))
 
     def transform(self, source: DataFrame) -> DataFrame:
-        window = F.window("seen_at", "1 hour", "15 minutes")
-        return _sightings(source).select(window["start"].alias("window_start"), "dst", "src").distinct()
+        window_start = F.window("seen_at", "1 hour", "15 minutes")["start"].alias("window_start")
+        return _sightings(source).select(window_start, "dst", "src").distinct()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new_sources = batch.groupBy("window_start", "dst").agg(F.count("*").alias("source_count"))
@@ -91,7 +91,8 @@ class DailyTopTargets(StreamJob):
         # The search for hot sources must not run the stateful step a second time.
         batch.persist()
         try:
-            gains = lookup_end(batch, self.ranks, "src").groupBy("seen_on", "dst").agg(
+            ranked = lookup_end(batch, self.ranks, "src")
+            gains = ranked.groupBy("seen_on", "dst").agg(
                 F.count("*").alias("source_count"), F.sum("src_rank").alias("score")
             )
             self.scores.add(batch_id, gains)

@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 
 from linkrank.sources.stored import PartedTable
 
+BATCH = "batch"
+ROLLUP = "rollup"
 SEED_BATCH = -1
 BATCHES_PER_ROLLUP = 16
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def batch_part(batch_id: int, kind: str = "batch") -> str:
+def batch_part(batch_id: int, kind: str = BATCH) -> str:
     """Name a batch's part; the seed is number 0, so names sort in batch order."""
     return f"{kind}-{batch_id - SEED_BATCH:012d}"
 
 
+def _parse_part(name: str) -> tuple[int, str]:
+    kind, number = name.split("-")
+    return int(number) + SEED_BATCH, kind
+
+
 def summed_by(*keys: str) -> Merge:
     """Return the merge that adds up all columns other than the keys."""
 
@@ -53,18 +60,16 @@ class BatchTable:
         """Store a batch's rows and return them as stored."""
         stored = self._parts.part(batch_part(batch_id)).replace(rows)
         if (batch_id + 1) % BATCHES_PER_ROLLUP == 0:
-            self._parts.part(batch_part(batch_id, "rollup")).replace(self.read(batch_id))
+            self._parts.part(batch_part(batch_id, ROLLUP)).replace(self.read(batch_id))
         return stored
 
     def unmerged(self, through: int | None = None) -> DataFrame:
-        """Return the stored rows up to a batch: the newest complete rollup and all batches since."""
-        parts = [name.split("-") for name in self._parts.names()]
-        newest_first = sorted(((int(number) + SEED_BATCH, kind) for kind, number in parts), reverse=True)
+        """Return the rows up to a batch: the newest complete rollup and all batches since."""
         needed = []
-        for batch_id, kind in newest_first:
+        for batch_id, kind in sorted(map(_parse_part, self._parts.names()), reverse=True):
             if through is None or batch_id <= through:
                 needed.append(batch_part(batch_id, kind))
-                if kind == "rollup" and self._parts.part(needed[-1]).exists():
+                if kind == ROLLUP and self._parts.part(needed[-1]).exists():
                     break
         return self._parts.read(needed)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import changes
 from linkrank.operators.convergence import refresh
 from linkrank.operators.graph import degrees, link_counts
-from linkrank.operators.lineage import RollingCheckpoint
+from linkrank.operators.lineage import materialized
 from linkrank.sources.edge_list import parse_edges
 from linkrank.sources.quarantine import screen
 from linkrank.sources.stored import VersionedTable
@@ -100,11 +100,9 @@ class LiveRanks(GraphFollower):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.links.add(batch_id, changes.latest_states(batch))
-        scratch = RollingCheckpoint()
-        edges, _ = scratch.save(changes.live_edges(self.links.read(batch_id)))
         previous = self.ranks.read() if self.ranks.exists() else None
-        self.ranks.replace(refresh(edges, previous, self.max_error))
-        scratch.clear()
+        with materialized(changes.live_edges(self.links.read(batch_id))) as edges:
+            self.ranks.replace(refresh(edges, previous, self.max_error))
 
     def read(self) -> DataFrame:
         return self.ranks.read()

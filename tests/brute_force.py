@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -120,7 +120,8 @@ def strong_component_rows(edges: Edges) -> list[tuple]:
 def bow_tie_rows(edges: Edges) -> list[tuple]:
     core = min(set(strong_components(edges).values()), key=lambda c: (-len(c), min(c)))
     regions = dict.fromkeys(vertices(edges), "island")
-    for region, links in (("tendril", edges + turned(edges)), ("out", edges), ("in", turned(edges))):
+    searches = {"tendril": edges + turned(edges), "out": edges, "in": turned(edges)}
+    for region, links in searches.items():
         regions.update(dict.fromkeys(hops_from(successors(links), min(core)), region))
     return sorted((regions | dict.fromkeys(core, "core")).items())
 
@@ -137,11 +138,11 @@ def peeling_rows(edges: Edges) -> list[tuple]:
 
 def nearest_origin_rows(edges: Edges, origins: Iterable) -> list[tuple]:
     targets = successors(edges)
-    reach = {origin: hops_from(targets, origin) for origin in origins}
-    return [
-        (vertex, *min(((h[vertex], o) for o, h in reach.items() if vertex in h), default=[None] * 2))
-        for vertex in vertices(edges)
-    ]
+    routes = defaultdict(list)
+    for origin in origins:
+        for vertex, hops in hops_from(targets, origin).items():
+            routes[vertex].append((hops, origin))
+    return [(vertex, *min(routes[vertex], default=(None, None))) for vertex in vertices(edges)]
 
 
 def supporters(edges: Edges, chosen: Iterable) -> dict:
@@ -191,6 +192,6 @@ def popular_suggestions(edges: Edges, k: int = 10) -> set:
     popular = sorted(vertices(edges), key=lambda vertex: (-len(sources[vertex]), vertex))
     suggestions = set()
     for src, linked in targets.items():
-        unlinked = [dst for dst in popular[: k + 1 + len(linked)] if dst != src and dst not in linked]
-        suggestions.update((src, dst) for dst in unlinked[:k])
+        unlinked = (dst for dst in popular if dst != src and dst not in linked)
+        suggestions.update((src, dst) for dst in islice(unlinked, k))
     return suggestions

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from linkrank.operators import skew
+from linkrank.operators import layout, skew
 from linkrank.session import session_settings
 from tests.crawls import ODD_TABLES, write_crawl
 from tests.support import sample_dir
@@ -32,7 +32,7 @@ def as_if_large(spark, monkeypatch):
     """Send small inputs down the paths for large ones: many tasks, no broadcasts, split keys."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 4)
     monkeypatch.setattr(skew, "ONE_TASK_BYTES", 0)
-    monkeypatch.setattr("linkrank.operators.layout.MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(layout, "MIN_TASK_ROWS", 40)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

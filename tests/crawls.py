@@ -87,8 +87,8 @@ ODD_TABLES = {
     "link_changes": ODD_FEED,
     "web_pages": [
         *[(page, 100, f"http://big.example/{page % 9}") for page in (1, 2, *range(10, 28))],
-        *[(3, 200, None), (4, 200, ""), (5, 300, "x "), (6, 300, "x "), (7, 400, "y"), (8, 600, "")],
-        *[(9, None, "z"), (50, 500, "u"), (51, 501, "v"), (888, 700, "unlinked")],
+        *[(3, 200, None), (4, 200, ""), (5, 300, "x "), (6, 300, "x "), (7, 400, "y")],
+        *[(8, 600, ""), (9, None, "z"), (50, 500, "u"), (51, 501, "v"), (888, 700, "unlinked")],
     ],
     "topic_pages": [
         *[(1, "a", 1.0), (1, "a", 1.0), (50, "a", 0.5), (33, "A ", 2.0), (777, "gone", 1.0)],
@@ -96,8 +96,8 @@ ODD_TABLES = {
         *[(6, "a", float("inf")), (None, "a", 1.0), (7, None, 1.0), (7, "it's `odd`", 1.0)],
     ],
     "spam_verdicts": [
-        *[(1, False), (1, False), (1, True), (5, True), (6, True), (6, None), (3, True), (3, False)],
-        *[(4, None), (50, False), (51, True), (777, True), (12, False)],
+        *[(1, False), (1, False), (1, True), (5, True), (6, True), (6, None)],
+        *[(3, True), (3, False), (4, None), (50, False), (51, True), (777, True), (12, False)],
     ],
 }
 

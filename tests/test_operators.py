@@ -29,7 +29,7 @@ def skewed(spark):
 
 def test_even_identical_rows_of_a_hot_key_are_dealt_apart(skewed, as_if_large):
     hot = find_hot_keys(skewed, "key")
-    assert [row.hot_key for row in hot.table.collect()] == [0]
+    assert list(hot.slices) == [0]
     sizes = hot.deal(skewed, "key").groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] <= 100
 

@@ -13,19 +13,22 @@ from linkrank.operators.graph import link_counts, vertices
 from linkrank.operators.iteration import transition_routes
 from linkrank.operators.layout import laid_out
 from linkrank.operators.lineage import checkpoint
+from linkrank.plans import rankings
 from linkrank.session import shared_folder
 from tests import brute_force
 from tests.crawls import ODD_EDGES
-from tests.support import by_id, edge_frame, frame
+from tests.support import by_id, edge_frame, frame, rows_of
 
 FIVE_PAGES = [(1, 2), (1, 3), (2, 4), (3, 1), (3, 4), (3, 5), (5, 1), (5, 4)]
 
 # The ranks of pages 1 to 5 after iterations 1 and 10, before and after the leak is restored.
-KNOWN_VECTORS = {
-    (1, "damped"): [0.17333333333333, 0.12, 0.12, 0.33333333333333, 0.09333333333333],
-    (1, "rank"): [0.20533333333333, 0.152, 0.152, 0.36533333333333, 0.12533333333333],
-    (10, "damped"): [0.140490636383, 0.117258338909, 0.117258338909, 0.276411443415, 0.085306935677],
-    (10, "rank"): [0.193145497724, 0.169913200250, 0.169913200250, 0.329066304756, 0.137961797019],
+KNOWN_DAMPED = {
+    1: [0.173333333333, 0.12, 0.12, 0.333333333333, 0.093333333333],
+    10: [0.140490636383, 0.117258338909, 0.117258338909, 0.276411443415, 0.085306935677],
+}
+KNOWN_RANKS = {
+    1: [0.205333333333, 0.152, 0.152, 0.365333333333, 0.125333333333],
+    10: [0.193145497724, 0.169913200250, 0.169913200250, 0.329066304756, 0.137961797019],
 }
 
 
@@ -36,8 +39,10 @@ def close_to(expected):
 def test_history_matches_the_known_vectors(spark):
     rows = history(edge_frame(spark, FIVE_PAGES), RankSettings(iterations=10)).sort("id").collect()
     assert len(rows) == 50
-    for (iteration, column), expected in KNOWN_VECTORS.items():
-        assert [row[column] for row in rows if row.iteration == iteration] == close_to(expected)
+    for iteration in (1, 10):
+        damped, ranks = zip(*[(row.damped, row.rank) for row in rows if row.iteration == iteration])
+        assert damped == close_to(KNOWN_DAMPED[iteration])
+        assert ranks == close_to(KNOWN_RANKS[iteration])
 
 
 @pytest.mark.parametrize(
@@ -104,6 +109,16 @@ def test_the_separate_stages_make_up_an_iteration(spark):
     assert by_id(restored, "links") == by_id(state, "links")
 
 
+def test_the_top_ten_of_every_iteration(spark, small_crawl):
+    edges = brute_force.load_edges(small_crawl)
+    rows = rows_of(rankings.top_ten_by_iteration(spark, small_crawl))
+    expected = []
+    for iteration in range(1, 21):
+        best = sorted(brute_force.ranks(edges, iteration).items(), key=lambda item: -item[1])[:10]
+        expected += [(iteration, n, v, pytest.approx(r)) for n, (v, r) in enumerate(best, start=1)]
+    assert rows == expected
+
+
 def test_a_hot_source_is_split_without_changing_ranks(spark, as_if_large):
     edges = edge_frame(spark, ODD_EDGES)
     with laid_out(edges) as graph:
@@ -142,7 +157,8 @@ def test_a_run_leaves_no_settings_caches_or_old_iterations_behind(spark):
 @pytest.mark.parametrize("tolerance", [3, 0.05, 1e-3])
 def test_converge_stops_at_the_first_quiet_iteration(spark, tolerance):
     vectors = [brute_force.ranks(FIVE_PAGES, iterations) for iterations in range(20)]
-    first = next(n for n in range(1, 20) if brute_force.distance(*vectors[n - 1 : n + 1]) < tolerance)
+    changes = map(brute_force.distance, vectors, vectors[1:])
+    first = next(number for number, change in enumerate(changes, start=1) if change < tolerance)
     last = converge(edge_frame(spark, FIVE_PAGES), tolerance)
     assert last.number == first
     assert by_id(last.ranks) == close_to(vectors[first])

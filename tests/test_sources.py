@@ -72,7 +72,9 @@ def test_null_ends_are_quarantined_or_fatal(spark, tmp_path):
         read_edge_table(spark, path, strict=True)
 
 
-@pytest.mark.parametrize("schema", ["src int, to int", "src int, dst string", "src float, dst float"])
+@pytest.mark.parametrize(
+    "schema", ["src int, to int", "src int, dst string", "src float, dst float"]
+)
 def test_an_edge_table_needs_the_right_schema(spark, tmp_path, schema):
     frame(spark, [], schema).write.parquet(f"{tmp_path}/edges")
     with pytest.raises(BadInputError):
@@ -116,7 +118,8 @@ def test_a_ranking_is_sorted_across_its_files(spark, tmp_path, as_if_large, sing
     ranks = [(f"v{i}", draw.choice([0.25, 0.2500001, draw.random() ** 9])) for i in range(300)]
     expected = sorted(ranks, key=lambda row: (-row[1], row[0]))
     folder = tmp_path / "ranking"
-    write_ranking(frame(spark, ranks, "id string, rank double"), str(folder), single_file=single_file)
+    unsorted = frame(spark, ranks, "id string, rank double")
+    write_ranking(unsorted, str(folder), single_file=single_file)
 
     assert (len(list(folder.glob("part-*"))) == 1) == single_file
     fields = [line.split("\t") for line in written_lines(folder)]

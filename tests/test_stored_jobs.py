@@ -70,7 +70,8 @@ def test_one_stored_iteration_can_be_read_alone(spark, odd_crawl, tmp_path):
 
 def test_rerunning_a_week_replaces_only_that_week(spark, odd_crawl, tmp_path):
     weeks = rows_of(rankings.weekly_rank_series(spark, odd_crawl, str(tmp_path)))
-    again = rows_of(rankings.weekly_rank_series(spark, odd_crawl, str(tmp_path), [date(2025, 3, 10)]))
+    second_week = [date(2025, 3, 10)]
+    again = rows_of(rankings.weekly_rank_series(spark, odd_crawl, str(tmp_path), second_week))
     assert versions(tmp_path) == {"2025-03-03": 1, "2025-03-10": 2, "2025-03-24": 1}
     assert [row[:2] for row in again] == [row[:2] for row in weeks]
     assert [row[2] for row in again] == pytest.approx([row[2] for row in weeks], abs=1e-12)
@@ -92,8 +93,9 @@ def test_only_ranks_that_sum_to_one_are_published(spark, tmp_path):
     with pytest.raises(StoredStateError):
         upkeep.publish_ranks(table, frame(spark, [(1, 0.5)], "id long, rank double"))
     new = frame(spark, [(2, 0.5), (3, 0.5)], "id long, rank double")
-    assert by_id(upkeep.publish_ranks(table, new), "action") == {1: "delete", 2: "update", 3: "insert"}
-    assert by_id(upkeep.publish_ranks(table, new), "action") == {2: "update", 3: "update"}
+    first, second = (by_id(upkeep.publish_ranks(table, new), "action") for _ in range(2))
+    assert first == {1: "delete", 2: "update", 3: "insert"}
+    assert second == {2: "update", 3: "update"}
     assert rows_of(table.read()) == rows_of(new)
 
 

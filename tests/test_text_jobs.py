@@ -31,6 +31,13 @@ def test_rank_writes_the_ranking_and_the_bad_lines(spark, source, tmp_path):
     assert rows_of(bad.select("line")) == [("broken",)]
 
 
+def test_long_ids_are_ranked_through_their_numbers(spark, tmp_path):
+    edges = [tuple(f"https://pages.example/archive/{end}" for end in edge) for edge in EDGES]
+    source = write_lines(tmp_path / "edges", "a.txt", map(" ".join, edges))
+    assert main(["rank", source, f"{tmp_path}/out_", "--iterations", "2"]) == 0
+    assert_ranking(tmp_path / "out_vf", brute_force.ranks(edges, 2))
+
+
 def test_the_stages_chain_and_resume_finishes_them(source, tmp_path):
     out = f"{tmp_path}/out_"
     assert main(["ingest", source, out]) == 0
