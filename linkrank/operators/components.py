@@ -10,12 +10,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from linkrank.operators.layout import Layout, Routes, laid_out
-from linkrank.operators.lineage import checkpoint_measured, materialize
-from linkrank.operators.propagation import AGAINST, ALONG, EITHER_WAY, spread_least, two_way_routes
+from linkrank.operators.layout import Layout, laid_out
+from linkrank.operators.lineage import materialize, materialize_measured
+from linkrank.operators.paths import reach
+from linkrank.operators.propagation import (
+    AGAINST,
+    ALONG,
+    ANY_LINK,
+    PATIENCE,
+    least_label,
+    settle,
+    spread,
+    two_way_routes,
+)
+from linkrank.operators.shortcuts import path_shortcuts
 from linkrank.operators.skew import lookup, lookup_ends
 
-STEPS_BEFORE_CONTRACTION = 24
+BOTH_WAYS = {"upstream": ALONG, "downstream": AGAINST}
+MAY_BE_ON_CYCLE = "out_rows > 0 AND in_rows > 0"
 
 
 def _shuffled_id(graph: Layout, seed: int) -> Column:
@@ -31,21 +43,21 @@ def name_components(members: DataFrame) -> DataFrame:
     names = members.groupBy("label").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup(members, names, "label").drop("label")
+    return lookup(members, names, "label").select("id", "component", "component_size")
 
 
 def _weak_labels(edges: DataFrame, depth: int) -> DataFrame:
     with laid_out(edges) as graph:
-        start = graph.vertices.select("id", _shuffled_id(graph, depth).alias("label"))
-        spread = spread_least(
-            two_way_routes(graph), start, {"label": EITHER_WAY}, max_steps=STEPS_BEFORE_CONTRACTION
-        )
-    if spread.settled:
-        return spread.state
-    between = lookup_ends(edges, spread.state).selectExpr("src_label AS src", "dst_label AS dst")
+        own = _shuffled_id(graph, depth).alias("label")
+        start = graph.vertices.select("id", own, F.lit(True).alias("active"))
+        progress = spread(two_way_routes(graph), start, least_label({"label": ANY_LINK}), PATIENCE)
+    labels = progress.state.select("id", "label")
+    if progress.settled:
+        return labels
+    between = lookup_ends(edges, labels).selectExpr("src_label AS src", "dst_label AS dst")
     merged = _weak_labels(materialize(between.where("src != dst").distinct()), depth + 1)
     roots = name_components(merged).selectExpr("id AS label", "component AS root")
-    relabelled = lookup(spread.state, roots, "label", "left")
+    relabelled = lookup(labels, roots, "label", "left")
     return materialize(relabelled.selectExpr("id", "coalesce(root, label) AS label"))
 
 
@@ -59,62 +71,58 @@ def weakly_connected(edges: DataFrame) -> DataFrame:
     return name_components(_weak_labels(edges.select("src", "dst"), 0))
 
 
-def _reach(graph: Layout, routes: Routes, pivot: object, directions: dict[str, str]) -> DataFrame:
-    """Return per vertex one column per direction: true if the pivot gets there, else null."""
-    at_pivot = F.when(F.col("id") == F.lit(pivot), True)
-    start = graph.vertices.select("id", *[at_pivot.alias(name) for name in directions])
-    return spread_least(routes, start, directions).state
-
-
 def _likely_core_member(graph: Layout) -> object:
     through_traffic = F.col("out_rows").cast("double") * F.col("in_rows")
     return graph.vertices.agg(F.max_by("id", through_traffic)).first()[0]
 
 
-def _split_strong(edges: DataFrame, phase: int) -> tuple[Layout, DataFrame, DataFrame | None]:
-    """Find some strong components; return the graph, their members and the undecided edges.
+def _labels_both_ways(graph: Layout, phase: int) -> DataFrame:
+    """Give each vertex the least label among those that reach it, and that it reaches."""
+    if phase == 0:
+        # A single label crosses each edge once, and usually takes the giant component with it.
+        return reach(graph, _likely_core_member(graph), BOTH_WAYS)
+    takes_part = F.expr(MAY_BE_ON_CYCLE)
+    own = F.when(takes_part, _shuffled_id(graph, phase))
+    start = graph.vertices.select(
+        "id", *[own.alias(name) for name in BOTH_WAYS], takes_part.alias("active")
+    )
+    return settle(graph, two_way_routes, start, least_label(BOTH_WAYS), path_shortcuts)
 
-    Each vertex learns the least label among those that reach it and among those that it reaches.
-    If both are the same, it shares a component with that label's owner. Otherwise its component
-    lies among the vertices with the same two labels, so all other edges can be dropped.
-    """
-    directions = {"upstream": ALONG, "downstream": AGAINST}
-    with laid_out(edges) as graph:
-        routes = two_way_routes(graph)
-        if phase == 0:
-            # One label crosses each edge once, and usually takes the giant component with it.
-            labels = _reach(graph, routes, _likely_core_member(graph), directions)
-        else:
-            own = F.when(F.expr("out_rows > 0 AND in_rows > 0"), _shuffled_id(graph, phase))
-            start = graph.vertices.select("id", *[own.alias(name) for name in directions])
-            labels = spread_least(routes, start, directions).state
-
-        found = labels.where("upstream = downstream")
-        may_be_on_cycle = graph.vertices.where("out_rows > 0 AND in_rows > 0")
-        undecided = labels.where("(upstream = downstream) IS NOT TRUE").join(
-            may_be_on_cycle, "id", "semi"
-        )
-        leaving = routes.send(undecided).where(ALONG)
-        same_class = "upstream <=> dst_upstream AND downstream <=> dst_downstream"
-        remaining, measured = checkpoint_measured(
-            graph.at_target(leaving, undecided).where(same_class).select("src", "dst"),
-            F.count("*").alias("edges"),
-        )
-    members = found.selectExpr("id", f"concat('{phase} ', string(upstream)) AS label")
-    return graph, members, remaining if measured["edges"] else None
+
+def _undecided_edges(graph: Layout, labels: DataFrame) -> DataFrame:
+    undecided = labels.where("(upstream = downstream) IS NOT TRUE").join(
+        graph.vertices.where(MAY_BE_ON_CYCLE), "id", "semi"
+    )
+    return (
+        lookup_ends(graph.edges.where("src != dst"), materialize(undecided))
+        .where("src_upstream <=> dst_upstream AND src_downstream <=> dst_downstream")
+        .select("src", "dst")
+    )
 
 
 def strongly_connected(edges: DataFrame) -> DataFrame:
-    """Return ``(id, component, component_size)`` for the sets of vertices that reach each other."""
-    graph, members, remaining = _split_strong(edges, 0)
-    found = [members]
-    for phase in count(1):
-        if remaining is None:
+    """Return ``(id, component, component_size)`` for the sets of vertices that reach each other.
+
+    Labels spread along the edges and against them. A vertex that ends with the same label both
+    ways shares a component with the label's owner. Any other component lies among vertices with
+    the same two labels, so only edges between those go on to the next phase. Random labels make
+    the expected number of phases logarithmic (Fleischer, Hendrickson and Pinar, 2000).
+    """
+    remaining, found = edges.select("src", "dst"), []
+    for phase in count():
+        with laid_out(remaining) as graph:
+            labels = _labels_both_ways(graph, phase)
+        if phase == 0:
+            all_vertices = graph.vertices
+        members = labels.where("upstream = downstream")
+        found.append(members.selectExpr("id", f"concat('{phase} ', string(upstream)) AS label"))
+        remaining, measured = materialize_measured(
+            _undecided_edges(graph, labels), F.count("*").alias("edges")
+        )
+        if not measured["edges"]:
             break
-        _, members, remaining = _split_strong(remaining, phase)
-        found.append(members)
     named = name_components(reduce(DataFrame.union, found))
-    return graph.vertices.join(named, "id", "left").selectExpr(
+    return all_vertices.join(named, "id", "left").selectExpr(
         "id",
         "coalesce(component, id) AS component",
         "coalesce(component_size, 1) AS component_size",
@@ -134,8 +142,8 @@ def flag_traps(edges: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _regions_around(graph: Layout, pivot: object) -> DataFrame:
-    directions = {"reached": ALONG, "reaches": AGAINST, "joined": EITHER_WAY}
-    return _reach(graph, two_way_routes(graph), pivot, directions).selectExpr(
+    directions = {"reached": ALONG, "reaches": AGAINST, "joined": ANY_LINK}
+    return reach(graph, pivot, directions).selectExpr(
         "id",
         """CASE WHEN reached AND reaches THEN 'core' WHEN reaches THEN 'in' WHEN reached THEN 'out'
                 WHEN joined THEN 'tendril' ELSE 'island' END AS region""",
@@ -149,6 +157,7 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     regions, so if that vertex's is larger than every other region it is the core. Only otherwise
     are all strong components computed; ties in size go to the one with the least id.
     """
+    edges = edges.select("src", "dst")
     with laid_out(edges) as graph:
         regions = _regions_around(graph, _likely_core_member(graph))
     sizes = dict(regions.groupBy("region").count().collect())

@@ -1,31 +1,44 @@
-"""Spreading values along links until nothing changes: reachability, distances and peeling.
+"""Spreading values along links until nothing changes.
 
 Each vertex also sends to itself, which carries its state through the step's one shuffle. A step
 therefore reads the previous state once, and several steps run as one job between checkpoints.
-Only vertices that changed in the last step send along their real links.
+Only vertices that are ``active``, having changed in the last step, send along their real links.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import reverse, with_copies
 from linkrank.operators.layout import Layout, Load, Routes, laid_out
 from linkrank.operators.lineage import RollingCheckpoint
 
 STEPS_PER_CHECKPOINT = 6
+# A search that takes more steps than this is following long paths, and is given help with them.
+PATIENCE = 24
 
 # Conditions on the rows of ``two_way_routes``: along the edges, against them, or either way.
 ALONG = "along"
 AGAINST = "NOT along"
-EITHER_WAY = "true"
+ANY_LINK = "true"
 
 
-@dataclass(frozen=True)
-class Spread:
+class Rule(NamedTuple):
+    """One step of a search, in SQL.
+
+    Attributes:
+        gathered: aggregates over the messages that a vertex receives. A message has the columns
+            of its link and of its sender's state; the vertex's own has ``src = dst``.
+        state: the columns of the next state, ``active`` among them, in terms of the aggregates.
+    """
+
+    gathered: list[str]
+    state: list[str]
+
+
+class Spread(NamedTuple):
     """A checkpointed per-vertex state, and whether a further step would leave it as it is."""
 
     state: DataFrame
@@ -44,116 +57,54 @@ def two_way_routes(graph: Layout) -> Routes:
     return graph.routes(with_self_links(graph, links), Load.TWO_WAY)
 
 
-def spread_until_settled(
-    routes: Routes,
-    state: DataFrame,
-    gathered: list[Column],
-    update: Callable[[DataFrame], DataFrame],
-    max_steps: int | None = None,
-) -> Spread:
-    """Repeat a message-passing step while any vertex is ``active``.
+def least_label(directions: Mapping[str, str], toll: str | None = None) -> Rule:
+    """Return the rule that gives a vertex the least label that can travel to it; null is none.
+
+    Args:
+        directions: for each label column, the condition on the links that it may take.
+        toll: what a link adds to a numeric label.
+    """
+    gathered = []
+    for name, allowed in directions.items():
+        arriving = f"{name} + {toll}" if toll else name
+        offered = f"CASE WHEN src = dst THEN {name} WHEN {allowed} THEN {arriving} END"
+        gathered += [f"min({offered}) AS {name}", f"min(if(src = dst, {name}, NULL)) AS old_{name}"]
+    improved = " OR ".join(f"NOT {name} <=> old_{name}" for name in directions)
+    return Rule(gathered, [*directions, f"{improved} AS active"])
+
+
+def spread(routes: Routes, state: DataFrame, rule: Rule, max_steps: int | None = None) -> Spread:
+    """Apply a rule while any vertex is active.
 
     Args:
         routes: links that include exactly one self-link per vertex.
-        state: ``id``, ``active`` and the values to send, for every vertex.
-        gathered: aggregates over the messages that a vertex receives.
-        update: turns those aggregates into the next state.
+        state: ``id`` and the rule's state columns, for every vertex.
         max_steps: gives up, unsettled, at the first checkpoint after so many steps.
     """
     target = F.col("dst").alias("id")
+    gathered = [F.expr(aggregate) for aggregate in rule.gathered]
     activity = F.count_if("active").alias("active")
     saves = RollingCheckpoint()
     for steps in count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
         for _ in range(STEPS_PER_CHECKPOINT):
             messages = routes.send(state).where("active OR src = dst")
-            state = update(messages.groupBy(target).agg(*gathered))
+            state = messages.groupBy(target).agg(*gathered).selectExpr("id", *rule.state)
         state, measured = saves.save(state, activity)
         if not measured["active"] or (max_steps is not None and steps >= max_steps):
-            return Spread(state.drop("active"), settled=not measured["active"])
-
-
-def spread_least(
-    routes: Routes,
-    labels: DataFrame,
-    directions: Mapping[str, str],
-    *,
-    toll: int = 0,
-    max_steps: int | None = None,
-) -> Spread:
-    """Give every vertex the least label that can travel to it; null means no label.
-
-    Args:
-        labels: ``id`` and the label columns, for every vertex.
-        directions: for each label column, the condition on the links that it may take.
-        toll: what each link adds to a numeric label.
-    """
-    crossed = f" + {toll}" if toll else ""
-    gathered = []
-    for name, allowed in directions.items():
-        offered = f"CASE WHEN src = dst THEN {name} WHEN {allowed} THEN {name}{crossed} END"
-        gathered.append(F.expr(f"min({offered}) AS {name}"))
-        gathered.append(F.expr(f"min(if(src = dst, {name}, NULL)) AS old_{name}"))
-    improved = " OR ".join(f"NOT {name} <=> old_{name}" for name in directions)
-    labelled = " OR ".join(f"{name} IS NOT NULL" for name in directions)
-    return spread_until_settled(
-        routes,
-        labels.selectExpr("id", *directions, f"{labelled} AS active"),
-        gathered,
-        lambda rows: rows.selectExpr("id", *directions, f"{improved} AS active"),
-        max_steps,
-    )
-
+            return Spread(state, settled=not measured["active"])
 
-def nearest_origins(graph: Layout, origins: DataFrame) -> DataFrame:
-    """Return ``(id, hops, origin)``: each vertex's distance from the closest of a few origins.
 
-    The least origin wins among equally close ones, and both columns are null for a vertex that
-    no origin reaches. ``origins`` is collected, so it must be a short list such as a top-k.
-    """
-    ids = sorted(row.id for row in origins.select("id").collect())
-    id_type = graph.vertices.schema["id"].dataType.simpleString()
-    listed = F.array(*map(F.lit, ids)).cast(f"array<{id_type}>")
-    # A label is hops * width + the origin's index, so one numeric minimum settles both.
-    width = max(len(ids), 1)
-    index = F.nullif(F.array_position(listed, F.col("id")), F.lit(0)) - 1
-    routes = graph.routes(with_self_links(graph, graph.edges.select("src", "dst")), Load.FORWARD)
-    labels = graph.vertices.select("id", index.alias("label"))
-    reached = spread_least(routes, labels, {"label": "true"}, toll=width).state
-    return reached.select(
-        "id",
-        F.expr(f"int(label DIV {width}) AS hops"),
-        F.get(listed, (F.col("label") % width).cast("int")).alias("origin"),
-    )
-
-
-def peel_dead_ends(edges: DataFrame) -> DataFrame:
-    """Remove the vertices without a link to a remaining one, again and again.
-
-    Returns ``(id, peel_round, remaining_out_degree)``. The first is the pass that removed the
-    vertex, or null if it stays because it can reach a cycle; the second counts its edges to
-    vertices that stay.
-    """
-    backward = reverse(with_copies(edges)).select("src", "dst", "copies")
-    with laid_out(edges) as graph:
-        start = graph.vertices.selectExpr(
-            "id",
-            "if(out_degree = 0, 1, NULL) AS peel_round",
-            "out_degree AS remaining_out_degree",
-            "out_degree = 0 AS active",
-        )
-        gathered = [
-            F.expr("sum(if(src = dst, remaining_out_degree, -copies)) AS remaining_out_degree"),
-            F.expr("max(if(src = dst, peel_round, peel_round + 1)) AS peel_round"),
-            F.expr("bool_or(src != dst) AS lost_link"),
-        ]
-        return spread_until_settled(
-            graph.routes(with_self_links(graph, backward), Load.BACKWARD),
-            start,
-            gathered,
-            lambda rows: rows.selectExpr(
-                "id",
-                "if(remaining_out_degree = 0, peel_round, NULL) AS peel_round",
-                "remaining_out_degree",
-                "remaining_out_degree = 0 AND lost_link AS active",
-            ),
-        ).state
+def settle(
+    graph: Layout,
+    routes_of: Callable[[Layout], Routes],
+    state: DataFrame,
+    rule: Rule,
+    shortcuts_of: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Spread to the very end; if that drags on, go on over the edges and their ``shortcuts``."""
+    progress = spread(routes_of(graph), state, rule, PATIENCE)
+    if not progress.settled:
+        shortcuts = shortcuts_of(graph.edges).select(*graph.edges.columns)
+        with laid_out(graph.edges.union(shortcuts)) as shortened:
+            progress = spread(routes_of(shortened), progress.state, rule)
+    return progress.state.drop("active")

@@ -9,7 +9,7 @@ import math
 from collections.abc import Hashable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 SLICE = "key_slice"
@@ -19,6 +19,12 @@ SAMPLED_ROWS_PER_HOT_KEY = 50
 ONE_TASK_BYTES = 8 * 2**20
 
 
+def _literal(key: Hashable) -> Column:
+    if isinstance(key, Row):
+        return F.struct(*[_literal(value).alias(name) for name, value in key.asDict().items()])
+    return F.lit(key)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys to split, each with its number of slices; false if there are none."""
@@ -42,7 +48,7 @@ class HotKeys:
         """Return the number of slices of each row's key: one set lookup per power of two."""
         result = F.lit(1)
         for count in sorted(set(self.slices.values())):
-            keys = [hot_key for hot_key, slices in self.slices.items() if slices == count]
+            keys = [_literal(hot) for hot, slices in self.slices.items() if slices == count]
             result = F.when(F.col(key).isin(keys), count).otherwise(result)
         return result
 

@@ -61,7 +61,7 @@ def rank_history(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the leak and the change of each iteration, to judge whether there are enough."""
+    """Report the leak and the change of each iteration, to tell whether there are enough."""
     return trace(crawl_edges(spark, data_dir))
 
 
@@ -166,7 +166,7 @@ def top_ten_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
 def trust_seed_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the pages without a spam label by how far trust would spread from them.
 
-    ``reach`` is the rank in the reversed graph, so the highest are the ones to judge next
+    ``reach`` is the rank in the reversed graph, so the highest are the ones to label next
     (Gyongyi, Garcia-Molina and Pedersen, 2004).
     """
     labels = spam_labels(read_table(spark, data_dir, "spam_verdicts"))

@@ -40,6 +40,14 @@ def test_a_lookup_equals_the_plain_join(spark, skewed, as_if_large, how):
     assert rows_of(lookup(skewed, values, "key", how)) == rows_of(skewed.join(values, "key", how))
 
 
+@pytest.mark.parametrize("key", ["string(key)", "key / 7", "struct(key AS low, 'x' AS name)"])
+def test_hot_keys_of_any_type_are_split(spark, skewed, as_if_large, key):
+    rows = skewed.selectExpr(f"{key} AS key", "payload")
+    values = spark.range(150).toDF("key").selectExpr(f"{key} AS key", "1 AS value")
+    assert find_hot_keys(rows, "key").deal(rows, "key").select(SLICE).distinct().count() > 1
+    assert rows_of(lookup(rows, values, "key")) == rows_of(rows.join(values, "key"))
+
+
 def test_positions_have_no_gaps_across_partitions(skewed, as_if_large):
     numbered = with_positions(skewed, [F.desc("payload")]).sort("position").collect()
     assert [row.position for row in numbered] == list(range(1, 901))

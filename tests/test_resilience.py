@@ -19,17 +19,23 @@ def losses(spark, monkeypatch):
     """After every step of a loop, drop all cached blocks and forget all shuffle outputs."""
     context = spark.sparkContext._jsc
     executor = context.env()
-    save, lost_blocks = RollingCheckpoint.save, []
+    save, lost_caches = RollingCheckpoint.save, []
+
+    def is_cached(rdd_id):
+        first_block = spark._jvm.org.apache.spark.storage.RDDBlockId(rdd_id, 0)
+        return executor.blockManager().getStatus(first_block).isDefined()
 
     def save_and_lose(self, *arguments):
         saved = save(self, *arguments)
-        cached = list(context.getPersistentRDDs())
-        lost_blocks.append(sum(map(executor.blockManager().removeRdd, cached)))
+        lost_caches.append(list(filter(is_cached, context.getPersistentRDDs())))
+        for rdd_id in lost_caches[-1]:
+            executor.blockManager().removeRdd(rdd_id)
+            assert not is_cached(rdd_id)
         executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
         return saved
 
     monkeypatch.setattr(RollingCheckpoint, "save", save_and_lose)
-    return lost_blocks
+    return lost_caches
 
 
 def test_ranking_survives_losses(spark, as_if_large, losses):

@@ -2,12 +2,15 @@
 
 import random
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
-from linkrank.operators import components
+from linkrank.operators import components, propagation
+from linkrank.operators.layout import Routes
 from linkrank.plans import structure
 from tests import brute_force
+from tests.crawls import write_crawl
 from tests.support import edge_frame, rows_of
 
 
@@ -46,10 +49,17 @@ def test_on_empty_tables(spark, empty_crawl, job):
     assert rows_of(job(spark, empty_crawl)) == []
 
 
-def test_long_paths_are_contracted_into_one_weak_component(spark):
-    edges = [*pairwise(range(1500)), *pairwise(range(2100, 2000, -1)), (-1, -2)]
-    found = components.weakly_connected(edge_frame(spark, edges))
-    assert rows_of(found) == brute_force.weak_component_rows(edges)
+@pytest.mark.parametrize("job", JOBS)
+def test_long_paths_take_far_fewer_steps_than_they_have_links(spark, tmp_path, monkeypatch, job):
+    cycle = [*pairwise(range(1000, 1500)), (1499, 1000), (1000, 0), (1000, 0), (1000, 0)]
+    draining = [*pairwise(range(200)), (7, 8), (100, 190), (150, -1)]
+    paged = [*pairwise(range(2000, 2200)), *pairwise(range(2199, 1999, -1)), (2199, 1000)]
+    edges = cycle + draining + paged
+    crawl = write_crawl(tmp_path, link_edges=edges, published_ranks=[(2000, 1.0)])
+    monkeypatch.setattr(propagation, "PATIENCE", 6)
+    with patch.object(Routes, "send", autospec=True, side_effect=Routes.send) as steps:
+        assert rows_of(job(spark, crawl)) == JOBS[job](crawl)
+    assert steps.call_count < 150
 
 
 def test_strong_components_of_a_sparse_graph_with_text_ids(spark):
