@@ -24,6 +24,7 @@ LINK_FEATURES = {
     "source_in_degree": "avg(log1p(src_in_degree)) FILTER (WHERE forward > 0)",
     "target_out_degree": "avg(log1p(src_out_degree)) FILTER (WHERE backward > 0)",
     "target_in_degree": "avg(log1p(src_in_degree)) FILTER (WHERE backward > 0)",
+    # 0.25 is what teleports bring relative to links, at the usual damping of 0.8.
     "inflow": "log(0.25 + sum(forward / greatest(src_out_degree, 1)))",
 }
 

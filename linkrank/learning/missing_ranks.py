@@ -1,14 +1,11 @@
 """Provisional ranks for pages that the last ranking run did not see."""
 
-import math
-
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.totals import or_zero
 from linkrank.learning.features import Evidence, vertex_features
-from linkrank.operators.graph import vertices
-from linkrank.operators.lineage import checkpoint_measured
 from linkrank.operators.steps import initial_ranks
 
 
@@ -19,20 +16,17 @@ def estimate_ranks(edges: DataFrame, known: DataFrame) -> DataFrame:
     known rank that flows in. Estimates stay within the range of the known ranks; if no vertex has
     one, all get 1/N.
     """
-    known, logs = checkpoint_measured(
-        known.join(vertices(edges), "id", "semi").selectExpr("id", "log(rank) AS label"),
-        F.min("label").alias("least"),
-        F.avg("label").alias("mean"),
-        F.max("label").alias("greatest"),
-    )
-    if logs["mean"] is None:
-        return initial_ranks(vertices(edges)).withColumnRenamed("rank", "rank_estimate")
-    if logs["least"] == logs["greatest"]:
-        return vertices(edges).withColumn("rank_estimate", F.lit(math.exp(logs["mean"])))
-
-    relative_rank = f"coalesce(exp(src_label - {logs['mean']!r}D), 1)"
+    labels = known.selectExpr("id", "log(rank) AS label")
+    typical = labels.agg(or_zero(F.avg("label"))).first()[0]
+    relative_rank = f"coalesce(exp(src_label - {typical!r}D), 1)"
     inflow = f"log(0.25 + sum({relative_rank} * forward / greatest(src_out_degree, 1)))"
-    table = vertex_features(edges, Evidence(known, {"known_inflow": inflow}))
+    table = vertex_features(edges, Evidence(labels, {"known_inflow": inflow}))
+
+    least, greatest = table.agg(F.min("label"), F.max("label")).first()
+    if least is None:
+        return initial_ranks(table.select("id")).withColumnRenamed("rank", "rank_estimate")
+    if least == greatest:
+        return table.select("id", F.exp(F.lit(least)).alias("rank_estimate"))
     model = LinearRegression(solver="normal", regParam=1e-4).fit(table.where("label IS NOT NULL"))
-    bounded = F.least(F.greatest("prediction", F.lit(logs["least"])), F.lit(logs["greatest"]))
+    bounded = F.least(F.greatest("prediction", F.lit(least)), F.lit(greatest))
     return model.transform(table).select("id", F.exp(bounded).alias("rank_estimate"))

@@ -23,6 +23,9 @@ from linkrank.operators.walks import Slots, number_slots, pick_slots
 
 SIGNALS = ("paths", "links_back", "popularity")
 WALKS_PER_LINK = 4
+POSITIONS_PER_RANGE = 2**16
+# Path weights are whole numbers of such parts, so their sums do not depend on the order of rows.
+PARTS_PER_PATH = 2**24
 
 
 def _direct_evidence(links: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def _direct_evidence(links: DataFrame) -> DataFrame:
 def _path_evidence(slots: Slots) -> DataFrame:
     """Continue each link by a few random ones; a path through a busy vertex counts for less."""
     first_links = slots.edges.selectExpr(
-        "src", "dst", "1 / (dst_in_degree + dst_out_degree) AS paths"
+        "src", "dst", f"{PARTS_PER_PATH} DIV (dst_in_degree + dst_out_degree) AS paths"
     )
     at_middle = lookup(first_links, slots.spans.withColumnRenamed("id", "dst"), "dst")
     walks = pick_slots(at_middle, F.lit(WALKS_PER_LINK), uniform_draw("src", "dst"))
@@ -46,11 +49,16 @@ def _path_evidence(slots: Slots) -> DataFrame:
 
 def _popular_candidates(links: DataFrame, vertices: DataFrame, k: int) -> DataFrame:
     """Offer each source so many popular vertices that ``k`` remain without it and its targets."""
-    in_the_way = F.expr(f"count_if(dst_position <= {k} + 1 + src_out_degree) AS in_the_way")
+    needed = F.expr(f"{k} + 1 + count_if(dst_position <= {k} + 1 + src_out_degree) AS needed")
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A source with very many links needs very many positions, so ranges are dealt out first.
     wanted = (
         links.groupBy("src")
-        .agg(in_the_way)
-        .selectExpr("src", f"explode(sequence(1L, {k} + 1 + in_the_way)) AS position")
+        .agg(needed)
+        .selectExpr("*", f"explode(sequence(1L, needed, {POSITIONS_PER_RANGE})) AS first")
+        .selectExpr("src", "first", f"least(first + {POSITIONS_PER_RANGE} - 1, needed) AS last")
+        .repartition(tasks, "src", "first")
+        .selectExpr("src", "explode(sequence(first, last)) AS position")
     )
     popular = vertices.selectExpr("position", "id AS dst", "in_degree AS popularity")
     return lookup(wanted, popular, "position")

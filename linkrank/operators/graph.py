@@ -123,8 +123,8 @@ def adjacency(edges: DataFrame) -> DataFrame:
     ordinary = edges.where(~is_hot).groupBy("id").agg(sorted_targets)
     runs = (
         edges.where(is_hot)
-        .withColumn("origin", F.spark_partition_id())
-        .repartitionByRange("id", "dst", "origin")
+        .withColumn("input_partition", F.spark_partition_id())
+        .repartitionByRange("id", "dst", "input_partition")
         .withColumn("run", F.spark_partition_id())
         .groupBy("id", "run")
         .agg(sorted_targets)

@@ -15,6 +15,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.errors import BadInputError
 from linkrank.operators.graph import degrees
 from linkrank.operators.lineage import cached_scan, checkpoint_measured
 from linkrank.operators.skew import SLICE, HotKeys, hot_threshold
@@ -140,9 +141,12 @@ def laid_out(edges: DataFrame, extra_rows: int = 0) -> Iterator[Layout]:
     vertices, measured = checkpoint_measured(
         degrees(edges),
         F.expr("count(*) AS vertex_count"),
+        F.expr("bool_or(id IS NULL) AS has_null"),
         F.expr("coalesce(sum(out_rows), 0) AS edge_rows"),
         *[F.expr(f"coalesce(max({load.value}), 0) AS {load.name}") for load in Load],
     )
+    if measured.pop("has_null"):
+        raise BadInputError("an edge has a null end")
     vertex_count, edge_rows = measured.pop("vertex_count"), measured.pop("edge_rows")
     tasks = task_count(edges.sparkSession, vertex_count + edge_rows + extra_rows)
     settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": tasks}

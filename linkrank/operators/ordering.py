@@ -16,9 +16,15 @@ def best_first(score: str = "rank", tie_break: str = "id") -> list[Column]:
     return [F.desc(score), F.asc(tie_break)]
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort by one range shuffle, in which even a mass of equal rows spans several tasks."""
+    marked = rows.withColumn("input_partition", F.spark_partition_id())
+    return marked.orderBy(*order, "input_partition").drop("input_partition")
+
+
 def sort_ranks(ranks: DataFrame) -> DataFrame:
     """Sort all ``(id, rank)`` rows, highest rank first."""
-    return ranks.orderBy(*best_first())
+    return sort_evenly(ranks, best_first())
 
 
 def number_runs(rows: DataFrame, run: Sequence[str]) -> DataFrame:
@@ -41,8 +47,8 @@ def number_runs(rows: DataFrame, run: Sequence[str]) -> DataFrame:
 
 
 def with_positions(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``position``: each row's place from 1 in the given order, by one range shuffle."""
-    ordered = rows.orderBy(*order).withColumns(
+    """Add ``position``: each row's place from 1 in the given order."""
+    ordered = sort_evenly(rows, order).withColumns(
         {"run": F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()}
     )
     return number_runs(ordered, ["run"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import reverse, with_copies
 from linkrank.operators.layout import Layout, Load, Routes, laid_out
-from linkrank.operators.ordering import sort_ranks
+from linkrank.operators.ordering import best_first
 from linkrank.operators.propagation import (
     ANY_LINK,
     Rule,
@@ -53,7 +53,7 @@ def hops_from_best(edges: DataFrame, ranks: DataFrame, k: int = 10) -> DataFrame
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
     with laid_out(edges.selectExpr("src", "dst", "1L AS length")) as graph:
-        best = sort_ranks(ranks.join(graph.vertices, "id", "semi")).limit(k).collect()
+        best = ranks.join(graph.vertices, "id", "semi").orderBy(*best_first()).limit(k).collect()
         id_type = graph.vertices.schema["id"].dataType.simpleString()
         origins = F.lit(sorted(row.id for row in best)).cast(f"array<{id_type}>")
         # A label is hops * k + the origin's index, so one numeric minimum settles both.

@@ -59,12 +59,14 @@ class HotKeys:
     def deal(self, rows: DataFrame, key: str) -> DataFrame:
         """Assign every row to one slice of its key.
 
-        The choice ignores row order, so a retried task makes it again the same way. Mixing in
-        the input partition separates even rows that are copies of each other.
+        A retried task must choose the same way, so the choice ignores row order and also doubles,
+        whose last bits may depend on it. Mixing in the input partition separates even rows that
+        are copies of each other.
         """
         if not self:
             return rows
-        choice = F.hash(*rows.columns, F.spark_partition_id())
+        exact_columns = [name for name, data_type in rows.dtypes if "double" not in data_type]
+        choice = F.hash(*exact_columns, F.spark_partition_id())
         return rows.withColumn(SLICE, F.pmod(choice, self.slice_count(key)))
 
     def copy(self, rows: DataFrame, key: str) -> DataFrame:

@@ -34,9 +34,7 @@ class Slots(NamedTuple):
 
 def number_slots(edges: DataFrame) -> Slots:
     """Number the edge rows by a range sort, which spreads a hot source over many tasks."""
-    rows = edges.withColumn("input", F.spark_partition_id())
-    ordered = with_positions(rows, ["src", "dst", "input"])
-    numbered = ordered.select(F.col("position").alias("slot"), *edges.columns)
+    numbered = with_positions(edges, ["src", "dst"]).withColumnRenamed("position", "slot")
     spans = numbered.groupBy(F.col("src").alias("id")).agg(
         F.min("slot").alias("first_slot"), F.count("*").alias("slot_count")
     )
@@ -131,7 +129,7 @@ def related_vertices(
     slots = number_slots(single_edges(edges))
     slots = Slots(slots.edges, materialize(slots.spans))
     start, measured = checkpoint_measured(
-        slots.spans.join(origins, "id", "semi").selectExpr(
+        slots.spans.join(origins.select("id").distinct(), "id").selectExpr(
             "id AS origin", "0 AS step", "*", f"{walkers}D AS walkers"
         ),
         F.count("*").alias("origins"),

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import changes, variants
 from linkrank.operators.convergence import converge
-from linkrank.operators.graph import edge_ends, reverse
+from linkrank.operators.graph import reverse
 from linkrank.operators.groups import rank_groups
 from linkrank.operators.hubs import hub_authority_scores
+from linkrank.operators.iteration import after
+from linkrank.operators.layout import laid_out
 from linkrank.operators.lineage import materialize
 from linkrank.operators.ordering import best_first, top_k, top_per_group
-from linkrank.operators.ranking import history, rank, trace
+from linkrank.operators.ranking import history, rank, rank_iterations, trace
 from linkrank.operators.sites import links_between_sites, links_inside_sites
 from linkrank.operators.skew import lookup_ends
 from linkrank.operators.verdicts import spam_labels
@@ -73,10 +75,11 @@ def rank_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_declared_vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the linked pages with N set to all known pages, catalogued ones without links too."""
-    edges = crawl_edges(spark, data_dir)
-    catalogued = read_table(spark, data_dir, "web_pages").select("id")
-    known_pages = edge_ends(edges).select("id").union(catalogued).distinct().count()
-    return rank(edges, RankSettings(vertex_count=known_pages or None))
+    catalogue = read_table(spark, data_dir, "web_pages")
+    with laid_out(crawl_edges(spark, data_dir)) as graph:
+        known_pages = graph.vertex_count + catalogue.join(graph.vertices, "id", "anti").count()
+        settings = RankSettings(vertex_count=known_pages or None)
+        return after(settings.iterations, rank_iterations(graph, settings))
 
 
 def damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,13 +35,14 @@ def write_snapshot(spark: SparkSession, data_dir: str, output: str | None = None
     write_state(steps.state_of(edges, known.withColumn("rank", or_zero("rank"))), f"{output}/typed")
     typed = read_state(spark, f"{output}/typed")
     write_state(typed, f"{output}/text", "text")
-    text = read_state(spark, f"{output}/text", "text").select(
-        *[F.col(field.name).cast(field.dataType) for field in typed.schema]
-    )
-    row_hash = F.xxhash64(*typed.columns).cast("decimal(19)").alias("hash")
-    if typed.select(row_hash).union(text.select(-row_hash)).agg(F.sum("hash")).first()[0]:
+    text = read_state(spark, f"{output}/text", "text")
+    text = text.withColumn("id", F.col("id").cast(typed.schema["id"].dataType))
+
+    links = joined_links(F.col("links"))
+    row_hash = F.xxhash64("id", "rank", links).cast("decimal(19)")
+    if typed.select(row_hash).union(text.select(-row_hash)).groupBy().sum().first()[0]:
         raise StoredStateError(f"the two snapshots in {output} differ")
-    return text.withColumn("links", joined_links(F.col("links")))
+    return text.withColumn("links", links)
 
 
 def encode_vertex_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,12 +60,12 @@ def encode_vertex_ids(spark: SparkSession, data_dir: str, output: str | None = N
 def merge_link_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the change feed into the link table at ``<output>/links`` and return its live pairs.
 
-    The first merge starts from the crawl. Each merge puts the feed rows that are not reports
+    The table starts out as the crawl. Each merge puts the feed rows that are not reports
     into a new version of ``<output>/quarantine``.
     """
     output = output or fresh_folder(spark, "merged")
     links = VersionedTable(spark, f"{output}/links")
-    stored = links.read() if links.exists() else changes.crawl_states(crawl_edges(spark, data_dir))
+    stored = links.seed(changes.crawl_states(crawl_edges(spark, data_dir)))
     feed = read_table(spark, data_dir, "link_changes")
     reports = screen(feed, changes.is_report(), "not a report", quarantine=f"{output}/quarantine")
     merged = links.replace(changes.apply_reports(stored, reports))
@@ -91,8 +92,7 @@ def upsert_published_ranks(
 ) -> DataFrame:
     """Rank today's graph into the table at ``output``, at first a copy of the published one."""
     table = VersionedTable(spark, output or fresh_folder(spark, "published"))
-    if not table.exists():
-        table.replace(read_table(spark, data_dir, "published_ranks"))
+    table.seed(read_table(spark, data_dir, "published_ranks"))
     return publish_ranks(table, rank(crawl_edges(spark, data_dir)))
 
 

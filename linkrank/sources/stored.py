@@ -61,6 +61,10 @@ class VersionedTable:
         """Make the rows the table's content and return them as stored."""
         return write_table(rows, self.next_folder())
 
+    def seed(self, rows: DataFrame) -> DataFrame:
+        """Return the table's content, storing the rows as the first version if there is none."""
+        return self.read() if self.exists() else self.replace(rows)
+
 
 class PartedTable:
     """A folder of named parts, such as weeks or batches, each replaced on its own."""

@@ -15,6 +15,22 @@ from linkrank.streaming.batch_table import BatchTable, summed_by
 from linkrank.streaming.job import StreamJob
 
 
+def _first_occurrences(stream: DataFrame) -> DataFrame:
+    """Let each distinct row through once, in the batch that first holds it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, while an aggregation combines
+    them before the shuffle. In a stream the current time is that of the batch, also on a replay.
+    """
+    only_in_this_batch = F.min("batch_time") == F.max("batch_time")
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(only_in_this_batch.alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def _sightings(feed: DataFrame) -> DataFrame:
     """Keep the reports that a link between two different pages exists."""
     return feed.where(is_report()).where("copies > 0 AND src != dst")
@@ -28,22 +44,22 @@ class HourlyActivity(StreamJob):
         self.hours = BatchTable(spark, f"{output}/hours", summed_by("hour_start"))
 
     def transform(self, source: DataFrame) -> DataFrame:
-        # Each report yields two facts, itself and its source's activity, and one pass of
-        # deduplication lets the first occurrence of either through.
+        # A report yields two facts, itself and its source's activity, and each counts once.
         facts = source.where(is_report()).select(
             utc_hour(F.col("seen_at")).alias("hour_start"),
-            F.expr("copies = 0 AS is_removal"),
-            F.expr("logged_at > seen_at + INTERVAL 1 HOUR AS is_late"),
-            F.expr("stack(2, true, change_id, false, src) AS (is_report, subject)"),
+            F.expr(
+                """stack(2, change_id, copies = 0, logged_at > seen_at + INTERVAL 1 HOUR, NULL,
+                            NULL, NULL, NULL, src) AS (change_id, is_removal, is_late, src)"""
+            ),
         )
-        return facts.dropDuplicates(["hour_start", "is_report", "subject"])
+        return _first_occurrences(facts)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("hour_start").agg(
-            F.expr("count_if(is_report) AS report_count"),
-            F.expr("count_if(is_report AND is_removal) AS removal_count"),
-            F.expr("count_if(NOT is_report) AS source_count"),
-            F.expr("count_if(is_report AND is_late) AS late_count"),
+            F.count("change_id").alias("report_count"),
+            F.count_if("is_removal").alias("removal_count"),
+            F.count("src").alias("source_count"),
+            F.count_if("is_late").alias("late_count"),
         )
         self.hours.add(batch_id, counts)
 
@@ -64,7 +80,7 @@ class InlinkBursts(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         window_start = F.window("seen_at", "1 hour", "15 minutes")["start"].alias("window_start")
-        return _sightings(source).select(window_start, "dst", "src").distinct()
+        return _first_occurrences(_sightings(source).select(window_start, "dst", "src"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new_sources = batch.groupBy("window_start", "dst").agg(F.count("*").alias("source_count"))
@@ -85,7 +101,7 @@ class DailyTopTargets(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         seen_on = utc_day(F.col("seen_at")).alias("seen_on")
-        return _sightings(source).select(seen_on, "dst", "src").distinct()
+        return _first_occurrences(_sightings(source).select(seen_on, "dst", "src"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The search for hot sources must not run the stateful step a second time.

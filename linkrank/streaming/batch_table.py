@@ -52,9 +52,7 @@ class BatchTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Store what the table holds before the first batch, unless an earlier start did."""
-        part = self._parts.part(batch_part(SEED_BATCH))
-        if not part.exists():
-            part.replace(rows)
+        self._parts.part(batch_part(SEED_BATCH)).seed(rows)
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as stored."""

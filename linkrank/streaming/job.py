@@ -61,7 +61,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(source)
-            .writeStream.option("checkpointLocation", f"{self.output}/checkpoint")
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.store)
             .start()

@@ -36,11 +36,13 @@ def vertices(edges: Edges) -> list:
 def _indexed(edges: Edges) -> tuple[list, np.ndarray, np.ndarray]:
     ids = vertices(edges)
     index = {vertex: number for number, vertex in enumerate(ids)}
-    src, dst = (np.array([index[edge[end]] for edge in edges]) for end in (0, 1))
+    src, dst = (np.array([index[edge[end]] for edge in edges], int) for end in (0, 1))
     return ids, src, dst
 
 
 def ranks(edges: Edges, iterations: int = 20, damping: float = 0.8) -> dict:
+    if not edges:
+        return {}
     ids, src, dst = _indexed(edges)
     size, out_degree = len(ids), np.bincount(src)
     rank = np.full(size, 1 / size)
@@ -118,6 +120,8 @@ def strong_component_rows(edges: Edges) -> list[tuple]:
 
 
 def bow_tie_rows(edges: Edges) -> list[tuple]:
+    if not edges:
+        return []
     core = min(set(strong_components(edges).values()), key=lambda c: (-len(c), min(c)))
     regions = dict.fromkeys(vertices(edges), "island")
     searches = {"tendril": edges + turned(edges), "out": edges, "in": turned(edges)}

@@ -1,12 +1,12 @@
 """The shared Spark session and the crawls that the tests run on."""
 
+from contextlib import nullcontext
+
 import pytest
 from pyspark.sql import SparkSession
 
-from linkrank.operators import layout, skew
-from linkrank.session import session_settings
 from tests.crawls import ODD_TABLES, write_crawl
-from tests.support import sample_dir
+from tests.support import SideBySide, large_data_paths, sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -14,13 +14,15 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # A zone far from UTC and off the hour shows up any calendar code that depends on it.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -28,16 +30,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small inputs down the paths for large ones: many tasks, no broadcasts, split keys."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 4)
-    monkeypatch.setattr(skew, "ONE_TASK_BYTES", 0)
-    monkeypatch.setattr(layout, "MIN_TASK_ROWS", 40)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+def as_if_large(spark):
+    with large_data_paths(spark):
         yield
 
 
@@ -59,3 +53,10 @@ def odd_crawl(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_crawl(spark, tmp_path_factory):
     return write_crawl(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["medium_crawl", "odd_crawl", "empty_crawl"])
+def runs(request, spark):
+    """The module's ``JOBS`` on each crawl in turn; the odd one takes the paths for large data."""
+    with large_data_paths(spark) if request.param == "odd_crawl" else nullcontext():
+        return SideBySide(spark, request.module.JOBS, request.getfixturevalue(request.param))

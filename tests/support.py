@@ -2,20 +2,66 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkrank.operators import layout, skew
+from linkrank.session import session_settings
 from linkrank.sources.stored import VersionedTable
 from linkrank.sources.tables import COLUMNS, table_path
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Treat small inputs like large ones: several tasks, no broadcasts, and hot keys split."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
+        patch.setattr(skew, "MIN_HOT_ROWS", 4)
+        patch.setattr(skew, "ONE_TASK_BYTES", 0)
+        patch.setattr(layout, "MIN_TASK_ROWS", 40)
+        yield
+
+
+class SideBySide:
+    """Runs jobs on one crawl at the same time, each in a session of its own.
+
+    On small data a job mostly waits for its plans, so this is several times quicker than running
+    them in turn.
+    """
+
+    def __init__(self, spark: SparkSession, jobs: Iterable[Callable], data_dir: str) -> None:
+        settings = {k: v for k, v in spark.conf.getAll.items() if spark.conf.isModifiable(k)}
+
+        def run(job: Callable) -> pa.Table:
+            session = spark.newSession()
+            with session_settings(session, settings):
+                return job(session, data_dir).toArrow()
+
+        self.data_dir = data_dir
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            self._outcomes = {job: pool.submit(run, job) for job in jobs}
+
+    def table(self, job: Callable) -> pa.Table:
+        """Return the job's result, or raise what it failed with."""
+        return self._outcomes[job].result()
+
+    def rows(self, job: Callable) -> list[tuple]:
+        return sorted((tuple(row.values()) for row in self.table(job).to_pylist()), key=_sort_key)
+
+
 def sample_dir(scale: str) -> str:
     """Return the folder of the sample crawl at a scale such as ``sf0.01``."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -95,7 +141,3 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             both_doubles = isinstance(a, float) and isinstance(b, float)
             same = math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-13) if both_doubles else a == b
             assert same, f"{got} should be {wanted}"
-
-
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    assert_same_rows(result.toArrow(), run_sql(data_dir, statement))

@@ -12,13 +12,14 @@ from linkrank.sources.tables import crawl_edges, read_table
 from tests import brute_force
 from tests.support import rows_of
 
-
-@pytest.fixture(params=["sample", "odd and skewed"])
-def crawl(request):
-    if request.param == "sample":
-        return request.getfixturevalue("medium_crawl")
-    request.getfixturevalue("as_if_large")
-    return request.getfixturevalue("odd_crawl")
+JOBS = [
+    estimates.approx_graph_size,
+    estimates.approx_rank_quantiles,
+    estimates.approx_heavy_vertices,
+    estimates.approx_top_hundred,
+    estimates.approx_supporters,
+    estimates.approx_related_pages,
+]
 
 
 def heavy_rows(edges, share):
@@ -26,27 +27,27 @@ def heavy_rows(edges, share):
     return sorted((*end, count) for end, count in counts.items() if count >= share * len(edges))
 
 
-def test_graph_size(spark, crawl):
-    edges = rows_of(parse_edges(read_table(spark, crawl, "edge_lines")))
+def test_graph_size(spark, runs):
+    edges = rows_of(parse_edges(read_table(spark, runs.data_dir, "edge_lines")))
     exact = [len(brute_force.vertices(edges)), len({src for src, _ in edges}), len(set(edges))]
-    edge_count, *estimated = estimates.approx_graph_size(spark, crawl).first()
+    [(edge_count, *estimated)] = runs.rows(estimates.approx_graph_size)
     assert edge_count == len(edges)
     assert estimated == pytest.approx(exact, rel=0.05)
 
 
-def test_rank_quantiles(spark, crawl):
-    ranks = np.array(brute_force.load(crawl, "published_ranks", "rank_value"))
-    rows = rows_of(estimates.approx_rank_quantiles(spark, crawl))
-    assert [permille for permille, _ in rows] == [500, 900, 990, 999]
+def test_rank_quantiles(runs):
+    ranks = np.array(brute_force.load(runs.data_dir, "published_ranks", "rank_value"))
+    rows = runs.rows(estimates.approx_rank_quantiles)
+    assert [permille for permille, _ in rows] == ([500, 900, 990, 999] if len(ranks) else [])
     for permille, threshold in rows:
         assert threshold in ranks
         assert (ranks < threshold).sum() <= (permille / 1000 + 0.0002) * len(ranks) + 1
         assert (ranks <= threshold).sum() >= (permille / 1000 - 0.0002) * len(ranks) - 1
 
 
-def test_heavy_vertices(spark, crawl):
-    found = rows_of(estimates.approx_heavy_vertices(spark, crawl))
-    assert found == heavy_rows(brute_force.load_edges(crawl), 0.001)
+def test_heavy_vertices(runs):
+    found = runs.rows(estimates.approx_heavy_vertices)
+    assert found == heavy_rows(brute_force.load_edges(runs.data_dir), 0.001)
 
 
 def test_heavy_vertices_nominated_by_a_sample(spark, medium_crawl):
@@ -54,47 +55,32 @@ def test_heavy_vertices_nominated_by_a_sample(spark, medium_crawl):
     assert found and found == heavy_rows(brute_force.load_edges(medium_crawl), 0.09)
 
 
-def test_top_hundred(spark, crawl):
-    true_ranks = brute_force.ranks(brute_force.load_edges(crawl))
-    rows = rows_of(estimates.approx_top_hundred(spark, crawl))
+def test_top_hundred(runs):
+    true_ranks = brute_force.ranks(brute_force.load_edges(runs.data_dir))
+    rows = runs.rows(estimates.approx_top_hundred)
     assert [row[0] for row in rows] == list(range(1, min(100, len(true_ranks)) + 1))
     assert rows == sorted(rows, key=lambda row: (-row[2], row[1]))
     returned = [true_ranks.pop(vertex) for _, vertex, _ in rows]
     assert [row[2] for row in rows] == pytest.approx(returned, rel=0.2)
-    assert max(true_ranks.values(), default=0) <= 1.5 * min(returned)
+    assert max(true_ranks.values(), default=0) <= 1.5 * min(returned, default=0)
 
 
-def test_supporters(spark, crawl):
-    edges = brute_force.load_edges(crawl)
+def test_supporters(runs):
+    edges = brute_force.load_edges(runs.data_dir)
     exact = brute_force.supporters(edges, brute_force.vertices(edges))
-    found = {row[:2]: row[2] for row in estimates.approx_supporters(spark, crawl).collect()}
+    found = {row[:2]: row[2] for row in runs.rows(estimates.approx_supporters)}
     assert found == pytest.approx(exact, rel=0.2, abs=2)
     assert all(found[vertex, hops] >= found.get((vertex, hops - 1), 0) for vertex, hops in found)
 
 
-def test_related_pages(spark, crawl):
-    edges = brute_force.load_edges(crawl)
-    listed = {page for (page,) in brute_force.load(crawl, "topic_pages", "id")}
+def test_related_pages(runs):
+    edges = brute_force.load_edges(runs.data_dir)
+    listed = {page for (page,) in brute_force.load(runs.data_dir, "topic_pages", "id")}
     exact = brute_force.restart_scores(edges, listed & set(brute_force.vertices(edges)))
     found = defaultdict(dict)
-    for origin, vertex, score in estimates.approx_related_pages(spark, crawl).collect():
+    for origin, vertex, score in runs.rows(estimates.approx_related_pages):
         assert vertex != origin and score >= 0.02
         assert score == pytest.approx(exact[origin][vertex], abs=0.03)
         found[origin][vertex] = score
     for origin, scores in exact.items():
         assert {v for v, score in scores.items() if score >= 0.05} <= {origin, *found[origin]}
-
-
-@pytest.mark.parametrize(
-    ("job", "rows"),
-    [
-        (estimates.approx_graph_size, [(0, 0, 0, 0)]),
-        (estimates.approx_rank_quantiles, []),
-        (estimates.approx_heavy_vertices, []),
-        (estimates.approx_top_hundred, []),
-        (estimates.approx_supporters, []),
-        (estimates.approx_related_pages, []),
-    ],
-)
-def test_on_empty_tables(spark, empty_crawl, job, rows):
-    assert rows_of(job(spark, empty_crawl)) == rows

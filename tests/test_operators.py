@@ -1,6 +1,7 @@
 """The building blocks that keep skewed data spread out, against brute force."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from linkrank import sort_ranks, top_k
 from linkrank.operators import cocitation, variants
 from linkrank.operators.correlation import correlations
 from linkrank.operators.graph import adjacency, link_counts
-from linkrank.operators.ordering import best_first, top_per_group, with_positions
+from linkrank.operators.ordering import best_first, sort_evenly, top_per_group, with_positions
 from linkrank.operators.skew import SLICE, find_hot_keys, lookup
 from linkrank.settings import RankSettings
 from tests import brute_force
@@ -48,6 +49,11 @@ def test_hot_keys_of_any_type_are_split(spark, skewed, as_if_large, key):
     assert rows_of(lookup(rows, values, "key")) == rows_of(rows.join(values, "key"))
 
 
+def test_equal_rows_are_sorted_by_several_tasks(skewed, as_if_large):
+    tasks = sort_evenly(skewed, ["payload"]).selectExpr("spark_partition_id() AS task").collect()
+    assert max(Counter(tasks).values()) < 150
+
+
 def test_positions_have_no_gaps_across_partitions(skewed, as_if_large):
     numbered = with_positions(skewed, [F.desc("payload")]).sort("position").collect()
     assert [row.position for row in numbered] == list(range(1, 901))

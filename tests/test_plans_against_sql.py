@@ -13,10 +13,11 @@ from linkrank.plans import (
     upkeep,
     upkeep_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_same_rows, run_sql
 
-CASES = [
-    pytest.param(getattr(jobs, name.lower()), statement, id=name.lower())
+# Each statement is named after its job.
+JOBS = {
+    getattr(jobs, name.lower()): statement
     for jobs, statements in [
         (rankings, rankings_sql),
         (reports, reports_sql),
@@ -25,18 +26,9 @@ CASES = [
     ]
     for name, statement in vars(statements).items()
     if name[0].isupper() and not hasattr(common_sql, name)
-]
+}
 
-pytestmark = pytest.mark.parametrize(("job", "statement"), CASES)
 
-
-def test_on_a_sample(spark, small_crawl, job, statement):
-    assert_matches_sql(job(spark, small_crawl), small_crawl, statement)
-
-
-def test_on_odd_and_skewed_rows(spark, odd_crawl, as_if_large, job, statement):
-    assert_matches_sql(job(spark, odd_crawl), odd_crawl, statement)
-
-
-def test_on_empty_tables(spark, empty_crawl, job, statement):
-    assert_matches_sql(job(spark, empty_crawl), empty_crawl, statement)
+@pytest.mark.parametrize("job", JOBS)
+def test_result_matches_sql(runs, job):
+    assert_same_rows(runs.table(job), run_sql(runs.data_dir, JOBS[job]))

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkrank import RankSettings, converge, history, rank, refresh
+from linkrank import BadInputError, RankSettings, converge, history, rank, refresh
 from linkrank.operators import steps
 from linkrank.operators.graph import link_counts, vertices
 from linkrank.operators.iteration import transition_routes
@@ -70,6 +70,11 @@ def test_a_declared_vertex_count_enters_every_formula_but_adds_no_rows(spark):
     assert ranks[4] == close_to(0.000391639682130)
 
 
+def test_a_null_end_is_refused(spark):
+    with pytest.raises(BadInputError):
+        rank(edge_frame(spark, [(1, 2), (2, None)]))
+
+
 def test_no_iterations_give_the_start_vector(spark):
     ranks = rank(edge_frame(spark, FIVE_PAGES), RankSettings(iterations=0))
     assert by_id(ranks) == dict.fromkeys(range(1, 6), 0.2)

@@ -1,6 +1,7 @@
 """Components, regions, peeling and distances against brute force."""
 
 import random
+from collections import Counter
 from itertools import pairwise
 from unittest.mock import patch
 
@@ -11,7 +12,7 @@ from linkrank.operators.layout import Routes
 from linkrank.plans import structure
 from tests import brute_force
 from tests.crawls import write_crawl
-from tests.support import edge_frame, rows_of
+from tests.support import SideBySide, edge_frame, rows_of
 
 
 def hops_from_best(data_dir):
@@ -35,31 +36,23 @@ JOBS = {
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_on_a_sample(spark, small_crawl, job):
-    assert rows_of(job(spark, small_crawl)) == JOBS[job](small_crawl)
+def test_result_matches_brute_force(runs, job):
+    assert runs.rows(job) == JOBS[job](runs.data_dir)
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_odd_and_skewed_rows(spark, odd_crawl, as_if_large, job):
-    assert rows_of(job(spark, odd_crawl)) == JOBS[job](odd_crawl)
-
-
-@pytest.mark.parametrize("job", JOBS)
-def test_on_empty_tables(spark, empty_crawl, job):
-    assert rows_of(job(spark, empty_crawl)) == []
-
-
-@pytest.mark.parametrize("job", JOBS)
-def test_long_paths_take_far_fewer_steps_than_they_have_links(spark, tmp_path, monkeypatch, job):
+def test_long_paths_take_far_fewer_steps_than_they_have_links(spark, tmp_path, monkeypatch):
     cycle = [*pairwise(range(1000, 1500)), (1499, 1000), (1000, 0), (1000, 0), (1000, 0)]
     draining = [*pairwise(range(200)), (7, 8), (100, 190), (150, -1)]
     paged = [*pairwise(range(2000, 2200)), *pairwise(range(2199, 1999, -1)), (2199, 1000)]
     edges = cycle + draining + paged
     crawl = write_crawl(tmp_path, link_edges=edges, published_ranks=[(2000, 1.0)])
     monkeypatch.setattr(propagation, "PATIENCE", 6)
-    with patch.object(Routes, "send", autospec=True, side_effect=Routes.send) as steps:
-        assert rows_of(job(spark, crawl)) == JOBS[job](crawl)
-    assert steps.call_count < 150
+    with patch.object(Routes, "send", autospec=True, side_effect=Routes.send) as send:
+        runs = SideBySide(spark, JOBS, crawl)
+    for job, solve in JOBS.items():
+        assert runs.rows(job) == solve(crawl)
+    steps_per_job = Counter(call.args[0].links.sparkSession for call in send.call_args_list)
+    assert len(steps_per_job) == len(JOBS) and max(steps_per_job.values()) < 150
 
 
 def test_strong_components_of_a_sparse_graph_with_text_ids(spark):
