@@ -20,6 +20,7 @@ from linkrank.operators.lineage import materialize, materialize_measured
 from linkrank.operators.ordering import best_first, top_per_group, with_positions
 from linkrank.operators.skew import lookup, lookup_ends
 from linkrank.operators.walks import Slots, number_slots, pick_slots
+from linkrank.session import shuffle_partitions
 
 SIGNALS = ("paths", "links_back", "popularity")
 WALKS_PER_LINK = 4
@@ -50,7 +51,7 @@ def _path_evidence(slots: Slots) -> DataFrame:
 def _popular_candidates(links: DataFrame, vertices: DataFrame, k: int) -> DataFrame:
     """Offer each source so many popular vertices that ``k`` remain without it and its targets."""
     needed = F.expr(f"{k} + 1 + count_if(dst_position <= {k} + 1 + src_out_degree) AS needed")
-    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(links.sparkSession)
     # A source with very many links needs very many positions, so ranges are dealt out first.
     wanted = (
         links.groupBy("src")

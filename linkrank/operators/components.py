@@ -27,14 +27,19 @@ from linkrank.operators.shortcuts import path_shortcuts
 from linkrank.operators.skew import lookup, lookup_ends
 
 BOTH_WAYS = {"upstream": ALONG, "downstream": AGAINST}
+LEAST_LONG = -(2**63)
 MAY_BE_ON_CYCLE = "out_rows > 0 AND in_rows > 0"
 
 
 def _shuffled_id(graph: Layout, seed: int) -> Column:
-    """Give each vertex a label of its own, in an order unrelated to the ids."""
-    hashed = F.xxhash64(F.lit(seed), "id")
+    """Give each vertex a label of its own, in an order unrelated to the ids.
+
+    The busiest vertex gets the least, which so overtakes the others within a few steps.
+    """
+    busiest = F.xxhash64(F.lit(seed), F.lit(graph.busiest).cast(graph.id_type))
+    hashed = F.xxhash64(F.lit(seed), "id").bitwiseXOR(busiest).bitwiseXOR(LEAST_LONG)
     # On one integer the hash is a bijection; other ids need themselves to rule out collisions.
-    is_integer = isinstance(graph.vertices.schema["id"].dataType, IntegralType)
+    is_integer = isinstance(graph.id_type, IntegralType)
     return hashed if is_integer else F.struct(hashed.alias("hash"), "id")
 
 
@@ -71,16 +76,11 @@ def weakly_connected(edges: DataFrame) -> DataFrame:
     return name_components(_weak_labels(edges.select("src", "dst"), 0))
 
 
-def _likely_core_member(graph: Layout) -> object:
-    through_traffic = F.col("out_rows").cast("double") * F.col("in_rows")
-    return graph.vertices.agg(F.max_by("id", through_traffic)).first()[0]
-
-
 def _labels_both_ways(graph: Layout, phase: int) -> DataFrame:
     """Give each vertex the least label among those that reach it, and that it reaches."""
     if phase == 0:
         # A single label crosses each edge once, and usually takes the giant component with it.
-        return reach(graph, _likely_core_member(graph), BOTH_WAYS)
+        return reach(graph, graph.busiest, BOTH_WAYS)
     takes_part = F.expr(MAY_BE_ON_CYCLE)
     own = F.when(takes_part, _shuffled_id(graph, phase))
     start = graph.vertices.select(
@@ -159,7 +159,7 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("src", "dst")
     with laid_out(edges) as graph:
-        regions = _regions_around(graph, _likely_core_member(graph))
+        regions = _regions_around(graph, graph.busiest)
     sizes = dict(regions.groupBy("region").count().collect())
     if sizes.pop("core", 1) > max(sizes.values(), default=0):
         return regions

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.totals import or_zero
 from linkrank.operators.graph import vertices
-from linkrank.operators.lineage import materialize, materialize_measured, materialized
+from linkrank.operators.lineage import materialize, materialized
 from linkrank.operators.ordering import with_positions
 from linkrank.operators.ranking import rank
 from linkrank.operators.skew import lookup_ends
@@ -29,10 +29,9 @@ def encode_edges(edges: DataFrame, numbers: DataFrame) -> DataFrame:
 
 
 def rank_text_edges(edges: DataFrame, settings: RankSettings = DEFAULTS) -> DataFrame:
-    """Rank freshly parsed edges: parse them only once, and number long ids such as addresses."""
-    id_bytes = or_zero(F.avg(F.octet_length("src") + F.octet_length("dst")) / 2)
-    edges, measured = materialize_measured(edges, id_bytes.alias("id_bytes"))
-    if measured["id_bytes"] < LONG_ID_BYTES:
+    """Like ``rank``, but iterating over numbers if the ids are long, as addresses are."""
+    id_bytes = or_zero(F.avg(F.octet_length("src")))
+    if edges.agg(id_bytes).first()[0] < LONG_ID_BYTES:
         return rank(edges, settings)
     numbers = materialize(number_vertices(edges))
     with materialized(encode_edges(edges, numbers)) as encoded:

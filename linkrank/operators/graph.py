@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.totals import total
 from linkrank.operators.skew import find_hot_keys, lookup_end
+from linkrank.session import shuffle_partitions
 
 
 def has_both_ends() -> Column:
@@ -124,7 +125,7 @@ def adjacency(edges: DataFrame) -> DataFrame:
     runs = (
         edges.where(is_hot)
         .withColumn("input_partition", F.spark_partition_id())
-        .repartitionByRange("id", "dst", "input_partition")
+        .repartitionByRange(shuffle_partitions(edges.sparkSession), "id", "dst", "input_partition")
         .withColumn("run", F.spark_partition_id())
         .groupBy("id", "run")
         .agg(sorted_targets)

@@ -42,7 +42,9 @@ class Walk:
 
     def restarted(self, mass: float) -> str:
         """Return the SQL for what a vertex receives when ``mass`` restarts."""
-        amount = f"{float(mass * self.share)!r}D"
+        # Spark would write a bare number into its generated code and compile that anew in every
+        # iteration, whereas an array is passed in as data. The index is always 0.
+        amount = f"array({float(mass * self.share)!r}D)[int(id IS NULL)]"
         return f"{amount} * coalesce({self.preference}, 0)" if self.preference else amount
 
     def leaked(self, inbound_mass: float) -> float:

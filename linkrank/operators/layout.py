@@ -14,12 +14,13 @@ from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from linkrank.errors import BadInputError
 from linkrank.operators.graph import degrees
 from linkrank.operators.lineage import cached_scan, checkpoint_measured
 from linkrank.operators.skew import SLICE, HotKeys, hot_threshold
-from linkrank.session import session_settings
+from linkrank.session import session_settings, shuffle_partitions
 
 MIN_TASK_ROWS = 50_000
 TARGET_TASK_ROWS = 4_000_000
@@ -51,7 +52,7 @@ def task_count(spark: SparkSession, rows: int) -> int:
     """Choose how many tasks share the rows: all cores if that pays, and whole waves beyond."""
     cores = spark.sparkContext.defaultParallelism
     whole_waves = cores * math.ceil(rows / TARGET_TASK_ROWS / cores)
-    ceiling = max(MAX_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ceiling = max(MAX_TASKS, shuffle_partitions(spark))
     return max(2, min(math.ceil(rows / MIN_TASK_ROWS), whole_waves, ceiling))
 
 
@@ -77,17 +78,24 @@ class Layout:
 
     Attributes:
         vertices: the checkpointed result of ``graph.degrees``.
-        heaviest: the greatest load of any vertex, by the name of the ``Load``.
+        heaviest: the greatest load of any vertex.
+        busiest: the id on the most two-link paths, which likely lies in the graph's core.
     """
 
     edges: DataFrame
     vertices: DataFrame
     vertex_count: int
     edge_rows: int
-    heaviest: dict[str, int]
+    heaviest: dict[Load, int]
+    busiest: object
     tasks: int
     cleanup: ExitStack
 
+    @property
+    def id_type(self) -> DataType:
+        """The type of the vertex ids."""
+        return self.vertices.schema["id"].dataType
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows on the executors until the block ends; Spark recomputes lost partitions."""
         self.cleanup.callback(rows.unpersist)
@@ -97,7 +105,7 @@ class Layout:
         """Return the vertices with too high a load for one task; usually this runs no job."""
         link_rows = self.edge_rows * (2 if load is Load.TWO_WAY else 1)
         task_rows = (self.vertex_count + link_rows) / self.tasks
-        if self.heaviest[load.name] < hot_threshold(task_rows):
+        if self.heaviest[load] < hot_threshold(task_rows):
             return HotKeys()
         return HotKeys.among(self.vertices.selectExpr("id", load.value), task_rows)
 
@@ -107,7 +115,8 @@ class Layout:
         """Partition links by source and cache them.
 
         Args:
-            merged: aggregates that collapse a pair's rows, which needs no further shuffle.
+            merged: sums that collapse a pair's rows, which needs no further shuffle. A hot
+                source may keep one row of a pair in each of its slices.
             sources: per-vertex columns of the source that the aggregates may use.
         """
         hot = self.hot_vertices(load)
@@ -143,12 +152,22 @@ def laid_out(edges: DataFrame, extra_rows: int = 0) -> Iterator[Layout]:
         F.expr("count(*) AS vertex_count"),
         F.expr("bool_or(id IS NULL) AS has_null"),
         F.expr("coalesce(sum(out_rows), 0) AS edge_rows"),
+        F.expr("max_by(id, double(out_rows) * in_rows) AS busiest"),
         *[F.expr(f"coalesce(max({load.value}), 0) AS {load.name}") for load in Load],
     )
-    if measured.pop("has_null"):
+    if measured["has_null"]:
         raise BadInputError("an edge has a null end")
-    vertex_count, edge_rows = measured.pop("vertex_count"), measured.pop("edge_rows")
-    tasks = task_count(edges.sparkSession, vertex_count + edge_rows + extra_rows)
+    rows = measured["vertex_count"] + measured["edge_rows"] + extra_rows
+    tasks = task_count(edges.sparkSession, rows)
     settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": tasks}
     with session_settings(edges.sparkSession, settings), ExitStack() as cleanup:
-        yield Layout(edges, vertices, vertex_count, edge_rows, measured, tasks, cleanup)
+        yield Layout(
+            edges=edges,
+            vertices=vertices,
+            vertex_count=measured["vertex_count"],
+            edge_rows=measured["edge_rows"],
+            heaviest={load: measured[load.name] for load in Load},
+            busiest=measured["busiest"],
+            tasks=tasks,
+            cleanup=cleanup,
+        )

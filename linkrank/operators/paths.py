@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from linkrank.operators.graph import reverse, with_copies
 from linkrank.operators.layout import Layout, Load, Routes, laid_out
@@ -54,8 +55,7 @@ def hops_from_best(edges: DataFrame, ranks: DataFrame, k: int = 10) -> DataFrame
         raise ValueError(f"k must be positive, not {k}")
     with laid_out(edges.selectExpr("src", "dst", "1L AS length")) as graph:
         best = ranks.join(graph.vertices, "id", "semi").orderBy(*best_first()).limit(k).collect()
-        id_type = graph.vertices.schema["id"].dataType.simpleString()
-        origins = F.lit(sorted(row.id for row in best)).cast(f"array<{id_type}>")
+        origins = F.lit(sorted(row.id for row in best)).cast(ArrayType(graph.id_type))
         # A label is hops * k + the origin's index, so one numeric minimum settles both.
         index = F.nullif(F.array_position(origins, F.col("id")), F.lit(0)) - 1
         start = graph.vertices.select("id", index.alias("label"), index.isNotNull().alias("active"))

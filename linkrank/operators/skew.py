@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from linkrank.session import shuffle_partitions
+
 SLICE = "key_slice"
 MIN_HOT_ROWS = 100_000
 SLICES_PER_TASK = 16
@@ -95,7 +97,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     loads = sample.groupBy(key).agg((F.count("*") / fraction).alias("rows")).persist()
     try:
         all_rows, heaviest = loads.agg(F.sum("rows"), F.max("rows")).first()
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(rows.sparkSession)
         if heaviest is None or heaviest < hot_threshold(all_rows / tasks):
             return HotKeys()
         return HotKeys.among(loads, all_rows / tasks)

@@ -16,13 +16,12 @@ from linkrank.functions.snapshot_text import holds_delimiter, joined_links
 from linkrank.operators import steps
 from linkrank.operators.encoding import rank_text_edges
 from linkrank.operators.graph import adjacency, vertices
-from linkrank.operators.lineage import materialize
 from linkrank.operators.ranking import rank
 from linkrank.settings import DEFAULTS, RankSettings
 from linkrank.sources.edge_list import read_edge_list
 from linkrank.sources.files import require_unused
 from linkrank.sources.quarantine import screen
-from linkrank.sources.rankings import read_ranking, write_ranking
+from linkrank.sources.rankings import write_ranking
 from linkrank.sources.snapshots import read_state, write_state
 from linkrank.sources.stored import write_table
 
@@ -42,17 +41,22 @@ def quarantine_path(output: str, kind: str = "lines") -> str:
     return f"{output.rstrip('/')}-quarantine/{kind}"
 
 
+def _input_options(spark: SparkSession, output: str, strict: bool) -> dict:
+    """Check that the output is free, and return how a reader should treat bad lines."""
+    require_unused(spark, output)
+    return {"strict": strict, "quarantine": quarantine_path(output)}
+
+
 def _read_edges(
     spark: SparkSession, source: str, output: str, comment: str | None, strict: bool
 ) -> DataFrame:
-    require_unused(spark, output)
-    quarantine = quarantine_path(output)
-    return read_edge_list(spark, source, comment=comment, strict=strict, quarantine=quarantine)
+    options = _input_options(spark, output, strict)
+    return read_edge_list(spark, source, comment=comment, parse_once=True, **options)
 
 
 def _read_snapshot(spark: SparkSession, source: str, output: str, strict: bool) -> DataFrame:
-    require_unused(spark, output)
-    return read_state(spark, source, "text", strict=strict, quarantine=quarantine_path(output))
+    options = _input_options(spark, output, strict)
+    return read_state(spark, source, "text", parse_once=True, **options)
 
 
 def _with_joined_links(state: DataFrame, *columns: str) -> DataFrame:
@@ -68,12 +72,12 @@ def rank_files(
     comment: str | None = COMMENT_MARK,
     strict: bool = False,
     single_file: bool = False,
-) -> DataFrame:
-    """Rank the edge lists at ``source``; return ``(id, rank, position)`` from the written file."""
+) -> str:
+    """Rank the edge lists at ``source``, write the ranking and return its folder."""
     output = ranking_path(prefix)
     edges = _read_edges(spark, source, output, comment, strict)
     write_ranking(rank_text_edges(edges, settings), output, single_file=single_file)
-    return read_ranking(spark, output).select("id", "rank", "position")
+    return output
 
 
 def ingest(
@@ -91,7 +95,7 @@ def ingest(
     the snapshot format are bad input.
     """
     output = snapshot_path(prefix, 0)
-    parsed = materialize(_read_edges(spark, source, output, comment, strict))
+    parsed = _read_edges(spark, source, output, comment, strict)
     is_writable = ~holds_delimiter(F.col("src")) & ~holds_delimiter(F.col("dst"))
     edges = screen(parsed, is_writable, "id holds @ or ,", strict, quarantine_path(output, "edges"))
     vertex_count = settings.vertex_count or max(vertices(edges).count(), 1)
@@ -110,7 +114,7 @@ def spread_and_damp(
 ) -> DataFrame:
     """Write the damped successor of a snapshot; return ``(id, inbound, rank, links)``."""
     state = _read_snapshot(spark, source, output, strict)
-    damped = steps.damp(steps.spread(materialize(state)), settings)
+    damped = steps.damp(steps.spread(state), settings)
     write_state(damped, output, "text")
     return _with_joined_links(damped, "id", "inbound", "rank")
 
@@ -137,11 +141,11 @@ def report(
     *,
     strict: bool = False,
     single_file: bool = False,
-) -> DataFrame:
-    """Write a snapshot's ranking; return ``(position, id, rank)`` from the written file."""
+) -> str:
+    """Write a snapshot's ranking, one line per valid line, and return its folder."""
     state = _read_snapshot(spark, source, output, strict)
-    write_ranking(materialize(steps.ranks_of(state)), output, single_file=single_file)
-    return read_ranking(spark, output)
+    write_ranking(steps.ranks_of(state), output, single_file=single_file)
+    return output
 
 
 def resume(
@@ -163,7 +167,7 @@ def resume(
         raise ValueError(f"iteration must lie between 0 and {settings.iterations}, not {iteration}")
     last_snapshot = snapshot_path(prefix, settings.iterations)
     require_unused(spark, last_snapshot)
-    state = materialize(_read_snapshot(spark, source, ranking_path(prefix), strict))
+    state = _read_snapshot(spark, source, ranking_path(prefix), strict)
     edges = steps.edges_of(state).select("src", "dst")
     start = state.groupBy("id").agg(F.sum("rank").alias("rank"))
     ranks = rank(edges, replace(settings, iterations=settings.iterations - iteration), start)
@@ -181,11 +185,13 @@ def convert_edges(
     strict: bool = False,
 ) -> DataFrame:
     """Store edge lists as a Parquet table of ``(src, dst)`` and return it."""
-    return write_table(_read_edges(spark, source, output, comment, strict), output)
+    options = _input_options(spark, output, strict)
+    return write_table(read_edge_list(spark, source, comment=comment, **options), output)
 
 
 def convert_snapshot(
     spark: SparkSession, source: str, output: str, *, strict: bool = False
 ) -> DataFrame:
     """Store a text snapshot as a Parquet table of ``(id, rank, links)`` and return it."""
-    return write_table(_read_snapshot(spark, source, output, strict), output)
+    options = _input_options(spark, output, strict)
+    return write_table(read_state(spark, source, "text", **options), output)

@@ -19,6 +19,11 @@ def get_session(app_name: str = "linkrank") -> SparkSession:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of tasks that the session shares a shuffle among."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change SQL settings for the length of a ``with`` block, then put the old ones back."""

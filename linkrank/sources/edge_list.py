@@ -13,7 +13,7 @@ from linkrank.functions.edge_text import (
 )
 from linkrank.functions.snapshot_text import holds_delimiter
 from linkrank.sources.quarantine import screen
-from linkrank.sources.text import read_lines
+from linkrank.sources.text import read_lines, store_parsed
 
 
 def classify_lines(lines: DataFrame, comment: str | None = COMMENT_MARK) -> DataFrame:
@@ -36,14 +36,20 @@ def parse_edges(
     comment: str | None = COMMENT_MARK,
     strict: bool = False,
     quarantine: str | None = None,
+    parse_once: bool = False,
 ) -> DataFrame:
     """Turn a ``line`` column into ``(src, dst)`` rows of exact text, keeping repeats.
 
     Blank lines and lines that start with ``comment`` are skipped. A line with several pairs
     gives its last one. A line with an odd number of tokens is bad (see ``screen``).
+
+    Args:
+        parse_once: keep the parsed rows in a scratch table, for a caller that reads them often.
     """
     kind = F.col("kind")
     classified = classify_lines(lines, comment)
+    if parse_once:
+        classified = store_parsed(classified, lines.columns, kind != MALFORMED)
     well_formed = screen(classified, kind != MALFORMED, "malformed edge line", strict, quarantine)
     return well_formed.where(kind == EDGE).select("src", "dst")
 
@@ -55,10 +61,13 @@ def read_edge_list(
     comment: str | None = COMMENT_MARK,
     strict: bool = False,
     quarantine: str | None = None,
+    parse_once: bool = False,
 ) -> DataFrame:
     """Read the edges in a text file or folder; the options are those of ``parse_edges``."""
     lines = read_lines(spark.read, path)
-    return parse_edges(lines, comment=comment, strict=strict, quarantine=quarantine)
+    return parse_edges(
+        lines, comment=comment, strict=strict, quarantine=quarantine, parse_once=parse_once
+    )
 
 
 def audit_edge_lines(lines: DataFrame) -> DataFrame:

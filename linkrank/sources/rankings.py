@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.ordering import SERIAL, best_first, number_runs, sort_ranks
+from linkrank.session import shuffle_partitions
 
 # Part files carry five digits, so only this many sort by name in the order they were written.
 MAX_FILES = 100_000
@@ -14,7 +15,7 @@ def write_ranking(ranks: DataFrame, path: str, *, single_file: bool = False) ->
 
     ``single_file`` sends every line through one task, so it suits small rankings only.
     """
-    partitions = int(ranks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(ranks.sparkSession)
     if single_file or partitions > MAX_FILES:
         files = ranks.repartitionByRange(1 if single_file else MAX_FILES, *best_first())
         ordered = files.sortWithinPartitions(*best_first())

@@ -12,7 +12,7 @@ from linkrank.functions.snapshot_text import (
 )
 from linkrank.functions.totals import total
 from linkrank.sources.quarantine import screen
-from linkrank.sources.text import read_lines
+from linkrank.sources.text import read_lines, store_parsed
 
 FORMATS = ("parquet", "text")
 STATE_COLUMNS = ("id", "rank", "links")
@@ -23,15 +23,33 @@ def _check_format(form: str) -> None:
         raise ValueError(f"a snapshot's format is one of {FORMATS}, not {form!r}")
 
 
+def _classify_lines(lines: DataFrame) -> DataFrame:
+    """Add ``is_valid`` and the state columns, which are null for an invalid ``line``."""
+    line, is_valid = F.col("line"), F.col("is_valid")
+    # Exploding a one-element array keeps Spark from repeating the test wherever it is used.
+    tested = lines.withColumn("is_valid", F.explode(F.array(is_valid_line(line))))
+    fields = zip(STATE_COLUMNS, (line_id(line), line_rank(line), line_links(line)))
+    return tested.withColumns({name: F.when(is_valid, value) for name, value in fields})
+
+
 def parse_state(
-    lines: DataFrame, *, strict: bool = False, quarantine: str | None = None
+    lines: DataFrame,
+    *,
+    strict: bool = False,
+    quarantine: str | None = None,
+    parse_once: bool = False,
 ) -> DataFrame:
-    """Turn a ``line`` column into one state row per valid line; see ``screen`` for the others."""
-    line = F.col("line")
-    valid = screen(lines, is_valid_line(line), "invalid snapshot line", strict, quarantine)
-    return valid.select(
-        line_id(line).alias("id"), line_rank(line).alias("rank"), line_links(line).alias("links")
-    )
+    """Turn a ``line`` column into one state row per valid line; see ``screen`` for the others.
+
+    Args:
+        parse_once: keep the parsed rows in a scratch table, for a caller that reads them often.
+    """
+    is_valid = F.col("is_valid")
+    classified = _classify_lines(lines)
+    if parse_once:
+        classified = store_parsed(classified, lines.columns, is_valid)
+    valid = screen(classified, is_valid, "invalid snapshot line", strict, quarantine)
+    return valid.select(*STATE_COLUMNS)
 
 
 def read_state(
@@ -41,12 +59,14 @@ def read_state(
     *,
     strict: bool = False,
     quarantine: str | None = None,
+    parse_once: bool = False,
 ) -> DataFrame:
     """Read a snapshot. Ids come back as strings from text, and keep their type in Parquet."""
     _check_format(form)
     if form == "parquet":
         return spark.read.parquet(path).select(*STATE_COLUMNS)
-    return parse_state(read_lines(spark.read, path), strict=strict, quarantine=quarantine)
+    lines = read_lines(spark.read, path)
+    return parse_state(lines, strict=strict, quarantine=quarantine, parse_once=parse_once)
 
 
 def write_state(state: DataFrame, path: str, form: str = "parquet") -> None:
@@ -64,15 +84,10 @@ def audit_state_lines(lines: DataFrame) -> DataFrame:
     The lines are read once: each mentions its own id and then every link, and grouping the
     mentions shows which ids have several lines or none.
     """
-    line = F.col("line")
-    valid_line = F.explode(F.array(F.when(is_valid_line(line), line))).alias("line")
-    parsed = lines.select(valid_line).select(
-        line_id(line).alias("owner"), line_rank(line).alias("rank"), line_links(line).alias("links")
-    )
-    mentions = parsed.select(
+    mentions = _classify_lines(lines).select(
         "rank",
         F.array_size("links").alias("link_count"),
-        F.concat(F.array("owner"), "links").alias("ids"),
+        F.concat(F.array("id"), "links").alias("ids"),
     ).select("rank", "link_count", F.posexplode_outer("ids").alias("place", "id"))
 
     is_owner = F.col("place") == 0

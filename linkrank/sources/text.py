@@ -1,8 +1,13 @@
 """Text files as rows of lines."""
 
-from pyspark.sql import DataFrame, DataFrameReader
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from linkrank.operators.lineage import materialize
+
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Read a text file, or all files below a folder, as ``(file_name, line)``.
@@ -11,3 +16,9 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     """
     files = reader.option("recursiveFileLookup", "true").text(path)
     return files.selectExpr("_metadata.file_path AS file_name", "value AS line")
+
+
+def store_parsed(parsed: DataFrame, raw_columns: Sequence[str], is_good: Column) -> DataFrame:
+    """Materialize parsed lines, keeping the raw columns only of those that are not good."""
+    blanked = {name: F.when(~is_good, F.col(name)) for name in raw_columns}
+    return materialize(parsed.withColumns(blanked))

@@ -7,10 +7,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from linkrank.learning.communities import find_communities
 from linkrank.plans import models
 from tests import brute_force
 from tests.crawls import ODD_EDGES, ODD_TABLES, write_crawl
-from tests.support import by_id, rows_of
+from tests.support import by_id, edge_frame, rows_of
 
 PER_VERTEX_JOBS = [
     models.learn_spam_pages,
@@ -88,6 +89,13 @@ def test_communities_have_high_modularity(spark, small_crawl):
     assert all(name <= vertex and community[name] == name for vertex, name in community.items())
 
 
+def test_repeated_links_of_hot_pages_change_no_community(spark, as_if_large):
+    once = edge_frame(spark, sorted(set(ODD_EDGES)))
+    repeated = edge_frame(spark, ODD_EDGES * 3 + [(1, 2)] * 200)
+    first, second = (rows_of(find_communities(edges, max_steps=2)) for edges in (once, repeated))
+    assert first == second
+
+
 def test_communities_never_span_islands(spark, odd_crawl, as_if_large):
     community = by_id(models.learn_link_communities(spark, odd_crawl), "community")
     island = {vertex: name for vertex, name, _ in brute_force.weak_component_rows(ODD_EDGES)}

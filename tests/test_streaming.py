@@ -1,4 +1,4 @@
-"""Streams fed out of order, stopped in the middle of a batch and started again."""
+"""Streams fed made-up rows out of order, stopped in the middle of a batch and started again."""
 
 import random
 from collections import Counter, defaultdict

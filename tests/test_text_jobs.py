@@ -1,4 +1,4 @@
-"""The file-to-file jobs, run through the command line."""
+"""The file-to-file jobs, run through the command line. The broken lines are made up."""
 
 from pathlib import Path
 
