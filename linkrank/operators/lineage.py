@@ -8,7 +8,7 @@ anything read several times.
 
 from collections import deque
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -64,6 +64,23 @@ def materialize_measured(rows: DataFrame, *measures: Column) -> Measured:
     return _measuring(materialize, rows, measures)
 
 
+class Scratch(ExitStack):
+    """The intermediate tables of one job, which are removed when its ``with`` block ends."""
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now and keep them as a table."""
+        return self.enter_context(materialized(rows))
+
+    def keep_measured(self, rows: DataFrame, *measures: Column) -> Measured:
+        """Keep the rows and take named aggregates of them in the same pass."""
+        return _measuring(self.keep, rows, measures)
+
+    def supersede(self, rows: DataFrame, *measures: Column) -> Measured:
+        """Keep the next state of a loop like ``keep_measured``, then remove all earlier tables."""
+        with self.pop_all():
+            return self.keep_measured(rows, *measures)
+
+
 def cached_scan(rows: DataFrame) -> DataFrame:
     """Persist the rows and return a frame whose whole plan is a scan of that cache.
 

@@ -28,6 +28,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def rename_own_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that the calling code just wrote its final name."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the calling code created earlier in this run."""
     file_system, location = _locate(spark, folder)
