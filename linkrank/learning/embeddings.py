@@ -28,7 +28,7 @@ def embed_vertices(edges: DataFrame, dimensions: int = 16, steps: int = 4) -> Da
     axes = [f"axis_{index}" for index in range(dimensions + EXTRA_DIRECTIONS)]
     averages = [F.expr(f"sum(pull * {axis}) / sum(pull) AS {axis}") for axis in axes]
     own_pull = F.expr("max(if(src = dst, pull, NULL)) AS pull")
-    with laid_out(edges) as graph:
+    with laid_out(edges, value_bytes=8 * (len(axes) + 1)) as graph:
         routes = two_way_routes(graph)
         points = graph.vertices.selectExpr(
             "id",

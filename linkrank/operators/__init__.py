@@ -1,6 +1,7 @@
 """Graph operators: functions from DataFrames to DataFrames.
 
 ``edges`` always means rows of ``(src, dst)`` without nulls. Repeated rows and self-loops count,
-and an optional positive ``copies`` column lets one row stand for several edges. Per-vertex
-frames are keyed by ``id``.
+and an optional positive ``copies`` column lets one row stand for several edges. The plain ranking
+also accepts negative ``copies``, which take back earlier ones. Per-vertex frames are keyed by
+``id``.
 """

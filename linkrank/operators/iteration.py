@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.totals import total
-from linkrank.operators.graph import with_copies
+from linkrank.operators.graph import link_counts, with_copies
 from linkrank.operators.layout import Layout, Load, Routes
 from linkrank.operators.lineage import RollingCheckpoint
 
@@ -75,14 +75,21 @@ def transition_routes(graph: Layout) -> Routes:
     """Cache the transition matrix as ``(src, dst, weight)``, for one shuffle of the edges.
 
     A vertex that nothing links to gets a self-loop of weight 0. It then comes out of every
-    aggregation like the others, and the loop needs no outer join to keep it.
+    aggregation like the others, and the loop needs no outer join to keep it. Rows with negative
+    ``copies`` take back earlier ones, and a pair with none left is dropped.
     """
     unlinked = graph.vertices.where("in_degree = 0").selectExpr("id", "id", "0L")
+    edges = with_copies(graph.edges).select("src", "dst", "copies")
+    if hot := graph.hot_vertices(Load.FORWARD):
+        # Rows that cancel each other must not be dealt into different slices.
+        is_hot = hot.slice_count("src") > 1
+        edges = edges.where(~is_hot).union(link_counts(edges.where(is_hot)))
     return graph.routes(
-        with_copies(graph.edges).select("src", "dst", "copies").union(unlinked),
+        edges.union(unlinked),
         Load.FORWARD,
-        F.expr("sum(copies / out_degree) AS weight"),
+        F.expr("sum(copies) / greatest(max(out_degree), 1) AS weight"),
         sources=graph.vertices.select("id", "out_degree"),
+        having="weight != 0 OR src = dst",
     )
 
 

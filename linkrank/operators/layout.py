@@ -25,6 +25,8 @@ from linkrank.session import session_settings, shuffle_partitions
 MIN_TASK_ROWS = 50_000
 TARGET_TASK_ROWS = 4_000_000
 MAX_TASKS = 100_000
+# The row that these sizes are meant for: a long and a double. Wider ones count as several.
+ROW_BYTES = 16
 
 LOOP_SETTINGS = {
     # Adaptive execution would re-cut the partitions that the cached links rely on.
@@ -88,6 +90,7 @@ class Layout:
     edge_rows: int
     heaviest: dict[Load, int]
     busiest: object
+    value_bytes: int
     tasks: int
     cleanup: ExitStack
 
@@ -110,7 +113,12 @@ class Layout:
         return HotKeys.among(self.vertices.selectExpr("id", load.value), task_rows)
 
     def routes(
-        self, links: DataFrame, load: Load, *merged: Column, sources: DataFrame | None = None
+        self,
+        links: DataFrame,
+        load: Load,
+        *merged: Column,
+        sources: DataFrame | None = None,
+        having: str = "true",
     ) -> Routes:
         """Partition links by source and cache them.
 
@@ -118,6 +126,7 @@ class Layout:
             merged: sums that collapse a pair's rows, which needs no further shuffle. A hot
                 source may keep one row of a pair in each of its slices.
             sources: per-vertex columns of the source that the aggregates may use.
+            having: the condition on which a merged pair stays.
         """
         hot = self.hot_vertices(load)
         key = hot.join_columns("src")
@@ -125,7 +134,7 @@ class Layout:
         if sources is not None:
             placed = Routes(placed, hot).send(sources)
         if merged:
-            placed = placed.groupBy(*key, "dst").agg(*merged)
+            placed = placed.groupBy(*key, "dst").agg(*merged).where(having)
         return Routes(self.cache(placed), hot)
 
     def at_target(self, links: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
@@ -138,7 +147,7 @@ class Layout:
 
 
 @contextmanager
-def laid_out(edges: DataFrame, extra_rows: int = 0) -> Iterator[Layout]:
+def laid_out(edges: DataFrame, extra_rows: int = 0, value_bytes: int = 8) -> Iterator[Layout]:
     """Measure a graph and tune the session to iterate on it, for the length of the block.
 
     The edges are read here and again for each set of routes, so materialize costly ones first.
@@ -146,9 +155,12 @@ def laid_out(edges: DataFrame, extra_rows: int = 0) -> Iterator[Layout]:
 
     Args:
         extra_rows: the size of a state that has more than one row per vertex.
+        value_bytes: the size of what a vertex holds and sends. The ids are measured.
     """
+    has_text_ids = dict(edges.dtypes)["src"] == "string"
     vertices, measured = checkpoint_measured(
-        degrees(edges),
+        degrees(edges).where("out_degree > 0 OR in_degree > 0"),
+        F.avg(F.octet_length("id") if has_text_ids else F.lit(8)).alias("id_bytes"),
         F.expr("count(*) AS vertex_count"),
         F.expr("bool_or(id IS NULL) AS has_null"),
         F.expr("coalesce(sum(out_rows), 0) AS edge_rows"),
@@ -158,7 +170,8 @@ def laid_out(edges: DataFrame, extra_rows: int = 0) -> Iterator[Layout]:
     if measured["has_null"]:
         raise BadInputError("an edge has a null end")
     rows = measured["vertex_count"] + measured["edge_rows"] + extra_rows
-    tasks = task_count(edges.sparkSession, rows)
+    width = max(((measured["id_bytes"] or 0) + value_bytes) / ROW_BYTES, 1)
+    tasks = task_count(edges.sparkSession, math.ceil(rows * width))
     settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": tasks}
     with session_settings(edges.sparkSession, settings), ExitStack() as cleanup:
         yield Layout(
@@ -168,6 +181,7 @@ def laid_out(edges: DataFrame, extra_rows: int = 0) -> Iterator[Layout]:
             edge_rows=measured["edge_rows"],
             heaviest={load: measured[load.name] for load in Load},
             busiest=measured["busiest"],
+            value_bytes=value_bytes,
             tasks=tasks,
             cleanup=cleanup,
         )

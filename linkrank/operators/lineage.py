@@ -3,12 +3,15 @@
 Lineage is cut in two ways, both into the shared folder. A *checkpoint* starts quickly and
 remembers its partitioning, which suits the per-vertex state of a loop. A *materialized* Parquet
 table is smaller, far quicker to scan and tells the optimizer its true size, which suits edges and
-anything read several times.
+anything read several times. Both are removed when the enclosing ``transient`` block or ``tidy``
+function ends.
 """
 
 from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -19,21 +22,61 @@ from linkrank.sources.stored import write_table
 
 Measured = tuple[DataFrame, dict[str, Any]]
 
+_leftovers: ContextVar[ExitStack | None] = ContextVar("leftovers", default=None)
+
+
+def _checkpoint_folder(saved: DataFrame) -> str:
+    return saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them as a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if leftovers := _leftovers.get():
+        leftovers.callback(files.remove_own_folder, rows.sparkSession, _checkpoint_folder(saved))
+    return saved
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them as a table until the application ends."""
+    """Compute the rows now and keep them as a table, at most until the application ends."""
+    if leftovers := _leftovers.get():
+        return leftovers.enter_context(materialized(rows))
     folder = fresh_folder(rows.sparkSession, "scratch")
     stored = write_table(rows, folder)
     files.remove_own_folder_at_exit(rows.sparkSession, folder)
     return stored
 
 
+@contextmanager
+def _collecting(leftovers: ExitStack) -> Iterator[None]:
+    token = _leftovers.set(leftovers)
+    try:
+        yield
+    finally:
+        _leftovers.reset(token)
+
+
+@contextmanager
+def transient() -> Iterator[None]:
+    """Remove, when the block ends, everything that was checkpointed or materialized inside it."""
+    with ExitStack() as leftovers, _collecting(leftovers):
+        yield
+
+
+def tidy[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function materialize its result and then remove everything else that it stored."""
+
+    @wraps(job)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with ExitStack() as leftovers:
+            with _collecting(leftovers):
+                result = job(*arguments, **options)
+            return materialize(result)
+
+    return run
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows now and keep them as a table until the ``with`` block ends."""
@@ -120,5 +163,4 @@ class RollingCheckpoint:
 
     def _remove_oldest(self) -> None:
         saved = self._saved.popleft()
-        folder = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-        files.remove_own_folder(saved.sparkSession, folder)
+        files.remove_own_folder(saved.sparkSession, _checkpoint_folder(saved))

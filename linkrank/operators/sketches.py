@@ -89,7 +89,7 @@ def supporter_counts(edges: DataFrame, max_hops: int = 3) -> DataFrame:
         raise ValueError(f"max_hops must be positive, not {max_hops}")
     target = F.col("dst").alias("id")
     never_falling = F.max("others").over(Window.partitionBy("id").orderBy("hops"))
-    with laid_out(edges) as graph:
+    with laid_out(edges, value_bytes=2**VERTEX_SKETCH_BITS) as graph:
         routes = graph.routes(with_self_links(graph, edges.select("src", "dst")), Load.FORWARD)
         saves = RollingCheckpoint(keep=None)
         sources = F.hll_sketch_agg("src", VERTEX_SKETCH_BITS).alias("ball")

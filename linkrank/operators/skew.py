@@ -21,9 +21,10 @@ SAMPLED_ROWS_PER_HOT_KEY = 50
 ONE_TASK_BYTES = 8 * 2**20
 
 
-def _literal(key: Hashable) -> Column:
+def literal(key: Hashable) -> Column:
+    """Turn a collected value, be it a struct, back into a column."""
     if isinstance(key, Row):
-        return F.struct(*[_literal(value).alias(name) for name, value in key.asDict().items()])
+        return F.struct(*[literal(value).alias(name) for name, value in key.asDict().items()])
     return F.lit(key)
 
 
@@ -50,7 +51,7 @@ class HotKeys:
         """Return the number of slices of each row's key: one set lookup per power of two."""
         result = F.lit(1)
         for count in sorted(set(self.slices.values())):
-            keys = [_literal(hot) for hot, slices in self.slices.items() if slices == count]
+            keys = [literal(hot) for hot, slices in self.slices.items() if slices == count]
             result = F.when(F.col(key).isin(keys), count).otherwise(result)
         return result
 
