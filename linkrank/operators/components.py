@@ -1,4 +1,4 @@
-"""Weak and strong components, rank traps and the bow-tie structure of a graph.
+"""Strong components, rank traps and the bow-tie structure of a graph.
 
 No search here has a depth limit: each runs until its answer is exact.
 """
@@ -6,87 +6,32 @@ No search here has a depth limit: each runs until its answer is exact.
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
+from linkrank.operators.islands import name_components, shuffled_id
 from linkrank.operators.layout import Layout, laid_out
-from linkrank.operators.lineage import materialize, materialize_measured
+from linkrank.operators.lineage import materialize, materialize_measured, tidy
+from linkrank.operators.narrowing import label_search, settle
 from linkrank.operators.paths import reach
-from linkrank.operators.propagation import (
-    AGAINST,
-    ALONG,
-    ANY_LINK,
-    PATIENCE,
-    least_label,
-    settle,
-    spread,
-    two_way_routes,
-)
-from linkrank.operators.shortcuts import path_shortcuts
+from linkrank.operators.propagation import AGAINST, ALONG, ANY_LINK, two_way_routes
 from linkrank.operators.skew import lookup, lookup_ends
 
 BOTH_WAYS = {"upstream": ALONG, "downstream": AGAINST}
-LEAST_LONG = -(2**63)
 MAY_BE_ON_CYCLE = "out_rows > 0 AND in_rows > 0"
 
 
-def _shuffled_id(graph: Layout, seed: int) -> Column:
-    """Give each vertex a label of its own, in an order unrelated to the ids.
-
-    The busiest vertex gets the least, which so overtakes the others within a few steps.
-    """
-    busiest = F.xxhash64(F.lit(seed), F.lit(graph.busiest).cast(graph.id_type))
-    hashed = F.xxhash64(F.lit(seed), "id").bitwiseXOR(busiest).bitwiseXOR(LEAST_LONG)
-    # On one integer the hash is a bijection; other ids need themselves to rule out collisions.
-    is_integer = isinstance(graph.id_type, IntegralType)
-    return hashed if is_integer else F.struct(hashed.alias("hash"), "id")
-
-
-def name_components(members: DataFrame) -> DataFrame:
-    """Turn ``(id, label)`` into ``(id, component, component_size)``, named by the least id."""
-    names = members.groupBy("label").agg(
-        F.min("id").alias("component"), F.count("*").alias("component_size")
-    )
-    return lookup(members, names, "label").select("id", "component", "component_size")
-
-
-def _weak_labels(edges: DataFrame, depth: int) -> DataFrame:
-    with laid_out(edges) as graph:
-        own = _shuffled_id(graph, depth).alias("label")
-        start = graph.vertices.select("id", own, F.lit(True).alias("active"))
-        progress = spread(two_way_routes(graph), start, least_label({"label": ANY_LINK}), PATIENCE)
-    labels = progress.state.select("id", "label")
-    if progress.settled:
-        return labels
-    between = lookup_ends(edges, labels).selectExpr("src_label AS src", "dst_label AS dst")
-    merged = _weak_labels(materialize(between.where("src != dst").distinct()), depth + 1)
-    roots = name_components(merged).selectExpr("id AS label", "component AS root")
-    relabelled = lookup(labels, roots, "label", "left")
-    return materialize(relabelled.selectExpr("id", "coalesce(root, label) AS label"))
-
-
-def weakly_connected(edges: DataFrame) -> DataFrame:
-    """Return ``(id, component, component_size)``, ignoring the direction of the edges.
-
-    Labels spread for a limited number of steps, which settles a graph of small diameter. If that
-    is not enough, vertices with one label are contracted and the smaller graph is solved the same
-    way, so even one long path takes a logarithmic number of steps.
-    """
-    return name_components(_weak_labels(edges.select("src", "dst"), 0))
-
-
 def _labels_both_ways(graph: Layout, phase: int) -> DataFrame:
     """Give each vertex the least label among those that reach it, and that it reaches."""
     if phase == 0:
         # A single label crosses each edge once, and usually takes the giant component with it.
         return reach(graph, graph.busiest, BOTH_WAYS)
     takes_part = F.expr(MAY_BE_ON_CYCLE)
-    own = F.when(takes_part, _shuffled_id(graph, phase))
+    own = F.when(takes_part, shuffled_id(graph, phase))
     start = graph.vertices.select(
         "id", *[own.alias(name) for name in BOTH_WAYS], takes_part.alias("active")
     )
-    return settle(graph, two_way_routes, start, least_label(BOTH_WAYS), path_shortcuts)
+    return settle(graph, start, label_search(two_way_routes, BOTH_WAYS))
 
 
 def _undecided_edges(graph: Layout, labels: DataFrame) -> DataFrame:
@@ -100,6 +45,7 @@ def _undecided_edges(graph: Layout, labels: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def strongly_connected(edges: DataFrame) -> DataFrame:
     """Return ``(id, component, component_size)`` for the sets of vertices that reach each other.
 
@@ -150,6 +96,7 @@ def _regions_around(graph: Layout, pivot: object) -> DataFrame:
     )
 
 
+@tidy
 def bow_tie(edges: DataFrame) -> DataFrame:
     """Return ``(id, region)`` relative to the largest strong component (Broder et al., 2000).
 

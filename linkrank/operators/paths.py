@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from linkrank.operators.graph import reverse, with_copies
+from linkrank.functions.totals import or_zero
+from linkrank.operators.graph import out_degrees, reverse, unordered_pairs, with_copies
 from linkrank.operators.layout import Layout, Load, Routes, laid_out
+from linkrank.operators.lineage import materialize, tidy
+from linkrank.operators.narrowing import Search, label_search, settle
 from linkrank.operators.ordering import best_first
 from linkrank.operators.propagation import (
     ANY_LINK,
+    PATIENCE,
     Rule,
+    forward_routes,
     least_label,
-    settle,
+    spread,
     two_way_routes,
     with_self_links,
 )
-from linkrank.operators.shortcuts import forced_shortcuts, path_shortcuts
+from linkrank.operators.shortcuts import forced_shortcuts
+from linkrank.operators.skew import lookup_end, lookup_ends
 
 # A removed vertex tells its sources, which lose those edges and note the depth they lead to.
 PEELING = Rule(
@@ -30,10 +36,6 @@ PEELING = Rule(
 )
 
 
-def _forward_routes(graph: Layout) -> Routes:
-    return graph.routes(with_self_links(graph, graph.edges), Load.FORWARD)
-
-
 def _backward_routes(graph: Layout) -> Routes:
     return graph.routes(with_self_links(graph, reverse(graph.edges)), Load.BACKWARD)
 
@@ -42,9 +44,23 @@ def reach(graph: Layout, pivot: object, directions: Mapping[str, str]) -> DataFr
     """Return per vertex one column per direction: true if the pivot gets there, else null."""
     at_pivot = F.when(F.col("id") == F.lit(pivot), True)
     start = graph.vertices.select("id", *[at_pivot.alias(name) for name in (*directions, "active")])
-    return settle(graph, two_way_routes, start, least_label(directions), path_shortcuts)
+    return settle(graph, start, label_search(two_way_routes, directions))
+
+
+def _marked(graph: Layout, ids: DataFrame) -> DataFrame:
+    """Return the state from which ``reached`` spreads, starting at the distinct ``ids``."""
+    marks = ids.selectExpr("id", "true AS reached", "true AS active")
+    return graph.vertices.select("id").join(marks, "id", "left")
+
 
+def downstream(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Return the ``id`` of each vertex that is one of the distinct origins or reached by one."""
+    with laid_out(edges) as graph:
+        search = label_search(forward_routes, {"reached": ANY_LINK})
+        return settle(graph, _marked(graph, origins), search).where("reached").select("id")
 
+
+@tidy
 def hops_from_best(edges: DataFrame, ranks: DataFrame, k: int = 10) -> DataFrame:
     """Return ``(id, hops, origin)``: each vertex's distance from the closest of the ``k`` best.
 
@@ -59,8 +75,8 @@ def hops_from_best(edges: DataFrame, ranks: DataFrame, k: int = 10) -> DataFrame
         # A label is hops * k + the origin's index, so one numeric minimum settles both.
         index = F.nullif(F.array_position(origins, F.col("id")), F.lit(0)) - 1
         start = graph.vertices.select("id", index.alias("label"), index.isNotNull().alias("active"))
-        rule = least_label({"label": ANY_LINK}, toll=f"length * {k}")
-        reached = settle(graph, _forward_routes, start, rule, path_shortcuts)
+        search = label_search(forward_routes, {"label": ANY_LINK}, toll=f"length * {k}")
+        reached = settle(graph, start, search)
     return reached.select(
         "id",
         F.expr(f"int(label DIV {k}) AS hops"),
@@ -68,6 +84,23 @@ def hops_from_best(edges: DataFrame, ranks: DataFrame, k: int = 10) -> DataFrame
     )
 
 
+def _edges_left_to_peel(edges: DataFrame, state: DataFrame) -> DataFrame:
+    """Drop the edges that are peeled, and those of vertices that are known to stay.
+
+    A vertex stays if it reaches a cycle. The search starts from loops and mutual links, which any
+    large core has, and need not be complete: a vertex that it misses merely keeps taking part.
+    """
+    ends = lookup_ends(edges, state.select("id", "remaining", "active"))
+    unpeeled = ends.where("src_remaining > 0 AND (dst_remaining > 0 OR dst_active)")
+    edges = materialize(unpeeled.select(*edges.columns))
+    on_cycle = unordered_pairs(edges).where("low = high OR least(upward, downward) > 0")
+    with laid_out(edges) as graph:
+        start = _marked(graph, on_cycle.selectExpr("low AS id").distinct())
+        found = spread(_backward_routes(graph), start, least_label({"reached": ANY_LINK}), PATIENCE)
+    return lookup_end(edges, found.state.where("reached").select("id"), "src", "anti")
+
+
+@tidy
 def peel_dead_ends(edges: DataFrame) -> DataFrame:
     """Remove the vertices without a link to a remaining one, again and again.
 
@@ -79,9 +112,11 @@ def peel_dead_ends(edges: DataFrame) -> DataFrame:
         start = graph.vertices.selectExpr(
             "id", "out_degree AS remaining", "1L AS depth", "out_degree = 0 AS active"
         )
-        peeled = settle(graph, _backward_routes, start, PEELING, forced_shortcuts)
-    return peeled.selectExpr(
+        search = Search(_backward_routes, PEELING, _edges_left_to_peel, forced_shortcuts)
+        peeled = settle(graph, start, search)
+    kept = lookup_end(edges, peeled.where("remaining > 0").select("id"), "dst", "semi")
+    return peeled.join(out_degrees(kept), "id", "left").select(
         "id",
-        "if(remaining <= 0, int(depth), NULL) AS peel_round",
-        "greatest(remaining, 0) AS remaining_out_degree",
+        F.expr("if(remaining <= 0, int(depth), NULL) AS peel_round"),
+        or_zero("out_degree").alias("remaining_out_degree"),
     )

@@ -2,7 +2,7 @@
 
 Each vertex also sends to itself, which carries its state through the step's one shuffle. A step
 therefore reads the previous state once, and several steps run as one job between checkpoints.
-Only vertices that are ``active``, having changed in the last step, send along their real links.
+Under a ``Rule``, only vertices that are ``active``, having just changed, use their real links.
 """
 
 from collections.abc import Callable, Mapping
@@ -37,6 +37,15 @@ class Rule(NamedTuple):
     gathered: list[str]
     state: list[str]
 
+    def __call__(self, messages: DataFrame) -> DataFrame:
+        """Turn the messages of a step into the next state."""
+        news = messages.where("active OR src = dst")
+        gathered = news.groupBy(F.col("dst").alias("id")).agg(*map(F.expr, self.gathered))
+        return gathered.selectExpr("id", *self.state)
+
+
+Step = Callable[[DataFrame], DataFrame]
+
 
 class Spread(NamedTuple):
     """A checkpointed per-vertex state, and whether a further step would leave it as it is."""
@@ -57,6 +66,11 @@ def two_way_routes(graph: Layout) -> Routes:
     return graph.routes(with_self_links(graph, links), Load.TWO_WAY)
 
 
+def forward_routes(graph: Layout) -> Routes:
+    """Cache the edges as they run."""
+    return graph.routes(with_self_links(graph, graph.edges), Load.FORWARD)
+
+
 def least_label(directions: Mapping[str, str], toll: str | None = None) -> Rule:
     """Return the rule that gives a vertex the least label that can travel to it; null is none.
 
@@ -73,38 +87,19 @@ def least_label(directions: Mapping[str, str], toll: str | None = None) -> Rule:
     return Rule(gathered, [*directions, f"{improved} AS active"])
 
 
-def spread(routes: Routes, state: DataFrame, rule: Rule, max_steps: int | None = None) -> Spread:
-    """Apply a rule while any vertex is active.
+def spread(routes: Routes, state: DataFrame, step: Step, max_steps: int) -> Spread:
+    """Repeat a step, such as a ``Rule``, while any vertex is active.
 
     Args:
         routes: links that include exactly one self-link per vertex.
-        state: ``id`` and the rule's state columns, for every vertex.
+        state: ``id`` and the step's state columns, for every vertex.
         max_steps: gives up, unsettled, at the first checkpoint after so many steps.
     """
-    target = F.col("dst").alias("id")
-    gathered = [F.expr(aggregate) for aggregate in rule.gathered]
     activity = F.count_if("active").alias("active")
     saves = RollingCheckpoint()
     for steps in count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
         for _ in range(STEPS_PER_CHECKPOINT):
-            messages = routes.send(state).where("active OR src = dst")
-            state = messages.groupBy(target).agg(*gathered).selectExpr("id", *rule.state)
+            state = step(routes.send(state))
         state, measured = saves.save(state, activity)
-        if not measured["active"] or (max_steps is not None and steps >= max_steps):
+        if not measured["active"] or steps >= max_steps:
             return Spread(state, settled=not measured["active"])
-
-
-def settle(
-    graph: Layout,
-    routes_of: Callable[[Layout], Routes],
-    state: DataFrame,
-    rule: Rule,
-    shortcuts_of: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Spread to the very end; if that drags on, go on over the edges and their ``shortcuts``."""
-    progress = spread(routes_of(graph), state, rule, PATIENCE)
-    if not progress.settled:
-        shortcuts = shortcuts_of(graph.edges).select(*graph.edges.columns)
-        with laid_out(graph.edges.union(shortcuts)) as shortened:
-            progress = spread(routes_of(shortened), progress.state, rule)
-    return progress.state.drop("active")
