@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from linkrank.functions.totals import or_zero, total
 from linkrank.operators.iteration import Iteration
 from linkrank.operators.layout import Layout, laid_out
-from linkrank.operators.lineage import checkpoint_measured
-from linkrank.operators.ordering import best_first, top_k
+from linkrank.operators.lineage import checkpoint_measured, tidy
+from linkrank.operators.ordering import top_k
 from linkrank.operators.ranking import rank_iterations
 from linkrank.settings import DEFAULTS, RankSettings
 
@@ -69,6 +69,7 @@ def _warm_start(graph: Layout, previous: DataFrame) -> DataFrame | None:
     return known.select("id", F.coalesce(rescaled, F.lit(1 / graph.vertex_count)).alias("rank"))
 
 
+@tidy
 def refresh(
     edges: DataFrame,
     previous: DataFrame | None,
@@ -86,45 +87,57 @@ def refresh(
         return _run_until(graph, tolerance, damping, start)[-1].ranks
 
 
+@tidy
 def error_bounds(
-    edges: DataFrame, ranks: DataFrame, damping: float = DEFAULTS.damping
+    edges: DataFrame, ranks: DataFrame, iterations: int = 8, damping: float = DEFAULTS.damping
 ) -> DataFrame:
-    """Return one row that brackets the distance of ``(id, rank)`` from the fixed point.
+    """Return one row that brackets the distance of ``(id, rank)``, as it is, from the fixed point.
 
-    ``residual`` is the total change that one iteration makes. As an iteration shrinks distances by
-    the damping factor, the total error lies between ``min_error`` and ``max_error``. The ranks are
-    first fitted to the graph as in ``refresh``.
+    The distance adds up the absolute differences over all ids. A vertex that the ranking lacks
+    (``missing_count``) has 0 there, and an id that has left the graph (``vanished_count``) has a
+    true rank of 0. A few iterations lead to a vector whose own error is bounded as in ``refresh``,
+    so the distance to that vector, less and plus this bound, gives ``min_error`` and ``max_error``.
     """
+    if iterations < 1 or damping >= 1:
+        raise ValueError("the bounds need at least one iteration and damping < 1")
     with laid_out(edges) as graph:
-        run = rank_iterations(graph, RankSettings(damping), _warm_start(graph, ranks))
-        changes = _changes(*islice(run, 2))
-    residual = total("change")
-    return changes.agg(
-        F.count("*").alias("vertex_count"),
-        residual.alias("residual"),
-        (residual / (1 + damping)).alias("min_error"),
-        F.least(F.try_divide(residual, F.lit(1 - damping)), F.lit(2.0)).alias("max_error"),
+        run = rank_iterations(graph, RankSettings(damping), keep=2)
+        before, latest = islice(run, iterations - 1, iterations + 1)
+        doubt = _total_change(before, latest) * damping / (1 - damping)
+    both = latest.ranks.join(ranks.selectExpr("id", "rank AS given"), "id", "full")
+    distance = total(F.abs(or_zero("rank") - or_zero("given")))
+    return both.agg(
+        F.count("rank").alias("vertex_count"),
+        F.count_if(F.col("given").isNull()).alias("missing_count"),
+        F.count_if(F.col("rank").isNull()).alias("vanished_count"),
+        F.greatest(distance - doubt, F.lit(0.0)).alias("min_error"),
+        (distance + doubt).alias("max_error"),
     )
 
 
+@tidy
 def preview_top(
-    edges: DataFrame, k: int = 100, relative_error: float = 0.15, settings: RankSettings = DEFAULTS
+    edges: DataFrame, k: int = 100, relative_error: float = 0.2, settings: RankSettings = DEFAULTS
 ) -> DataFrame:
-    """Estimate the top ``k`` of the full run as ``(position, id, rank)``, by stopping early.
+    """Estimate the top ``k`` of the full run as ``(position, id, rank)``, stopping early if safe.
 
-    The best ``2 * k`` vertices are compared with two iterations before, which cancels the swing
-    of pages that link to each other. The run ends once their drift, continued geometrically over
-    the remaining iterations, stays within ``relative_error``.
+    All ranks are compared with two iterations before, which cancels the swing of pages that link
+    to each other. That total change shrinks by the damping in every iteration, and as gains equal
+    losses, no vertex can get more than half of it. The run ends early only if this proves every
+    estimate within ``relative_error`` e, and every omitted vertex at most 1 + 2e times a returned
+    one. Otherwise the result is that of the full run.
     """
     with laid_out(edges) as graph:
         run = islice(rank_iterations(graph, settings, keep=3), settings.iterations + 1)
-        *_, latest = islice(run, settings.iterations // 3 + 1)
-        while latest.number < settings.iterations:
+        # With a declared vertex count gains need not equal losses, so nothing is proven.
+        checks = 0 if settings.vertex_count else settings.iterations // 3
+        *_, latest = islice(run, settings.iterations - 2 * checks + 1)
+        for pairs_ahead in reversed(range(checks)):
             earlier = latest
-            *_, latest = islice(run, 2)
-            leaders = _changes(earlier, latest).orderBy(*best_first()).limit(2 * k)
-            drift = leaders.agg(or_zero(F.max(F.try_divide("change", "rank")))).first()[0]
-            ahead = range(2, settings.iterations - latest.number + 2, 2)
-            if drift * sum(settings.damping**steps for steps in ahead) <= relative_error:
+            _, latest = islice(run, 2)
+            fading = sum(settings.damping ** (2 * pair) for pair in range(1, pairs_ahead + 1))
+            movement = _total_change(earlier, latest) * fading / 2
+            lowest = top_k(latest.ranks, k).agg(or_zero(F.min("rank"))).first()[0]
+            if movement <= relative_error * (lowest - movement):
                 break
     return top_k(latest.ranks, k)

@@ -1,6 +1,16 @@
 """What the queries in ``reports`` return, in DuckDB's SQL."""
 
-from linkrank.plans.common_sql import CARRIED, CLASSIFIED_LINES, CRAWL_EDGES, RANKS, STATE, VERTICES
+from linkrank.plans.common_sql import (
+    CARRIED,
+    CLASSIFIED_LINES,
+    CRAWL_EDGES,
+    MATRIX,
+    RANKS,
+    STATE,
+    UNIFORM_SEEDS,
+    VERTICES,
+    walk,
+)
 
 AUDIT_EDGE_FILES = f"""
 WITH {CLASSIFIED_LINES}
@@ -160,21 +170,15 @@ GROUP BY a.dst, b.dst, a.citers, b.citers HAVING count(*) >= 5
 """
 
 PUBLISHED_RANK_ERROR = f"""
-WITH {CRAWL_EDGES}, {VERTICES},
-fitted AS MATERIALIZED (
-    SELECT id, out_degree, uniform,
-           uniform * coalesce(rank_value / avg(rank_value) OVER (), 1) AS rank
-    FROM vertices LEFT JOIN published_ranks USING (id)
-),
-arrivals AS (
-    SELECT dst AS id, 0.8 * sum(rank / out_degree) AS arrived
-    FROM edges JOIN fitted ON id = src GROUP BY dst
-)
-SELECT count(*) AS vertex_count, coalesce(sum(abs(change)), 0) AS residual,
-       residual / 1.8 AS min_error, least(residual / 0.2, 2) AS max_error
+WITH RECURSIVE {CRAWL_EDGES}, {VERTICES}, {UNIFORM_SEEDS}, {MATRIX}, {walk("iteration < 8")}
+SELECT * EXCLUDE (distance, doubt), greatest(distance - doubt, 0) AS min_error,
+       distance + doubt AS max_error
 FROM (
-    SELECT coalesce(arrived, 0) + (1 - sum(arrived) OVER ()) * uniform - rank AS change
-    FROM fitted LEFT JOIN arrivals USING (id)
+    SELECT count(rank) AS vertex_count, count(*) - count(rank_value) AS missing_count,
+           count(*) - count(rank) AS vanished_count,
+           coalesce(sum(abs(coalesce(rank, 0) - coalesce(rank_value, 0))), 0) AS distance,
+           coalesce(sum(change), 0) * 4 AS doubt
+    FROM (SELECT * FROM walk WHERE iteration = 8) FULL JOIN published_ranks USING (id)
 )
 """
 
