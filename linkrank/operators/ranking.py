@@ -1,10 +1,10 @@
 """Ranking the vertices of one graph by a damped random walk with uniform teleports."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import islice
+from itertools import islice, pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.totals import or_zero
@@ -17,6 +17,8 @@ from linkrank.operators.iteration import (
     transition_routes,
 )
 from linkrank.operators.layout import Layout, laid_out
+from linkrank.operators.lineage import checkpoint, tidy
+from linkrank.operators.ordering import top_k
 from linkrank.settings import DEFAULTS, RankSettings
 
 
@@ -56,40 +58,51 @@ def rank(
         return after(settings.iterations, rank_iterations(graph, settings, start))
 
 
-def _all_iterations(edges: DataFrame, settings: RankSettings) -> DataFrame:
-    """Return the rows of ``history``, and the start vector as iteration 0."""
+def history(edges: DataFrame, settings: RankSettings = DEFAULTS) -> DataFrame:
+    """Return ``(iteration, id, damped, rank)``: all ranks before and after the leak correction."""
     with laid_out(edges) as graph:
-        share = settings.uniform_share(graph.vertex_count)
         run = islice(rank_iterations(graph, settings, keep=None), settings.iterations + 1)
-        frames = [
-            iteration.ranks.selectExpr(
-                f"{iteration.number} AS iteration",
-                "id",
-                f"rank - {iteration.leaked['rank'] * share!r}D AS damped",
-                "rank",
-            )
-            for iteration in run
-        ]
-    return reduce(DataFrame.union, frames)
+        frames = [_history_rows(graph, settings, iteration) for iteration in run]
+    return reduce(DataFrame.union, frames).where("iteration > 0")
 
 
-def history(edges: DataFrame, settings: RankSettings = DEFAULTS) -> DataFrame:
-    """Return ``(iteration, id, damped, rank)``: all ranks before and after the leak correction."""
-    return _all_iterations(edges, settings).where("iteration > 0")
+def _history_rows(graph: Layout, settings: RankSettings, iteration: Iteration) -> DataFrame:
+    correction = iteration.leaked["rank"] * settings.uniform_share(graph.vertex_count)
+    return iteration.ranks.selectExpr(
+        f"{iteration.number} AS iteration", "id", f"rank - {correction!r}D AS damped", "rank"
+    )
+
+
+@tidy
+def _summaries(
+    edges: DataFrame, settings: RankSettings, sum_up: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Reduce the history rows before and after each iteration at once, holding only those two."""
+    with laid_out(edges) as graph:
+        run = islice(rank_iterations(graph, settings, keep=2), max(settings.iterations, 1) + 1)
+        states = (_history_rows(graph, settings, iteration) for iteration in run)
+        frames = [checkpoint(sum_up(*pair)) for pair in pairwise(states)]
+    return reduce(DataFrame.union, frames).where(F.col("iteration") <= settings.iterations)
 
 
 def trace(edges: DataFrame, settings: RankSettings = DEFAULTS) -> DataFrame:
     """Return per iteration the damped ``mass``, what ``leaked``, and how far the ranks moved."""
-    rank_before = F.lag("rank").over(Window.partitionBy("id").orderBy("iteration"))
-    return (
-        _all_iterations(edges, settings)
-        .withColumn("change", F.abs(F.col("rank") - rank_before))
-        .where("iteration > 0")
-        .groupBy("iteration")
-        .agg(
+
+    def movement(before: DataFrame, latest: DataFrame) -> DataFrame:
+        earlier = before.selectExpr("id", "rank AS earlier").hint("shuffle_hash")
+        change = F.abs(F.col("rank") - F.col("earlier"))
+        return latest.join(earlier, "id").agg(
+            F.max("iteration").alias("iteration"),
             F.sum("damped").alias("mass"),
             (1 - F.sum("damped")).alias("leaked"),
-            F.sum("change").alias("total_change"),
-            F.max("change").alias("max_change"),
+            F.sum(change).alias("total_change"),
+            F.max(change).alias("max_change"),
         )
-    )
+
+    return _summaries(edges, settings, movement)
+
+
+def leaders(edges: DataFrame, k: int = 10, settings: RankSettings = DEFAULTS) -> DataFrame:
+    """Return ``(iteration, position, id, rank)``: the ``k`` best after every iteration."""
+    best = _summaries(edges, settings, lambda _, latest: top_k(latest, k))
+    return best.selectExpr("iteration", "int(position) AS position", "id", "rank")

@@ -13,9 +13,9 @@ from linkrank.operators.groups import rank_groups
 from linkrank.operators.hubs import hub_authority_scores
 from linkrank.operators.iteration import after
 from linkrank.operators.layout import laid_out
-from linkrank.operators.lineage import materialize
-from linkrank.operators.ordering import best_first, top_k, top_per_group
-from linkrank.operators.ranking import history, rank, rank_iterations, trace
+from linkrank.operators.lineage import materialize, tidy
+from linkrank.operators.ordering import top_k
+from linkrank.operators.ranking import history, leaders, rank, rank_iterations, trace
 from linkrank.operators.sites import links_between_sites, links_inside_sites
 from linkrank.operators.skew import lookup_ends
 from linkrank.operators.verdicts import spam_labels
@@ -111,18 +111,21 @@ def trusted_rank_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.selectExpr("id", "rank", "trust", "least(trust / rank, 1D) AS trusted_share")
 
 
+@tidy
 def rank_without_spam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the graph without the pages judged spam and without any link from or to them."""
     spam = spam_labels(read_table(spark, data_dir, "spam_verdicts")).where("is_spam").select("id")
     return rank(materialize(lookup_ends(crawl_edges(spark, data_dir), spam, "anti")))
 
 
+@tidy
 def site_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank whole sites by the links between them."""
     links = links_between_sites(crawl_edges(spark, data_dir), page_sites(spark, data_dir))
     return rank(materialize(links)).withColumnRenamed("id", "site_id")
 
 
+@tidy
 def rank_within_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the pages of every site by that site's own links; each site's ranks sum to 1."""
     sites = page_sites(spark, data_dir)
@@ -161,9 +164,7 @@ def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ten_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten best pages after every iteration, to see from when on the list is settled."""
-    ranks = history(crawl_edges(spark, data_dir))
-    best = top_per_group(ranks, "iteration", best_first(), 10)
-    return best.select("iteration", "position", "id", "rank")
+    return leaders(crawl_edges(spark, data_dir), 10)
 
 
 def trust_seed_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
