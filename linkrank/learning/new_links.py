@@ -1,53 +1,39 @@
 """Suggesting the links that a page is likely to add next.
 
-The chance of a link from s to d is modelled as a non-negative sum of three signals: two-link
-paths from s to d, a link back from d to s, and the popularity of d. None depends on whether the
-link itself exists, so the existing links serve as training labels and the best-scoring missing
-ones as suggestions.
-
-A pair without the first two signals scores by popularity alone. Each source therefore also gets
-enough of the most popular vertices as candidates, and no pair left out could outscore them.
+The chance of a link from s to d is modelled as a non-negative sum of three signals: a link back
+from d to s, the *focus* of that link (one over the number of pages that d links to), and the
+popularity of d. Each is computed from every edge, in time linear in their number. None depends on
+whether the link itself exists, so the existing links serve as training labels and the best-scoring
+missing ones as suggestions.
+
+A pair without a link back scores by popularity alone. Each source therefore also gets enough of the
+most popular vertices as candidates, and no pair left out could outscore them.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.chance import uniform_draw
 from linkrank.functions.totals import total
 from linkrank.operators.graph import degrees
-from linkrank.operators.lineage import materialize, materialize_measured
+from linkrank.operators.lineage import materialize, materialize_measured, tidy
 from linkrank.operators.ordering import best_first, top_per_group, with_positions
 from linkrank.operators.skew import lookup, lookup_ends
-from linkrank.operators.walks import Slots, number_slots, pick_slots
 from linkrank.session import shuffle_partitions
 
-SIGNALS = ("paths", "links_back", "popularity")
-WALKS_PER_LINK = 4
+SIGNALS = ("links_back", "focus", "popularity")
 POSITIONS_PER_RANGE = 2**16
-# Path weights are whole numbers of such parts, so their sums do not depend on the order of rows.
-PARTS_PER_PATH = 2**24
 
 
 def _direct_evidence(links: DataFrame) -> DataFrame:
     return links.selectExpr(
-        "stack(2, src, dst, 1, 0, dst_in_degree, dst, src, 0, 1, src_in_degree)"
-        " AS (src, dst, linked, links_back, popularity)",
+        "stack(2, src, dst, 1, 0, 0D, dst_in_degree,"
+        " dst, src, 0, 1, 1 / src_out_degree, src_in_degree)"
+        " AS (src, dst, linked, links_back, focus, popularity)",
         "dst_out_degree",
     ).where("linked = 1 OR dst_out_degree > 0")
 
 
-def _path_evidence(slots: Slots) -> DataFrame:
-    """Continue each link by a few random ones; a path through a busy vertex counts for less."""
-    first_links = slots.edges.selectExpr(
-        "src", "dst", f"{PARTS_PER_PATH} DIV (dst_in_degree + dst_out_degree) AS paths"
-    )
-    at_middle = lookup(first_links, slots.spans.withColumnRenamed("id", "dst"), "dst")
-    walks = pick_slots(at_middle, F.lit(WALKS_PER_LINK), uniform_draw("src", "dst"))
-    second_links = slots.edges.selectExpr("slot", "dst", "dst_in_degree AS popularity")
-    return lookup(walks.select("src", "slot", "paths"), second_links, "slot")
-
-
 def _popular_candidates(links: DataFrame, vertices: DataFrame, k: int) -> DataFrame:
     """Offer each source so many popular vertices that ``k`` remain without it and its targets."""
     needed = F.expr(f"{k} + 1 + count_if(dst_position <= {k} + 1 + src_out_degree) AS needed")
@@ -82,6 +68,7 @@ def _fit(sums: dict[str, float]) -> Column:
     return sum(F.col(name) * max(float(weight), 0.0) for name, weight in zip(SIGNALS, weights))
 
 
+@tidy
 def suggest_links(edges: DataFrame, k: int = 10) -> DataFrame:
     """Return ``(src, dst, position)``: for each source, ``k`` other vertices it has no edge to."""
     distinct = materialize(edges.select("src", "dst").distinct())
@@ -89,15 +76,14 @@ def suggest_links(edges: DataFrame, k: int = 10) -> DataFrame:
         degrees(distinct).select("id", "in_degree", "out_degree"), best_first("in_degree")
     )
     vertices = materialize(vertices)
-    slots = number_slots(lookup_ends(distinct, vertices))
-    evidence = _direct_evidence(slots.edges)
-    for more in (_path_evidence(slots), _popular_candidates(slots.edges, vertices, k)):
-        evidence = evidence.unionByName(more, allowMissingColumns=True)
+    links = materialize(lookup_ends(distinct, vertices))
+    popular = _popular_candidates(links, vertices, k)
+    evidence = _direct_evidence(links).unionByName(popular, allowMissingColumns=True)
     candidates, sums = materialize_measured(
         evidence.where("src != dst")
         .groupBy("src", "dst")
         .agg(
-            *[total(name).alias(name) for name in ("linked", "links_back", "paths")],
+            *[total(name).alias(name) for name in ("linked", "links_back", "focus")],
             F.max("popularity").alias("popularity"),
         ),
         *_least_squares_sums(),

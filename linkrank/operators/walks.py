@@ -1,6 +1,8 @@
 """Random walks that cost as much as they have walkers, however many links a vertex has."""
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,16 +11,14 @@ from pyspark.sql import functions as F
 from linkrank.functions.chance import uniform_draw
 from linkrank.operators.graph import single_edges
 from linkrank.operators.layout import Layout, laid_out
-from linkrank.operators.lineage import (
-    RollingCheckpoint,
-    checkpoint,
-    checkpoint_measured,
-    materialize,
-)
+from linkrank.operators.lineage import checkpoint_measured, materialize, tidy
 from linkrank.operators.ordering import with_positions
 from linkrank.operators.skew import HotKeys, hot_threshold
 from linkrank.settings import DEFAULTS
 
+STEPS_PER_CHECKPOINT = 3
+WALKER_BYTES = 40
+
 
 class Slots(NamedTuple):
     """Edge rows numbered so that each source's are consecutive, and a join can pick one.
@@ -107,6 +107,21 @@ def _move(walkers: DataFrame, exits: _Exits, damping: float) -> DataFrame:
     )
 
 
+def _walk_out(walkers: DataFrame, exits: _Exits, damping: float) -> Iterator[DataFrame]:
+    """Yield where the walkers stand after each step, a few steps at a time, while any is left."""
+    for step in count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
+        crowds = [walkers := _move(walkers, exits, damping) for _ in range(STEPS_PER_CHECKPOINT)]
+        is_last = F.col("step") == step
+        saved, measured = checkpoint_measured(
+            reduce(DataFrame.union, crowds), F.count_if(is_last).alias("left")
+        )
+        yield saved
+        if not measured["left"]:
+            return
+        walkers = saved.where(is_last)
+
+
+@tidy
 def related_vertices(
     edges: DataFrame,
     origins: DataFrame,
@@ -114,18 +129,19 @@ def related_vertices(
     *,
     damping: float = DEFAULTS.damping,
     walkers: int = 256,
-    steps: int = 15,
 ) -> DataFrame:
     """Estimate for each origin where a walker spends its time if every restart leads back there.
 
     Walkers that stand on one vertex travel as one row and split evenly over its links. Chance
     only decides where fewer walkers than links remain, which is unbiased and far less noisy than
-    independent walks. An origin never has more than ``2 * walkers`` rows per step. Stopping after
-    ``steps`` leaves out at most ``damping ** (steps + 1)`` of the time.
+    independent walks. An origin never has more than ``2 * walkers`` rows per step. Walkers die
+    out geometrically, and the run lasts until none is left.
 
     Returns:
         ``(origin, id, score_estimate)`` for the other vertices that score at least ``min_score``.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"walkers die out only with a damping below 1, not {damping}")
     slots = number_slots(single_edges(edges))
     slots = Slots(slots.edges, materialize(slots.spans))
     start, measured = checkpoint_measured(
@@ -135,16 +151,11 @@ def related_vertices(
         F.count("*").alias("origins"),
     )
     origin_count = measured["origins"]
-    with laid_out(slots.edges, extra_rows=origin_count * walkers) as graph:
+    with laid_out(slots.edges, origin_count * walkers, WALKER_BYTES) as graph:
         exits = _Exits(graph, slots, _crowded_slots(graph, slots.spans, origin_count, walkers))
-        saves = RollingCheckpoint(keep=None)
-        crowds = [start]
-        for _ in range(steps):
-            crowds.append(saves.save(_move(crowds[-1], exits, damping))[0])
-
-        visits = reduce(DataFrame.union, crowds).repartition("origin").groupBy("origin", "id")
-        share = F.expr("walkers / sum(walkers) OVER (PARTITION BY origin) AS score_estimate")
-        scores = visits.agg(F.sum("walkers").alias("walkers")).select("origin", "id", share)
-        related = checkpoint(scores.where(f"id != origin AND score_estimate >= {min_score!r}D"))
-        saves.clear()
-        return related
+        crowds = [start, *_walk_out(start, exits, damping)]
+
+    visits = reduce(DataFrame.unionByName, crowds).repartition("origin").groupBy("origin", "id")
+    share = F.expr("walkers / sum(walkers) OVER (PARTITION BY origin) AS score_estimate")
+    scores = visits.agg(F.sum("walkers").alias("walkers")).select("origin", "id", share)
+    return scores.where(f"id != origin AND score_estimate >= {min_score!r}D")
