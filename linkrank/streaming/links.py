@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from linkrank.operators import changes
 from linkrank.operators.convergence import refresh
 from linkrank.operators.graph import degrees, link_counts
-from linkrank.operators.lineage import materialized
+from linkrank.operators.lineage import transient
 from linkrank.sources.edge_list import parse_edges
 from linkrank.sources.quarantine import screen
 from linkrank.sources.stored import VersionedTable
-from linkrank.streaming.batch_table import BatchTable, summed_by
+from linkrank.streaming.batch_table import SEED_BATCH, BatchTable, summed_by
 from linkrank.streaming.job import StreamJob
 
+SOURCE_BUCKETS = 4096
+
 
 class EdgeFiles(StreamJob):
     """Keeps ``(src, dst, copies)`` for the lines of all edge-list files that have landed."""
@@ -45,23 +47,43 @@ class LinkUpserts(StreamJob):
         return self.links.read()
 
 
+def _bucketed_states(states: DataFrame) -> DataFrame:
+    """Merge link states and sort them by a hash ``bucket`` of their source.
+
+    Parquet's statistics then let a reader skip all but the buckets that it asks for. The sort goes
+    on to the target, so even one huge source spans many files.
+    """
+    bucket = F.pmod(F.hash(F.col("src").cast("long")), SOURCE_BUCKETS).alias("bucket")
+    return changes.latest_states(states).select("*", bucket).orderBy("bucket", "src", "dst")
+
+
 class GraphFollower(StreamJob):
     """Base of the jobs that apply the feed to the link states of a full ``crawl``."""
 
     def __init__(self, spark: SparkSession, output: str, crawl: DataFrame) -> None:
         super().__init__(spark, output)
-        self.links = BatchTable(spark, f"{output}/links", changes.latest_states)
-        self.links.seed(changes.crawl_states(crawl))
+        self.links = BatchTable(spark, f"{output}/links", _bucketed_states)
+        self.links.seed(_bucketed_states(changes.crawl_states(crawl)))
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.where(changes.is_report()).withColumn("copies", F.col("copies").cast("long"))
 
+    def touched_states(self, reports: DataFrame, batch_id: int) -> DataFrame:
+        """Read, of the states before a batch, just the buckets that its stored reports touch."""
+        buckets = [str(bucket) for (bucket,) in reports.select("bucket").distinct().collect()]
+        return self.links.unmerged(batch_id - 1).where(f"bucket IN ({','.join(buckets) or 'NULL'})")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's reports; return ``(src, dst, copies)``, the edges each pair gains."""
+        reports = self.links.add(batch_id, _bucketed_states(batch))
+        earlier = self.touched_states(reports, batch_id).join(reports, ["src", "dst"], "semi")
+        return changes.copy_differences(earlier, reports)
+
 
 class LiveDegrees(GraphFollower):
     """Keeps every page's degrees, and flags the pages that have lost all their crawled links.
 
-    A batch stores only the differences that it makes. To find them the stored links are scanned
-    for the pairs it touches; when those are few, Spark broadcasts them and shuffles nothing else.
+    A batch reads only the buckets that it touches and stores only the differences that it makes.
     """
 
     def __init__(self, spark: SparkSession, output: str, crawl: DataFrame) -> None:
@@ -72,9 +94,7 @@ class LiveDegrees(GraphFollower):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        reports = self.links.add(batch_id, changes.latest_states(batch))
-        earlier = self.links.unmerged(batch_id - 1).join(reports, ["src", "dst"], "semi")
-        differences = degrees(changes.copy_differences(earlier, reports))
+        differences = degrees(self.apply(batch, batch_id))
         self.degrees.add(
             batch_id, differences.selectExpr("id", "out_degree", "in_degree", "0L AS crawled")
         )
@@ -86,9 +106,11 @@ class LiveDegrees(GraphFollower):
 
 
 class LiveRanks(GraphFollower):
-    """Publishes after every batch a whole ranking within ``max_error`` of the true one.
+    """Keeps a whole ranking published that is within ``max_error`` of the true one.
 
-    Each ranking starts from the one before, so a small batch needs few iterations.
+    A batch stores only the edges that it adds or takes back. Ranking sums them up in the shuffle
+    that it needs anyway, so the graph is not rewritten. It starts from the ranking before, so a
+    small batch needs few iterations, and one that changes no pair needs none.
     """
 
     def __init__(
@@ -96,13 +118,16 @@ class LiveRanks(GraphFollower):
     ) -> None:
         super().__init__(spark, output, crawl)
         self.max_error = max_error
+        self.edges = BatchTable(spark, f"{output}/edges", link_counts)
+        self.edges.seed(changes.live_edges(self.links.unmerged(SEED_BATCH)))
         self.ranks = VersionedTable(spark, f"{output}/ranks")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.links.add(batch_id, changes.latest_states(batch))
+        differences = self.edges.add(batch_id, self.apply(batch, batch_id).where("copies != 0"))
         previous = self.ranks.read() if self.ranks.exists() else None
-        with materialized(changes.live_edges(self.links.read(batch_id))) as edges:
-            self.ranks.replace(refresh(edges, previous, self.max_error))
+        if previous is None or not differences.isEmpty():
+            with transient():
+                self.ranks.replace(refresh(self.edges.unmerged(batch_id), previous, self.max_error))
 
     def read(self) -> DataFrame:
         return self.ranks.read()
