@@ -7,13 +7,28 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from linkrank.functions.edge_text import COMMENT_MARK
 from linkrank.plans import text_jobs
+from linkrank.plans.restartable import rank_files_restartably
 from linkrank.session import get_session
 from linkrank.settings import DEFAULTS, RankSettings
+from linkrank.sources.snapshots import FORMATS
 
 logger = logging.getLogger(__name__)
 
+
+def _rank(spark: SparkSession, *, no_saves: bool, **options) -> None:
+    job = text_jobs.rank_files if no_saves else rank_files_restartably
+    job(spark, **options)
+
+
+def _show_top(spark: SparkSession, **options) -> None:
+    for _, vertex, rank in sorted(text_jobs.top_of_files(spark, **options).collect()):
+        print(vertex, rank, sep="\t")
+
+
 ARGUMENTS = {
     "source": {"help": "the input file or folder"},
     "prefix": {"help": "the start of the output folders' names"},
@@ -24,6 +39,10 @@ ARGUMENTS = {
     "--vertex-count": {"type": int, "help": "use this N instead of counting the vertices"},
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of setting it aside"},
     "--single-file": {"action": "store_true", "help": "write a small ranking as one file"},
+    "--no-saves": {"action": "store_true", "help": "save no iterations; a stopped run starts over"},
+    "--count": {"type": int, "default": 10, "help": "how many vertices; default: %(default)s"},
+    "--quarantine": {"help": "the folder for bad lines"},
+    "--form": {"choices": FORMATS, "default": "text", "help": "the format of the snapshots"},
     "--no-comments": {
         "dest": "comment",
         "action": "store_const",
@@ -35,9 +54,15 @@ ARGUMENTS = {
 
 COMMANDS: dict[str, tuple[Callable, str, str]] = {
     "rank": (
-        text_jobs.rank_files,
-        "rank edge lists and write the ranking to <prefix>vf",
-        "source prefix --damping --iterations --vertex-count --no-comments --single-file",
+        _rank,
+        "rank edge lists into <prefix>vf, or continue such a run after a stop",
+        "source prefix --damping --iterations --vertex-count --no-comments --single-file"
+        " --no-saves",
+    ),
+    "top": (
+        _show_top,
+        "rank edge lists and show the best vertices",
+        "source --count --damping --iterations --vertex-count --no-comments --quarantine",
     ),
     "ingest": (
         text_jobs.ingest,
@@ -58,7 +83,7 @@ COMMANDS: dict[str, tuple[Callable, str, str]] = {
     "resume": (
         text_jobs.resume,
         "finish a run from a snapshot",
-        "source iteration prefix --damping --iterations --vertex-count --single-file",
+        "source iteration prefix --damping --iterations --vertex-count --single-file --form",
     ),
     "convert-edges": (
         text_jobs.convert_edges,
@@ -87,6 +112,8 @@ def _parse(argv: Sequence[str] | None) -> tuple[Callable, dict]:
     options = vars(parser.parse_args(argv))
     if "iteration" in options and not 0 <= options["iteration"] <= options["iterations"]:
         parser.error("iteration must lie between 0 and --iterations")
+    if options.get("count", 0) < 0:
+        parser.error("--count must not be negative")
     settings = {name: options.pop(name) for name in SETTING_NAMES if name in options}
     if settings:
         try:

@@ -20,9 +20,14 @@ def line_rank(line: Column) -> Column:
     return F.regexp_extract(line, r"\A[^\t ]*[\t ]([^@]*)", 1).try_cast("double")
 
 
+def line_link_text(line: Column) -> Column:
+    """Read the links of a valid line as they are written."""
+    return F.substring_index(line, "@", -1)
+
+
 def line_links(line: Column) -> Column:
     """Read the links of a valid line in their given order, dropping empty ones."""
-    return F.array_remove(F.split(F.substring_index(line, "@", -1), ","), "")
+    return F.array_remove(F.split(line_link_text(line), ","), "")
 
 
 def is_valid_line(line: Column) -> Column:
@@ -41,14 +46,28 @@ def joined_links(links: Column) -> Column:
     return F.array_join(links.cast("array<string>"), ",")
 
 
-def format_line(vertex: Column, rank: Column, links: Column) -> Column:
-    """Render a line, failing the job rather than writing one that would read back differently."""
-    vertex, links = vertex.cast("string"), links.cast("array<string>")
-    is_writable = (
-        vertex.rlike(WRITABLE_ID_PATTERN)
-        & F.forall(links, lambda link: link.rlike(WRITABLE_LINK_PATTERN))
-        & rank.isNotNull()
-    )
-    line = F.concat(vertex, F.lit("\t"), rank.cast("string"), F.lit("@"), joined_links(links))
+def _or_refuse(is_writable: Column, text: Column, vertex: Column) -> Column:
+    """Fail the job rather than write what would read back differently."""
     complaint = F.concat_ws(" ", F.lit("a text snapshot cannot hold the state of vertex"), vertex)
-    return F.when(is_writable, line).otherwise(F.raise_error(complaint))
+    return F.when(is_writable, text).otherwise(F.raise_error(complaint))
+
+
+def checked_link(vertex: Column, link: Column) -> Column:
+    """Render one link of a vertex, failing if a snapshot cannot hold it."""
+    link = link.cast("string")
+    return _or_refuse(link.rlike(WRITABLE_LINK_PATTERN), link, vertex)
+
+
+def checked_links(vertex: Column, links: Column) -> Column:
+    """Join an array of links, with one test of all their characters instead of one per link."""
+    links = links.cast("array<string>")
+    characters = F.array_join(links, "", null_replacement=" ")
+    are_writable = characters.rlike(WRITABLE_LINK_PATTERN) & ~F.array_contains(links, "")
+    return _or_refuse((F.size(links) == 0) | are_writable, joined_links(links), vertex)
+
+
+def format_line(vertex: Column, rank: Column, link_text: Column) -> Column:
+    """Render a line around links that are already checked and joined."""
+    vertex = vertex.cast("string")
+    line = F.concat(vertex, F.lit("\t"), rank.cast("string"), F.lit("@"), link_text)
+    return _or_refuse(vertex.rlike(WRITABLE_ID_PATTERN) & rank.isNotNull(), line, vertex)

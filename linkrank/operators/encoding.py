@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.totals import or_zero
 from linkrank.operators.graph import vertices
-from linkrank.operators.lineage import materialize, materialized
+from linkrank.operators.lineage import materialize, tidy
 from linkrank.operators.ordering import with_positions
 from linkrank.operators.ranking import rank
 from linkrank.operators.skew import lookup_ends
@@ -28,12 +28,24 @@ def encode_edges(edges: DataFrame, numbers: DataFrame) -> DataFrame:
     )
 
 
-def rank_text_edges(edges: DataFrame, settings: RankSettings = DEFAULTS) -> DataFrame:
+@tidy
+def rank_numbered(
+    edges: DataFrame, settings: RankSettings = DEFAULTS, start: DataFrame | None = None
+) -> DataFrame:
+    """Like ``rank``, but iterating over numbers; returns ``(id, vertex_no, rank)``."""
+    numbers = materialize(number_vertices(edges))
+    if start is not None:
+        start = numbers.join(start, "id").selectExpr("vertex_no AS id", "rank")
+    ranks = rank(materialize(encode_edges(edges, numbers)), settings, start)
+    numbered = ranks.withColumnRenamed("id", "vertex_no")
+    return numbers.join(numbered, "vertex_no").select("id", "vertex_no", "rank")
+
+
+def rank_text_edges(
+    edges: DataFrame, settings: RankSettings = DEFAULTS, start: DataFrame | None = None
+) -> DataFrame:
     """Like ``rank``, but iterating over numbers if the ids are long, as addresses are."""
     id_bytes = or_zero(F.avg(F.octet_length("src")))
-    if edges.agg(id_bytes).first()[0] < LONG_ID_BYTES:
-        return rank(edges, settings)
-    numbers = materialize(number_vertices(edges))
-    with materialized(encode_edges(edges, numbers)) as encoded:
-        ranks = rank(encoded, settings).withColumnRenamed("id", "vertex_no")
-    return materialize(numbers.join(ranks, "vertex_no").select("id", "rank"))
+    if dict(edges.dtypes)["src"] != "string" or edges.agg(id_bytes).first()[0] < LONG_ID_BYTES:
+        return rank(edges, settings, start)
+    return rank_numbered(edges, settings, start).select("id", "rank")

@@ -1,8 +1,11 @@
 """Views of a directed multigraph: vertices, degrees, link lists and the transition matrix."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.snapshot_text import checked_link, joined_links
 from linkrank.functions.totals import total
 from linkrank.operators.skew import find_hot_keys, lookup_end
 from linkrank.session import shuffle_partitions
@@ -108,14 +111,11 @@ def neighbours(edges: DataFrame) -> DataFrame:
     )
 
 
-def adjacency(edges: DataFrame) -> DataFrame:
-    """Return ``(id, links)`` per source: its targets in ascending order, repeats kept.
-
-    Only snapshots need this shape; ranking works on edge rows. The links of a hot source are
-    sorted in ranges by many tasks, leaving one task just the joining of the finished runs.
-    """
-    edges = single_edges(edges).selectExpr("src AS id", "dst")
-    sorted_targets = F.sort_array(F.collect_list("dst")).alias("links")
+def _gathered_links(
+    edges: DataFrame, sorted_targets: Column, join_runs: Callable[[Column], Column]
+) -> DataFrame:
+    """Gather ``(id, dst)`` by ``id``. Many tasks finish a hot source's runs, and one joins them."""
+    sorted_targets = sorted_targets.alias("links")
     hot = find_hot_keys(edges, "id")
     if not hot:
         return edges.groupBy("id").agg(sorted_targets)
@@ -131,4 +131,20 @@ def adjacency(edges: DataFrame) -> DataFrame:
         .agg(sorted_targets)
     )
     in_order = F.sort_array(F.collect_list(F.struct("run", "links")))
-    return ordinary.union(runs.groupBy("id").agg(F.flatten(in_order["links"])))
+    return ordinary.union(runs.groupBy("id").agg(join_runs(in_order["links"])))
+
+
+def adjacency(edges: DataFrame) -> DataFrame:
+    """Return ``(id, links)`` per source: its targets in ascending order, repeats kept.
+
+    Only snapshots need this shape; ranking works on edge rows.
+    """
+    edges = single_edges(edges).selectExpr("src AS id", "dst")
+    return _gathered_links(edges, F.sort_array(F.collect_list("dst")), F.flatten)
+
+
+def link_texts(edges: DataFrame) -> DataFrame:
+    """Like ``adjacency``, with the links checked edge by edge and joined for a text snapshot."""
+    checked = single_edges(edges).where(F.length(checked_link(F.col("src"), F.col("dst"))) > 0)
+    as_text = joined_links(F.sort_array(F.collect_list("dst")))
+    return _gathered_links(checked.selectExpr("src AS id", "dst"), as_text, joined_links)

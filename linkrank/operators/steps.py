@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.totals import or_zero, total
-from linkrank.operators.graph import adjacency, out_degrees, vertices, with_copies
+from linkrank.operators.graph import adjacency, link_texts, out_degrees, vertices, with_copies
 from linkrank.operators.lineage import checkpoint_measured
 from linkrank.operators.skew import lookup_end
 from linkrank.settings import DEFAULTS, RankSettings
@@ -112,6 +112,17 @@ def state_of(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     )
 
 
+def text_state_of(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Add to ranked vertices their ``links`` as snapshot text, as the last step before writing."""
+    return ranks.join(link_texts(edges), "id", "left").fillna("", ["links"])
+
+
+def arrivals(shares: DataFrame) -> DataFrame:
+    """Return ``(id, inbound)`` for both ends of the edges, without gathering any list of links."""
+    at_ends = shares.selectExpr("stack(2, src, 0D, dst, share) AS (dst, share)")
+    return sum_inbound(at_ends)
+
+
 def spread(state: DataFrame) -> DataFrame:
     """Send each row's rank along its links and return ``(id, inbound, links)`` per vertex."""
     edges = edges_of(state)

@@ -1,20 +1,29 @@
 """A ranking run that outlives its application: started again, it goes on from its last save."""
 
+from collections.abc import Callable
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.errors import StoredStateError
+from linkrank.functions.edge_text import COMMENT_MARK
 from linkrank.operators.graph import with_copies
 from linkrank.operators.layout import laid_out
+from linkrank.operators.lineage import transient
 from linkrank.operators.ranking import rank_iterations
+from linkrank.plans.text_jobs import quarantine_path, ranking_path
 from linkrank.settings import DEFAULTS, RankSettings
+from linkrank.sources import files
+from linkrank.sources.edge_list import read_edge_list
+from linkrank.sources.rankings import write_ranking
 from linkrank.sources.stored import PartedTable
 
 PARAMETERS_PART = "parameters"
+INPUT_PART = "input"
 FINAL_PART = "final"
+DRAFT_PART = "ranking-draft"
 
 
 class FinishedRun(NamedTuple):
@@ -29,6 +38,14 @@ def iteration_part(number: int) -> str:
     return f"iteration-{number:05d}"
 
 
+def _record_or_compare(store: PartedTable, part: str, row: DataFrame) -> None:
+    recorded = store.part(part)
+    if not recorded.exists():
+        recorded.replace(row)
+    elif (found := recorded.read().first()) != (wanted := row.first()):
+        raise StoredStateError(f"{store.path} holds a run with {found}, not with {wanted}")
+
+
 def _claim(store: PartedTable, edges: DataFrame, settings: RankSettings) -> None:
     """Record what the run computes, or check that the stored run computes the same."""
     edge_hashes = F.xxhash64("src", "dst").cast("decimal(19)") * F.col("copies").cast("decimal(15)")
@@ -62,9 +79,54 @@ def rank_restartably(
     newest_first = range(settings.iterations, 0, -1)
     done = next((n for n in newest_first if store.part(iteration_part(n)).exists()), 0)
     start = store.part(iteration_part(done)).read() if done else None
-    with laid_out(edges) as graph:
+    with transient(), laid_out(edges) as graph:
         run = rank_iterations(graph, settings, start, done=done)
         ranks = next(run).ranks
         for iteration in islice(run, settings.iterations - done):
             ranks = store.part(iteration_part(iteration.number)).replace(iteration.ranks)
-    return FinishedRun(final.replace(ranks), done)
+        return FinishedRun(final.replace(ranks), done)
+
+
+def saves_path(prefix: str) -> str:
+    """Name the folder in which a run on text files saves its iterations."""
+    return f"{prefix}saves"
+
+
+def rank_files_restartably(
+    spark: SparkSession,
+    source: str,
+    prefix: str,
+    settings: RankSettings = DEFAULTS,
+    *,
+    comment: str | None = COMMENT_MARK,
+    strict: bool = False,
+    single_file: bool = False,
+    open_store: Callable[[SparkSession, str], PartedTable] = PartedTable,
+) -> FinishedRun:
+    """Like ``text_jobs.rank_files``, but the same call also continues a run that was stopped.
+
+    Saves of another source or other settings are refused. The ranking is written beside the saves
+    and gets its name only when it is complete. Starting a finished run changes nothing.
+
+    Args:
+        open_store: opens the table of saves, given the session and its folder.
+    """
+    store, output = open_store(spark, saves_path(prefix)), ranking_path(prefix)
+    final = store.part(FINAL_PART)
+    if not final.exists():
+        files.require_unused(spark, output)
+    arguments = F.lit(repr((source, comment, settings))).alias("arguments")
+    _record_or_compare(store, INPUT_PART, spark.range(1, numPartitions=1).select(arguments))
+
+    if final.exists():
+        run = FinishedRun(final.read(), settings.iterations)
+    else:
+        options = {"comment": comment, "strict": strict, "quarantine": quarantine_path(output)}
+        with transient():
+            edges = read_edge_list(spark, source, parse_once=True, **options)
+            run = rank_restartably(edges, store, settings)
+    if not files.exists(spark, output):
+        draft = store.part(DRAFT_PART).next_folder()
+        write_ranking(run.ranks, draft, single_file=single_file)
+        files.rename_own_file(spark, draft, output)
+    return run

@@ -14,15 +14,23 @@ from pyspark.sql import functions as F
 from linkrank.functions.edge_text import COMMENT_MARK
 from linkrank.functions.snapshot_text import holds_delimiter, joined_links
 from linkrank.operators import steps
-from linkrank.operators.encoding import rank_text_edges
-from linkrank.operators.graph import adjacency, vertices
-from linkrank.operators.ranking import rank
+from linkrank.operators.encoding import rank_numbered, rank_text_edges
+from linkrank.operators.graph import link_texts, vertices
+from linkrank.operators.lineage import tidy, transient
+from linkrank.operators.ordering import top_k
+from linkrank.session import fresh_folder
 from linkrank.settings import DEFAULTS, RankSettings
 from linkrank.sources.edge_list import read_edge_list
 from linkrank.sources.files import require_unused
 from linkrank.sources.quarantine import screen
 from linkrank.sources.rankings import write_ranking
-from linkrank.sources.snapshots import read_state, write_state
+from linkrank.sources.snapshots import (
+    read_state,
+    read_text_state,
+    require_lines_fit,
+    split_state,
+    write_state,
+)
 from linkrank.sources.stored import write_table
 
 
@@ -54,13 +62,11 @@ def _read_edges(
     return read_edge_list(spark, source, comment=comment, parse_once=True, **options)
 
 
-def _read_snapshot(spark: SparkSession, source: str, output: str, strict: bool) -> DataFrame:
+def _read_snapshot(
+    spark: SparkSession, source: str, output: str, strict: bool, form: str = "text"
+) -> DataFrame:
     options = _input_options(spark, output, strict)
-    return read_state(spark, source, "text", parse_once=True, **options)
-
-
-def _with_joined_links(state: DataFrame, *columns: str) -> DataFrame:
-    return state.select(*columns, joined_links(F.col("links")).alias("links"))
+    return read_state(spark, source, form, parse_once=True, **options)
 
 
 def rank_files(
@@ -75,11 +81,50 @@ def rank_files(
 ) -> str:
     """Rank the edge lists at ``source``, write the ranking and return its folder."""
     output = ranking_path(prefix)
-    edges = _read_edges(spark, source, output, comment, strict)
-    write_ranking(rank_text_edges(edges, settings), output, single_file=single_file)
+    with transient():
+        edges = _read_edges(spark, source, output, comment, strict)
+        write_ranking(rank_text_edges(edges, settings), output, single_file=single_file)
     return output
 
 
+@tidy
+def rank_numbered_files(
+    spark: SparkSession,
+    source: str,
+    prefix: str,
+    settings: RankSettings = DEFAULTS,
+    *,
+    comment: str | None = COMMENT_MARK,
+    strict: bool = False,
+    single_file: bool = False,
+) -> DataFrame:
+    """Like ``rank_files``, but always through a dictionary; return ``(id, vertex_no, rank)``."""
+    output = ranking_path(prefix)
+    ranks = rank_numbered(_read_edges(spark, source, output, comment, strict), settings)
+    write_ranking(ranks, output, single_file=single_file)
+    return ranks
+
+
+@tidy
+def top_of_files(
+    spark: SparkSession,
+    source: str,
+    count: int = 10,
+    settings: RankSettings = DEFAULTS,
+    *,
+    comment: str | None = COMMENT_MARK,
+    strict: bool = False,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Rank the edge lists and return ``(position, id, rank)`` of the ``count`` best vertices.
+
+    Bad lines go to ``quarantine``, by default a new folder on shared storage.
+    """
+    options = {"strict": strict, "quarantine": quarantine or fresh_folder(spark, "quarantine")}
+    edges = read_edge_list(spark, source, comment=comment, parse_once=True, **options)
+    return top_k(rank_text_edges(edges, settings), count)
+
+
 def ingest(
     spark: SparkSession,
     source: str,
@@ -98,10 +143,11 @@ def ingest(
     parsed = _read_edges(spark, source, output, comment, strict)
     is_writable = ~holds_delimiter(F.col("src")) & ~holds_delimiter(F.col("dst"))
     edges = screen(parsed, is_writable, "id holds @ or ,", strict, quarantine_path(output, "edges"))
+    require_lines_fit(edges)
     vertex_count = settings.vertex_count or max(vertices(edges).count(), 1)
-    state = steps.initial_ranks(adjacency(edges), replace(settings, vertex_count=vertex_count))
+    state = steps.initial_ranks(link_texts(edges), replace(settings, vertex_count=vertex_count))
     write_state(state, output, "text")
-    return _with_joined_links(read_state(spark, output, "text"), "id", "rank")
+    return read_text_state(spark, output)
 
 
 def spread_and_damp(
@@ -113,10 +159,11 @@ def spread_and_damp(
     strict: bool = False,
 ) -> DataFrame:
     """Write the damped successor of a snapshot; return ``(id, inbound, rank, links)``."""
-    state = _read_snapshot(spark, source, output, strict)
-    damped = steps.damp(steps.spread(state), settings)
+    edges = steps.edges_of(_read_snapshot(spark, source, output, strict))
+    require_lines_fit(edges)
+    damped = steps.text_state_of(edges, steps.damp(steps.arrivals(edges), settings))
     write_state(damped, output, "text")
-    return _with_joined_links(damped, "id", "inbound", "rank")
+    return damped
 
 
 def restore_leak(
@@ -131,7 +178,7 @@ def restore_leak(
     state = _read_snapshot(spark, source, output, strict)
     restored = steps.redistribute(state, settings)
     write_state(restored, output, "text")
-    return _with_joined_links(restored, "id", "damped", "rank")
+    return restored.select("id", "damped", "rank", joined_links(F.col("links")).alias("links"))
 
 
 def report(
@@ -155,24 +202,30 @@ def resume(
     prefix: str,
     settings: RankSettings = DEFAULTS,
     *,
+    form: str = "text",
     strict: bool = False,
     single_file: bool = False,
 ) -> DataFrame:
     """Finish a run from the snapshot taken after ``iteration``; return the final ``(id, rank)``.
 
     The snapshot's links are the graph, and an id with several lines starts with their sum. Both
-    the last snapshot and the ranking are written.
+    the ranking and the last snapshot are written. That has the ``form`` of the first; as Parquet it
+    keeps the type of the ids and spreads a long list of links over several rows.
     """
     if not 0 <= iteration <= settings.iterations:
         raise ValueError(f"iteration must lie between 0 and {settings.iterations}, not {iteration}")
     last_snapshot = snapshot_path(prefix, settings.iterations)
     require_unused(spark, last_snapshot)
-    state = _read_snapshot(spark, source, ranking_path(prefix), strict)
+    state = _read_snapshot(spark, source, ranking_path(prefix), strict, form)
     edges = steps.edges_of(state).select("src", "dst")
+    if form == "text":
+        require_lines_fit(edges)
     start = state.groupBy("id").agg(F.sum("rank").alias("rank"))
-    ranks = rank(edges, replace(settings, iterations=settings.iterations - iteration), start)
-    write_state(steps.state_of(edges, ranks), last_snapshot, "text")
+    remaining = replace(settings, iterations=settings.iterations - iteration)
+    ranks = rank_text_edges(edges, remaining, start)
+    with_links = steps.text_state_of if form == "text" else split_state
     write_ranking(ranks, ranking_path(prefix), single_file=single_file)
+    write_state(with_links(edges, ranks), last_snapshot, form)
     return ranks
 
 

@@ -11,15 +11,17 @@ from linkrank.functions.totals import or_zero
 from linkrank.operators import changes, graph, steps
 from linkrank.operators.convergence import refresh
 from linkrank.operators.encoding import encode_edges, number_vertices
-from linkrank.operators.lineage import materialize
+from linkrank.operators.lineage import materialized
 from linkrank.operators.ranking import rank
 from linkrank.operators.standings import change_log
+from linkrank.plans import text_jobs
 from linkrank.session import fresh_folder
 from linkrank.sources.edge_list import parse_edges
 from linkrank.sources.quarantine import screen
-from linkrank.sources.snapshots import read_state, write_state
+from linkrank.sources.rankings import read_ranking
+from linkrank.sources.snapshots import read_state, read_text_state, require_lines_fit, write_state
 from linkrank.sources.stored import VersionedTable, write_table
-from linkrank.sources.tables import crawl_edges, published_ranks, read_table
+from linkrank.sources.tables import crawl_edges, published_ranks, read_table, table_path
 
 MASS_TOLERANCE = 1e-6
 
@@ -31,18 +33,30 @@ def write_snapshot(spark: SparkSession, data_dir: str, output: str | None = None
     """
     output = output or fresh_folder(spark, "snapshot")
     edges = crawl_edges(spark, data_dir)
+    require_lines_fit(edges)
     known = graph.vertices(edges).join(published_ranks(spark, data_dir), "id", "left")
     write_state(steps.state_of(edges, known.withColumn("rank", or_zero("rank"))), f"{output}/typed")
     typed = read_state(spark, f"{output}/typed")
-    write_state(typed, f"{output}/text", "text")
-    text = read_state(spark, f"{output}/text", "text")
+    write_state(steps.text_state_of(edges, steps.ranks_of(typed)), f"{output}/text", "text")
+    text = read_text_state(spark, f"{output}/text")
     text = text.withColumn("id", F.col("id").cast(typed.schema["id"].dataType))
 
-    links = joined_links(F.col("links"))
-    row_hash = F.xxhash64("id", "rank", links).cast("decimal(19)")
+    typed = typed.withColumn("links", joined_links(F.col("links")))
+    row_hash = F.xxhash64("id", "rank", "links").cast("decimal(19)")
     if typed.select(row_hash).union(text.select(-row_hash)).groupBy().sum().first()[0]:
         raise StoredStateError(f"the two snapshots in {output} differ")
-    return text.withColumn("links", links)
+    return text
+
+
+def resume_from_typed_snapshot(
+    spark: SparkSession, data_dir: str, iteration: int = 10, prefix: str | None = None
+) -> DataFrame:
+    """Finish the run that left the crawl's Parquet snapshot, and return its written ranking."""
+    prefix = prefix or f"{fresh_folder(spark, 'resumed')}/"
+    snapshot = table_path(data_dir, "state_rows")
+    ranks = text_jobs.resume(spark, snapshot, iteration, prefix, form="parquet")
+    vertex = F.col("id").cast(ranks.schema["id"].dataType)
+    return read_ranking(spark, text_jobs.ranking_path(prefix)).select(vertex, "rank", "position")
 
 
 def encode_vertex_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,9 +65,9 @@ def encode_vertex_ids(spark: SparkSession, data_dir: str, output: str | None = N
     Writes ``<output>/dictionary``, which is returned, and the numbered ``<output>/edges``.
     """
     output = output or fresh_folder(spark, "encoded")
-    edges = materialize(parse_edges(read_table(spark, data_dir, "edge_lines")))
-    dictionary = write_table(number_vertices(edges), f"{output}/dictionary")
-    write_table(encode_edges(edges, dictionary), f"{output}/edges")
+    with materialized(parse_edges(read_table(spark, data_dir, "edge_lines"))) as edges:
+        dictionary = write_table(number_vertices(edges), f"{output}/dictionary")
+        write_table(encode_edges(edges, dictionary), f"{output}/edges")
     return dictionary
 
 
@@ -102,5 +116,6 @@ def refresh_ranks_after_changes(
     """Store the ranks of the changed graph, to within 0.001, starting from the published ones."""
     reports = read_table(spark, data_dir, "link_changes").where(changes.is_report())
     states = changes.apply_reports(changes.crawl_states(crawl_edges(spark, data_dir)), reports)
-    ranks = refresh(materialize(changes.live_edges(states)), published_ranks(spark, data_dir))
+    with materialized(changes.live_edges(states)) as edges:
+        ranks = refresh(edges, published_ranks(spark, data_dir))
     return write_table(ranks, output or fresh_folder(spark, "refreshed"))

@@ -1,6 +1,14 @@
 """What the jobs in ``upkeep`` return, in DuckDB's SQL."""
 
-from linkrank.plans.common_sql import CRAWL_EDGES, MERGED_PAIRS, RANKS, TEXT_EDGES, VERTICES
+from linkrank.plans.common_sql import (
+    CRAWL_EDGES,
+    MATRIX,
+    MERGED_PAIRS,
+    RANKS,
+    TEXT_EDGES,
+    VERTICES,
+    walk,
+)
 
 WRITE_SNAPSHOT = f"""
 WITH {CRAWL_EDGES}, {VERTICES}
@@ -27,3 +35,18 @@ SELECT id, rank_value AS old_rank, rank AS new_rank,
            AS action
 FROM published_ranks FULL JOIN ranks USING (id)
 """
+
+RESUME_FROM_TYPED_SNAPSHOT = f"""
+WITH RECURSIVE
+state AS (SELECT * FROM state_rows WHERE id NOTNULL AND isfinite(rank_value) AND rank_value >= 0),
+edges AS MATERIALIZED (
+    SELECT * FROM (SELECT id AS src, unnest(links) AS dst, 1 AS copies FROM state) WHERE dst NOTNULL
+), {VERTICES},
+seeds AS MATERIALIZED (
+    SELECT 0 AS part, id, 0.8::DOUBLE AS damping, uniform AS teleport,
+           coalesce(sum(rank_value), 0) AS start_rank
+    FROM vertices LEFT JOIN state USING (id) GROUP BY id, uniform
+), {MATRIX}, {walk("iteration < 10")}
+SELECT id, rank, row_number() OVER (ORDER BY rank DESC, id) AS position
+FROM walk WHERE iteration = 10
+"""

@@ -29,7 +29,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def rename_own_file(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file that the calling code just wrote its final name."""
+    """Give a file or folder that the calling code just wrote its final name."""
     file_system, location = _locate(spark, path)
     if not file_system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"could not rename {path} to {new_path}")

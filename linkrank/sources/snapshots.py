@@ -2,20 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FractionalType, IntegralType, StringType
 
+from linkrank.errors import BadInputError
 from linkrank.functions.snapshot_text import (
+    checked_links,
     format_line,
     is_valid_line,
     line_id,
+    line_link_text,
     line_links,
     line_rank,
 )
 from linkrank.functions.totals import total
+from linkrank.operators.skew import lookup
 from linkrank.sources.quarantine import screen
 from linkrank.sources.text import read_lines, store_parsed
 
 FORMATS = ("parquet", "text")
 STATE_COLUMNS = ("id", "rank", "links")
+# Spark cannot hold a row of 2 GB, and a link takes up to 24 bytes besides its text on the way.
+MAX_LINE_BYTES = 2 * 10**9
+LINK_OVERHEAD_BYTES = 24
+LINKS_PER_ROW = 20_000
 
 
 def _check_format(form: str) -> None:
@@ -52,6 +61,25 @@ def parse_state(
     return valid.select(*STATE_COLUMNS)
 
 
+def _typed_state(table: DataFrame, strict: bool, quarantine: str | None) -> DataFrame:
+    """Check a table's schema, screen out rows without an id or a usable rank, drop null links."""
+    if "rank" not in table.columns:
+        table = table.withColumnRenamed("rank_value", "rank")
+    types = {field.name: field.dataType for field in table.schema}
+    id_type, rank_type, links_type = map(types.get, STATE_COLUMNS)
+    if not (
+        isinstance(id_type, IntegralType | StringType)
+        and isinstance(rank_type, FractionalType)
+        and isinstance(links_type, ArrayType)
+        and links_type.elementType == id_type
+    ):
+        raise BadInputError(f"a snapshot needs an id, a rank and links like the id: {table.dtypes}")
+    is_valid = F.expr("(id IS NOT NULL AND rank >= 0 AND rank < double('inf')) IS TRUE")
+    return screen(table, is_valid, "invalid snapshot row", strict, quarantine).selectExpr(
+        "id", "double(rank) AS rank", "coalesce(array_compact(links), array()) AS links"
+    )
+
+
 def read_state(
     spark: SparkSession,
     path: str,
@@ -61,21 +89,69 @@ def read_state(
     quarantine: str | None = None,
     parse_once: bool = False,
 ) -> DataFrame:
-    """Read a snapshot. Ids come back as strings from text, and keep their type in Parquet."""
+    """Read a snapshot's valid rows. Ids are strings from text, and keep their type in Parquet.
+
+    A table may call its rank column ``rank_value``, as published rankings do.
+    """
     _check_format(form)
     if form == "parquet":
-        return spark.read.parquet(path).select(*STATE_COLUMNS)
+        return _typed_state(spark.read.parquet(path), strict, quarantine)
     lines = read_lines(spark.read, path)
     return parse_state(lines, strict=strict, quarantine=quarantine, parse_once=parse_once)
 
 
+def read_text_state(spark: SparkSession, path: str) -> DataFrame:
+    """Read back a text snapshot that ``write_state`` wrote, leaving ``links`` as text."""
+    line = F.col("value")
+    fields = (line_id(line), line_rank(line), line_link_text(line))
+    return spark.read.text(path).select(*fields).toDF(*STATE_COLUMNS)
+
+
+def require_lines_fit(edges: DataFrame) -> None:
+    """Fail, before any costly work, if some source's links are too many for one snapshot line."""
+    size = F.sum(F.octet_length(F.col("dst").cast("string")) + LINK_OVERHEAD_BYTES).alias("bytes")
+    if found := edges.groupBy("src").agg(size).where(F.col("bytes") > MAX_LINE_BYTES).first():
+        raise BadInputError(
+            f"the links of vertex {found.src} need {found.bytes} bytes, too many for one line;"
+            " use a Parquet snapshot, which spreads them over rows"
+        )
+
+
 def write_state(state: DataFrame, path: str, form: str = "parquet") -> None:
-    """Write a snapshot to a new folder. Both formats keep every double exactly."""
+    """Write a snapshot to a new folder. Both formats keep every double exactly.
+
+    For text, ``links`` may also be what ``steps.text_state_of`` has already checked and joined.
+    """
     _check_format(form)
     if form == "parquet":
         state.select(*STATE_COLUMNS).write.parquet(path)
-    else:
-        state.select(format_line(*map(F.col, STATE_COLUMNS))).write.text(path)
+        return
+    vertex, rank, links = map(F.col, STATE_COLUMNS)
+    if isinstance(state.schema["links"].dataType, ArrayType):
+        links = checked_links(vertex, links)
+    state.select(format_line(vertex, rank, links)).write.text(path)
+
+
+def split_state(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Return a state whose rows hold about ``LINKS_PER_ROW`` links at most, in no order.
+
+    A vertex with more links has several rows, one with its rank and the others with 0.
+    """
+    row_counts = edges.groupBy("src").agg(F.ceil(F.count("*") / LINKS_PER_ROW).alias("rows"))
+    # Even the copies of one pair are dealt over the rows, starting at a row of the pair's own.
+    dealt = (
+        lookup(edges.groupBy("src", "dst").count(), row_counts, "src", keys_like=edges)
+        .selectExpr("*", "explode(sequence(0L, least(count, rows) - 1)) AS turn")
+        .selectExpr(
+            "src AS id",
+            "pmod(hash(dst) + turn, rows) AS row",
+            "array_repeat(dst, int((count - turn + rows - 1) DIV rows)) AS links",
+        )
+    )
+    lists = dealt.groupBy("id", "row").agg(F.expr("flatten(collect_list(links)) AS links"))
+    return lists.join(ranks.selectExpr("*", "0L AS row"), ["id", "row"], "full").selectExpr(
+        "id", "coalesce(rank, 0) AS rank", "coalesce(links, array()) AS links"
+    )
 
 
 def audit_state_lines(lines: DataFrame) -> DataFrame:

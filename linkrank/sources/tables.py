@@ -11,6 +11,8 @@ COLUMNS = {
     "link_edges": ("src", "dst"),
     "edge_lines": ("file_name", "byte_offset", "line"),
     "state_lines": ("file_name", "byte_offset", "line"),
+    "address_lines": ("file_name", "byte_offset", "line"),
+    "state_rows": ("id", "rank_value", "links"),
     "published_ranks": ("id", "rank_value"),
     "link_changes": ("change_id", "src", "dst", "copies", "seen_at", "logged_at"),
     "web_pages": ("id", "site_id", "url"),
