@@ -33,7 +33,7 @@ def vertices(edges: Edges) -> list:
     return sorted({vertex for edge in edges for vertex in edge})
 
 
-def _indexed(edges: Edges) -> tuple[list, np.ndarray, np.ndarray]:
+def indexed(edges: Edges) -> tuple[list, np.ndarray, np.ndarray]:
     ids = vertices(edges)
     index = {vertex: number for number, vertex in enumerate(ids)}
     src, dst = (np.array([index[edge[end]] for edge in edges], int) for end in (0, 1))
@@ -43,7 +43,7 @@ def _indexed(edges: Edges) -> tuple[list, np.ndarray, np.ndarray]:
 def ranks(edges: Edges, iterations: int = 20, damping: float = 0.8) -> dict:
     if not edges:
         return {}
-    ids, src, dst = _indexed(edges)
+    ids, src, dst = indexed(edges)
     size, out_degree = len(ids), np.bincount(src)
     rank = np.full(size, 1 / size)
     for _ in range(iterations):
@@ -58,9 +58,13 @@ def distance(first: dict, second: dict) -> float:
     return sum(abs(first[vertex] - second[vertex]) for vertex in first)
 
 
+def full_distance(first: dict, second: dict) -> float:
+    return sum(abs(first.get(vertex, 0) - second.get(vertex, 0)) for vertex in first | second)
+
+
 def restart_scores(edges: Edges, origins: Iterable) -> dict:
     """Map each origin to the time shares, above 0, of a walk that always restarts there."""
-    ids, src, dst = _indexed(edges)
+    ids, src, dst = indexed(edges)
     weight = 1 / np.bincount(src)[src]
     scores = {}
     for origin in origins:
@@ -159,6 +163,36 @@ def supporters(edges: Edges, chosen: Iterable) -> dict:
     return counts
 
 
+def harmonic_centralities(edges: Edges, chosen: Iterable) -> dict:
+    sources = successors(turned(edges))
+    return {v: sum(1 / hops for hops in hops_from(sources, v).values() if hops) for v in chosen}
+
+
+def _neighbours(edges: Edges) -> dict:
+    linked = successors(edges + turned(edges))
+    return {vertex: linked[vertex] - {vertex} for vertex in vertices(edges)}
+
+
+def core_rows(edges: Edges) -> list[tuple]:
+    remaining, rows, k = _neighbours(edges), [], 0
+    while remaining:
+        weak = [vertex for vertex, others in remaining.items() if len(others) <= k]
+        rows += [(vertex, k) for vertex in weak]
+        k += not weak
+        for vertex in weak:
+            for other in remaining.pop(vertex):
+                remaining[other].discard(vertex)
+    return sorted(rows)
+
+
+def triangle_rows(edges: Edges) -> list[tuple]:
+    linked, rows = _neighbours(edges), []
+    for vertex, others in linked.items():
+        closed, size = sum(len(others & linked[other]) for other in others), len(others)
+        rows.append((vertex, size, closed // 2, closed / (size * (size - 1)) if closed else 0))
+    return rows
+
+
 def cocited_rows(edges: Edges, min_citers: int) -> list[tuple]:
     citers = successors([(dst, src) for src, dst in edges if src != dst])
     return [

@@ -13,6 +13,8 @@ SCHEMAS = {
     "link_edges": "src long, dst long",
     "edge_lines": "file_name string, byte_offset long, line string",
     "state_lines": "file_name string, byte_offset long, line string",
+    "address_lines": "file_name string, byte_offset long, line string",
+    "state_rows": "id long, rank_value double, links array<long>",
     "published_ranks": "id long, rank_value double",
     "link_changes": FEED_SCHEMA,
     "web_pages": "id long, site_id long, url string",
@@ -80,6 +82,12 @@ ODD_TABLES = {
     "link_edges": [*ODD_EDGES, (None, 1), (33, None), (None, None), (99, None)],
     "edge_lines": _numbered("a.txt", ODD_EDGE_LINES) + _numbered("A.txt", ["2 1", "#"]),
     "state_lines": _numbered("state.txt", ODD_STATE_LINES),
+    "address_lines": _numbered("a.txt", [*ODD_EDGE_LINES, f"{'x' * 3000}1 {'x' * 3000}2"]),
+    "state_rows": [
+        *[(1, 0.2, [2, None, 2, HUGE_ID]), (1, 0.0, [2] * 9), (2, 0.1, None), (2, 0.1, None)],
+        *[(HUGE_ID, 0.3, [-10, -9, 9, 10]), (77, 0.5, []), (3, 0.2, [3, 1]), (None, 0.1, [1])],
+        *[(4, rank, [1]) for rank in (None, -0.1, float("nan"), float("inf"))],
+    ],
     "published_ranks": [
         *[(page, 0.01) for page in range(10, 28)],
         *[(1, 0.25), (2, 0.2500001), (3, 0.25), (5, 3.0), (9, 1e-9), (HUGE_ID, 0.02), (777, 0.5)],

@@ -16,7 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkrank.operators import layout, skew
-from linkrank.session import session_settings
+from linkrank.session import session_settings, shared_folder
+from linkrank.sources import files
 from linkrank.sources.stored import VersionedTable
 from linkrank.sources.tables import COLUMNS, table_path
 
@@ -64,9 +65,16 @@ class SideBySide:
 
 def sample_dir(scale: str) -> str:
     """Return the folder of the sample crawl at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def shared_names(spark: SparkSession) -> set[str]:
+    """Return the names of all checkpoints and scratch tables that exist now."""
+    return set(files.list_names(spark, shared_folder(spark)))
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)

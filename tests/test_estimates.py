@@ -1,16 +1,20 @@
 """The approximate queries stay within their error bounds."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from linkrank import parse_edges
+from linkrank.operators.closeness import harmonic_centrality
+from linkrank.operators.convergence import error_bounds, preview_top
 from linkrank.operators.sketches import heavy_vertices
+from linkrank.operators.walks import related_vertices
 from linkrank.plans import estimates
 from linkrank.sources.tables import crawl_edges, read_table
 from tests import brute_force
-from tests.support import rows_of
+from tests.support import by_id, edge_frame, frame, rows_of
 
 JOBS = [
     estimates.approx_graph_size,
@@ -19,6 +23,7 @@ JOBS = [
     estimates.approx_top_hundred,
     estimates.approx_supporters,
     estimates.approx_related_pages,
+    estimates.approx_harmonic_centrality,
 ]
 
 
@@ -84,3 +89,53 @@ def test_related_pages(runs):
         found[origin][vertex] = score
     for origin, scores in exact.items():
         assert {v for v, score in scores.items() if score >= 0.05} <= {origin, *found[origin]}
+
+
+def test_walkers_are_followed_until_none_is_left(spark):
+    ring = [*pairwise(range(60)), (59, 0)]
+    found = related_vertices(edge_frame(spark, ring), spark.range(1), min_score=0.0)
+    scores = by_id(found, "score_estimate")
+    assert [scores[hops] for hops in range(1, 23)] == pytest.approx(
+        [0.2 * 0.8**hops for hops in range(1, 23)], rel=0.02
+    )
+
+
+def test_the_preview_waits_for_rank_that_is_still_travelling(spark):
+    edges = [(hub, hub) for hub in range(251)]
+    edges += [(1000 + leaf, 1 + leaf // 20) for leaf in range(5000)]
+    for head in range(10_000, 14_000, 1000):
+        edges += pairwise([*range(head, head + 8), 0])
+        edges += [(head + 100 + leaf, head) for leaf in range(90)]
+    true_ranks = brute_force.ranks(edges)
+    assert len(edges) == 5643 and max(true_ranks, key=true_ranks.get) == 0
+    leader = rows_of(preview_top(edge_frame(spark, edges)))[0]
+    assert leader == (1, 0, pytest.approx(true_ranks[0], rel=0.2))
+
+
+@pytest.mark.parametrize(
+    "published",
+    [{0: 0.9, 5000: 0.1}, {-1: 0.5, -2: 3.0}, dict.fromkeys(range(100), 0.01)],
+    ids=["mostly missing", "no id in common", "exact"],
+)
+def test_error_bounds_judge_a_ranking_as_it_is(spark, published):
+    ring = [*pairwise(range(100)), (99, 0)]
+    ranks = frame(spark, published.items(), "id long, rank double")
+    bounds = error_bounds(edge_frame(spark, ring), ranks, iterations=2).first()
+    distance = brute_force.full_distance(brute_force.ranks(ring), published)
+    assert [bounds.min_error, bounds.max_error] == pytest.approx([distance] * 2, abs=1e-12)
+
+
+def test_harmonic_centrality(runs):
+    edges = brute_force.load_edges(runs.data_dir)
+    found = dict(runs.rows(estimates.approx_harmonic_centrality))
+    linked_to = {dst for src, dst in edges if src != dst}
+    assert sorted(found) == brute_force.vertices(edges)
+    assert {vertex for vertex, value in found.items() if value} == linked_to
+    exact = brute_force.harmonic_centralities(edges, sorted(found)[:: len(found) // 200 + 1])
+    assert {vertex: found[vertex] for vertex in exact} == pytest.approx(exact, rel=0.15, abs=2)
+
+
+def test_harmonic_centrality_counts_paths_of_any_length(spark):
+    edges = [*pairwise(range(40)), (-1, -2), (-2, -1)]
+    found = by_id(harmonic_centrality(edge_frame(spark, edges)), "centrality_estimate")
+    assert found == pytest.approx(brute_force.harmonic_centralities(edges, range(-2, 40)))

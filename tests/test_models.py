@@ -3,15 +3,17 @@
 import math
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from linkrank.learning.communities import find_communities
+from linkrank.learning.communities import find_communities, with_shares
+from linkrank.learning.new_links import suggest_links
 from linkrank.plans import models
 from tests import brute_force
 from tests.crawls import ODD_EDGES, ODD_TABLES, write_crawl
-from tests.support import by_id, edge_frame, rows_of
+from tests.support import by_id, edge_frame, frame, rows_of
 
 PER_VERTEX_JOBS = [
     models.learn_spam_pages,
@@ -83,16 +85,37 @@ def test_a_source_that_links_almost_everywhere_gets_what_is_left(spark, odd_craw
     assert_complete_suggestions(models.learn_new_links(spark, odd_crawl).collect(), ODD_EDGES)
 
 
-def test_communities_have_high_modularity(spark, small_crawl):
-    community = by_id(models.learn_link_communities(spark, small_crawl), "community")
-    assert brute_force.modularity(brute_force.load_edges(small_crawl), community) >= 0.35
+def test_suggestions_do_not_depend_on_chance(spark):
+    draw = random.Random(1)
+    edges = [(src, dst) for dst in range(40) for src in draw.sample(range(40), dst)]
+    renamed = [(src + 1000, dst + 1000) for src, dst in edges]
+    first, second = (rows_of(suggest_links(edge_frame(spark, e), 3)) for e in (edges, renamed))
+    assert [(src + 1000, dst + 1000, position) for src, dst, position in first] == second
+
+
+def test_even_the_smallest_community_is_penalised(spark, as_if_large):
+    rows = [(page, min(page, 1), 5000 if page else 1, 0) for page in range(21)]
+    members = frame(spark, rows, "id long, label long, bonds long, step int")
+    assert by_id(with_shares(members, 100_001), "share")[0] == 1 / 100_001
+
+
+def test_cliques_in_a_ring_become_communities(spark):
+    edges = [pair for low in range(0, 48, 6) for pair in combinations(range(low, low + 6), 2)]
+    edges += [(low, (low + 7) % 48) for low in range(0, 48, 6)]
+    expected = [(page, page - page % 6) for page in range(48)]
+    assert rows_of(find_communities(edge_frame(spark, edges))) == expected
+
+
+def test_communities_have_high_modularity(spark, medium_crawl):
+    community = by_id(models.learn_link_communities(spark, medium_crawl), "community")
+    assert brute_force.modularity(brute_force.load_edges(medium_crawl), community) >= 0.35
     assert all(name <= vertex and community[name] == name for vertex, name in community.items())
 
 
 def test_repeated_links_of_hot_pages_change_no_community(spark, as_if_large):
     once = edge_frame(spark, sorted(set(ODD_EDGES)))
     repeated = edge_frame(spark, ODD_EDGES * 3 + [(1, 2)] * 200)
-    first, second = (rows_of(find_communities(edges, max_steps=2)) for edges in (once, repeated))
+    first, second = (rows_of(find_communities(edges, min_gain=1)) for edges in (once, repeated))
     assert first == second
 
 

@@ -5,13 +5,22 @@ from types import SimpleNamespace
 import pytest
 
 from linkrank import RankSettings, rank
-from linkrank.operators.components import weakly_connected
-from linkrank.operators.lineage import RollingCheckpoint, materialized
+from linkrank.operators.islands import weakly_connected
+from linkrank.operators.layout import laid_out
+from linkrank.operators.lineage import (
+    RollingCheckpoint,
+    checkpoint,
+    materialize,
+    materialized,
+    tidy,
+    transient,
+)
+from linkrank.operators.ranking import leaders, trace
 from linkrank.session import CHECKPOINT_SETTING, shared_folder
 from linkrank.sources import files
 from tests import brute_force
 from tests.crawls import ODD_EDGES
-from tests.support import by_id, edge_frame, rows_of
+from tests.support import by_id, edge_frame, rows_of, shared_names
 
 
 @pytest.fixture
@@ -65,3 +74,37 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
+
+
+def test_a_tidy_function_leaves_only_its_result_and_a_transient_block_nothing(spark):
+    before = shared_names(spark)
+    with transient():
+        result = tidy(lambda: checkpoint(materialize(spark.range(3))))()
+        assert len(shared_names(spark) - before) == 1 and result.count() == 3
+    assert shared_names(spark) <= before
+
+
+def test_summaries_of_a_run_hold_two_rank_vectors_at_most(spark, monkeypatch):
+    save, held = RollingCheckpoint.save, []
+
+    def save_and_count(self, *arguments):
+        saved = save(self, *arguments)
+        held.append(len(self._saved))
+        return saved
+
+    monkeypatch.setattr(RollingCheckpoint, "save", save_and_count)
+    edges, settings = edge_frame(spark, ODD_EDGES), RankSettings(iterations=4)
+    assert trace(edges, settings).count() == 4
+    best = [max(ranks := brute_force.ranks(ODD_EDGES, n), key=ranks.get) for n in (1, 2, 3, 4)]
+    assert [row[2] for row in rows_of(leaders(edges, 1, settings))] == best
+    assert len(held) == 8 and max(held) == 2
+
+
+def test_wide_states_and_long_ids_get_more_tasks(spark):
+    numbered = spark.range(20_000).selectExpr("id AS src", "id + 1 AS dst")
+    addressed = numbered.selectExpr("lpad(src, 200, 'x') AS src", "lpad(dst, 200, 'x') AS dst")
+    tasks = []
+    for edges, value_bytes in [(numbered, 8), (numbered, 512), (addressed, 8)]:
+        with laid_out(edges, value_bytes=value_bytes) as graph:
+            tasks.append(graph.tasks)
+    assert tasks[0] < min(tasks[1:])

@@ -13,8 +13,8 @@ from linkrank.streaming.activity import DailyTopTargets, HourlyActivity, InlinkB
 from linkrank.streaming.job import FEED_SCHEMA, watch_feed, watch_lines
 from linkrank.streaming.links import EdgeFiles, LinkUpserts, LiveDegrees, LiveRanks
 from tests import brute_force
-from tests.crawls import ODD_EDGES, ODD_FEED, ODD_TABLES
-from tests.support import arrow_table, by_id, edge_frame, frame, rows_of, write_lines
+from tests.crawls import ODD_EDGES, ODD_FEED, ODD_TABLES, feed_row
+from tests.support import arrow_table, by_id, edge_frame, frame, rows_of, shared_names, write_lines
 
 REPORTS = sorted({row for row in ODD_FEED if None not in row and row[3] >= 0})
 SIGHTINGS = [(src, dst, seen) for _, src, dst, copies, seen, _ in REPORTS if copies and src != dst]
@@ -100,6 +100,28 @@ def test_live_ranks(spark, odd_crawl, run_with_stops):
     assert brute_force.distance(ranks, true_ranks) <= 1e-3
 
 
+def test_live_ranks_leave_nothing_behind_and_skip_idle_batches(spark, tmp_path, as_if_large):
+    job = LiveRanks(spark, str(tmp_path), edge_frame(spark, ODD_EDGES), max_error=0.5)
+    before = shared_names(spark)
+    for batch_id, target in enumerate([26, 27, 27, 27, 28]):
+        batch = frame(spark, [feed_row(batch_id, 1, target, 0, 1)], FEED_SCHEMA)
+        job.store(job.transform(batch), batch_id)
+        assert shared_names(spark) <= before
+    assert len(list((tmp_path / "ranks").iterdir())) == 3
+    left = [(src, dst) for src, dst in ODD_EDGES if dst not in (26, 27, 28)]
+    assert brute_force.distance(by_id(job.read()), brute_force.ranks(left, 200)) <= 0.5
+
+
+def test_a_small_batch_reads_few_of_the_stored_links(spark, tmp_path):
+    crawl = spark.range(400_000).selectExpr("id DIV 4 AS src", "id AS dst")
+    job = LiveDegrees(spark, str(tmp_path), crawl)
+    reports = job.links.unmerged().where("src = 5")
+    touched = job.touched_states(reports, batch_id=0)
+    assert {20, 21, 22, 23} <= {row.dst for row in touched.collect()}
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
 def test_hourly_activity(run_with_stops):
     hours = defaultdict(list)
     for _, src, _, copies, seen, logged in REPORTS:

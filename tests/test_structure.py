@@ -1,18 +1,19 @@
 """Components, regions, peeling and distances against brute force."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 from itertools import pairwise
 from unittest.mock import patch
 
 import pytest
 
-from linkrank.operators import components, propagation
+from linkrank.operators import components, islands, narrowing, paths
 from linkrank.operators.layout import Routes
-from linkrank.plans import structure
+from linkrank.plans import structure, structure_sql
 from tests import brute_force
 from tests.crawls import write_crawl
-from tests.support import SideBySide, edge_frame, rows_of
+from tests.support import SideBySide, assert_same_rows, edge_frame, rows_of, run_sql
 
 
 def hops_from_best(data_dir):
@@ -26,13 +27,23 @@ def on_edges(solve):
     return lambda data_dir: solve(brute_force.load_edges(data_dir))
 
 
-JOBS = {
+SEARCHES = {
     structure.weak_components: on_edges(brute_force.weak_component_rows),
     structure.strong_components_and_traps: on_edges(brute_force.strong_component_rows),
     structure.bow_tie_regions: on_edges(brute_force.bow_tie_rows),
     structure.dead_end_peeling: on_edges(brute_force.peeling_rows),
     structure.hops_from_top_ten: hops_from_best,
 }
+JOBS = SEARCHES | {
+    structure.core_numbers: on_edges(brute_force.core_rows),
+    structure.triangle_clustering: on_edges(brute_force.triangle_rows),
+}
+
+
+@pytest.fixture
+def impatient(monkeypatch):
+    for module in (islands, narrowing, paths):
+        monkeypatch.setattr(module, "PATIENCE", 6)
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -40,19 +51,54 @@ def test_result_matches_brute_force(runs, job):
     assert runs.rows(job) == JOBS[job](runs.data_dir)
 
 
-def test_long_paths_take_far_fewer_steps_than_they_have_links(spark, tmp_path, monkeypatch):
+def test_triangles_match_their_sql(runs):
+    stated = run_sql(runs.data_dir, structure_sql.TRIANGLE_CLUSTERING)
+    assert_same_rows(runs.table(structure.triangle_clustering), stated)
+
+
+def test_late_steps_read_only_the_archive_and_not_the_graph_around_it(spark, tmp_path, monkeypatch):
+    draw = random.Random(0)
+    core = [(page, draw.randrange(1500)) for page in range(1500) for _ in range(20)]
+    archive = [(page, page + ahead) for page in range(5000, 5080) for ahead in (1, 2)]
+    tables = {"link_edges": [*core, (7, 5000), *archive], "published_ranks": [(1, 1.0)]}
+    crawl, sizes, send = write_crawl(tmp_path, **tables), defaultdict(list), Routes.send
+    count_links = cache(lambda links: links.count())
+
+    def measured_send(routes, values):
+        sizes[routes.links.sparkSession].append(count_links(routes.links))
+        return send(routes, values)
+
+    monkeypatch.setattr(Routes, "send", measured_send)
+    monkeypatch.setattr(narrowing, "PATIENCE", 12)
+    jobs = JOBS.keys() - {structure.weak_components, structure.triangle_clustering}
+    runs = SideBySide(spark, jobs, crawl)
+    assert all(runs.rows(job) == JOBS[job](crawl) for job in jobs)
+    assert len(sizes) == len(jobs)
+    for steps in sizes.values():
+        # Peeling takes six more steps to learn that the core stays.
+        assert steps[0] > len(core) / 2 and max(steps[-1:] + steps[18:]) < len(core) / 10
+
+
+def test_islands_without_activity_are_set_aside(spark, impatient, monkeypatch):
+    monkeypatch.setattr(narrowing, "FEW_EDGES", 0)
+    edges, origin = [*pairwise(range(12)), *pairwise(range(100, 104))], spark.range(1)
+    with patch.object(narrowing, "laid_out", side_effect=narrowing.laid_out) as laid_out:
+        assert rows_of(paths.downstream(edge_frame(spark, edges), origin)) == [*zip(range(12))]
+    assert {row.src for row in laid_out.call_args.args[0].collect()} == set(range(6, 11))
+
+
+def test_long_paths_take_far_fewer_steps_than_they_have_links(spark, tmp_path, impatient):
     cycle = [*pairwise(range(1000, 1500)), (1499, 1000), (1000, 0), (1000, 0), (1000, 0)]
     draining = [*pairwise(range(200)), (7, 8), (100, 190), (150, -1)]
     paged = [*pairwise(range(2000, 2200)), *pairwise(range(2199, 1999, -1)), (2199, 1000)]
     edges = cycle + draining + paged
     crawl = write_crawl(tmp_path, link_edges=edges, published_ranks=[(2000, 1.0)])
-    monkeypatch.setattr(propagation, "PATIENCE", 6)
     with patch.object(Routes, "send", autospec=True, side_effect=Routes.send) as send:
-        runs = SideBySide(spark, JOBS, crawl)
-    for job, solve in JOBS.items():
+        runs = SideBySide(spark, SEARCHES, crawl)
+    for job, solve in SEARCHES.items():
         assert runs.rows(job) == solve(crawl)
     steps_per_job = Counter(call.args[0].links.sparkSession for call in send.call_args_list)
-    assert len(steps_per_job) == len(JOBS) and max(steps_per_job.values()) < 150
+    assert len(steps_per_job) == len(SEARCHES) and max(steps_per_job.values()) < 150
 
 
 def test_strong_components_of_a_sparse_graph_with_text_ids(spark):

@@ -4,9 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from linkrank import BadInputError, RankSettings
 from linkrank.cli import main
+from linkrank.plans import text_jobs
+from linkrank.plans.restartable import iteration_part
+from linkrank.sources import snapshots
+from linkrank.sources.stored import VersionedTable
 from tests import brute_force
-from tests.support import rows_of, stored, write_lines, written_lines
+from tests.support import frame, rows_of, stored, write_lines, written_lines
 
 EDGES = [tuple(pair) for pair in ["12", "13", "24", "31", "34", "35", "51", "54", "54", "61"]]
 
@@ -34,8 +39,76 @@ def test_rank_writes_the_ranking_and_the_bad_lines(spark, source, tmp_path):
 def test_long_ids_are_ranked_through_their_numbers(spark, tmp_path):
     edges = [tuple(f"https://pages.example/archive/{end}" for end in edge) for edge in EDGES]
     source = write_lines(tmp_path / "edges", "a.txt", map(" ".join, edges))
-    assert main(["rank", source, f"{tmp_path}/out_", "--iterations", "2"]) == 0
+    assert main(["rank", source, f"{tmp_path}/out_", "--iterations", "2", "--no-saves"]) == 0
     assert_ranking(tmp_path / "out_vf", brute_force.ranks(edges, 2))
+    assert main(["ingest", source, f"{tmp_path}/two_"]) == 0
+    assert main(["resume", f"{tmp_path}/two_v0", "0", f"{tmp_path}/two_", "--iterations", "2"]) == 0
+    assert_ranking(tmp_path / "two_vf", brute_force.ranks(edges, 2))
+
+
+def test_a_stopped_rank_command_goes_on_without_repeating_itself(source, tmp_path, monkeypatch):
+    command = ["rank", source, f"{tmp_path}/out_", "--iterations", "4"]
+    replace = VersionedTable.replace
+
+    def stop_at_third_save(table, rows):
+        if table.path.endswith(iteration_part(3)):
+            raise InterruptedError
+        return replace(table, rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "replace", stop_at_third_save)
+        assert main(command) == 1
+    assert not (tmp_path / "out_vf").exists()
+    assert main([*command, "--damping", "0.5"]) == 1
+    assert main(["rank", f"{source}/a.txt", *command[2:]]) == 1
+    assert main(command) == 0
+    assert_ranking(tmp_path / "out_vf", brute_force.ranks(EDGES, 4))
+    assert len(list(tmp_path.glob("out_saves/iteration-*/version-*"))) == 4
+
+    finished = set(tmp_path.rglob("*"))
+    assert main(command) == 0 and set(tmp_path.rglob("*")) == finished
+
+
+def test_top_shows_the_best_vertices(source, capsys):
+    assert main(["top", source, "--count", "2", "--iterations", "3"]) == 0
+    ranks = brute_force.ranks(EDGES, 3)
+    shown = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [vertex for vertex, _ in shown] == sorted(ranks, key=ranks.get, reverse=True)[:2]
+    assert all(float(rank) == pytest.approx(ranks[vertex]) for vertex, rank in shown)
+
+
+def test_snapshots_with_a_third_of_the_edges_on_one_source(spark, tmp_path, as_if_large):
+    edges = [("hub", str(n % 70)) for n in range(100)] + [(str(n), "hub") for n in range(200)]
+    source, out = write_lines(tmp_path / "edges", "a.txt", map(" ".join, edges)), f"{tmp_path}/out_"
+    text_jobs.ingest(spark, source, out)
+    text_jobs.spread_and_damp(spark, f"{out}v0", f"{out}v1")
+    text_jobs.resume(spark, f"{out}v0", 0, out, RankSettings(iterations=1))
+    assert_ranking(f"{out}vf", brute_force.ranks(edges, 1))
+    for version in ("v0", "v1", "v2"):
+        (line,) = [line for line in written_lines(out + version) if line.startswith("hub")]
+        assert line.partition("@")[2] == ",".join(sorted(dst for _, dst in edges[:100]))
+
+
+def test_an_oversized_line_fails_before_any_iteration(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_LINE_BYTES", 100)
+    monkeypatch.delattr(text_jobs, "rank_text_edges")
+    source = write_lines(tmp_path / "state", "a.txt", ["hub\t1.0@a,b,c,d,e,f"])
+    with pytest.raises(BadInputError, match="vertex hub"):
+        text_jobs.resume(spark, source, 0, f"{tmp_path}/out_")
+
+
+def test_a_parquet_snapshot_splits_long_lists_and_can_be_resumed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "LINKS_PER_ROW", 20)
+    links, out = [1] * 100 + list(range(100)), f"{tmp_path}/out_"
+    rows = [(0, 0.01, links), (1, 0.01, [2])]
+    frame(spark, rows, "id long, rank double, links array<long>").write.parquet(f"{out}v0")
+    options = ["--form", "parquet", "--iterations"]
+    assert main(["resume", f"{out}v0", "0", out, *options, "1"]) == 0
+    assert max(len(row.links) for row in spark.read.parquet(f"{out}v2").collect()) <= 40
+    assert main(["resume", f"{out}v2", "1", f"{out}more_", *options, "2"]) == 0
+    edges = [("0", str(dst)) for dst in links] + [("1", "2")]
+    written = dict(line.split("\t") for line in written_lines(f"{out}more_vf"))
+    assert {v: float(x) for v, x in written.items()} == pytest.approx(brute_force.ranks(edges, 2))
 
 
 def test_the_stages_chain_and_resume_finishes_them(source, tmp_path):
