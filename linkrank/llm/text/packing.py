@@ -57,6 +57,8 @@ def _places(items: DataFrame, capacity: int, shard_pieces: int, scratch: Scratch
     shard_count = max(math.ceil(item_count / shard_pieces), 1)
     places = scratch.keep(
         items.select(KEY, "length", F.pmod(F.xxhash64(KEY), shard_count).alias("shard"))
+        # The rows are tiny but slow to pack, so Spark must not merge shards by their bytes.
+        .repartition(shard_count, "shard")
         .groupBy("shard")
         .applyInArrow(lambda shard: _pack_shard(shard, capacity), PLACES)
     )

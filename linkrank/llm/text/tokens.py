@@ -1,5 +1,6 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -17,7 +18,7 @@ from linkrank.llm.common.words import text_slices
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 REMEMBERED_BYTES = 48 * 2**20
-WORDS_AT_ONCE = 256
+WORDS_AT_ONCE = 512
 SEPARATOR = " ~ "
 # A tokenizer that treats this text word by word ignores white space and what lies beyond it.
 PROBE = "A cat,  a\tCat's\n\n cat. 12 3 é \r\n"
@@ -46,21 +47,27 @@ class WordEncoder:
     slice_bytes = 4 * 2**20
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._plain = TextEncoder(tokenizer)
-        self._separator_ids = self._plain.encode(pa.array([SEPARATOR]))[0]
+        self._tokenizer = tokenizer
+        self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
+        self._separator_ids = self._ids_of(SEPARATOR)
         self._forget()
 
+    def _ids_of(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.fromiter(encoding.ids, self._id_type, len(encoding))
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
-        self._ids, self._lengths = np.empty(0, ID_TYPE), np.empty(0, np.int64)
+        self._ids, self._lengths = np.empty(0, self._id_type), np.empty(0, np.int32)
 
     def _encode_new(self, words: pa.Array) -> Ragged:
         """Encode the words as one text, unless the separator cannot be told from them."""
-        ids, _ = self._plain.encode(pa.array([SEPARATOR.join([*words.to_pylist(), ""])]))
-        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
-        if len(self._separator_ids) != 1 or len(ends) != len(words):
-            return self._plain.encode(words)
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        if len(self._separator_ids) == 1:
+            ids = self._ids_of(SEPARATOR.join(["", *words.to_numpy(zero_copy_only=False), ""]))
+            separates = ids == self._separator_ids[0]
+            if separates.sum() == len(words) + 1:
+                return ids[~separates], np.diff(np.flatnonzero(separates)) - 1
+        return TextEncoder(self._tokenizer).encode(words)
 
     def _numbers(self, words: pa.Array) -> np.ndarray:
         """Return each word's place among the remembered ones, encoding those that are new."""
@@ -76,7 +83,9 @@ class WordEncoder:
         parts = [(self._ids, self._lengths)]
         for start in range(0, len(new), WORDS_AT_ONCE):
             parts.append(self._encode_new(new[start : start + WORDS_AT_ONCE]))
-        self._ids, self._lengths = map(np.concatenate, zip(*parts))
+        ids, lengths = zip(*parts)
+        self._ids = np.concatenate(ids, dtype=self._id_type)
+        self._lengths = np.concatenate(lengths, dtype=np.int32)
         self._words = pa.concat_arrays([self._words, new])
         return places[np.asarray(coded.indices)]
 
@@ -86,7 +95,7 @@ class WordEncoder:
         numbers = self._numbers(words.flatten())
         lengths = self._lengths[numbers]
         ids = self._ids[ranges(bounds_of(self._lengths)[numbers], lengths)]
-        return ids, row_sums(lengths, list_bounds(words))
+        return ids.astype(ID_TYPE), row_sums(lengths, list_bounds(words))
 
 
 def encoder_for(definition: str) -> TextEncoder | WordEncoder:
@@ -137,6 +146,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker process keeps a broadcast value between tasks, and with it the encoded words.
         if "encoder" not in shared.value:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             shared.value["encoder"] = encoder_for(shared.value["definition"])
         encoder = shared.value["encoder"]
         for batch in batches:
