@@ -18,13 +18,20 @@ MAX_STRIDE = 8
 MIN_TOLERANCE = 1e-14
 
 
-def _changes(before: Iteration, after: Iteration) -> DataFrame:
+def _side_by_side(before: Iteration, after: Iteration) -> DataFrame:
     earlier = before.ranks.selectExpr("id", "rank AS earlier").hint("shuffle_hash")
-    return after.ranks.join(earlier, "id").selectExpr("id", "rank", "abs(rank - earlier) AS change")
+    return after.ranks.join(earlier, "id")
 
 
 def _total_change(before: Iteration, after: Iteration) -> float:
-    return _changes(before, after).agg(total("change")).first()[0]
+    return _side_by_side(before, after).agg(total(F.expr("abs(rank - earlier)"))).first()[0]
+
+
+def _growth_range(before: Iteration, after: Iteration) -> tuple[float, float]:
+    """Return the least and the greatest factor by which any vertex's rank has changed."""
+    growth = F.expr("if(rank = earlier, 1, coalesce(try_divide(rank, earlier), double('inf')))")
+    extremes = [F.coalesce(pick(growth), F.lit(1.0)) for pick in (F.min, F.max)]
+    return tuple(_side_by_side(before, after).agg(*extremes).first())
 
 
 def _run_until(
@@ -122,22 +129,20 @@ def preview_top(
     """Estimate the top ``k`` of the full run as ``(position, id, rank)``, stopping early if safe.
 
     All ranks are compared with two iterations before, which cancels the swing of pages that link
-    to each other. That total change shrinks by the damping in every iteration, and as gains equal
-    losses, no vertex can get more than half of it. The run ends early only if this proves every
-    estimate within ``relative_error`` e, and every omitted vertex at most 1 + 2e times a returned
-    one. Otherwise the result is that of the full run.
+    to each other. An iteration only mixes ranks with non-negative weights, so no later pair of them
+    can change any rank by a factor outside the range seen now (the Collatz-Wielandt bounds). The
+    run ends early only if that puts every vertex, returned or not, within ``relative_error`` of its
+    final rank. Otherwise the result is that of the full run.
     """
     with laid_out(edges) as graph:
         run = islice(rank_iterations(graph, settings, keep=3), settings.iterations + 1)
-        # With a declared vertex count gains need not equal losses, so nothing is proven.
+        # With a declared vertex count an iteration is no such mixing, so nothing is proven.
         checks = 0 if settings.vertex_count else settings.iterations // 3
         *_, latest = islice(run, settings.iterations - 2 * checks + 1)
         for pairs_ahead in reversed(range(checks)):
             earlier = latest
             _, latest = islice(run, 2)
-            fading = sum(settings.damping ** (2 * pair) for pair in range(1, pairs_ahead + 1))
-            movement = _total_change(earlier, latest) * fading / 2
-            lowest = top_k(latest.ranks, k).agg(or_zero(F.min("rank"))).first()[0]
-            if movement <= relative_error * (lowest - movement):
+            least, greatest = (factor**pairs_ahead for factor in _growth_range(earlier, latest))
+            if greatest * (1 - relative_error) <= 1 <= least * (1 + relative_error):
                 break
     return top_k(latest.ranks, k)

@@ -100,6 +100,13 @@ def test_walkers_are_followed_until_none_is_left(spark):
     )
 
 
+def test_the_preview_stops_early_where_it_can(spark, small_crawl):
+    _, leader, estimate = preview_top(crawl_edges(spark, small_crawl), k=1).first()
+    edges = brute_force.load_edges(small_crawl)
+    early = [brute_force.ranks(edges, iterations)[leader] for iterations in range(8, 18, 2)]
+    assert pytest.approx(estimate, rel=1e-12) in early
+
+
 def test_the_preview_waits_for_rank_that_is_still_travelling(spark):
     edges = [(hub, hub) for hub in range(251)]
     edges += [(1000 + leaf, 1 + leaf // 20) for leaf in range(5000)]
