@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from linkrank.llm import recipe
 from linkrank.llm.archives.reader import read_archives
 from linkrank.llm.archives.writer import page_id_of, write_archives
-from linkrank.llm.common.frames import join_narrow
 from linkrank.llm.recipe import corpus_table
 from linkrank.llm.text.cross_entropy import cross_entropy_difference
 from linkrank.llm.text.mixing import word_count
@@ -100,6 +99,4 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how unlike it is to the documents labelled as good and not toxic."""
     docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    good = labels.where("quality = 1 AND toxic = 0").selectExpr("doc_id", "true AS is_good")
-    marked = join_narrow(docs.select("doc_id", "text"), good.distinct(), "doc_id", "left")
-    return cross_entropy_difference(marked, F.col("is_good"))
+    return cross_entropy_difference(docs, labels.where("quality = 1 AND toxic = 0"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.totals import total
@@ -31,7 +31,7 @@ from linkrank.llm.common.arrays import (
     row_numbers,
     row_sums,
 )
-from linkrank.llm.common.frames import part_count
+from linkrank.llm.common.frames import identified_texts, part_count
 from linkrank.llm.common.tallies import QUESTIONS, KeyGroups, Tally, answers_to
 from linkrank.llm.common.words import text_slices
 from linkrank.operators.lineage import materialize, materialized
@@ -44,7 +44,7 @@ COUNT_BITS = 32
 BLOCK_BYTES = 6 * 2**20
 BUCKET_TOKENS = 2_000_000
 
-BLOCKS = "doc_ids array<long>, lengths array<long>, in_target array<boolean>, tokens binary"
+BLOCKS = "doc_ids array<long>, lengths array<long>, tokens binary"
 ANSWERS = "block long, bucket long, target array<long>, background array<long>"
 SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
@@ -57,7 +57,7 @@ class ModelSettings:
         order: the length of the longest n-grams, from 1 to 3.
         prior: how many observations the next lower order is worth in each context (Dirichlet
             smoothing). Below the unigrams, every token has been seen once.
-        min_word_share: the vocabulary is the words that occur at least twice in the target and
+        min_word_share: the vocabulary is the words that occur at least twice in the corpus and
             make up at least this share of it. So it has at most the inverse of that many words,
             whatever the size of the data. All other words are one unknown token in both models.
     """
@@ -90,8 +90,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(_words(docs["text"])[0].value_counts().flatten(), ["word", "count"])
 
 
-def _vocabulary(target: DataFrame, settings: ModelSettings) -> pa.Array:
-    partial = target.mapInArrow(_count_words, "word string, count long")
+def _vocabulary(texts: DataFrame, settings: ModelSettings) -> pa.Array:
+    partial = texts.select("text").mapInArrow(_count_words, "word string, count long")
     with materialized(partial.groupBy("word").agg(F.sum("count").alias("count"))) as counts:
         least = max(2, settings.min_word_share * counts.agg(total("count")).first()[0])
         frequent = counts.where(F.col("count") >= least).toArrow()
@@ -111,7 +111,6 @@ def _token_blocks(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
                 {
                     "doc_ids": [np.asarray(docs["doc_id"])],
                     "lengths": [counts + 1],
-                    "in_target": [np.asarray(docs["in_target"])],
                     "tokens": [zstandard.compress(tokens.tobytes(), 1)],
                 }
             )
@@ -126,7 +125,9 @@ class _Block:
         self.number = row["block"][0].as_py()
         self.lengths = flat_values(row["lengths"])
         self.bounds = bounds_of(self.lengths)
-        self.in_target = np.repeat(flat_values(row["in_target"]), self.lengths)
+        self.doc_ids = flat_values(row["doc_ids"])
+        is_member = np.isin(self.doc_ids, flat_values(row["target_ids"]))
+        self.in_target = np.repeat(is_member, self.lengths)
         tokens = np.frombuffer(zstandard.decompress(row["tokens"][0].as_py()), "<u4")
         places = ranges(np.zeros_like(self.lengths), self.lengths)
         keys = np.tile(tokens.astype(np.uint64), (order, 1))
@@ -198,7 +199,7 @@ def _losses(blocks: DataFrame, models: dict[str, _Model], order: int) -> DataFra
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(row, order, bucket_count)
         seen = {"target": block.in_target, "background": np.ones_like(block.in_target)}
-        scores = {"doc_id": flat_values(row["doc_ids"]), "n_tokens": block.lengths}
+        scores = {"doc_id": block.doc_ids, "n_tokens": block.lengths}
         for name, model in models.items():
             counts = block.model_counts(answers, name)
             scores[f"{name}_loss"] = model.mean_losses(block, counts, seen[name])
@@ -210,39 +211,37 @@ def _losses(blocks: DataFrame, models: dict[str, _Model], order: int) -> DataFra
 
 
 def cross_entropy_difference(
-    docs: DataFrame, in_target: Column, settings: ModelSettings = DEFAULTS
+    docs: DataFrame, target: DataFrame, settings: ModelSettings = DEFAULTS
 ) -> DataFrame:
-    """Score every document against those for which ``in_target`` is true; lower is more alike.
+    """Score every document against those whose ``doc_id`` is in ``target``; lower is alike.
 
     To use text from elsewhere as the target, add it to ``docs`` first. Tokens are the lower-cased
     words of the whole text, and its end, so a null or empty text has one. Equal texts tie if both
     or neither are in the target. Rows without a ``doc_id`` are left out; a repeated row is counted
     and scored again. Other columns are ignored and no rows give no rows. With an empty target both
-    models are uniform and all scores 0.
+    models are uniform and all scores 0. The texts are read twice and never shuffled.
 
     Returns:
         ``(doc_id, n_tokens, target_loss, background_loss, score)``, the last three in bits per
         token; the score is the first loss less the second.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(in_target, F.lit(False)).alias("in_target"),
-    )
-    words = _vocabulary(texts.where("in_target").select("text"), settings)
+    texts = identified_texts(docs)
+    words = _vocabulary(texts, settings)
     blocks = _token_blocks(texts, docs.sparkSession.sparkContext.broadcast(words))
     # Storing the blocks fixes their contents and numbers, whichever tasks are run again later.
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
-    lengths = blocks.selectExpr("inline(arrays_zip(lengths, in_target))")
+    listed = blocks.selectExpr("block", "inline(arrays_zip(doc_ids, lengths)) AS (doc_id, length)")
+    members = materialize(listed.join(target.select("doc_id").distinct(), "doc_id"))
     sizes = {
-        name: counted.agg(F.count("*"), total("lengths")).first()
-        for name, counted in {"target": lengths.where("in_target"), "background": lengths}.items()
+        name: counted.agg(F.count("*"), total("length")).first()
+        for name, counted in {"target": members, "background": listed}.items()
     }
     matched, vocabulary_size = sizes["target"][1], len(words) + len((BOUNDARY, UNKNOWN))
     models = {
         name: _Model(documents, tokens, matched / max(tokens, 1), vocabulary_size, settings.prior)
         for name, (documents, tokens) in sizes.items()
     }
-    losses = _losses(blocks, models, settings.order)
+    target_ids = members.groupBy("block").agg(F.collect_set("doc_id").alias("target_ids"))
+    losses = _losses(blocks.join(target_ids, "block", "left"), models, settings.order)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -4,7 +4,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkrank.llm.text import cross_entropy
 from linkrank.llm.text.cross_entropy import ModelSettings, cross_entropy_difference
@@ -27,7 +26,7 @@ def counts_of(documents):
 
 def brute_force(rows, settings):
     split = [(doc_id, words_of((text or "").lower())) for doc_id, text in rows]
-    seen = Counter(word for doc_id, words in split if doc_id % 3 == 0 for word in words)
+    seen = Counter(word for _, words in split for word in words)
     least = max(2, settings.min_word_share * seen.total())
     known = {word for word, count in seen.items() if count >= least}
     named = [(doc_id, [w if w in known else "<unknown>" for w in words]) for doc_id, words in split]
@@ -58,20 +57,21 @@ def test_scores_match_plain_counting(spark, order, monkeypatch):
     rows = [*enumerate(ODD_TEXTS + [prose(n, n) for n in range(120)]), (3, "one")]
     settings = ModelSettings(order, prior=5.0, min_word_share=1e-4)
     docs = doc_frame(spark, [*rows, (None, "no id")])
-    found = sorted(cross_entropy_difference(docs, F.expr(IN_TARGET), settings).collect())
+    found = sorted(cross_entropy_difference(docs, docs.where(IN_TARGET), settings).collect())
     for row, expected in zip(found, sorted(brute_force(rows, settings)), strict=True):
         assert tuple(row) == pytest.approx(expected, abs=1e-9)
 
 
 def test_unmarked_documents_like_the_target_score_lower(spark):
     rows = [(n, prose(n, 2000)[:: -1 if n % 3 == 2 else 1]) for n in range(150)]
-    scored = cross_entropy_difference(doc_frame(spark, rows), F.expr(IN_TARGET)).collect()
+    docs = doc_frame(spark, rows)
+    scored = cross_entropy_difference(docs, docs.where(IN_TARGET)).collect()
     alike, unlike = ([row.score for row in scored if row.doc_id % 3 == kind] for kind in (1, 2))
     assert max(alike) < 0 < min(unlike)
 
 
 def test_an_empty_target_scores_all_alike_and_no_rows_give_none(spark):
-    nothing = F.lit(None).cast("boolean")
+    nothing = doc_frame(spark, [(None, ""), (999, "")])
     scored = cross_entropy_difference(doc_frame(spark, enumerate(ODD_TEXTS)), nothing).collect()
     assert [row.score for row in scored] == [0] * len(ODD_TEXTS)
-    assert cross_entropy_difference(doc_frame(spark, []), F.expr(IN_TARGET)).collect() == []
+    assert cross_entropy_difference(doc_frame(spark, []), nothing).collect() == []
