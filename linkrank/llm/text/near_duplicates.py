@@ -219,5 +219,5 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = DEFAULTS)
     if not repeated.isEmpty():
         least = F.min_by(F.struct("*"), F.struct("text")).alias("row")
         chosen = join_narrow(docs, repeated, "doc_id", "semi").groupBy("doc_id").agg(least)
-        kept = kept.union(chosen.select("row.*"))
+        kept = kept.unionByName(chosen.select("row.*"))
     return kept.select(*(f"`{name}`" for name in docs.columns))

@@ -75,7 +75,7 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     text, other = prose(1, 200), prose(2, 50)
     rows = [(5, text), (2, edited(text, 1, 0)), (7, other), (7, other), (8, None), (None, text)]
-    docs = doc_frame(spark, rows)
+    docs = doc_frame(spark, rows).select("kept", "text", "doc_id", "n_rows")
     kept = grouping.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept.select("doc_id", "kept")) == [(n, "mine") for n in (None, 2, 7, 8)]
