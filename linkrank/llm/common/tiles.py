@@ -2,11 +2,12 @@
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linkrank.operators.lineage import Scratch
 from linkrank.operators.skew import lookup
+from linkrank.session import shuffle_partitions
 
 TILE = ("group", "left_block", "right_block")
 
@@ -27,7 +28,7 @@ def tiled(rows: DataFrame, left_weight: int, right_weight: int, scratch: Scratch
         rows: ``(group, is_left, id, weight)`` and any other columns. They are read repeatedly.
 
     Returns:
-        The rows without ``weight`` and with the columns of ``TILE`` to group by.
+        The rows without ``weight`` and with the columns of ``TILE``, ready for ``by_tile``.
     """
     is_left, weight = F.col("is_left"), F.col("weight")
     sizes = rows.groupBy("group").agg(
@@ -42,6 +43,11 @@ def tiled(rows: DataFrame, left_weight: int, right_weight: int, scratch: Scratch
     )
 
 
+def by_tile(tiles: DataFrame) -> GroupedData:
+    """Deal the tiles over all tasks. Spark itself would leave those of a group side by side."""
+    return tiles.repartition(shuffle_partitions(tiles.sparkSession), *TILE).groupBy(*TILE)
+
+
 def sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     """Split a tile into its left and its right rows; either may be empty."""
     return tile.filter(tile["is_left"]), tile.filter(pc.invert(tile["is_left"]))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.totals import or_zero, total
 from linkrank.llm.common.arrays import bounds_of, list_column
 from linkrank.llm.common.frames import bounded_sample
-from linkrank.llm.common.tiles import TILE, sides, tiled
+from linkrank.llm.common.tiles import by_tile, sides, tiled
 from linkrank.llm.vectors.matrices import as_matrix, is_finite, one_per_id, unit_rows
 from linkrank.llm.vectors.quantiser import ROWS_AT_ONCE, IndexSettings, Quantiser, fit_quantiser
 from linkrank.operators.islands import weakly_connected
@@ -119,7 +119,7 @@ def _links(
         "struct(label, list) AS group", "false AS is_left", *carried
     )
     both = members.unionByName(probers, allowMissingColumns=True)
-    tiles = tiled(both, TILE_SIDE_ROWS, TILE_SIDE_ROWS, scratch).groupBy(*TILE)
+    tiles = by_tile(tiled(both, TILE_SIDE_ROWS, TILE_SIDE_ROWS, scratch))
     return scratch.keep(
         tiles.applyInArrow(
             lambda tile: _tile_links(tile, quantiser, min_cosine), "id long, links long, root long"
@@ -189,7 +189,7 @@ def link_recall(
         sample = scratch.keep(bounded_sample(rows, "id", sample_rows))
         both = sample.selectExpr("*", "true AS is_left").union(rows.selectExpr("*", "false"))
         both = both.selectExpr("label AS group", "is_left", "id", "1 AS weight", "embedding")
-        tiles = tiled(both, TILE_SIDE_ROWS, TILE_SIDE_ROWS, scratch).groupBy(*TILE)
+        tiles = by_tile(tiled(both, TILE_SIDE_ROWS, TILE_SIDE_ROWS, scratch))
         wanted = tiles.applyInArrow(true_links, "links long").agg(total("links")).first()[0]
         sampled = result.join(sample.selectExpr("id AS vec_id"), "vec_id")
         return sampled.agg(total("n_links")).first()[0] / wanted if wanted else 1.0

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.common.tiles import TILE, sides, tiled
+from linkrank.llm.common.tiles import by_tile, sides, tiled
 from linkrank.llm.vectors.matrices import as_matrix, is_finite, one_per_id
 from linkrank.operators.lineage import Scratch, materialize
 
@@ -146,7 +146,7 @@ def top_k_search(
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     with Scratch() as scratch:
         rows = scratch.keep(_side(queries, True).union(_side(corpus, False)))
-        tiles = tiled(rows, block_rows, shard_rows, scratch).groupBy(*TILE)
+        tiles = by_tile(tiled(rows, block_rows, shard_rows, scratch))
         hits = tiles.applyInArrow(lambda tile: _search_tile(tile, k + skip_own_id), HITS)
         if skip_own_id:
             hits = hits.where("vec_id != query_id")

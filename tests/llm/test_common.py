@@ -7,9 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkrank.llm.common.frames import bounded_sample, join_narrow
-from linkrank.llm.common.tiles import TILE, tiled
+from linkrank.llm.common.tiles import TILE, by_tile, tiled
 from linkrank.llm.common.words import Words, text_slices
 from linkrank.operators.lineage import Scratch
+from linkrank.session import session_settings
 from tests.llm.support import plan_of, words_of
 from tests.support import frame, rows_of
 
@@ -50,6 +51,14 @@ def test_tiles_are_small_and_hold_each_pair_of_a_group_once(spark, as_if_large):
     assert len(met) == 30 * 90 + 2 and set(met.values()) == {1}
 
 
+def test_the_tiles_of_one_group_run_in_many_tasks(spark):
+    rows = spark.range(200).selectExpr("*", "id DIV 999 AS group", "id < 99 AS is_left", "1 weight")
+    shuffled_joins = {"spark.sql.autoBroadcastJoinThreshold": -1}
+    with Scratch() as scratch, session_settings(spark, shuffled_joins):
+        sizes = by_tile(tiled(rows, 10, 10, scratch)).count()
+        assert len(set(sizes.selectExpr("spark_partition_id()").collect())) > 4
+
+
 def test_a_sample_has_its_size_whatever_the_partitioning(spark):
     samples = [rows_of(bounded_sample(spark.range(0, 9000, 1, n), "id", 50)) for n in (1, 7)]
     assert samples[0] == samples[1] and len(samples[0]) == 50
