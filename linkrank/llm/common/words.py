@@ -26,6 +26,12 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return (slice(*ends) for ends in pairwise([*cuts, len(texts)]))
 
 
+def eight_byte_windows(data: np.ndarray) -> np.ndarray:
+    """Return the eight bytes from each place on, up to the very end, as a little-endian number."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts.
@@ -60,8 +66,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """Return a 64-bit hash of every whole word, reading eight of its bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        eight_from = eight_byte_windows(self.data)
         lengths = self.ends - self.starts
         hashes = mix(eight_from[self.starts] & LOW_BYTES[np.minimum(lengths, 8)])
 

@@ -2,24 +2,26 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from linkrank.llm.common.arrays import bounds_of, list_bounds, ranges, row_numbers, row_sums
+from linkrank.llm.common.arrays import bounds_of, ranges, row_numbers, row_sums
 from linkrank.llm.common.frames import identified_texts
-from linkrank.llm.common.words import text_slices
+from linkrank.llm.common.word_table import WordTable
+from linkrank.llm.common.words import Words, text_slices
 
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-REMEMBERED_BYTES = 48 * 2**20
+# An encoder forgets its words and starts afresh at so many of them, or so many bytes of their ids.
+REMEMBERED_WORDS = 2**21
+REMEMBERED_BYTES = 24 * 2**20
 WORDS_AT_ONCE = 512
-SEPARATOR = " ~ "
+SEPARATOR = b" ~ "
 # A tokenizer that treats this text word by word ignores white space and what lies beyond it.
 PROBE = "A cat,  a\tCat's\n\n cat. 12 3 é \r\n"
 
@@ -29,8 +31,6 @@ Ragged = tuple[np.ndarray, np.ndarray]
 class TextEncoder:
     """Encodes whole texts, which suits any tokenizer."""
 
-    slice_bytes = 2**20
-
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
 
@@ -44,58 +44,55 @@ class TextEncoder:
 class WordEncoder:
     """Encodes each distinct word once: several times faster, where it gives the same ids."""
 
-    slice_bytes = 4 * 2**20
-
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
         self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
         self._separator_ids = self._ids_of(SEPARATOR)
-        self._forget()
+        self._table = WordTable(REMEMBERED_WORDS)
+        self._ids, self._bounds = bytearray(), np.zeros(REMEMBERED_WORDS + 1, np.uint32)
 
-    def _ids_of(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        texts = [text.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return np.fromiter(encoding.ids, self._id_type, len(encoding))
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._lengths = np.empty(0, self._id_type), np.empty(0, np.int32)
-
-    def _encode_new(self, words: pa.Array) -> Ragged:
+    def _encode_new(self, words: list[bytes]) -> Ragged:
         """Encode the words as one text, unless the separator cannot be told from them."""
         if len(self._separator_ids) == 1:
-            ids = self._ids_of(SEPARATOR.join(["", *words.to_numpy(zero_copy_only=False), ""]))
+            ids = self._ids_of(SEPARATOR.join([b"", *words, b""]))
             separates = ids == self._separator_ids[0]
             if separates.sum() == len(words) + 1:
                 return ids[~separates], np.diff(np.flatnonzero(separates)) - 1
-        return TextEncoder(self._tokenizer).encode(words)
-
-    def _numbers(self, words: pa.Array) -> np.ndarray:
-        """Return each word's place among the remembered ones, encoding those that are new."""
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        coded = words.dictionary_encode()
-        found_at = np.asarray(pc.index_in(self._words, coded.dictionary).fill_null(-1))
-        places = np.full(len(coded.dictionary), -1)
-        places[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
-        new = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        parts = [(self._ids, self._lengths)]
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            parts.append(self._encode_new(new[start : start + WORDS_AT_ONCE]))
-        ids, lengths = zip(*parts)
-        self._ids = np.concatenate(ids, dtype=self._id_type)
-        self._lengths = np.concatenate(lengths, dtype=np.int32)
-        self._words = pa.concat_arrays([self._words, new])
-        return places[np.asarray(coded.indices)]
+        each = list(map(self._ids_of, words))
+        return np.concatenate(each), np.fromiter(map(len, each), np.int64)
+
+    def _encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
+        """Look up the words at these places of ``data``, after encoding those that are new."""
+        table = self._table
+        if table.count + len(starts) > table.capacity or len(self._ids) > REMEMBERED_BYTES:
+            table.clear()
+            self._ids.clear()
+        known, text = table.count, data.tobytes()
+        numbers, new = table.number(data, starts, ends)
+        for places in batched(zip(starts[new].tolist(), ends[new].tolist()), WORDS_AT_ONCE):
+            ids, lengths = self._encode_new([text[start:end] for start, end in places])
+            self._ids += ids.tobytes()
+            self._bounds[known : known + len(places) + 1] = self._bounds[known] + bounds_of(lengths)
+            known += len(places)
+        firsts = self._bounds[numbers].astype(np.int64)
+        lengths = self._bounds[numbers + 1] - firsts
+        return np.frombuffer(self._ids, self._id_type)[ranges(firsts, lengths)], lengths
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Return the ids of all texts, one after another, and how many each has."""
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        numbers = self._numbers(words.flatten())
-        lengths = self._lengths[numbers]
-        ids = self._ids[ranges(bounds_of(self._lengths)[numbers], lengths)]
-        return ids.astype(ID_TYPE), row_sums(lengths, list_bounds(words))
+        words, step = Words.of(texts), self._table.capacity // 8
+        ids, lengths = zip(
+            *(
+                self._encode_words(words.data, words.starts[n : n + step], words.ends[n : n + step])
+                for n in range(0, len(words.starts) + 1, step)
+            )
+        )
+        return np.concatenate(ids, dtype=ID_TYPE), row_sums(np.concatenate(lengths), words.bounds)
 
 
 def encoder_for(definition: str) -> TextEncoder | WordEncoder:
@@ -150,7 +147,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
             shared.value["encoder"] = encoder_for(shared.value["definition"])
         encoder = shared.value["encoder"]
         for batch in batches:
-            for rows in text_slices(batch["text"], encoder.slice_bytes):
+            for rows in text_slices(batch["text"]):
                 ids, lengths = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids, np.cumsum(lengths), end_id)
                 yield _pieces(batch["doc_id"][rows], ended, lengths + 1, max_length)

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from linkrank.llm.common.frames import bounded_sample, join_narrow
 from linkrank.llm.common.tiles import TILE, by_tile, tiled
+from linkrank.llm.common.word_table import KEY_BYTES, WordTable
 from linkrank.llm.common.words import Words, text_slices
 from linkrank.operators.lineage import Scratch
 from linkrank.session import session_settings
@@ -67,3 +68,16 @@ def test_a_sample_has_its_size_whatever_the_partitioning(spark):
 
 def test_a_large_narrow_side_is_not_broadcast(spark, without_broadcasts):
     assert "Broadcast" not in plan_of(join_narrow(spark.range(9), spark.range(3), "id", "semi"))
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aaaaaaab\0é ", max_size=60), max_size=4))
+def test_a_word_table_gives_each_number_to_one_word_and_each_short_word_one_number(texts):
+    table, numbered = WordTable(128), []
+    for text in texts:
+        found, words = Words.of(pa.array([text])), words_of(text)
+        numbers, new = table.number(found.data, found.starts, found.ends)
+        numbered += [words[index] for index in new]
+        assert [numbered[number] for number in numbers] == words
+    short = [word for word in numbered if len(word.encode()) <= KEY_BYTES]
+    assert len(set(short)) == len(short) and table.count == len(numbered)

@@ -7,6 +7,7 @@ from collections import defaultdict
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -76,6 +77,17 @@ def test_pieces_hold_exactly_the_ids_of_the_whole_texts(spark, name, monkeypatch
     assert list(map(tuple, pieces)) == expected
 
 
+@pytest.mark.parametrize("remembered_words", [16, 4096])
+def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, remembered_words):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", remembered_words)
+    tokenizer, draw = Tokenizer.from_file(tokenizer_file()), random.Random(0)
+    by_word, by_text = tokens.WordEncoder(tokenizer), tokens.TextEncoder(tokenizer)
+    parts = [*"aS'~   \t\v\f\x1c\x85\xa0\u0301Σİß1.\0😀", "'s", "abcdefg", "<|endoftext|>"]
+    for _ in range(300):
+        texts = pa.array(["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(3)])
+        assert all(map(np.array_equal, by_word.encode(texts), by_text.encode(texts)))
+
+
 def test_many_shards_waste_hardly_more_than_one(spark, without_broadcasts):
     draw = random.Random(0)
     lengths = [min(int(draw.lognormvariate(3, 1)) + 1, 128) for _ in range(4000)] + [7] * 2000
