@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from linkrank.functions.chance import uniform_draw
 
 BROADCAST_ROWS = 500_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in small batches, unless it has chosen a size itself.
+
+    Spark's default is 64 MB. An executor and its workers each hold a few batches outside the heap,
+    and gain no speed by it. A longer text still goes whole. The setting stays in force, because
+    Spark reads it only when a frame is computed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

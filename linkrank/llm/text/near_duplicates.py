@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from linkrank.llm.common.arrays import bounds_of, list_column, ranges, row_sums
-from linkrank.llm.common.frames import identified_texts, join_narrow
+from linkrank.llm.common.frames import identified_texts, join_narrow, limit_text_batches
 from linkrank.llm.common.tallies import KeyGroups
 from linkrank.llm.common.tiles import TILE, tiled
 from linkrank.llm.common.words import ROW_BYTES, text_slices
@@ -170,6 +170,7 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = DEFAULTS) -> Da
         Per document ``(doc_id, n_shingles, component_id, kept, n_rows)``: the size of its (largest)
         set, the least id in its group, whether that is its own, and its number of input rows.
     """
+    limit_text_batches(docs.sparkSession)
     texts = identified_texts(docs).withColumnRenamed("doc_id", "id")
     with Scratch() as scratch:
         sketches = scratch.keep(_sketches(texts, settings))

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.common.arrays import flat_values, list_column
-from linkrank.llm.common.frames import bounded_sample, identified_texts, join_narrow
+from linkrank.llm.common.frames import (
+    bounded_sample,
+    identified_texts,
+    join_narrow,
+    limit_text_batches,
+)
 from linkrank.llm.text.boosting import BoostSettings, Forest, fit_forest
 from linkrank.llm.text.statistics import statistics_matrix
 from linkrank.operators.lineage import Scratch
@@ -33,6 +38,7 @@ def fit_quality_model(
     the partitioning of the rows. Null ids, other labels and labels without a document are ignored.
     A repeated id counts once, with its lowest label. Without any label, all scores are 0.5.
     """
+    limit_text_batches(docs.sparkSession)
     texts = identified_texts(docs)
     labelled = (
         labels.where("quality IN (0, 1)")
@@ -66,5 +72,6 @@ def score_quality(docs: DataFrame, model: Forest, threshold: float = 0.5) -> Dat
     def predict(texts: pa.Array) -> pa.Array:
         return pa.array(model.predict(statistics_matrix(texts)))
 
+    limit_text_batches(docs.sparkSession)
     scored = docs.withColumn("score", F.arrow_udf(predict, "double")(F.col("text").cast("string")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

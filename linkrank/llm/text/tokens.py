@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from linkrank.llm.common.arrays import bounds_of, ranges, row_numbers, row_sums
-from linkrank.llm.common.frames import identified_texts
+from linkrank.llm.common.frames import identified_texts, limit_text_batches
 from linkrank.llm.common.word_table import WordTable
 from linkrank.llm.common.words import Words, text_slices
 
@@ -137,6 +137,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     """
     if max_length < 1:
         raise ValueError(f"max_length must be positive, not {max_length}")
+    limit_text_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text("utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 

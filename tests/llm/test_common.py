@@ -6,6 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linkrank.llm.common import frames
 from linkrank.llm.common.frames import bounded_sample, join_narrow
 from linkrank.llm.common.tiles import TILE, by_tile, tiled
 from linkrank.llm.common.word_table import KEY_BYTES, WordTable
@@ -81,3 +82,25 @@ def test_a_word_table_gives_each_number_to_one_word_and_each_short_word_one_numb
         assert [numbered[number] for number in numbers] == words
     short = [word for word in numbered if len(word.encode()) <= KEY_BYTES]
     assert len(set(short)) == len(short) and table.count == len(numbered)
+
+
+def test_texts_reach_python_whole_and_in_small_batches(spark):
+    own, megabyte = spark.newSession(), 2**20
+    frames.limit_text_batches(own)
+    text = f"repeat('x', if(id = 19, 9, 1) * {megabyte}) AS text"
+
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"sizes": [[len(one) for one in batch["text"].to_pylist()]]})
+
+    texts = own.range(20, numPartitions=1).selectExpr(text)
+    batches = [row.sizes for row in texts.mapInArrow(measure, "sizes array<long>").collect()]
+    assert sum(batches, []) == [megabyte] * 19 + [9 * megabyte]
+    assert all(sum(sizes[:-1]) <= frames.BATCH_BYTES for sizes in batches)
+
+
+def test_a_batch_size_that_the_session_chose_stays(spark):
+    own = spark.newSession()
+    own.conf.set(frames.BATCH_SETTING, "32m")
+    frames.limit_text_batches(own)
+    assert own.conf.get(frames.BATCH_SETTING) == "32m"
