@@ -1,6 +1,7 @@
 """Writing pages as ``.warc.zst`` files, storing each repeated payload once."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
@@ -24,6 +25,8 @@ from linkrank.sources import files
 
 DICTIONARY_BYTES = 32 * 2**10
 TRAINING_BYTES = 2**20
+# A rename mostly waits for the storage, and a large crawl has very many files.
+RENAMES_AT_ONCE = 32
 # The name that the WARC standard gives to revisits of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -97,10 +100,14 @@ def _save(archives: DataFrame, path: str) -> None:
     ending = skippable_frame(SKIPPABLE_MAGICS[0]).decode("ascii")
     as_text = archives.select(F.col("content").cast("string"))
     as_text.write.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep=ending)
-    for name in files.list_names(archives.sparkSession, path):
-        if name.endswith(".txt"):
-            final_name = name.removesuffix(".txt") + SUFFIX
-            files.rename_own_file(archives.sparkSession, f"{path}/{name}", f"{path}/{final_name}")
+
+    def rename(name: str) -> None:
+        final_name = name.removesuffix(".txt") + SUFFIX
+        files.rename_own_file(archives.sparkSession, f"{path}/{name}", f"{path}/{final_name}")
+
+    names = files.list_names(archives.sparkSession, path)
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, [name for name in names if name.endswith(".txt")]))
 
 
 def write_archives(
