@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from linkrank.llm import queries, queries_sql, recipe
+from linkrank.llm.common.frames import BATCH_SETTING
 from linkrank.llm.text.secrets import find_in_text
 from linkrank.sources.tables import table_path
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
@@ -56,6 +57,22 @@ def test_every_document_and_vector_gets_one_row(results, database):
     assert [row[:1] for row in results.rows(queries.near_duplicate_embeddings)] == vec_ids
 
 
+def test_no_result_depends_on_the_size_of_batches(spark, results, medium_crawl):
+    def in_tiny_batches(query):
+        def job(own, path):
+            own.conf.set(BATCH_SETTING, "8k")
+            return query(own, path)
+
+        return job
+
+    others = (queries.near_duplicate_embeddings, queries.packed_sequences)
+    chosen = [*others, *STATEMENTS, queries.quality_scores, queries.target_likeness]
+    jobs = {query: in_tiny_batches(query) for query in chosen}
+    tiny = SideBySide(spark, list(jobs.values()), medium_crawl)
+    for query, job in jobs.items():
+        assert_same_rows(tiny.table(job), results.table(query))
+
+
 def test_secret_digests_and_counts_describe_the_spans(results, database):
     texts = dict(database.sql("SELECT doc_id, text FROM documents").fetchall())
     for doc_id, *counts, digest, spans in results.rows(queries.secret_spans):
