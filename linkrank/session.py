@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from linkrank.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,18 +42,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+def _temporary_folder(spark: SparkSession) -> str:
+    folder = "file://" + tempfile.mkdtemp(prefix="linkrank-")
+    files.remove_own_folder_at_exit(spark, folder)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's checkpoint folder, which every executor can reach.
 
     It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset: on a
-    cluster, a folder on one machine would be lost with the machine.
+    cluster, a folder on one machine would be lost with the machine. It then gets a temporary
+    folder, which is removed when the application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if folder is None and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="linkrank-"))
+        context.setCheckpointDir(folder or _temporary_folder(spark))
     return context.getCheckpointDir()
 
 

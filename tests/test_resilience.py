@@ -1,5 +1,9 @@
 """Jobs go on when what executors hold is lost, and refuse storage that would be lost with them."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -76,6 +80,25 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_local_session_removes_its_temporary_folder(tmp_path):
+    program = """
+from pyspark.sql import SparkSession
+from linkrank.session import shared_folder
+spark = SparkSession.builder.master("local").config("spark.ui.enabled", False).getOrCreate()
+print(shared_folder(spark))
+"""
+    ended = subprocess.run(
+        [sys.executable, "-c", program],
+        cwd=Path(__file__).parents[1],
+        env=os.environ | {"TMPDIR": str(tmp_path), "SPARK_CONF_DIR": str(tmp_path)},
+        capture_output=True,
+        text=True,
+        check=True,
+    )
+    assert f"{tmp_path}/linkrank-" in ended.stdout
+    assert not list(tmp_path.glob("linkrank-*"))
+
+
 def test_a_tidy_function_leaves_only_its_result_and_a_transient_block_nothing(spark):
     before = shared_names(spark)
     with transient():
