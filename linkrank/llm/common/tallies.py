@@ -1,7 +1,7 @@
 """Corpus-wide totals for keys that are about as many as the corpus has words.
 
 A row per key would cost several times the text. So each block of documents first reduces its own
-keys and sends them as arrays, one row per hash bucket. A bucket's task combines the values of
+keys and sends them packed, one row per hash bucket. A bucket's task combines the values of
 equal keys and answers each block in the order in which it asked, so no key travels twice. A key
 that is in every document reaches its bucket only once per block.
 """
@@ -10,10 +10,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from linkrank.llm.common.arrays import flat_values, list_bounds, list_column, mix, starts_run
+from linkrank.functions.totals import or_zero, total
+from linkrank.llm.common.arrays import bounds_of, mix, starts_run
+from linkrank.llm.common.frames import part_count
+from linkrank.llm.common.packed import flat_hashes, flat_varints, hash_column, varint_column
+from linkrank.llm.common.words import ROW_BYTES
 
-QUESTIONS = "block long, bucket long, keys array<long>, values array<long>"
+BLOCKS_PER_BUCKET = 2
 
 
 @dataclass(frozen=True)
@@ -54,37 +61,79 @@ class KeyGroups:
         return spread
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """The buckets' side of the exchange.
+
+    Attributes:
+        key_bytes: how much of a key is sent. Keys must be well-mixed hashes for this to be under 8.
+            The whole key chooses the bucket, so a part need only tell apart the keys of one bucket.
+    """
+
+    count: int
+    key_bytes: int
+
+    def answer(self, questions: DataFrame, **combiners: np.ufunc) -> DataFrame:
+        """Return ``(block, bucket)`` and the named columns, combined over all blocks key by key."""
+
+        def combine(bucket: pa.Table) -> pa.Table:
+            groups = KeyGroups.of(flat_hashes(bucket["keys"], self.key_bytes))
+            bounds = bounds_of(np.asarray(pc.binary_length(bucket["keys"])) // self.key_bytes)
+            answers = bucket.select(["block", "bucket"])
+            for name, combiner in combiners.items():
+                values = groups.spread(groups.reduce(combiner, flat_varints(bucket[name])))
+                answers = answers.append_column(name, varint_column(values, bounds))
+            return answers
+
+        schema = questions.select("block", "bucket", *combiners).schema
+        return questions.groupBy("bucket").applyInArrow(combine, schema)
+
+
+def in_blocks(
+    texts: DataFrame, block_bytes: int, key_bytes: int = 8
+) -> tuple[GroupedData, Buckets]:
+    """Group ``(doc_id, text)`` into blocks of about the given size, with buckets to match.
+
+    A hash of the id chooses the ``block``, so a task that is run again sees the same documents.
+    Spark shuffles the texts once, however many steps of one query read the blocks.
+    """
+    size = texts.agg(total(or_zero(F.octet_length("text")) + ROW_BYTES)).first()[0]
+    block_count = part_count(texts.sparkSession, size, block_bytes)
+    bucket_count = part_count(texts.sparkSession, block_count, BLOCKS_PER_BUCKET)
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), block_count))
+    return blocks.groupBy("block"), Buckets(bucket_count, key_bytes)
+
+
+def question_schema(*columns: str) -> str:
+    """Return the schema of ``Tally.questions`` for the named columns of values."""
+    return "block long, bucket long, keys binary" + "".join(f", {name} binary" for name in columns)
+
+
 class Tally:
     """A block's side of the exchange. Built again from the same keys, it can read the answers."""
 
-    def __init__(self, keys: np.ndarray, bucket_count: int) -> None:
+    def __init__(self, keys: np.ndarray, buckets: Buckets) -> None:
         self.groups = KeyGroups.of(keys)
-        buckets = mix(self.groups.distinct) % np.uint64(bucket_count)
-        self._sent = np.argsort(buckets.astype(np.min_scalar_type(bucket_count)), kind="stable")
-        self._buckets = buckets[self._sent].view(np.int64)
+        chosen = mix(self.groups.distinct) % np.uint64(buckets.count)
+        self._sent = np.argsort(chosen.astype(np.min_scalar_type(buckets.count)), kind="stable")
+        self._buckets = chosen[self._sent].view(np.int64)
+        self._key_bytes = buckets.key_bytes
 
-    def questions(self, block: int, values: np.ndarray) -> pa.Table:
-        """Return the rows of ``QUESTIONS`` that carry a value for each distinct key."""
+    def questions(self, block: int, **columns: np.ndarray) -> pa.Table:
+        """Return a row per bucket that carries the columns, each with a value per distinct key."""
         starts = np.flatnonzero(starts_run(self._buckets))
         bounds = np.append(starts, len(self._buckets))
         return pa.table(
             {
                 "block": np.full(len(starts), block),
                 "bucket": self._buckets[starts],
-                "keys": list_column(self.groups.distinct[self._sent].view(np.int64), bounds),
-                "values": list_column(values[self._sent], bounds),
+                "keys": hash_column(self.groups.distinct[self._sent], bounds, self._key_bytes),
+                **{name: varint_column(one[self._sent], bounds) for name, one in columns.items()},
             }
         )
 
     def read(self, answers: pa.Table, column: str) -> np.ndarray:
         """Return the answer for each of the keys that the tally was built from."""
         values = np.empty(len(self._sent), np.int64)
-        values[self._sent] = flat_values(answers.select(["bucket", column]).sort_by("bucket")[1])
+        values[self._sent] = flat_varints(answers.select(["bucket", column]).sort_by("bucket")[1])
         return self.groups.spread(values)
-
-
-def answers_to(questions: pa.Table, **columns: np.ndarray) -> pa.Table:
-    """Return ``(block, bucket)`` and the given columns, which hold a value per key asked."""
-    bounds = list_bounds(questions["keys"])
-    lists = {name: list_column(values, bounds) for name, values in columns.items()}
-    return pa.table({"block": questions["block"], "bucket": questions["bucket"], **lists})

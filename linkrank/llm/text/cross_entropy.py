@@ -6,46 +6,31 @@ document's mean loss under the first, less that under the second, says how unlik
 and not how long or how predictable. Each document is scored with its own counts taken out of the
 models, so that neither knows it by heart.
 
-Neither model is ever in one place. Each block of documents sends its n-gram counts to hash buckets
-and gets both models' counts of just those n-grams back (see ``common.tallies``).
+The vocabulary and both models grow with the corpus and are never in one place. Each block of
+documents sends its counts to hash buckets and gets the totals of just those keys back (see
+``common.tallies``): first for its words, which settles the vocabulary, then for its n-grams.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.totals import total
-from linkrank.llm.common.arrays import (
-    bounds_of,
-    flat_values,
-    list_bounds,
-    ranges,
-    row_numbers,
-    row_sums,
-)
-from linkrank.llm.common.frames import identified_texts, part_count
-from linkrank.llm.common.tallies import QUESTIONS, KeyGroups, Tally, answers_to
-from linkrank.llm.common.words import text_slices
-from linkrank.operators.lineage import materialize, materialized
-
-# Token 0 is unused, so that n-grams of different orders never get the same key.
-BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
-TOKEN_BITS = 21
-# A block sends its two counts of an n-gram as the halves of one number.
-COUNT_BITS = 32
-BLOCK_BYTES = 6 * 2**20
-BUCKET_TOKENS = 2_000_000
-
-BLOCKS = "doc_ids array<long>, lengths array<long>, tokens binary"
-ANSWERS = "block long, bucket long, target array<long>, background array<long>"
+from linkrank.llm.common.arrays import bounds_of, mix, ranges, row_numbers
+from linkrank.llm.common.frames import identified_texts
+from linkrank.llm.common.tallies import Buckets, KeyGroups, Tally, in_blocks, question_schema
+from linkrank.llm.common.words import Words
+
+# Tokens are the hashes of words. These further keys are as unlikely to meet one as any hash is.
+BOUNDARY, UNKNOWN, ANY_TOKEN, VOCABULARY_ENTRY = np.arange(1, 5, dtype=np.uint64)
+TOTALS = np.array([UNKNOWN, ANY_TOKEN, VOCABULARY_ENTRY])
+# A bucket holds under two million keys, so fewer than one in a hundred million shares its counts.
+KEY_BYTES = 6
+
+ADDED_UP = {"target": np.add, "background": np.add}
 SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
@@ -54,164 +39,120 @@ class ModelSettings:
     """What the two models have in common.
 
     Attributes:
-        order: the length of the longest n-grams, from 1 to 3.
+        order: the length of the longest n-grams.
         prior: how many observations the next lower order is worth in each context (Dirichlet
             smoothing). Below the unigrams, every token has been seen once.
-        min_word_share: the vocabulary is the words that occur at least twice in the corpus and
-            make up at least this share of it. So it has at most the inverse of that many words,
-            whatever the size of the data. All other words are one unknown token in both models.
+        min_word_count: the vocabulary is all words that occur so often in the corpus, whatever its
+            size. Rarer words are one unknown token in both models.
     """
 
     order: int = 2
     prior: float = 1000.0
-    min_word_share: float = 1e-6
+    min_word_count: int = 2
 
     def __post_init__(self) -> None:
-        if not 1 <= self.order <= 3 or self.prior <= 0 or self.min_word_share < 5e-7:
-            raise ValueError(f"needs order 1 to 3, prior > 0 and min_word_share >= 5e-7: {self}")
+        if min(self.order, self.min_word_count) < 1 or self.prior <= 0:
+            raise ValueError(f"order, prior and min_word_count must be positive: {self}")
 
 
 DEFAULTS = ModelSettings()
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Return the lower-cased words of all texts, and how many each text has."""
-    parts = pc.ascii_split_whitespace(pc.utf8_lower(texts.cast(pa.string())))
-    is_word = np.asarray(pc.binary_length(parts.flatten())) > 0
-    return parts.flatten().filter(is_word), row_sums(is_word, list_bounds(parts))
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], BLOCK_BYTES))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in _slices(batches):
-        yield pa.record_batch(_words(docs["text"])[0].value_counts().flatten(), ["word", "count"])
-
-
-def _vocabulary(texts: DataFrame, settings: ModelSettings) -> pa.Array:
-    partial = texts.select("text").mapInArrow(_count_words, "word string, count long")
-    with materialized(partial.groupBy("word").agg(F.sum("count").alias("count"))) as counts:
-        least = max(2, settings.min_word_share * counts.agg(total("count")).first()[0])
-        frequent = counts.where(F.col("count") >= least).toArrow()
-    ordered = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    return ordered["word"].combine_chunks().cast(pa.string())
-
-
-def _token_blocks(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """Return a row of ``BLOCKS`` for every few megabytes; a boundary token ends each document."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in _slices(batches):
-            words, counts = _words(docs["text"])
-            known = pc.add(pc.index_in(words, vocabulary.value), FIRST_WORD).fill_null(UNKNOWN)
-            tokens = np.insert(np.asarray(known, "<u4"), np.cumsum(counts), BOUNDARY)
-            yield pa.record_batch(
-                {
-                    "doc_ids": [np.asarray(docs["doc_id"])],
-                    "lengths": [counts + 1],
-                    "tokens": [zstandard.compress(tokens.tobytes(), 1)],
-                }
-            )
-
-    return texts.mapInArrow(encode, BLOCKS)
-
-
 class _Block:
-    """The n-grams that end at each token of a block's documents; counts have a row per order."""
+    """The words of some documents, with a boundary token at the end of each.
+
+    Attributes:
+        counted: for each model, which of the tokens it is counted on.
+    """
 
-    def __init__(self, row: pa.Table | pa.RecordBatch, order: int, bucket_count: int) -> None:
-        self.number = row["block"][0].as_py()
-        self.lengths = flat_values(row["lengths"])
+    def __init__(self, rows: pa.Table, buckets: Buckets) -> None:
+        docs, marks = rows.filter(rows["text"].is_valid()), rows.filter(rows["text"].is_null())
+        words = Words.of(pc.utf8_lower(docs["text"]))
+        self.buckets = buckets
+        self.number = rows["block"][0].as_py()
+        self.doc_ids = np.asarray(docs["doc_id"])
+        self.lengths = words.counts + 1
         self.bounds = bounds_of(self.lengths)
-        self.doc_ids = flat_values(row["doc_ids"])
-        is_member = np.isin(self.doc_ids, flat_values(row["target_ids"]))
-        self.in_target = np.repeat(is_member, self.lengths)
-        tokens = np.frombuffer(zstandard.decompress(row["tokens"][0].as_py()), "<u4")
-        places = ranges(np.zeros_like(self.lengths), self.lengths)
-        keys = np.tile(tokens.astype(np.uint64), (order, 1))
-        for back in range(1, order):
-            earlier = np.where(places < back, BOUNDARY, np.roll(keys[0], back))
-            keys[back] = keys[back - 1] | earlier << np.uint64(back * TOKEN_BITS)
-        self._shape = keys.shape
-        self._tally = Tally(keys.ravel(), bucket_count)
+        self.words = np.insert(words.hashes(), words.bounds[1:], BOUNDARY)
+        self.tally = Tally(self.words, buckets)
+        in_target = np.repeat(np.isin(self.doc_ids, marks["doc_id"]), self.lengths)
+        self.counted = {"target": in_target, "background": np.ones_like(in_target)}
 
     def questions(self) -> pa.Table:
-        """Report how often each n-gram occurs in the block's target documents, and in all."""
-        counts = np.tile(1 + (self.in_target.astype(np.int64) << COUNT_BITS), self._shape[0])
-        return self._tally.questions(self.number, self._tally.groups.reduce(np.add, counts))
-
-    def model_counts(self, answers: pa.Table, model: str) -> np.ndarray:
-        """Return how often the named model has seen each n-gram."""
-        return self._tally.read(answers, model).reshape(self._shape)
-
-    @cached_property
-    def own_counts(self) -> np.ndarray:
-        """How often each n-gram occurs in its own document."""
-        n_grams = self._tally.groups.spread(np.arange(len(self._tally.groups.distinct)))
-        keys = n_grams.reshape(self._shape) * len(self.lengths) + row_numbers(self.bounds)
-        groups = KeyGroups.of(keys.ravel())
-        return groups.spread(groups.sizes).reshape(self._shape)
+        """Report each word's counts. The first block that holds it will count it as an entry."""
+        groups = self.tally.groups
+        counts = {model: groups.reduce(np.add, counted) for model, counted in self.counted.items()}
+        own = np.full(len(groups.distinct), self.number)
+        return self.tally.questions(self.number, **counts, first_block=own)
+
+
+class _NGrams:
+    """The n-grams that end at each token of a block, once the totals of its words are known."""
+
+    def __init__(self, block: _Block, word_totals: pa.Table, settings: ModelSettings) -> None:
+        self._block, self._word_totals, self._prior = block, word_totals, settings.prior
+        is_rare = block.tally.read(word_totals, "background") < settings.min_word_count
+        self._is_unknown = is_rare & (block.words != BOUNDARY)
+        tokens = np.where(self._is_unknown, UNKNOWN, block.words)
+        places = ranges(np.zeros_like(block.lengths), block.lengths)
+        self._keys = [tokens]
+        for back in range(1, settings.order):
+            earlier = np.where(places < back, BOUNDARY, np.roll(tokens, back))
+            self._keys.append(mix(self._keys[-1]) + earlier)
+        self._tally = Tally(np.concatenate([TOTALS, *self._keys[1:]]), block.buckets)
 
-
-@dataclass(frozen=True)
-class _Model:
-    """What a task must know of a model besides the counts of its own n-grams."""
-
-    documents: int
-    tokens: int
-    scale: float
-    vocabulary_size: int
-    prior: float
-
-    def mean_losses(self, block: _Block, counts: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        """Return each document's bits per token; ``seen`` marks the tokens that were counted."""
-        firsts = block.bounds[:-1]
-        counts = (counts - seen * block.own_counts) * self.scale
-        tokens = (self.tokens - seen * np.repeat(block.lengths, block.lengths)) * self.scale
-        chances = (counts[0] + 1) / (tokens + self.vocabulary_size)
+    def questions(self) -> pa.Table:
+        """Report the block's part of the ``TOTALS``, and the counts of its longer n-grams."""
+        block, counts = self._block, {}
+        is_first = block.tally.read(self._word_totals, "first_block") == block.number
+        entries = block.tally.groups.reduce(np.logical_or, is_first & ~self._is_unknown).sum()
+        for model, counted in block.counted.items():
+            totals = [counted[self._is_unknown].sum(), counted.sum(), entries]
+            amounts = np.concatenate([totals, np.tile(counted, len(self._keys) - 1)])
+            counts[model] = self._tally.groups.reduce(np.add, amounts)
+        return self._tally.questions(block.number, **counts)
+
+    def _own_counts(self) -> np.ndarray:
+        """Return how often each n-gram occurs in its own document, with a row per order."""
+        rows = row_numbers(self._block.bounds).view(np.uint64)
+        per_order = (KeyGroups.of(mix(keys) + rows) for keys in self._keys)
+        return np.array([groups.spread(groups.sizes) for groups in per_order])
+
+    def _mean_losses(self, counts: np.ndarray, unigram_total: np.ndarray) -> np.ndarray:
+        """Turn a model's counts, with a row per order, into each document's bits per token."""
+        firsts, lasts = self._block.bounds[:-1], self._block.bounds[1:] - 1
+        chances = (counts[0] + 1) / unigram_total
         for shorter, longer in zip(counts, counts[1:]):
             contexts = np.roll(shorter, 1)
-            contexts[firsts] = (self.documents - seen[firsts]) * self.scale
-            chances = (longer + self.prior * chances) / (contexts + self.prior)
-        return -np.add.reduceat(np.log2(chances), firsts) / block.lengths
-
-
-def _model_counts(bucket: pa.Table) -> pa.Table:
-    """Add up a bucket's n-grams for both models."""
-    groups = KeyGroups.of(flat_values(bucket["keys"]))
-    target, background = (
-        groups.spread(groups.reduce(np.add, counts))
-        for counts in np.divmod(flat_values(bucket["values"]), 1 << COUNT_BITS)
-    )
-    return answers_to(bucket, target=target, background=background)
-
-
-def _losses(blocks: DataFrame, models: dict[str, _Model], order: int) -> DataFrame:
-    n_grams = models["background"].tokens * max(order - 1, 1)
-    bucket_count = part_count(blocks.sparkSession, n_grams, BUCKET_TOKENS)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
-            yield from _Block(row, order, bucket_count).questions().to_batches()
-
-    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(row, order, bucket_count)
-        seen = {"target": block.in_target, "background": np.ones_like(block.in_target)}
+            # As many documents start as end.
+            contexts[firsts] = counts[0][lasts]
+            chances = (longer + self._prior * chances) / (contexts + self._prior)
+        return -np.add.reduceat(np.log2(chances), firsts) / self._block.lengths
+
+    def scores(self, n_gram_totals: pa.Table) -> pa.Table:
+        """Return the rows of ``SCORES``."""
+        block, own_counts = self._block, self._own_counts()
+        totals = {model: self._tally.read(n_gram_totals, model) for model in block.counted}
+        _, target_tokens, entries = totals["target"][: len(TOTALS)]
+        vocabulary_size = entries + len([UNKNOWN])
         scores = {"doc_id": block.doc_ids, "n_tokens": block.lengths}
-        for name, model in models.items():
-            counts = block.model_counts(answers, name)
-            scores[f"{name}_loss"] = model.mean_losses(block, counts, seen[name])
+        for model, counted in block.counted.items():
+            (unknown, tokens, _), longer = np.split(totals[model], [len(TOTALS)])
+            single = np.where(self._is_unknown, unknown, block.tally.read(self._word_totals, model))
+            counts = np.append(single, longer).reshape(own_counts.shape) - counted * own_counts
+            others = tokens - counted * np.repeat(block.lengths, block.lengths)
+            scale = target_tokens / max(tokens, 1)
+            losses = self._mean_losses(counts * scale, others * scale + vocabulary_size)
+            scores[f"{model}_loss"] = losses
         return pa.table(scores)
 
-    buckets = blocks.mapInArrow(ask, QUESTIONS).groupBy("bucket")
-    answers = buckets.applyInArrow(_model_counts, ANSWERS)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
-
 
 def cross_entropy_difference(
-    docs: DataFrame, target: DataFrame, settings: ModelSettings = DEFAULTS
+    docs: DataFrame,
+    target: DataFrame,
+    settings: ModelSettings = DEFAULTS,
+    *,
+    block_bytes: int = 6 * 2**20,
 ) -> DataFrame:
     """Score every document against those whose ``doc_id`` is in ``target``; lower is alike.
 
@@ -219,29 +160,35 @@ def cross_entropy_difference(
     words of the whole text, and its end, so a null or empty text has one. Equal texts tie if both
     or neither are in the target. Rows without a ``doc_id`` are left out; a repeated row is counted
     and scored again. Other columns are ignored and no rows give no rows. With an empty target both
-    models are uniform and all scores 0. The texts are read twice and never shuffled.
+    models are uniform and all scores 0.
+
+    Args:
+        block_bytes: about how much text a task holds at once. The texts are shuffled once.
 
     Returns:
         ``(doc_id, n_tokens, target_loss, background_loss, score)``, the last three in bits per
         token; the score is the first loss less the second.
     """
-    texts = identified_texts(docs)
-    words = _vocabulary(texts, settings)
-    blocks = _token_blocks(texts, docs.sparkSession.sparkContext.broadcast(words))
-    # Storing the blocks fixes their contents and numbers, whichever tasks are run again later.
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-
-    listed = blocks.selectExpr("block", "inline(arrays_zip(doc_ids, lengths)) AS (doc_id, length)")
-    members = materialize(listed.join(target.select("doc_id").distinct(), "doc_id"))
-    sizes = {
-        name: counted.agg(F.count("*"), total("length")).first()
-        for name, counted in {"target": members, "background": listed}.items()
-    }
-    matched, vocabulary_size = sizes["target"][1], len(words) + len((BOUNDARY, UNKNOWN))
-    models = {
-        name: _Model(documents, tokens, matched / max(tokens, 1), vocabulary_size, settings.prior)
-        for name, (documents, tokens) in sizes.items()
-    }
-    target_ids = members.groupBy("block").agg(F.collect_set("doc_id").alias("target_ids"))
-    losses = _losses(blocks.join(target_ids, "block", "left"), models, settings.order)
+    # A row without a text marks its id as a target. It lands in the block of that document.
+    marks = target.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
+    rows = identified_texts(docs).unionByName(marks, allowMissingColumns=True)
+    blocks, buckets = in_blocks(rows, block_bytes, KEY_BYTES)
+
+    def count_words(block: pa.Table) -> pa.Table:
+        return _Block(block, buckets).questions()
+
+    def count_n_grams(block: pa.Table, totals: pa.Table) -> pa.Table:
+        return _NGrams(_Block(block, buckets), totals, settings).questions()
+
+    def score(block: pa.Table, totals: pa.Table) -> pa.Table:
+        n_grams = _NGrams(_Block(block, buckets), totals.filter(totals["of_words"]), settings)
+        return n_grams.scores(totals.filter(pc.invert(totals["of_words"])))
+
+    words = blocks.applyInArrow(count_words, question_schema(*ADDED_UP, "first_block"))
+    word_totals = buckets.answer(words, **ADDED_UP, first_block=np.minimum)
+    with_words = blocks.cogroup(word_totals.groupBy("block"))
+    n_grams = with_words.applyInArrow(count_n_grams, question_schema(*ADDED_UP))
+    n_gram_totals = buckets.answer(n_grams, **ADDED_UP).selectExpr("*", "false AS of_words")
+    both = n_gram_totals.union(word_totals.drop("first_block").selectExpr("*", "true"))
+    losses = blocks.cogroup(both.groupBy("block")).applyInArrow(score, SCORES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -19,24 +19,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from linkrank.functions.totals import total
-from linkrank.llm.common.arrays import (
-    GOLDEN,
-    flat_values,
-    list_column,
-    mix,
-    row_numbers,
-    row_sums,
-    starts_run,
-)
-from linkrank.llm.common.frames import identified_texts, part_count
-from linkrank.llm.common.tallies import QUESTIONS, KeyGroups, Tally, answers_to
-from linkrank.llm.common.words import ROW_BYTES, Words, run_hashes
 
-BLOCKS_PER_BUCKET = 2
-ANSWERS = "block long, bucket long, values array<long>"
+from linkrank.llm.common.arrays import GOLDEN, list_column, mix, row_numbers, row_sums, starts_run
+from linkrank.llm.common.frames import identified_texts
+from linkrank.llm.common.tallies import Buckets, Tally, in_blocks, question_schema
+from linkrank.llm.common.words import Words, run_hashes
+
+QUESTIONS = question_schema("values")
 RESULT = (
     "doc_id long, text string, n_words long, n_removed long,"
     " repeats array<struct<start: long, end: long, source_id: long>>"
@@ -47,7 +36,7 @@ RESULT = (
 class _Search:
     min_words: int
     anchor_words: int
-    bucket_count: int
+    buckets: Buckets
 
     @property
     def slack(self) -> int:
@@ -82,7 +71,7 @@ class _Block:
         self.anchors = chosen[is_new]
         self.stretch_anchors = np.cumsum(is_new) - 1
         self.anchor_hashes = runs[self.anchors]
-        self.anchor_tally = Tally(self.anchor_hashes, search.bucket_count)
+        self.anchor_tally = Tally(self.anchor_hashes, search.buckets)
 
     def owners(self, places: np.ndarray) -> np.ndarray:
         """Return the id of the document that holds each of the numbered words."""
@@ -92,7 +81,7 @@ class _Block:
         """Report for each anchor whether one document of the block holds it, or two and more."""
         groups, owners = self.anchor_tally.groups, self.owners(self.anchors)
         several = groups.reduce(np.minimum, owners) != groups.reduce(np.maximum, owners)
-        return self.anchor_tally.questions(self.number, 1 + several)
+        return self.anchor_tally.questions(self.number, values=1 + several)
 
     def _grow(self, start: np.ndarray, edges: np.ndarray, direction: int) -> np.ndarray:
         """Return in row n the hashes after taking n more words beyond the ``edges``."""
@@ -113,12 +102,13 @@ class _Block:
         seed = (np.cumsum(is_seed) - 1)[self.stretch_anchors[seeded]]
         to_left = seeds[seed] - starts
         extensions = mix(leftward[to_left, seed]) + rightward[self.search.slack - to_left, seed]
-        return starts, Tally(extensions, self.search.bucket_count)
+        return starts, Tally(extensions, self.search.buckets)
 
     def extension_questions(self, holders: pa.Table) -> pa.Table:
         """Report for each extension the least id of the block's documents that hold it."""
         starts, tally = self.extend(holders)
-        return tally.questions(self.number, tally.groups.reduce(np.minimum, self.owners(starts)))
+        least_ids = tally.groups.reduce(np.minimum, self.owners(starts))
+        return tally.questions(self.number, values=least_ids)
 
     def maximal_repeats(self, holders: pa.Table, firsts: pa.Table) -> tuple[np.ndarray, ...]:
         """Chain the matches that overlap or touch; return their starts, ends and least sources."""
@@ -163,17 +153,6 @@ def _cleaned(block: _Block, answers: pa.Table) -> pa.Table:
     )
 
 
-def _combined(questions: DataFrame, combine: np.ufunc) -> DataFrame:
-    """Answer each block with the values of its keys, combined over all blocks."""
-
-    def answer(bucket: pa.Table) -> pa.Table:
-        groups = KeyGroups.of(flat_values(bucket["keys"]))
-        values = groups.reduce(combine, flat_values(bucket["values"]))
-        return answers_to(bucket, values=groups.spread(values))
-
-    return questions.groupBy("bucket").applyInArrow(answer, ANSWERS)
-
-
 def remove_repeats(
     docs: DataFrame, min_words: int = 50, *, anchor_words: int = 5, block_bytes: int = 4 * 2**20
 ) -> DataFrame:
@@ -195,19 +174,15 @@ def remove_repeats(
     """
     if min_words < 1 or anchor_words < 1:
         raise ValueError("min_words and anchor_words must be positive")
-    texts = identified_texts(docs)
-    size = texts.agg(total(F.octet_length("text") + ROW_BYTES)).first()[0]
-    block_count = part_count(docs.sparkSession, size, block_bytes)
-    bucket_count = part_count(docs.sparkSession, block_count, BLOCKS_PER_BUCKET)
-    search = _Search(min_words, min(anchor_words, min_words), bucket_count)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), block_count)).groupBy("block")
+    blocks, buckets = in_blocks(identified_texts(docs), block_bytes)
+    search = _Search(min_words, min(anchor_words, min_words), buckets)
 
     anchors = blocks.applyInArrow(lambda rows: _Block(rows, search).anchor_questions(), QUESTIONS)
-    holders = _combined(anchors, np.add)
+    holders = buckets.answer(anchors, values=np.add)
     extensions = blocks.cogroup(holders.groupBy("block")).applyInArrow(
         lambda rows, answers: _Block(rows, search).extension_questions(answers), QUESTIONS
     )
-    firsts = _combined(extensions, np.minimum)
+    firsts = buckets.answer(extensions, values=np.minimum)
     both = holders.selectExpr("*", "true AS on_anchors").union(firsts.selectExpr("*", "false"))
     return blocks.cogroup(both.groupBy("block")).applyInArrow(
         lambda rows, answers: _cleaned(_Block(rows, search), answers), RESULT

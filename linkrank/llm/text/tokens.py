@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from linkrank.llm.common.arrays import bounds_of, ranges, row_numbers, row_sums
 from linkrank.llm.common.frames import identified_texts, limit_text_batches
+from linkrank.llm.common.packed import binary_column
 from linkrank.llm.common.word_table import WordTable
 from linkrank.llm.common.words import Words, text_slices
 
@@ -109,15 +110,13 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, limit: int)
     counts = -(-lengths // limit)
     rows, pieces = row_numbers(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
     piece_lengths = np.minimum(lengths[rows] - pieces * limit, limit)
-    byte_bounds = bounds_of(piece_lengths) * ID_TYPE.itemsize
-    buffers = [None, pa.py_buffer(byte_bounds), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(rows),
             "piece": pieces.astype(np.int32),
             "start": pieces * limit,
             "length": piece_lengths,
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary()),
+            "ids": binary_column(ids, bounds_of(piece_lengths) * ID_TYPE.itemsize),
         }
     )
 

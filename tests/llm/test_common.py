@@ -2,12 +2,15 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkrank.llm.common import frames
+from linkrank.llm.common.arrays import bounds_of
 from linkrank.llm.common.frames import bounded_sample, join_narrow
+from linkrank.llm.common.packed import flat_hashes, flat_varints, hash_column, varint_column
 from linkrank.llm.common.tiles import TILE, by_tile, tiled
 from linkrank.llm.common.word_table import KEY_BYTES, WordTable
 from linkrank.llm.common.words import Words, text_slices
@@ -32,6 +35,21 @@ def test_long_words_that_differ_late_or_in_order_hash_apart():
     assert len(set(Words.of(pa.array([text])).hashes())) == 5
 
 
+AT_A_BYTE_BORDER = [2**bits + offset for bits in range(7, 63, 7) for offset in (-1, 0)]
+LONGS = st.integers(-(2**63), 2**63 - 1) | st.sampled_from(AT_A_BYTE_BORDER)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(LONGS)), st.integers(1, 8))
+def test_packed_numbers_come_back_row_by_row(rows, width):
+    values, bounds = np.array(sum(rows, []), np.int64), bounds_of(np.fromiter(map(len, rows), int))
+    varints, hashes = varint_column(values, bounds), hash_column(values, bounds, width)
+    assert flat_varints(varints).tolist() == values.tolist()
+    for number, row in enumerate(rows):
+        assert flat_varints(varints.slice(number, 1)).tolist() == row
+        assert flat_hashes(hashes.slice(number, 1), width).tolist() == [n % 256**width for n in row]
+
+
 def test_slices_cover_every_text_once():
     texts = pa.array(["x" * size for size in (10, 5000, 0, 300, 300, 300, 300)] + [None])
     slices = list(text_slices(texts, 1000))

@@ -5,9 +5,9 @@ from collections import Counter
 
 import pytest
 
-from linkrank.llm.text import cross_entropy
+from linkrank.llm.recipe import corpus_table
 from linkrank.llm.text.cross_entropy import ModelSettings, cross_entropy_difference
-from tests.llm.support import ODD_TEXTS, doc_frame, prose, words_of
+from tests.llm.support import ODD_TEXTS, doc_frame, plan_of, prose, words_of
 
 IN_TARGET = "doc_id % 3 = 0"
 
@@ -27,8 +27,7 @@ def counts_of(documents):
 def brute_force(rows, settings):
     split = [(doc_id, words_of((text or "").lower())) for doc_id, text in rows]
     seen = Counter(word for _, words in split for word in words)
-    least = max(2, settings.min_word_share * seen.total())
-    known = {word for word, count in seen.items() if count >= least}
+    known = {word for word, count in seen.items() if count >= settings.min_word_count}
     named = [(doc_id, [w if w in known else "<unknown>" for w in words]) for doc_id, words in split]
     documents = [(doc_id, n_grams([*words, "<end>"], settings.order)) for doc_id, words in named]
     target = counts_of([tokens for doc_id, tokens in documents if doc_id % 3 == 0])
@@ -51,17 +50,41 @@ def brute_force(rows, settings):
         yield doc_id, len(tokens), *losses, losses[0] - losses[1]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_match_plain_counting(spark, order, monkeypatch):
-    monkeypatch.setattr(cross_entropy, "BLOCK_BYTES", 5000)
-    rows = [*enumerate(ODD_TEXTS + [prose(n, n) for n in range(120)]), (3, "one")]
-    settings = ModelSettings(order, prior=5.0, min_word_share=1e-4)
+def assert_like_plain_counting(spark, rows, settings):
     docs = doc_frame(spark, [*rows, (None, "no id")])
-    found = sorted(cross_entropy_difference(docs, docs.where(IN_TARGET), settings).collect())
-    for row, expected in zip(found, sorted(brute_force(rows, settings)), strict=True):
+    scored = cross_entropy_difference(docs, docs.where(IN_TARGET), settings, block_bytes=20_000)
+    wanted = sorted(brute_force(rows, settings))
+    for row, expected in zip(sorted(scored.collect()), wanted, strict=True):
         assert tuple(row) == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize(("order", "min_word_count"), [(1, 2), (2, 1), (2, 2), (3, 7), (4, 2)])
+def test_scores_match_plain_counting(spark, order, min_word_count):
+    rows = [*enumerate(ODD_TEXTS + [prose(n, n) for n in range(120)]), (3, "one")]
+    assert_like_plain_counting(spark, rows, ModelSettings(order, 5.0, min_word_count))
+
+
+def test_a_single_document_still_has_a_known_end(spark):
+    assert_like_plain_counting(spark, [(0, "one two one")], ModelSettings())
+
+
+def test_a_word_seen_twice_is_known_however_large_the_corpus(spark):
+    rows = [(0, "rare"), (1, "rare"), (2, "scarce"), (4, "scarce")]
+    docs = doc_frame(spark, rows + [(n, "a " * 100_000) for n in range(10, 40)])
+    scored = cross_entropy_difference(docs, docs.where(IN_TARGET))
+    scores = dict(scored.select("doc_id", "score").collect())
+    assert scores[1] < scores[2]
+
+
+def test_the_texts_are_shuffled_once_and_nothing_is_broadcast(spark, small_crawl):
+    docs, labels = (corpus_table(spark, small_crawl, name) for name in ("documents", "labels"))
+    scored = cross_entropy_difference(docs, labels)
+    scored.collect()
+    final_plan = plan_of(scored).partition("Initial Plan")[0]
+    scans = [line for line in final_plan.splitlines() if "FileScan" in line and "text#" in line]
+    assert len(scans) == 1 and "Broadcast" not in final_plan
+
+
 def test_unmarked_documents_like_the_target_score_lower(spark):
     rows = [(n, prose(n, 2000)[:: -1 if n % 3 == 2 else 1]) for n in range(150)]
     docs = doc_frame(spark, rows)
