@@ -28,6 +28,15 @@ DER_KEYS = {
 }
 SSH_KEY_MAGIC = b"openssh-key-v1\0"
 
+# OpenPGP (RFC 9580): the tag of a secret-key packet, its versions, and the public-key algorithms.
+PGP_SECRET_KEY_TAG = 5
+PGP_KEY_VERSIONS = (4, 5, 6)
+PGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+PGP_PACKET_BIT = 0x80
+
+# The header of an encrypted PEM block (RFC 1421). Its initialisation vector is one cipher block.
+PEM_CIPHER = re.compile(r"DEK-Info: [A-Z0-9-]+-CBC,((?:[0-9A-Fa-f]{16}){1,2})\b")
+
 # The signature lengths, in bytes, that each JSON Web Signature algorithm allows (RFC 7518, 8037).
 RSA_SIGNATURE = range(128, 2049)
 SIGNATURE_BYTES = {
@@ -112,17 +121,53 @@ def _is_ssh_key(data: memoryview) -> bool:
     return checks[:4] == checks[4:] and _ssh_strings(secret, 1)[0] == [key_type]
 
 
+def _pgp_packet(data: memoryview) -> tuple[int, memoryview, memoryview]:
+    """Return the first packet's tag and body, in the legacy or the present format, and the rest."""
+    (first,), data = _take(data, 1)
+    if not first & PGP_PACKET_BIT:
+        raise ValueError("no packet starts here")
+    if first < 0xC0:
+        digits, data = _take(data, 1 << (first & 3))
+        return first >> 2 & 0x0F, *_take(data, int.from_bytes(digits))
+    (length,), data = _take(data, 1)
+    if length == 255:
+        digits, data = _take(data, 4)
+        length = int.from_bytes(digits)
+    elif length >= 224:
+        raise ValueError("the packets of a key state their whole length")
+    elif length >= 192:
+        (low,), data = _take(data, 1)
+        length = (length - 192) * 256 + low + 192
+    return first & 0x3F, *_take(data, length)
+
+
+def _is_pgp_key(data: memoryview) -> bool:
+    tag, body, data = _pgp_packet(data)
+    (version, *_, algorithm), _ = _take(body, 6)
+    while data:
+        *_, data = _pgp_packet(data)
+    return tag == PGP_SECRET_KEY_TAG and version in PGP_KEY_VERSIONS and algorithm in PGP_ALGORITHMS
+
+
 def private_key_kind(data: bytes) -> str | None:
     """Name the private-key encoding that the bytes follow. Public keys and certificates don't."""
     try:
         if data.startswith(SSH_KEY_MAGIC):
             return "ssh_key" if _is_ssh_key(memoryview(data)[len(SSH_KEY_MAGIC) :]) else None
+        if data and data[0] & PGP_PACKET_BIT:
+            return "pgp_key" if _is_pgp_key(memoryview(data)) else None
         outline = _der_outline(memoryview(data))
     except ValueError:
         return None
     return next((kind for kind, shape in DER_KEYS.items() if shape.fullmatch(outline)), None)
 
 
+def is_encrypted_pem(headers: str, data: bytes) -> bool:
+    """Tell whether the headers name a block cipher, and the bytes are whole blocks of it."""
+    cipher = PEM_CIPHER.search(headers)
+    return bool(cipher and data) and len(data) % len(decode_hex(cipher[1])) == 0
+
+
 def is_signed_token(header: str, claims: str, signature: str) -> bool:
     """Tell whether the header names an algorithm that makes signatures of this length."""
     try:
