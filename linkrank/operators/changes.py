@@ -5,7 +5,7 @@ report that says so. A full crawl has null in the last two, which sorts before e
 that went to 0 copies keep their row, so an older report that arrives late cannot bring them back.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.totals import or_zero
 from linkrank.functions.utc import utc_week
 from linkrank.operators.graph import has_both_ends, link_counts
+from linkrank.operators.ordering import one_by_one
 
 LINK_STATE_COLUMNS = ("src", "dst", "copies", "seen_at", "change_id")
 
@@ -63,10 +64,10 @@ def live_edges(states: DataFrame) -> DataFrame:
     return states.where("copies > 0").select("src", "dst", "copies")
 
 
-def report_weeks(reports: DataFrame) -> list[date]:
+def report_weeks(reports: DataFrame) -> Iterator[date]:
     """Return the Mondays of the UTC weeks in which something was seen, in order."""
-    weeks = reports.select(utc_week(F.col("seen_at"))).distinct()
-    return sorted(monday for (monday,) in weeks.collect())
+    weeks = reports.select(utc_week(F.col("seen_at")).alias("monday")).distinct()
+    return (week.monday for week in one_by_one(weeks, "monday"))
 
 
 def week_column(monday: date) -> str:

@@ -1,14 +1,15 @@
 """Sorting, numbering and top-k, without sending all rows or a whole group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.lineage import materialize
 
 SERIAL = "row_serial"
+PAGE_ROWS = 256
 
 
 def best_first(score: str = "rank", tie_break: str = "id") -> list[Column]:
@@ -63,6 +64,18 @@ def top_k(ranks: DataFrame, k: int = 10, score: str = "rank") -> DataFrame:
     return ranks.orderBy(*order).limit(k).select(position.alias("position"), "*")
 
 
+def one_by_one(rows: DataFrame, key: str) -> Iterator[Row]:
+    """Yield rows in the order of a unique, non-null key, collecting only a page at a time.
+
+    Each page reads the rows again, so they should be stored or cached.
+    """
+    page = rows.orderBy(key).limit(PAGE_ROWS).collect()
+    while len(page) == PAGE_ROWS:
+        yield from page
+        page = rows.where(F.col(key) > page[-1][key]).orderBy(key).limit(PAGE_ROWS).collect()
+    yield from page
+
+
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], k: int) -> DataFrame:
     """Return each group's first ``k`` rows with their ``position``.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank import sort_ranks, top_k
-from linkrank.operators import cocitation, variants
+from linkrank.operators import cocitation, ordering, variants
 from linkrank.operators.correlation import correlations
 from linkrank.operators.graph import adjacency, link_counts
 from linkrank.operators.ordering import best_first, sort_evenly, top_per_group, with_positions
@@ -106,7 +106,15 @@ def test_correlations_with_a_constant_are_null(spark, rows):
     assert rows_of(result) == [(len(rows), None, None, None)]
 
 
+@pytest.mark.parametrize("count", [0, 2, 6, 7])
+def test_pages_yield_every_row_once_and_in_order(spark, monkeypatch, count):
+    monkeypatch.setattr(ordering, "PAGE_ROWS", 3)
+    rows = spark.range(count).repartition(4)
+    assert [row.id for row in ordering.one_by_one(rows, "id")] == list(range(count))
+
+
 def test_topics_beyond_one_pass_are_ranked_too(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "PAGE_ROWS", 1)
     monkeypatch.setattr(variants, "WALKS_PER_PASS", 2)
     rows = [(page, f"topic {page}", 1.0) for page in range(3)]
     ranks = variants.rank_by_topic(
