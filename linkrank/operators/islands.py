@@ -29,7 +29,8 @@ def name_components(members: DataFrame) -> DataFrame:
     names = members.groupBy("label").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup(members, names, "label").select("id", "component", "component_size")
+    # Once stored, the names have a known size, so a few reach the members where those lie.
+    return lookup(members, materialize(names), "label").select("id", "component", "component_size")
 
 
 def _weak_labels(edges: DataFrame, depth: int) -> DataFrame:
