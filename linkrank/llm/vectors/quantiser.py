@@ -9,6 +9,7 @@ from linkrank.llm.vectors.matrices import unit_rows
 KMEANS_STEPS = 8
 ROWS_AT_ONCE = 1024
 CALIBRATION_ROWS = 2048
+MAX_HELD_OUT_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -19,7 +20,7 @@ class IndexSettings:
         sample_rows: at most so many vectors are collected to fit the index, which then takes all.
         rows_per_centroid: the least sample rows per list, which bounds the number of lists.
         subspaces, codewords: a residual is stored as one of ``codewords`` for each subspace.
-        recall: the share of the sample's links that the probes must reach.
+        recall: the share of links that the probes must reach, also for rows outside the fit.
     """
 
     sample_rows: int = 16_384
@@ -114,11 +115,11 @@ class Quantiser:
 
 
 def _sufficient_reach(
-    index: Quantiser, sample: np.ndarray, min_cosine: float, recall: float
+    index: Quantiser, sample: np.ndarray, rows: np.ndarray, min_cosine: float, recall: float
 ) -> float:
-    """Find the reach that serves the sample's real links, and made-up ones at the threshold."""
+    """Find the reach that serves these rows' real links, and made-up ones at the threshold."""
     homes = index.homes(sample)
-    tried = np.arange(CALIBRATION_ROWS) % len(sample)
+    tried = np.resize(rows, CALIBRATION_ROWS)
     units = sample[tried]
     borders = index.border_distances(units, homes[tried])
 
@@ -142,11 +143,23 @@ def _sufficient_reach(
 def fit_quantiser(
     sample: np.ndarray, list_count: int, min_cosine: float, settings: IndexSettings
 ) -> Quantiser:
-    """Fit lists and codebooks to a sample of unit vectors, and calibrate the probes on it."""
+    """Fit lists and codebooks to a sample of unit vectors, and calibrate the probes on it.
+
+    A row pulls its centroid towards itself, so it lies deeper inside its list than the rows outside
+    the sample will, the more so the wider the vectors are. Some rows are therefore held out from
+    the centroids to stand for those, and the reach must serve both kinds.
+    """
     random = np.random.default_rng(0)
     list_count = max(min(list_count, len(sample) // settings.rows_per_centroid), 1)
-    centroids = _k_means(sample, list_count, random)
+    held_out_count = min(CALIBRATION_ROWS, int(len(sample) * MAX_HELD_OUT_SHARE))
+    held_out, fitted = np.split(random.permutation(len(sample)), [held_out_count])
+    centroids = _k_means(sample[fitted], list_count, random)
     residuals = _subvectors(sample - centroids[_nearest(sample, centroids)], settings.subspaces)
     codebooks = np.array([_k_means(part, settings.codewords, random) for part in residuals])
     index = Quantiser(centroids, codebooks, reach=0.0)
-    return replace(index, reach=_sufficient_reach(index, sample, min_cosine, settings.recall))
+    reach = max(
+        _sufficient_reach(index, sample, rows, min_cosine, settings.recall)
+        for rows in (held_out, fitted)
+        if len(rows)
+    )
+    return replace(index, reach=reach)

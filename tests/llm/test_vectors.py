@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 
+from linkrank.llm.common.frames import bounded_sample
 from linkrank.llm.vectors import near_duplicates, search
+from linkrank.llm.vectors.matrices import unit_rows
 from linkrank.llm.vectors.near_duplicates import link_recall, near_duplicate_vectors
+from linkrank.llm.vectors.quantiser import IndexSettings
 from linkrank.llm.vectors.search import quantised, top_k_search
 from tests.llm.support import least_connected, with_clashing_columns
 from tests.support import frame, rows_of
@@ -74,6 +77,22 @@ def test_pairs_near_the_threshold_are_recalled_and_none_is_invented(spark):
     assert link_recall(vectors, result, 0.93, 4000) == pytest.approx(found.sum() / links.sum())
 
 
+def test_wide_pairs_outside_a_thin_sample_are_recalled(spark):
+    random = np.random.default_rng(2)
+    centres, aside = (unit_rows(random.normal(size=(3000, 384))) for _ in range(2))
+    aside = unit_rows(aside - centres * (aside * centres).sum(axis=1, keepdims=True))
+    matrix = np.concatenate([centres, 0.94 * centres + np.sqrt(1 - 0.94**2) * aside])
+    # 6,000 rows make 77 lists, so each has 8 sample rows.
+    settings = IndexSettings(sample_rows=616)
+    # As in a table of millions, the sample holds no pair: its rows are unlike all others.
+    sampled = [row.id for row in bounded_sample(spark.range(6000), "id", 616).collect()]
+    matrix[sampled] = random.normal(size=(616, 384))
+    vectors = vector_frame(spark, [(n, vector, 0) for n, vector in enumerate(matrix.tolist())])
+    links, _ = true_groups(matrix, np.zeros(6000), 0.93)
+    found = np.array([row[1] for row in rows_of(near_duplicate_vectors(vectors, 0.93, settings))])
+    assert (found <= links).all() and found.sum() >= 0.97 * links.sum() > 4000
+
+
 def test_a_dense_crowd_with_copies_is_counted_in_full(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_SIDE_ROWS", 40)
     random = np.random.default_rng(1)
