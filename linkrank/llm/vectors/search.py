@@ -10,9 +10,13 @@ The corpus is cut into shards and the queries into blocks. Each task indexes one
 one block, and the shards' results are merged by a top-k that Spark starts before the shuffle.
 """
 
+import math
+from fractions import Fraction
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.common.tiles import by_tile, sides, tiled
@@ -24,9 +28,7 @@ RANGE_GROWTH = 8
 # Non-essential bounds may add up to this part of the k-th score. Any part up to 1 is exact, but in
 # dense lists nearly every candidate would stay competitive at 1 and have to be probed.
 NON_ESSENTIAL_SHARE = 0.4
-# Two vectors with squared lengths below this have an inner product that fits a long.
-MAX_SQUARED_LENGTH = float(2**62)
-HITS = "query_id long, vec_id long, score long"
+HITS = "query_id long, vec_id long, size int, digits binary, score long"
 
 
 class Postings:
@@ -44,7 +46,9 @@ class Postings:
         terms = np.flatnonzero(weights)
         terms = terms[np.argsort(bounds[terms])]
         reach = np.cumsum(bounds[terms])
-        split = np.searchsorted(reach, threshold * NON_ESSENTIAL_SHARE, side="right")
+        # Python's integers can be too large to multiply by a float.
+        share = Fraction(NON_ESSENTIAL_SHARE) if isinstance(threshold, int) else NON_ESSENTIAL_SHARE
+        split = np.searchsorted(reach, threshold * share, side="right")
 
         essential = terms[split:]
         scores = weights[essential] @ self.lists[essential]
@@ -77,47 +81,103 @@ class Shard:
                 ids, scores = ids[contending], scores[contending]
             best = np.argsort(-scores, kind="stable")[:k]
             ids, scores = ids[best], scores[best]
-        return ids, scores.astype(np.int64)
+        return ids, scores
 
 
 def _exact_type(queries: np.ndarray, candidates: np.ndarray) -> type:
     """Return the fastest number type that holds every score, bound and their difference exactly."""
-    heaviest = np.abs(queries).sum(axis=1, dtype=float).max(initial=0)
-    largest = 2 * heaviest * np.abs(candidates).max(initial=0)
+    with np.errstate(over="ignore"):
+        heaviest = np.abs(queries, dtype=float).sum(axis=1).max(initial=1)
+        largest = 2 * heaviest * np.abs(candidates, dtype=float).max(initial=1)
     return np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else object
 
 
+def _as_type(vectors: np.ndarray, kind: type) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(vectors) if kind is object else vectors.astype(kind)
+
+
+def _by_magnitude(vectors: np.ndarray) -> list[np.ndarray]:
+    """Part ordinary rows from huge ones, so that only pairs with a huge one need slow integers."""
+    limit = math.sqrt(2**52 / max(vectors.shape[1], 1))
+    is_huge = np.abs(vectors, dtype=float).max(axis=1, initial=0) >= limit
+    return [~is_huge, is_huge] if is_huge.any() else [~is_huge]
+
+
+def _score_columns(scores: np.ndarray) -> dict[str, pa.Array]:
+    """Return ``(size, digits, score)``, which sort as the exact scores do.
+
+    A score that fits a long has size 0 and no digits. Any other is null: its digits are its bytes
+    in two's complement, and its size is their number, with the score's sign.
+    """
+    overflows = (scores < -(2**63)) | (scores >= 2**63)
+    sizes, digits = np.zeros(len(scores), np.int32), [None] * len(scores)
+    for row in np.flatnonzero(overflows):
+        size = scores[row].bit_length() // 8 + 1
+        sizes[row] = size if scores[row] > 0 else -size
+        digits[row] = scores[row].to_bytes(size, "big", signed=True)
+    return {
+        "size": pa.array(sizes),
+        "digits": pa.array(digits, pa.binary()),
+        "score": pa.array(np.where(overflows, 0, scores).astype(np.int64), mask=overflows),
+    }
+
+
+def _hits(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
+) -> pa.Table:
+    kind, found = _exact_type(queries, candidates), min(k, len(ids))
+    shard = Shard(ids, _as_type(candidates, kind))
+    best, scores = np.empty((len(queries), found), np.int64), np.empty((len(queries), found), kind)
+    for row, weights in enumerate(_as_type(queries, kind)):
+        best[row], scores[row] = shard.search(weights, k)
+    pairs = {"query_id": np.repeat(query_ids, found), "vec_id": best.ravel()}
+    return pa.table(pairs | _score_columns(scores.ravel()))
+
+
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
-    tile = tile.sort_by("id")
-    queries, candidates = sides(tile)
-    vectors, is_query = as_matrix(tile["embedding"]), np.asarray(tile["is_left"])
-    vectors = vectors.astype(_exact_type(vectors[is_query], vectors[~is_query]))
-    shard = Shard(np.asarray(candidates["id"]), vectors[~is_query])
-    found = min(k, len(candidates))
-    hits = np.array([shard.search(weights, k) for weights in vectors[is_query]], np.int64)
-    ids, scores = hits.reshape(len(queries), 2, found).swapaxes(0, 1)
-    query_ids = np.repeat(np.asarray(queries["id"]), found)
-    return pa.table({"query_id": query_ids, "vec_id": ids.ravel(), "score": scores.ravel()})
+    left, right = sides(tile.sort_by("id"))
+    query_ids, ids = np.asarray(left["id"]), np.asarray(right["id"])
+    queries, candidates = as_matrix(left["query"]), as_matrix(right["candidate"])
+    # Components that one side lacks add nothing to a score.
+    width = min(queries.shape[1], candidates.shape[1])
+    queries, candidates = queries[:, :width], candidates[:, :width]
+    return pa.concat_tables(
+        _hits(query_ids[asking], queries[asking], ids[offered], candidates[offered], k)
+        for asking, offered in product(_by_magnitude(queries), _by_magnitude(candidates))
+    )
+
+
+def _floor(x: Column) -> Column:
+    """Round down to a whole double. Spark's own floor stops at the ends of a long."""
+    return (
+        F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double"))
+        .when(F.abs(x) < math.inf, x)
+        .otherwise(F.raise_error("a scaled component does not fit a double"))
+    )
 
 
 def quantised(vectors: DataFrame, scale: float) -> DataFrame:
-    """Return ``(vec_id, embedding)`` with ``floor(scale * x)`` for each component x.
+    """Return ``(vec_id, embedding)`` with ``floor(scale * x)``, a double, for each component x.
 
-    Vectors that are null, or hold a null or non-finite component, are left out.
+    Vectors that are null, or hold a null or non-finite component, are left out. The job fails if
+    ``scale * x`` is beyond the range of a double.
     """
-    integers = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    integers = F.transform("embedding", lambda x: _floor(x.cast("double") * scale))
     usable = vectors.where(is_finite(F.col("embedding")))
     return usable.select("vec_id", integers.alias("embedding"))
 
 
 def _side(vectors: DataFrame, is_left: bool) -> DataFrame:
-    squares = F.aggregate("embedding", F.lit(0.0), lambda sum_, x: sum_ + x.cast("double") * x)
-    return one_per_id(vectors.where(squares < MAX_SQUARED_LENGTH), "embedding").selectExpr(
+    """Give each side a column of its own, since neither longs nor doubles hold all of the other."""
+    is_floating = vectors.select("embedding").dtypes[0][1] in ("array<float>", "array<double>")
+    kind, name = "double" if is_floating else "long", "query" if is_left else "candidate"
+    usable = vectors.where(is_finite(F.col("embedding").cast("array<double>")))
+    return one_per_id(usable, "embedding").selectExpr(
         "0 AS group",
         f"{is_left} AS is_left",
         "id",
         "1 AS weight",
-        "cast(embedding AS array<long>) AS embedding",
+        f"cast(embedding AS array<{kind}>) AS {name}",
     )
 
 
@@ -132,10 +192,11 @@ def top_k_search(
 ) -> DataFrame:
     """Return ``(query_id, rank, vec_id, score)``: each query's ``k`` best, or all if fewer.
 
-    Both frames hold ``vec_id`` and an ``embedding`` of integers; other columns are ignored. Ties go
-    to the smaller id. Missing components count as 0, so an empty vector scores 0. A row takes no
-    part if its id, vector or a component is null, or if the vector is so long (2 ** 31) that a
-    score might not fit. A repeated id counts once. An empty side gives no rows.
+    Both frames hold ``vec_id`` and an ``embedding`` of whole numbers; other columns are ignored.
+    Ties go to the smaller id. Missing components count as 0, so an empty vector scores 0. A pair
+    whose product does not fit a long has its exact rank and a null ``score``. A row takes no part
+    if its id or vector is null, or a component null or non-finite. A repeated id counts once. An
+    empty side gives no rows.
 
     Args:
         skip_own_id: never return the corpus row that has the query's id.
@@ -143,9 +204,11 @@ def top_k_search(
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    by_score = map(F.desc, ["size", "digits", "score"])
+    best_first = Window.partitionBy("query_id").orderBy(*by_score, "vec_id")
     with Scratch() as scratch:
-        rows = scratch.keep(_side(queries, True).union(_side(corpus, False)))
+        both = _side(queries, True).unionByName(_side(corpus, False), allowMissingColumns=True)
+        rows = scratch.keep(both)
         tiles = by_tile(tiled(rows, block_rows, shard_rows, scratch))
         hits = tiles.applyInArrow(lambda tile: _search_tile(tile, k + skip_own_id), HITS)
         if skip_own_id:

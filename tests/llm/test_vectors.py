@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from linkrank.llm.common.frames import bounded_sample
 from linkrank.llm.vectors import near_duplicates, search
@@ -24,7 +25,8 @@ def best_products(vectors, k):
     for query_id, query in sorted(vectors.items()):
         others = [(other, vector) for other, vector in vectors.items() if other != query_id]
         ranked = sorted((-sum(map(int.__mul__, query, vector)), other) for other, vector in others)
-        yield from ((query_id, n, other, -score) for n, (score, other) in enumerate(ranked[:k], 1))
+        for rank, (negated, other) in enumerate(ranked[:k], 1):
+            yield query_id, rank, other, -negated if -(2**63) <= -negated < 2**63 else None
 
 
 @pytest.mark.parametrize("spread", [1, 30, 10**5, 10**8])
@@ -39,6 +41,35 @@ def test_search_is_exact_with_ties_and_with_huge_values(spark, spread, monkeypat
     assert rows_of(found) == list(best_products(vectors, 5))
 
 
+def test_a_very_long_vector_is_searched_for_and_found(spark):
+    rows = [(1, [0.5, 0.25]), (2, [4e7, 0.0]), (3, [0.25, 0.5])]
+    corpus = quantised(vector_frame(spark, rows), 64)
+    expected = [(1, 1, 2, 81_920_000_000), (2, 1, 1, 81_920_000_000), (3, 1, 2, 40_960_000_000)]
+    assert rows_of(top_k_search(corpus, corpus, 1, skip_own_id=True)) == expected
+
+
+@pytest.mark.parametrize(
+    "kind, extremes", [("long", [2**63 - 1, -(2**63), 2**32]), ("double", [1e30, -1e300, 1e300])]
+)
+@pytest.mark.parametrize("k", [2, 30])
+def test_scores_beyond_a_long_are_null_but_ranked_exactly(spark, kind, extremes, k):
+    rows = list(enumerate([x, y] for x in [*extremes, -1, 0, 1] for y in (-1, 0, 1)))
+    corpus = frame(spark, rows, f"vec_id long, embedding array<{kind}>")
+    found = top_k_search(corpus, corpus, k, skip_own_id=True, shard_rows=7)
+    assert rows_of(found) == list(best_products({n: [*map(int, row)] for n, row in rows}, k))
+
+
+def test_a_threshold_beyond_a_double_still_prunes():
+    postings = search.Postings(np.arange(2), np.array([[10**400, 0], [10**400, 1]], object))
+    ids, scores = postings.above(np.array([1, 1], object), threshold=10**400)
+    assert ids.tolist() == [1] and scores.tolist() == [10**400 + 1]
+
+
+def test_a_component_that_cannot_be_scaled_is_refused(spark):
+    with pytest.raises(PySparkException, match="does not fit a double"):
+        quantised(vector_frame(spark, [(1, [1e308])]), 64).collect()
+
+
 def test_lists_of_weak_terms_are_read_for_contenders_only():
     postings = search.Postings(np.arange(3), np.array([[100, 1], [10, 2], [90, 3]], object))
     postings.lists[1, 1] = None
@@ -51,8 +82,8 @@ def test_search_on_odd_vectors(spark):
     rows += [*enumerate([*BROKEN, [1e30, 1.0]], 10), (None, [1.0, 1.0])]
     corpus = with_clashing_columns(quantised(vector_frame(spark, rows), 64))
     found = top_k_search(corpus, corpus, 20, skip_own_id=True, block_rows=1, shard_rows=1)
-    expected = best_products({1: [32, -1], 2: [0, 0], 3: [], 4: [-64, 64, 576]}, 20)
-    assert rows_of(found) == list(expected)
+    finite = {1: [32, -1], 2: [0, 0], 3: [], 4: [-64, 64, 576], 14: [64 * int(1e30), 64]}
+    assert rows_of(found) == list(best_products(finite, 20))
     assert top_k_search(corpus.limit(0), corpus, 3).isEmpty()
     assert top_k_search(corpus, corpus.limit(0), 3).isEmpty()
 
