@@ -6,6 +6,7 @@ a hot key are dealt into slices, and its one partner row is copied to each slice
 """
 
 import math
+import re
 from collections.abc import Hashable, Mapping
 from dataclasses import dataclass, field
 
@@ -63,12 +64,12 @@ class HotKeys:
         """Assign every row to one slice of its key.
 
         A retried task must choose the same way, so the choice ignores row order and also doubles,
-        whose last bits may depend on it. Mixing in the input partition separates even rows that
-        are copies of each other.
+        whose last bits may depend on it, and maps, which Spark cannot hash. Mixing in the input
+        partition separates even rows that are copies of each other.
         """
         if not self:
             return rows
-        exact_columns = [name for name, data_type in rows.dtypes if "double" not in data_type]
+        exact_columns = [name for name, kind in rows.dtypes if not re.search("double|map<", kind)]
         choice = F.hash(*exact_columns, F.spark_partition_id())
         return rows.withColumn(SLICE, F.pmod(choice, self.slice_count(key)))
 
