@@ -2,16 +2,21 @@
 
 A row per key would cost several times the text. So each block of documents first reduces its own
 keys and sends them packed, one row per hash bucket. A bucket's task combines the values of
-equal keys and answers each block in the order in which it asked, so no key travels twice. A key
-that is in every document reaches its bucket only once per block.
+equal keys and answers each block in the order in which it asked, so no key travels twice.
+
+A bucket serves one *cohort* of blocks. If there are several cohorts, its task puts the reduced keys
+to a further level of buckets, as a block would. So even a key that every document holds reaches no
+task more than ``COHORT_BLOCKS`` times, and a row carries many keys however large the corpus is.
 """
 
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linkrank.functions.totals import or_zero, total
@@ -19,8 +24,13 @@ from linkrank.llm.common.arrays import bounds_of, mix, starts_run
 from linkrank.llm.common.frames import part_count
 from linkrank.llm.common.packed import flat_hashes, flat_varints, hash_column, varint_column
 from linkrank.llm.common.words import ROW_BYTES
+from linkrank.operators.layout import MAX_TASKS
 
 BLOCKS_PER_BUCKET = 2
+COHORT_BLOCKS = 4096
+
+# Turns a bucket's rows, the bounds of their keys and the totals for each key into the answers.
+Reply = Callable[[pa.Table, np.ndarray, Mapping[str, np.ndarray]], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -61,32 +71,91 @@ class KeyGroups:
         return spread
 
 
+def _in_turn(rows: DataFrame, number: Column, count: int) -> GroupedData:
+    """Group rows by a number below ``count``, with a task for each while tasks last."""
+    tasks = min(count, MAX_TASKS)
+    numbered = rows.withColumns({"task": (number % tasks).cast("int"), "number": number})
+    return numbered.repartitionById(tasks, "task").groupBy("task", "number")
+
+
+def packed_schema(*columns: str) -> str:
+    """Return the schema of rows between blocks and buckets that carry the named columns."""
+    return "block long, bucket long" + "".join(f", {name} binary" for name in columns)
+
+
+def question_schema(*columns: str) -> str:
+    """Return the schema of ``Tally.questions`` for the named columns of values."""
+    return packed_schema("keys", *columns)
+
+
+def _all_totals(rows: pa.Table, bounds: np.ndarray, totals: Mapping[str, np.ndarray]) -> pa.Table:
+    packed = {name: varint_column(values, bounds) for name, values in totals.items()}
+    return pa.table({"block": rows["block"], "bucket": rows["bucket"], **packed})
+
+
 @dataclass(frozen=True)
 class Buckets:
     """The buckets' side of the exchange.
 
     Attributes:
+        count: among how many buckets a block deals its keys.
         key_bytes: how much of a key is sent. Keys must be well-mixed hashes for this to be under 8.
             The whole key chooses the bucket, so a part need only tell apart the keys of one bucket.
+        lanes: how many buckets of the levels below share this level, each with keys of its own.
     """
 
+    block_count: int
     count: int
     key_bytes: int
+    lanes: int = 1
+
+    def by_block(self, rows: DataFrame) -> GroupedData:
+        """Group texts or answers by their ``block``, ready to be cogrouped."""
+        return _in_turn(rows, F.col("block"), self.block_count)
 
     def answer(self, questions: DataFrame, **combiners: np.ufunc) -> DataFrame:
         """Return ``(block, bucket)`` and the named columns, combined over all blocks key by key."""
+        return self.respond(questions, combiners, _all_totals, packed_schema(*combiners))
+
+    def respond(
+        self, questions: DataFrame, combiners: Mapping[str, np.ufunc], reply: Reply, schema: str
+    ) -> DataFrame:
+        """Combine the named columns over all blocks key by key, and let ``reply`` answer."""
+        cohorts = math.ceil(self.block_count / COHORT_BLOCKS)
+        lanes = self.lanes * self.count
+        above = Buckets(cohorts, min(cohorts, COHORT_BLOCKS), self.key_bytes, lanes)
 
-        def combine(bucket: pa.Table) -> pa.Table:
-            groups = KeyGroups.of(flat_hashes(bucket["keys"], self.key_bytes))
-            bounds = bounds_of(np.asarray(pc.binary_length(bucket["keys"])) // self.key_bytes)
-            answers = bucket.select(["block", "bucket"])
-            for name, combiner in combiners.items():
-                values = groups.spread(groups.reduce(combiner, flat_varints(bucket[name])))
-                answers = answers.append_column(name, varint_column(values, bounds))
-            return answers
+        def replied(rows: pa.Table, totals: Mapping[str, np.ndarray]) -> pa.Table:
+            sizes = np.asarray(pc.binary_length(rows["keys"])) // self.key_bytes
+            return reply(rows, bounds_of(sizes), totals)
 
-        schema = questions.select("block", "bucket", *combiners).schema
-        return questions.groupBy("bucket").applyInArrow(combine, schema)
+        def reduced(rows: pa.Table, groups: KeyGroups) -> dict[str, np.ndarray]:
+            return {n: groups.reduce(by, flat_varints(rows[n])) for n, by in combiners.items()}
+
+        def settle(rows: pa.Table) -> pa.Table:
+            groups = KeyGroups.of(flat_hashes(rows["keys"], self.key_bytes))
+            return replied(rows, {n: groups.spread(v) for n, v in reduced(rows, groups).items()})
+
+        def pass_up(rows: pa.Table) -> pa.Table:
+            tally = Tally(flat_hashes(rows["keys"], self.key_bytes), above)
+            block, lane = (rows[name][0].as_py() for name in ("block", "bucket"))
+            asked = tally.questions(block % cohorts, **reduced(rows, tally.groups))
+            return asked.set_column(1, "bucket", pc.add(asked["bucket"], lane * above.count))
+
+        def pass_down(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            tally = Tally(flat_hashes(rows["keys"], self.key_bytes), above)
+            return replied(rows, {name: tally.read(answers, name) for name in combiners})
+
+        def by_bucket(rows: DataFrame, lane: str) -> GroupedData:
+            number = F.expr(f"({lane}) * {cohorts} + block % {cohorts}")
+            return _in_turn(rows, number, lanes * cohorts)
+
+        buckets = by_bucket(questions, "bucket")
+        if cohorts == 1:
+            return buckets.applyInArrow(settle, schema)
+        relayed = buckets.applyInArrow(pass_up, question_schema(*combiners))
+        answers = by_bucket(above.answer(relayed, **combiners), f"bucket DIV {above.count}")
+        return buckets.cogroup(answers).applyInArrow(pass_down, schema)
 
 
 def in_blocks(
@@ -97,16 +166,42 @@ def in_blocks(
     A hash of the id chooses the ``block``, so a task that is run again sees the same documents.
     Spark shuffles the texts once, however many steps of one query read the blocks.
     """
+    spark = texts.sparkSession
     size = texts.agg(total(or_zero(F.octet_length("text")) + ROW_BYTES)).first()[0]
-    block_count = part_count(texts.sparkSession, size, block_bytes)
-    bucket_count = part_count(texts.sparkSession, block_count, BLOCKS_PER_BUCKET)
+    block_count = part_count(spark, size, block_bytes)
+    cohorts = math.ceil(block_count / COHORT_BLOCKS)
+    buckets = Buckets(
+        block_count,
+        count=part_count(spark, block_count, cohorts * BLOCKS_PER_BUCKET),
+        # The keys of all cohorts meet further up, where the part that was sent must part them.
+        key_bytes=min(key_bytes + math.ceil(math.log(cohorts, 256)), 8),
+    )
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), block_count))
-    return blocks.groupBy("block"), Buckets(bucket_count, key_bytes)
+    return buckets.by_block(blocks), buckets
 
 
-def question_schema(*columns: str) -> str:
-    """Return the schema of ``Tally.questions`` for the named columns of values."""
-    return "block long, bucket long, keys binary" + "".join(f", {name} binary" for name in columns)
+class Parcels:
+    """A block's keys, dealt into a row per bucket. Within a row they keep their order.
+
+    Attributes:
+        order: the places of the keys, row after row.
+        bounds: where each row lies in ``order``.
+    """
+
+    def __init__(self, keys: np.ndarray, buckets: Buckets) -> None:
+        # Every level has another number of blocks, and so deals its keys anew.
+        chosen = mix(keys + np.uint64(buckets.block_count)) % np.uint64(buckets.count)
+        self.order = np.argsort(chosen.astype(np.min_scalar_type(buckets.count)), kind="stable")
+        sizes = np.bincount(chosen.view(np.int64))
+        self._buckets = np.flatnonzero(sizes)
+        self.bounds = bounds_of(sizes[self._buckets])
+        self._keys, self._key_bytes = keys, buckets.key_bytes
+
+    def rows(self, block: int, **columns: pa.Array) -> pa.Table:
+        """Return the rows of ``question_schema`` for columns that are packed already."""
+        keys = hash_column(self._keys[self.order], self.bounds, self._key_bytes)
+        sender = np.full(len(self._buckets), block)
+        return pa.table({"block": sender, "bucket": self._buckets, "keys": keys, **columns})
 
 
 class Tally:
@@ -114,26 +209,17 @@ class Tally:
 
     def __init__(self, keys: np.ndarray, buckets: Buckets) -> None:
         self.groups = KeyGroups.of(keys)
-        chosen = mix(self.groups.distinct) % np.uint64(buckets.count)
-        self._sent = np.argsort(chosen.astype(np.min_scalar_type(buckets.count)), kind="stable")
-        self._buckets = chosen[self._sent].view(np.int64)
-        self._key_bytes = buckets.key_bytes
+        self._parcels = Parcels(self.groups.distinct, buckets)
 
     def questions(self, block: int, **columns: np.ndarray) -> pa.Table:
         """Return a row per bucket that carries the columns, each with a value per distinct key."""
-        starts = np.flatnonzero(starts_run(self._buckets))
-        bounds = np.append(starts, len(self._buckets))
-        return pa.table(
-            {
-                "block": np.full(len(starts), block),
-                "bucket": self._buckets[starts],
-                "keys": hash_column(self.groups.distinct[self._sent], bounds, self._key_bytes),
-                **{name: varint_column(one[self._sent], bounds) for name, one in columns.items()},
-            }
-        )
+        sent = self._parcels
+        packed = {name: varint_column(v[sent.order], sent.bounds) for name, v in columns.items()}
+        return sent.rows(block, **packed)
 
     def read(self, answers: pa.Table, column: str) -> np.ndarray:
         """Return the answer for each of the keys that the tally was built from."""
-        values = np.empty(len(self._sent), np.int64)
-        values[self._sent] = flat_varints(answers.select(["bucket", column]).sort_by("bucket")[1])
+        values = np.empty(len(self.groups.distinct), np.int64)
+        in_order = answers.select(["bucket", column]).sort_by("bucket")
+        values[self._parcels.order] = flat_varints(in_order[column])
         return self.groups.spread(values)

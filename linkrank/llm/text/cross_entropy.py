@@ -186,9 +186,9 @@ def cross_entropy_difference(
 
     words = blocks.applyInArrow(count_words, question_schema(*ADDED_UP, "first_block"))
     word_totals = buckets.answer(words, **ADDED_UP, first_block=np.minimum)
-    with_words = blocks.cogroup(word_totals.groupBy("block"))
+    with_words = blocks.cogroup(buckets.by_block(word_totals))
     n_grams = with_words.applyInArrow(count_n_grams, question_schema(*ADDED_UP))
     n_gram_totals = buckets.answer(n_grams, **ADDED_UP).selectExpr("*", "false AS of_words")
     both = n_gram_totals.union(word_totals.drop("first_block").selectExpr("*", "true"))
-    losses = blocks.cogroup(both.groupBy("block")).applyInArrow(score, SCORES)
+    losses = blocks.cogroup(buckets.by_block(both)).applyInArrow(score, SCORES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -179,11 +179,11 @@ def remove_repeats(
 
     anchors = blocks.applyInArrow(lambda rows: _Block(rows, search).anchor_questions(), QUESTIONS)
     holders = buckets.answer(anchors, values=np.add)
-    extensions = blocks.cogroup(holders.groupBy("block")).applyInArrow(
+    extensions = blocks.cogroup(buckets.by_block(holders)).applyInArrow(
         lambda rows, answers: _Block(rows, search).extension_questions(answers), QUESTIONS
     )
     firsts = buckets.answer(extensions, values=np.minimum)
     both = holders.selectExpr("*", "true AS on_anchors").union(firsts.selectExpr("*", "false"))
-    return blocks.cogroup(both.groupBy("block")).applyInArrow(
+    return blocks.cogroup(buckets.by_block(both)).applyInArrow(
         lambda rows, answers: _cleaned(_Block(rows, search), answers), RESULT
     )
