@@ -1,13 +1,15 @@
 """Small steps on frames of documents, each with a bound on what it moves."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.chance import uniform_draw
 
 BROADCAST_ROWS = 500_000
+HEAT_ROWS = 50_000
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
 
@@ -53,3 +55,19 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
 def part_count(spark: SparkSession, amount: int, per_part: int) -> int:
     """Return how many parts keep each near ``per_part`` at most, and leave no core idle."""
     return max(math.ceil(amount / per_part), spark.sparkContext.defaultParallelism)
+
+
+def first_per_group(rows: DataFrame, group: str, order: Sequence[Column], k: int) -> DataFrame:
+    """Return each group's first ``k`` rows with their ``rank``; the rows are counted first.
+
+    Rows compete in heats of bounded size, and only the winners go on to the next round. So no task
+    gets a whole group, also where ``k`` is too large for Spark to apply it before the shuffle.
+    """
+    contenders = rows.count()
+    while True:
+        heats = max(math.ceil(contenders / max(HEAT_ROWS, 4 * k)), 1)
+        heat = Window.partitionBy(group, F.pmod(F.xxhash64("*"), heats)).orderBy(*order)
+        ranked = rows.withColumn("rank", F.row_number().over(heat)).where(F.col("rank") <= k)
+        if heats == 1:
+            return ranked
+        rows, contenders = ranked.drop("rank"), heats * k

@@ -10,9 +10,11 @@ from linkrank.llm.recipe import corpus_table
 from linkrank.llm.text.cross_entropy import cross_entropy_difference
 from linkrank.llm.text.mixing import word_count
 from linkrank.llm.text.near_duplicates import near_duplicates
+from linkrank.llm.text.phrases import collocations, top_collocations
 from linkrank.llm.text.repeats import remove_repeats
 from linkrank.llm.text.secrets import BASE_RULES, scan_secrets
 from linkrank.llm.text.signatures import MinHashSettings
+from linkrank.llm.urls.rules import judge_urls, listed_rules
 from linkrank.llm.vectors.near_duplicates import near_duplicate_vectors
 from linkrank.llm.vectors.search import quantised, top_k_search
 from linkrank.session import fresh_folder
@@ -100,3 +102,24 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how unlike it is to the documents labelled as good and not toxic."""
     docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     return cross_entropy_difference(docs, labels.where("quality = 1 AND toxic = 0"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its host and path, the longest rule that fits them, and whether it is allowed."""
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, listed_rules(spark, recipe.URL_RULES)).drop("url")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2000 phrases of two or three words whose parts hold together best."""
+    found = collocations(corpus_table(spark, data_dir, "documents"))
+    return top_collocations(found, 2000).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "word_total AS n",
+        "score",
+    )

@@ -83,3 +83,60 @@ SELECT page_id, payload_bytes, payload_digest,
        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM referred
 """
+
+URL_VERDICTS = f"""
+WITH
+rules(rule_host, rule_path, verdict) AS (VALUES
+    ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+    ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+),
+parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1) AS text,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+),
+located AS (SELECT page_id, {_LOWERED} AS host, path FROM parts)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM located
+LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+PHRASE_COLLOCATIONS = rf"""
+WITH
+pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+),
+split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang),
+runs AS (
+    SELECT lang, unnest(list_transform(
+        range(1, len(words) - size + 2), lambda i: words[i:i + size - 1]
+    )) AS words
+    FROM split, range(1, 4) sizes(size)
+),
+counts AS (SELECT lang, words, count(*) AS f FROM runs GROUP BY ALL HAVING f >= 10),
+cuts AS (SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k FROM counts),
+scored AS (
+    SELECT cuts.lang, cuts.words, a, x.f AS l, y.f AS r,
+           (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts
+    JOIN counts x ON x.lang = cuts.lang AND x.words = cuts.words[:k]
+    JOIN counts y ON y.lang = cuts.lang AND y.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1
+),
+inside AS (
+    SELECT lang, unnest([words[1:2], words[2:3]]) AS words, f FROM counts WHERE len(words) = 3
+),
+kept AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM scored s
+    WHERE NOT EXISTS (
+        FROM inside i WHERE i.lang = s.lang AND i.words = s.words AND 100 * i.f >= 50 * s.a
+    )
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM kept JOIN totals USING (lang) QUALIFY rank <= 2000
+"""

@@ -24,6 +24,8 @@ MIXTURE_TARGETS = {
 }
 SAMPLED_SHARE = 0.5
 
+URL_RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0

@@ -20,6 +20,8 @@ STATEMENTS = {
     queries.repeated_passages: queries_sql.REPEATED_PASSAGES,
     queries.top_inner_products: queries_sql.TOP_INNER_PRODUCTS,
     queries.archived_pages: queries_sql.ARCHIVED_PAGES,
+    queries.url_verdicts: queries_sql.URL_VERDICTS,
+    queries.phrase_collocations: queries_sql.PHRASE_COLLOCATIONS,
 }
 PER_DOCUMENT = (
     queries.mixture_sample,
