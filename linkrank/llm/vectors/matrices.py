@@ -1,11 +1,13 @@
 """Embeddings as checked columns, and as the matrices that tasks compute with."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.common.arrays import flat_values, list_bounds
+from linkrank.llm.common.arrays import flat_values, list_bounds, ranges
 
 
 def is_finite(vector: Column) -> Column:
@@ -36,3 +38,42 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale non-zero rows to length 1 in double precision, however large or small they are."""
     scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True, initial=0).astype(float)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+class Directions(NamedTuple):
+    """Non-zero vectors of any lengths, each scaled to length 1, without padding all to the longest.
+
+    Attributes:
+        heads: the first components, as rows of one width.
+        tails: the further components of the rows that have any, by row.
+    """
+
+    heads: np.ndarray
+    tails: dict[int, np.ndarray]
+
+    @classmethod
+    def of(cls, vectors: pa.Array | pa.ChunkedArray, width: int) -> "Directions":
+        """Scale a column of vectors and cut them after ``width`` components."""
+        values, bounds = flat_values(vectors), list_bounds(vectors)
+        lengths = np.diff(bounds)
+        heads, tails, fits = np.zeros((len(lengths), width)), {}, lengths <= width
+        filled = np.arange(width) < (lengths * fits)[:, None]
+        heads[filled] = values[ranges(bounds[:-1][fits], lengths[fits])]
+        heads[fits] = unit_rows(heads[fits])
+        for row in np.flatnonzero(~fits).tolist():
+            [whole] = unit_rows(values[None, bounds[row] : bounds[row + 1]])
+            heads[row], tails[row] = np.split(whole, [width])
+        return cls(heads, tails)
+
+    def take(self, rows: np.ndarray) -> "Directions":
+        """Return the chosen rows."""
+        chosen = enumerate(rows.tolist())
+        return Directions(self.heads[rows], {n: self.tails[r] for n, r in chosen if r in self.tails})
+
+    def cosines(self, others: "Directions") -> np.ndarray:
+        """Return the cosines of the whole vectors, with a row for each of these."""
+        cosines = self.heads @ others.heads.T
+        for row, tail in self.tails.items():
+            for column, other in others.tails.items():
+                cosines[row, column] += tail[: len(other)] @ other[: len(tail)]
+        return cosines

@@ -5,12 +5,17 @@ give its distance to every member's code. A member stays a candidate unless that
 member's own coding error, is beyond the threshold, so only the choice of lists can lose a link.
 Candidates are reranked by their exact cosine.
 
+How far the probes reach is calibrated on a sample, and then audited: further rows are compared with
+all rows, and the reach is widened until it serves the wanted share of their true links.
+
 Of two lists, only the lower one's vectors probe the other, so each pair is met at most once. Tiles
 can then return link counts and a spanning forest instead of the pairs.
 """
 
+import logging
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +26,25 @@ from linkrank.functions.totals import or_zero, total
 from linkrank.llm.common.arrays import bounds_of, list_column
 from linkrank.llm.common.frames import bounded_sample
 from linkrank.llm.common.tiles import by_tile, sides, tiled
-from linkrank.llm.vectors.matrices import as_matrix, is_finite, one_per_id, unit_rows
-from linkrank.llm.vectors.quantiser import ROWS_AT_ONCE, IndexSettings, Quantiser, fit_quantiser
+from linkrank.llm.vectors.matrices import Directions, is_finite, one_per_id, unit_rows
+from linkrank.llm.vectors.quantiser import (
+    ROWS_AT_ONCE,
+    IndexSettings,
+    Quantiser,
+    fit_quantiser,
+    link_radius,
+)
 from linkrank.operators.islands import weakly_connected
 from linkrank.operators.lineage import Scratch, materialize
 from linkrank.operators.skew import lookup
 
+logger = logging.getLogger(__name__)
+
 DEFAULTS = IndexSettings()
+# The index is as wide as this share of the vectors needs. It sees the first components of the rest,
+# which can only make them seem nearer, and the rerank uses all.
+FITTING_SHARE = 0.99
+REACH_STEPS = 256
 TILE_SIDE_ROWS = 1024
 # More than the rounding of single-precision distance tables can amount to.
 ROUNDING_ALLOWANCE = 5e-3
@@ -41,28 +58,66 @@ def _comparable(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("label").isNotNull() & has_direction)
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.Table.from_batches([batch]).to_batches(ROWS_AT_ONCE)
+
+
+def _usual_width(vectors: DataFrame) -> int:
+    return vectors.agg(F.approx_percentile(F.size("embedding"), FITTING_SHARE)).first()[0] or 1
+
+
+def _audited(
+    quantiser: Quantiser, auditors: pa.Table, rows: DataFrame, min_cosine: float, recall: float
+) -> Quantiser:
+    """Find all true links of the auditors, and widen the reach until it serves enough of them."""
+    own, step = Directions.of(auditors["embedding"], quantiser.width), link_radius(min_cosine) / REACH_STEPS
+    own_ids, own_labels = (np.asarray(auditors[name])[:, None] for name in ("id", "label"))
+
+    def links_by_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _in_parts(batches):
+            others = Directions.of(part["embedding"], quantiser.width)
+            linked = own.cosines(others) >= min_cosine
+            linked &= (own_labels == np.asarray(part["label"])) & (own_ids != np.asarray(part["id"]))
+            near, far = linked.any(axis=1), linked.any(axis=0)
+            needed = quantiser.needed_reaches(own.heads[near], others.heads[far])
+            found = np.unique(np.ceil(needed[linked[np.ix_(near, far)]] / step), return_counts=True)
+            yield pa.record_batch({"reach": found[0] * step, "links": found[1]})
+
+    tallied = rows.mapInArrow(links_by_reach, "reach double, links long").groupBy("reach").sum("links")
+    if not (found := tallied.collect()):
+        return quantiser
+    reaches, links = np.array(found).T
+    reach = max(quantiser.reach, np.quantile(reaches, recall, weights=links, method="inverted_cdf"))
+    logger.info("the probes reach %d of %d audited links", links[reaches <= reach].sum(), links.sum())
+    return replace(quantiser, reach=float(reach))
+
+
 def _fit(originals: DataFrame, min_cosine: float, settings: IndexSettings) -> Quantiser:
     """Fit an index with as many lists as the largest label will have vectors in each."""
-    labels = originals.groupBy("label").agg(F.expr("count(*) n"), F.expr("max(size(embedding)) d"))
-    largest, longest = labels.agg(or_zero(F.max("n")), or_zero(F.max("d"))).first()
-    width = math.ceil(max(longest, 1) / settings.subspaces) * settings.subspaces
-    drawn = bounded_sample(originals.select("id", "embedding"), "id", settings.sample_rows)
-    sample = as_matrix(drawn.toArrow()["embedding"], width) if largest else np.ones((1, width))
-    return fit_quantiser(unit_rows(sample), math.isqrt(largest), min_cosine, settings)
+    largest = originals.groupBy("label").count().agg(or_zero(F.max("count"))).first()[0]
+    width = math.ceil(_usual_width(originals) / settings.subspaces) * settings.subspaces
+    if not largest:
+        return fit_quantiser(unit_rows(np.ones((1, width))), 1, min_cosine, settings)
+    rows = originals.select("id", F.xxhash64("label").alias("label"), "embedding")
+    fitting = rows.where(F.size("embedding") <= width)
+    drawn = bounded_sample(fitting, "id", settings.sample_rows + settings.audit_rows).toArrow()
+    sample = Directions.of(drawn["embedding"][: settings.sample_rows], width).heads
+    quantiser = fit_quantiser(sample, math.isqrt(largest), min_cosine, settings)
+    return _audited(quantiser, drawn[-settings.audit_rows :], rows, min_cosine, settings.recall)
 
 
 def _indexed(originals: DataFrame, quantiser: Quantiser) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in pa.Table.from_batches([batch]).to_batches(ROWS_AT_ONCE):
-                units = unit_rows(as_matrix(rows["embedding"], quantiser.width))
-                homes = quantiser.homes(units)
-                codes, errors = quantiser.encode(units, homes)
-                probed = quantiser.border_distances(units, homes) <= quantiser.reach
-                probed &= np.arange(probed.shape[1]) >= homes[:, None]
-                probes = list_column(probed.nonzero()[1], bounds_of(probed.sum(axis=1)))
-                columns = [rows["id"], homes, [row.tobytes() for row in codes], errors, probes]
-                yield pa.record_batch(columns, ["id", "home", "codes", "error", "probes"])
+        for rows in _in_parts(batches):
+            units = Directions.of(rows["embedding"], quantiser.width).heads
+            homes = quantiser.homes(units)
+            codes, errors = quantiser.encode(units, homes)
+            probed = quantiser.border_distances(units, homes) <= quantiser.reach
+            probed &= np.arange(probed.shape[1]) >= homes[:, None]
+            probes = list_column(probed.nonzero()[1], bounds_of(probed.sum(axis=1)))
+            columns = [rows["id"], homes, [row.tobytes() for row in codes], errors, probes]
+            yield pa.record_batch(columns, ["id", "home", "codes", "error", "probes"])
 
     return originals.join(originals.select("id", "embedding").mapInArrow(index, INDEXED), "id")
 
@@ -83,17 +138,18 @@ def _tile_links(tile: pa.Table, quantiser: Quantiser, min_cosine: float) -> pa.T
     members, probers = sides(tile)
     home = tile["group"][0]["list"].as_py()
     member_units, prober_units = (
-        unit_rows(as_matrix(side["embedding"], quantiser.width)) for side in (members, probers)
+        Directions.of(side["embedding"], quantiser.width) for side in (members, probers)
     )
     codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8)
     codes = codes.reshape(len(members), len(quantiser.codebooks))
-    limits = math.sqrt(2 - 2 * min_cosine) + np.asarray(members["error"]) + ROUNDING_ALLOWANCE
-    linked = quantiser.coded_distances(prober_units, home, codes) <= limits[:, None]
+    limits = link_radius(min_cosine) + np.asarray(members["error"]) + ROUNDING_ALLOWANCE
+    linked = quantiser.coded_distances(prober_units.heads, home, codes) <= limits[:, None]
     member_ids, prober_ids = np.asarray(members["id"]), np.asarray(probers["id"])
     linked &= (np.asarray(probers["home"]) != home) | (prober_ids < member_ids[:, None])
 
     rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-    linked[np.ix_(rows, columns)] &= member_units[rows] @ prober_units[columns].T >= min_cosine
+    cosines = member_units.take(rows).cosines(prober_units.take(columns))
+    linked[np.ix_(rows, columns)] &= cosines >= min_cosine
 
     rows, columns = linked.nonzero()
     columns += len(members)
@@ -132,10 +188,11 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Link vectors that share a ``label`` and have a cosine of ``min_cosine`` or more.
 
-    No link is below the threshold; ``link_recall`` measures how many were missed. A null label, and
-    a vector that is null, empty, zero or holds a null or non-finite component, links with nothing.
-    Missing components count as 0. Rows without a ``vec_id`` are left out and a repeated id counts
-    once. Other columns are ignored, and no rows give no rows.
+    No link is below the threshold, and with ``IndexSettings(recall=1)`` none is missed. A null label,
+    and a vector that is null, empty, zero or holds a null or non-finite component, links with
+    nothing. Missing components count as 0, and an overlong vector is compared whole without widening
+    the others. Rows without a ``vec_id`` are left out and a repeated id counts once. Other columns
+    are ignored, and no rows give no rows.
 
     Returns:
         Per vector ``(vec_id, n_links, component_id, kept)``: its number of direct links, the least
@@ -179,14 +236,14 @@ def link_recall(
     """Measure the share of true links found, by comparing a sample with every row of its label."""
 
     def true_links(tile: pa.Table) -> pa.Table:
-        units, is_left = unit_rows(as_matrix(tile["embedding"])), np.asarray(tile["is_left"])
-        ids = np.asarray(tile["id"])
-        is_near = units[is_left] @ units[~is_left].T >= min_cosine
-        return pa.table({"links": [(is_near & (ids[is_left, None] != ids[~is_left])).sum()]})
+        left, right = sides(tile)
+        ones, others = (Directions.of(side["embedding"], width) for side in (left, right))
+        are_two = np.asarray(left["id"])[:, None] != np.asarray(right["id"])
+        return pa.table({"links": [(are_two & (ones.cosines(others) >= min_cosine)).sum()]})
 
     with Scratch() as scratch:
         rows = scratch.keep(_comparable(one_per_id(vectors, "embedding", "label")))
-        sample = scratch.keep(bounded_sample(rows, "id", sample_rows))
+        sample, width = scratch.keep(bounded_sample(rows, "id", sample_rows)), _usual_width(rows)
         both = sample.selectExpr("*", "true AS is_left").union(rows.selectExpr("*", "false"))
         both = both.selectExpr("label AS group", "is_left", "id", "1 AS weight", "embedding")
         tiles = by_tile(tiled(both, TILE_SIDE_ROWS, TILE_SIDE_ROWS, scratch))

@@ -1,5 +1,6 @@
 """An inverted-list index with product-quantised residuals (Jégou, Douze and Schmid, 2011)."""
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -10,6 +11,8 @@ KMEANS_STEPS = 8
 ROWS_AT_ONCE = 1024
 CALIBRATION_ROWS = 2048
 MAX_HELD_OUT_SHARE = 0.25
+# More than rounding can add to the distance of a border.
+REACH_ALLOWANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -20,7 +23,9 @@ class IndexSettings:
         sample_rows: at most so many vectors are collected to fit the index, which then takes all.
         rows_per_centroid: the least sample rows per list, which bounds the number of lists.
         subspaces, codewords: a residual is stored as one of ``codewords`` for each subspace.
-        recall: the share of links that the probes must reach, also for rows outside the fit.
+        recall: the share of links that the probes must reach, also for rows outside the fit. At 1
+            every list that could hold a link is probed, so none is missed.
+        audit_rows: so many further vectors are compared with all rows, to measure the recall.
     """
 
     sample_rows: int = 16_384
@@ -28,10 +33,11 @@ class IndexSettings:
     subspaces: int = 16
     codewords: int = 32
     recall: float = 0.99
+    audit_rows: int = 1024
 
     def __post_init__(self) -> None:
         sizes = (self.sample_rows, self.rows_per_centroid, self.subspaces, self.codewords)
-        if min(sizes) < 1 or self.codewords > 256 or not 0 < self.recall <= 1:
+        if min(*sizes, self.audit_rows) < 1 or self.codewords > 256 or not 0 < self.recall <= 1:
             raise ValueError(f"needs positive sizes, up to 256 codewords, recall up to 1: {self}")
 
 
@@ -100,6 +106,13 @@ class Quantiser:
         gaps = np.sqrt(_squared_distances(self.centroids[homes], self.centroids))
         return farther / np.maximum(2 * gaps, 1e-6)
 
+    def needed_reaches(self, units: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Return for each pair the least reach at which the one in the lower list finds the other."""
+        homes, other_homes = self.homes(units), self.homes(others)
+        onward = self.border_distances(units, homes)[:, other_homes]
+        back = self.border_distances(others, other_homes)[:, homes].T
+        return np.where(homes[:, None] <= other_homes, onward, back)
+
     def coded_distances(self, units: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """Return the distances from a list's coded members (rows) to exact vectors (columns).
 
@@ -114,8 +127,18 @@ class Quantiser:
         return np.sqrt(squares)
 
 
+def link_radius(min_cosine: float) -> float:
+    """Return how far apart linked unit vectors can be. No border between them is farther away."""
+    return math.sqrt(2 - 2 * min_cosine) + REACH_ALLOWANCE
+
+
 def _sufficient_reach(
-    index: Quantiser, sample: np.ndarray, rows: np.ndarray, min_cosine: float, recall: float
+    index: Quantiser,
+    sample: np.ndarray,
+    rows: np.ndarray,
+    offsets: np.ndarray,
+    min_cosine: float,
+    recall: float,
 ) -> float:
     """Find the reach that serves these rows' real links, and made-up ones at the threshold."""
     homes = index.homes(sample)
@@ -123,11 +146,12 @@ def _sufficient_reach(
     units = sample[tried]
     borders = index.border_distances(units, homes[tried])
 
-    aside = np.random.default_rng(1).normal(size=units.shape) * sample.any(axis=0)
-    aside -= units * (aside * units).sum(axis=1, keepdims=True)
-    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-    made_up = index.homes(unit_rows(min_cosine * units + np.sqrt(1 - min_cosine**2) * aside))
-    reach = np.quantile(borders[np.arange(len(units)), made_up], recall)
+    reach = 0.0
+    for aside in offsets:
+        aside = aside - units * (aside * units).sum(axis=1, keepdims=True)
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        made_up = index.homes(unit_rows(min_cosine * units + np.sqrt(1 - min_cosine**2) * aside))
+        reach = max(reach, np.quantile(borders[np.arange(len(units)), made_up], recall))
 
     lists = len(index.centroids)
     parts = np.array_split(units, len(units) * len(sample) // 2**21 + 1)
@@ -137,7 +161,7 @@ def _sufficient_reach(
     if (links > 0).any():
         real = np.quantile(borders, recall, weights=links.clip(min=0), method="inverted_cdf")
         reach = max(reach, real)
-    return float(reach) + 1e-6
+    return float(reach) + REACH_ALLOWANCE
 
 
 def fit_quantiser(
@@ -148,6 +172,9 @@ def fit_quantiser(
     A row pulls its centroid towards itself, so it lies deeper inside its list than the rows outside
     the sample will, the more so the wider the vectors are. Some rows are therefore held out from
     the centroids to stand for those, and the reach must serve both kinds.
+
+    Made-up neighbours lie off in random directions, and along differences of held-out rows. Real
+    embeddings vary in few directions; their neighbours lie along those, and so do the lists.
     """
     random = np.random.default_rng(0)
     list_count = max(min(list_count, len(sample) // settings.rows_per_centroid), 1)
@@ -157,8 +184,12 @@ def fit_quantiser(
     residuals = _subvectors(sample - centroids[_nearest(sample, centroids)], settings.subspaces)
     codebooks = np.array([_k_means(part, settings.codewords, random) for part in residuals])
     index = Quantiser(centroids, codebooks, reach=0.0)
+    if settings.recall == 1:
+        return replace(index, reach=link_radius(min_cosine))
+    ones, others = sample[random.choice(held_out if len(held_out) else fitted, (2, CALIBRATION_ROWS))]
+    offsets = np.array([random.normal(size=ones.shape) * sample.any(axis=0), ones - others])
     reach = max(
-        _sufficient_reach(index, sample, rows, min_cosine, settings.recall)
+        _sufficient_reach(index, sample, rows, offsets, min_cosine, settings.recall)
         for rows in (held_out, fitted)
         if len(rows)
     )
