@@ -1,17 +1,18 @@
 """Exact top-k search by integer inner product, with MaxScore (Turtle and Flood, 1995).
 
 A vector's dimensions are its terms. A term's posting list holds each candidate's value in it, and
-the list's extremes bound what the term can add to a score. Once a query has k results, its weakest
-terms together cannot lift a candidate above the k-th: they are *non-essential*. Only the essential
-lists are traversed. The others are probed, strongest first, for the candidates that could still
-win.
+the extremes of a short range of the list bound what the term can add to a score there. From its
+first k candidates on, a query has a threshold, which rises as better ones enter. Its weakest terms
+together cannot lift a candidate above that: they are *non-essential*. Only the essential lists are
+traversed. The others are probed, strongest first, for the candidates that could still win.
 
 The corpus is cut into shards and the queries into blocks. Each task indexes one shard and answers
-one block, and the shards' results are merged by a top-k that Spark starts before the shuffle.
+one block. Shards are searched in growing waves, each from the thresholds of those before it, and
+their results are merged by a top-k that Spark starts before the shuffle.
 """
 
 import math
-from fractions import Fraction
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -23,65 +24,86 @@ from linkrank.llm.common.tiles import by_tile, sides, tiled
 from linkrank.llm.vectors.matrices import as_matrix, is_finite, one_per_id
 from linkrank.operators.lineage import Scratch, materialize
 
-FIRST_RANGE_ROWS = 1024
-RANGE_GROWTH = 8
-# Non-essential bounds may add up to this part of the k-th score. Any part up to 1 is exact, but in
-# dense lists nearly every candidate would stay competitive at 1 and have to be probed.
-NON_ESSENTIAL_SHARE = 0.4
+RANGE_ROWS = 256
+QUERIES_AT_ONCE = 1024
+# Non-essential bounds may add up to so many quarters of the threshold. Any number is exact, but in
+# dense lists half of the candidates would stay competitive at four and have to be probed.
+NON_ESSENTIAL_QUARTERS = 3
+TILE_SIDE_BYTES = 16 * 2**20
+MIN_SHARD_ROWS = 4096
+WAVE_GROWTH = 32
 HITS = "query_id long, vec_id long, size int, digits binary, score long"
 
+# Results for several queries: each one's query as a row number, its candidate's id and its score.
+Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class Postings:
-    """The posting lists of a range of candidates. Embeddings are dense, so zeros are stored too."""
+    """The posting lists of a range of candidates. Embeddings are dense, so zeros are stored too.
+
+    Attributes:
+        scored: how many postings have entered a score so far, over all queries.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        self.ids = ids
+        self.ids, self.scored = ids, 0
         self.lists = np.ascontiguousarray(vectors.T)
         self.highest = self.lists.max(axis=1, initial=0)
         self.lowest = self.lists.min(axis=1, initial=0)
 
-    def above(self, weights: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """Return the ids and scores of the candidates that beat the threshold."""
-        bounds = np.maximum(weights * self.highest, weights * self.lowest)
-        terms = np.flatnonzero(weights)
-        terms = terms[np.argsort(bounds[terms])]
-        reach = np.cumsum(bounds[terms])
-        # Python's integers can be too large to multiply by a float.
-        share = Fraction(NON_ESSENTIAL_SHARE) if isinstance(threshold, int) else NON_ESSENTIAL_SHARE
-        split = np.searchsorted(reach, threshold * share, side="right")
-
-        essential = terms[split:]
-        scores = weights[essential] @ self.lists[essential]
-        rows = np.arange(len(scores))
-        for index in reversed(range(split)):
-            competitive = scores > threshold - reach[index]
-            rows, term = rows[competitive], terms[index]
-            scores = scores[competitive] + weights[term] * self.lists[term][rows]
-        winning = scores > threshold
-        return self.ids[rows[winning]], scores[winning]
+    def above(self, queries: np.ndarray, thresholds: np.ndarray) -> Found:
+        """Find the candidates that beat each query's threshold, unless its bounds rule all out."""
+        bounds = np.maximum(queries * self.highest, queries * self.lowest)
+        hopeful = np.flatnonzero(bounds.sum(axis=1) > thresholds)
+        weights, bounds, thresholds = queries[hopeful], bounds[hopeful], thresholds[hopeful]
+        weakest_first = np.argsort(bounds, axis=1)
+        # reach[q, n] bounds what the n weakest terms of a query add together.
+        reach = np.insert(np.take_along_axis(bounds, weakest_first, axis=1), 0, 0, 1).cumsum(axis=1)
+        is_weak = 4 * reach[:, 1:] <= NON_ESSENTIAL_QUARTERS * thresholds[:, None]
+        is_essential = np.empty_like(is_weak)
+        np.put_along_axis(is_essential, weakest_first, ~is_weak, axis=1)
+
+        traversed, unread = is_essential.any(axis=0), is_weak.sum(axis=1)
+        partial = (weights * is_essential)[:, traversed] @ self.lists[traversed]
+        self.scored += is_essential.sum() * len(self.ids)
+        at_most = partial + np.take_along_axis(reach, unread[:, None], axis=1)
+        query, row = np.nonzero(at_most > thresholds[:, None])
+        scores, unread = partial[query, row], unread[query]
+        probing = np.flatnonzero(unread)
+        while len(probing):
+            own, left = query[probing], unread[probing] - 1
+            term = weakest_first[own, left]
+            raised = scores[probing] + weights[own, term] * self.lists[term, row[probing]]
+            scores[probing], unread[probing] = raised, left
+            self.scored += len(probing)
+            probing = probing[(left > 0) & (raised + reach[own, left] > thresholds[own])]
+        wins = (unread == 0) & (scores > thresholds[query])
+        return hopeful[query[wins]], self.ids[row[wins]], scores[wins]
 
 
 class Shard:
-    """Candidates in id order, in ranges that grow as the threshold becomes worth more."""
+    """Candidates in id order. The first ranges are short, as thresholds then rise quickly."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        self.ranges, start, end = [], 0, FIRST_RANGE_ROWS
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> None:
+        self.k, self.ranges, start = k, [], 0
         while start < len(ids):
+            end = start + min(max(start, k), RANGE_ROWS)
             self.ranges.append(Postings(ids[start:end], vectors[start:end]))
-            start, end = end, end * (RANGE_GROWTH + 1)
+            start = end
 
-    def search(self, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return the ids and scores of the best k. A later candidate loses a tie."""
-        ids, scores = np.empty(0, np.int64), np.empty(0, weights.dtype)
+    def search(self, queries: np.ndarray, floors: np.ndarray) -> Found:
+        """Find each query's best k among the scores above its floor. A later candidate loses a tie."""
+        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.dtype)
+        thresholds = floors.copy()
         for postings in self.ranges:
-            found = postings.above(weights, scores[-1] if len(scores) == k else -np.inf)
-            ids, scores = map(np.concatenate, zip((ids, scores), found))
-            if len(scores) > k:
-                contending = scores >= np.partition(scores, -k)[-k]
-                ids, scores = ids[contending], scores[contending]
-            best = np.argsort(-scores, kind="stable")[:k]
-            ids, scores = ids[best], scores[best]
-        return ids, scores
+            query, ids, scores = map(np.concatenate, zip(best, postings.above(queries, thresholds)))
+            order = np.argsort(-scores, kind="stable")
+            order = order[np.argsort(query[order], kind="stable")]
+            place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+            kth, kept = order[place == self.k - 1], order[place < self.k]
+            thresholds[query[kth]] = scores[kth]
+            best = query[kept], ids[kept], scores[kept]
+        return best
 
 
 def _exact_type(queries: np.ndarray, candidates: np.ndarray) -> type:
@@ -122,29 +144,27 @@ def _score_columns(scores: np.ndarray) -> dict[str, pa.Array]:
     }
 
 
-def _hits(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
-) -> pa.Table:
-    kind, found = _exact_type(queries, candidates), min(k, len(ids))
-    shard = Shard(ids, _as_type(candidates, kind))
-    best, scores = np.empty((len(queries), found), np.int64), np.empty((len(queries), found), kind)
-    for row, weights in enumerate(_as_type(queries, kind)):
-        best[row], scores[row] = shard.search(weights, k)
-    pairs = {"query_id": np.repeat(query_ids, found), "vec_id": best.ravel()}
-    return pa.table(pairs | _score_columns(scores.ravel()))
+def _hits(asking: pa.Table, queries: np.ndarray, shard: Shard, kind: type) -> Iterator[pa.Table]:
+    query_ids = np.asarray(asking["id"])
+    # A tie with an earlier wave's k-th score may still win by its id.
+    floors = [-math.inf if kth is None else kth - 1 for kth in asking["kth"].to_pylist()]
+    for start in range(0, max(len(queries), 1), QUERIES_AT_ONCE):
+        some = slice(start, start + QUERIES_AT_ONCE)
+        rows, ids, scores = shard.search(_as_type(queries[some], kind), np.array(floors[some], kind))
+        yield pa.table({"query_id": query_ids[some][rows], "vec_id": ids} | _score_columns(scores))
 
 
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     left, right = sides(tile.sort_by("id"))
-    query_ids, ids = np.asarray(left["id"]), np.asarray(right["id"])
     queries, candidates = as_matrix(left["query"]), as_matrix(right["candidate"])
     # Components that one side lacks add nothing to a score.
     width = min(queries.shape[1], candidates.shape[1])
-    queries, candidates = queries[:, :width], candidates[:, :width]
-    return pa.concat_tables(
-        _hits(query_ids[asking], queries[asking], ids[offered], candidates[offered], k)
-        for asking, offered in product(_by_magnitude(queries), _by_magnitude(candidates))
-    )
+    queries, candidates, hits = queries[:, :width], candidates[:, :width], []
+    for asking, offered in product(_by_magnitude(queries), _by_magnitude(candidates)):
+        kind = _exact_type(queries[asking], candidates[offered])
+        shard = Shard(np.asarray(right["id"])[offered], _as_type(candidates[offered], kind), k)
+        hits += _hits(left.select(["id", "kth"]).filter(asking), queries[asking], shard, kind)
+    return pa.concat_tables(hits)
 
 
 def _floor(x: Column) -> Column:
@@ -181,14 +201,22 @@ def _side(vectors: DataFrame, is_left: bool) -> DataFrame:
     )
 
 
+def _with_thresholds(asking: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """Give each query its ``kth`` score so far, or null."""
+    if best is None:
+        return asking.selectExpr("*", "bigint(NULL) AS kth")
+    last = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS kth")
+    return asking.join(last, "id", "left")
+
+
 def top_k_search(
     queries: DataFrame,
     corpus: DataFrame,
     k: int,
     *,
     skip_own_id: bool = False,
-    block_rows: int = 2048,
-    shard_rows: int = 8192,
+    block_rows: int | None = None,
+    shard_rows: int | None = None,
 ) -> DataFrame:
     """Return ``(query_id, rank, vec_id, score)``: each query's ``k`` best, or all if fewer.
 
@@ -200,18 +228,35 @@ def top_k_search(
 
     Args:
         skip_own_id: never return the corpus row that has the query's id.
-        block_rows, shard_rows: about how many queries and candidates a task holds.
+        block_rows, shard_rows: about how many queries and candidates a task holds, by default
+            ``TILE_SIDE_BYTES`` of each, or less if that would leave cores idle.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
     by_score = map(F.desc, ["size", "digits", "score"])
     best_first = Window.partitionBy("query_id").orderBy(*by_score, "vec_id")
+    rank = F.row_number().over(best_first)
     with Scratch() as scratch:
-        both = _side(queries, True).unionByName(_side(corpus, False), allowMissingColumns=True)
-        rows = scratch.keep(both)
-        tiles = by_tile(tiled(rows, block_rows, shard_rows, scratch))
-        hits = tiles.applyInArrow(lambda tile: _search_tile(tile, k + skip_own_id), HITS)
-        if skip_own_id:
-            hits = hits.where("vec_id != query_id")
-        rank = F.row_number().over(best_first).alias("rank")
-        return materialize(hits.select("query_id", rank, "vec_id", "score").where(f"rank <= {k}"))
+        asking = scratch.keep(_side(queries, True))
+        candidates, measured = scratch.keep_measured(
+            _side(corpus, False), F.expr("count(*) rows"), F.expr("avg(size(candidate)) width")
+        )
+        fitting = math.ceil(TILE_SIDE_BYTES / 8 / (measured["width"] or 1))
+        per_core = measured["rows"] / corpus.sparkSession.sparkContext.defaultParallelism
+        shard_rows = shard_rows or min(fitting, max(math.ceil(per_core), MIN_SHARD_ROWS))
+        shard_count = max(math.ceil(measured["rows"] / shard_rows), 1)
+        shard = F.pmod(F.xxhash64(F.lit("wave"), "id"), shard_count)
+
+        best, searched = None, 0
+        while searched < shard_count:
+            wave = candidates.where(shard.between(searched, searched * WAVE_GROWTH))
+            both = _with_thresholds(asking, best, k).unionByName(wave, allowMissingColumns=True)
+            tiles = by_tile(tiled(both, block_rows or fitting, shard_rows, scratch))
+            hits = tiles.applyInArrow(lambda tile: _search_tile(tile, k + skip_own_id), HITS)
+            if skip_own_id:
+                hits = hits.where("vec_id != query_id")
+            if best is not None:
+                hits = hits.union(best.drop("rank"))
+            best = scratch.keep(hits.withColumn("rank", rank).where(F.col("rank") <= k))
+            searched = searched * WAVE_GROWTH + 1
+        return materialize(best.select("query_id", "rank", "vec_id", "score"))

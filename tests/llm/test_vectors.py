@@ -1,15 +1,18 @@
 """Vector search and vector deduplication against brute force."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
 from linkrank.llm.common.frames import bounded_sample
-from linkrank.llm.vectors import near_duplicates, search
+from linkrank.llm.vectors import near_duplicates, quantiser, search
 from linkrank.llm.vectors.matrices import unit_rows
 from linkrank.llm.vectors.near_duplicates import link_recall, near_duplicate_vectors
 from linkrank.llm.vectors.quantiser import IndexSettings
 from linkrank.llm.vectors.search import quantised, top_k_search
+from tests import brute_force
 from tests.llm.support import least_connected, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -31,7 +34,7 @@ def best_products(vectors, k):
 
 @pytest.mark.parametrize("spread", [1, 30, 10**5, 10**8])
 def test_search_is_exact_with_ties_and_with_huge_values(spark, spread, monkeypatch):
-    monkeypatch.setattr(search, "FIRST_RANGE_ROWS", 4)
+    monkeypatch.setattr(search, "RANGE_ROWS", 16)
     random = np.random.default_rng(spread)
     matrix = random.integers(-spread, spread + 1, (300, 12)) // random.integers(1, 9, (300, 12))
     matrix[::3] = matrix[0]
@@ -61,7 +64,7 @@ def test_scores_beyond_a_long_are_null_but_ranked_exactly(spark, kind, extremes,
 
 def test_a_threshold_beyond_a_double_still_prunes():
     postings = search.Postings(np.arange(2), np.array([[10**400, 0], [10**400, 1]], object))
-    ids, scores = postings.above(np.array([1, 1], object), threshold=10**400)
+    _, ids, scores = postings.above(np.array([[1, 1]], object), np.array([10**400], object))
     assert ids.tolist() == [1] and scores.tolist() == [10**400 + 1]
 
 
@@ -73,10 +76,29 @@ def test_a_component_that_cannot_be_scaled_is_refused(spark):
 def test_lists_of_weak_terms_are_read_for_contenders_only():
     postings = search.Postings(np.arange(3), np.array([[100, 1], [10, 2], [90, 3]], object))
     postings.lists[1, 1] = None
-    ids, scores = postings.above(np.array([1, 1], object), threshold=91)
+    _, ids, scores = postings.above(np.array([[1, 1]], object), np.array([91], object))
     assert ids.tolist() == [0, 2] and scores.tolist() == [101, 93]
 
 
+def test_the_sample_search_skips_postings_and_more_from_a_threshold(medium_crawl):
+    rows = sorted(brute_force.load(medium_crawl, "embeddings", "vec_id", "embedding"))
+    matrix = np.floor(64 * np.array([vector for _, vector in rows]))
+    queries = matrix[::20]
+    best = np.sort(queries @ matrix.T)[:, :-21:-1]
+
+    def share_scored(floors):
+        shard = search.Shard(np.arange(len(matrix)), matrix, 20)
+        assert shard.search(queries, floors)[2].tolist() == best.ravel().tolist()
+        return sum(postings.scored for postings in shard.ranges) / len(queries) / matrix.size
+
+    assert share_scored(best[:, -1] - 1) < share_scored(np.full(len(queries), -np.inf)) < 0.85
+
+
+def test_a_range_that_cannot_win_is_not_read():
+    postings = search.Postings(np.arange(2), np.array([[3.0, -1.0], [1.0, -4.0]]))
+    assert not len(postings.above(np.array([[1.0, -1.0]]), np.array([7.0]))[0]) + postings.scored
+
+
 def test_search_on_odd_vectors(spark):
     rows = [(1, [0.5, -0.01]), (2, [0.0, 0.0]), (3, []), (4, [-1.0, 1.0, 9.0]), (1, [0.5, -0.01])]
     rows += [*enumerate([*BROKEN, [1e30, 1.0]], 10), (None, [1.0, 1.0])]
@@ -124,6 +146,43 @@ def test_wide_pairs_outside_a_thin_sample_are_recalled(spark):
     assert (found <= links).all() and found.sum() >= 0.97 * links.sum() > 4000
 
 
+def neighbours_at(cosine, units, offsets):
+    aside = unit_rows(offsets - units * (offsets * units).sum(axis=1, keepdims=True))
+    return cosine * units + np.sqrt(1 - cosine**2) * aside
+
+
+def test_unsampled_pairs_of_skewed_vectors_are_within_reach():
+    random = np.random.default_rng(3)
+    skew = np.arange(1, 385)[:, None] ** -0.5 * np.linalg.qr(random.normal(size=(384, 384)))[0]
+    sample, units, offsets = (unit_rows(random.normal(size=(n, 384)) @ skew) for n in (8192, 900, 900))
+    index = quantiser.fit_quantiser(sample, 316, 0.93, IndexSettings())
+    needed = index.needed_reaches(units, neighbours_at(0.94, units, offsets)).diagonal()
+    assert (needed <= index.reach).mean() >= 0.97
+
+
+@pytest.mark.parametrize(("recall", "least"), [(0.99, 0.97), (1, 1)], ids=["audited", "exact"])
+def test_links_are_found_even_if_the_calibration_fails(spark, monkeypatch, recall, least):
+    monkeypatch.setattr(quantiser, "_sufficient_reach", lambda *_: 0.0)
+    units, offsets = map(unit_rows, np.random.default_rng(4).normal(size=(2, 1200, 32)))
+    matrix = np.concatenate([units, neighbours_at(0.931, units, offsets)])
+    vectors = vector_frame(spark, [(n, vector, 0) for n, vector in enumerate(matrix.tolist())])
+    links, _ = true_groups(matrix, np.zeros(2400), 0.93)
+    result = near_duplicate_vectors(vectors, 0.93, IndexSettings(sample_rows=800, recall=recall))
+    found = np.array([row[1] for row in rows_of(result)])
+    assert (found <= links).all() and found.sum() >= least * links.sum()
+
+
+def test_overlong_vectors_are_compared_whole_and_widen_no_others(spark):
+    head, tail = [1.0] + [0.0] * 15, [0.0] * 20_000
+    strays = [head + tail + [0.1], head + tail + [9.0], head + tail + [9.5], head + tail + [-9.0]]
+    rows = [(n, [float(n), 1e3], 1) for n in range(10, 600)]
+    vectors = vector_frame(spark, [*rows, *((n, v, 0) for n, v in enumerate([head, *strays]))])
+    with patch.object(near_duplicates, "fit_quantiser", wraps=quantiser.fit_quantiser) as fit:
+        found = rows_of(near_duplicate_vectors(vectors, 0.93))
+    assert [row[1:3] for row in found[:5]] == [(1, 0), (1, 0), (1, 2), (1, 2), (0, 4)]
+    assert fit.call_args.args[0].shape[1] == 16
+
+
 def test_a_dense_crowd_with_copies_is_counted_in_full(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_SIDE_ROWS", 40)
     random = np.random.default_rng(1)
