@@ -4,18 +4,28 @@ Each level of the search fills the bin of the largest remaining item. It tries o
 fillings, fullest first, and gives a branch up once its waste rules out beating the best packing so
 far. The first such incumbent comes from best-fit decreasing.
 
+A search over thousands of items cannot undo an early mistake within any budget. If it runs out,
+``fewest_bins`` therefore keeps best-fit's first bins while they are well filled, and searches the rest.
+
 A *stock* says how many items of each length remain. Sets of sums are kept as the bits of integers.
 """
 
+import math
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 
 Bin = list[int]
 
+# A search that has looked at so many fillings more than it has items has stopped making progress.
+SPARE_FILLINGS = 2_000
+# A bin counts as well filled up to each of these shares of waste in turn.
+TOLERATED_WASTE = (1 / 16, 1 / 8, 1 / 32, 3 / 32, 3 / 64, 1 / 4, 1 / 64, 0)
+
 
 def best_fit(lengths: list[int], capacity: int) -> list[Bin]:
     """Put each item, longest first, into the fullest bin that still has room for it."""
@@ -43,10 +53,16 @@ def forced_waste(stock: np.ndarray) -> int:
 
 
 class Search:
-    """The search for one set of items, which ends after looking at ``budget`` fillings."""
+    """The search for one set of items, which ends after looking at ``budget`` fillings.
+
+    Args:
+        evenly: of equally full bins, try first those with the most plentiful lengths and not those
+            with the longest. That keeps the stock varied where few short items can fill gaps.
+    """
 
-    def __init__(self, lengths: list[int], capacity: int, budget: int) -> None:
+    def __init__(self, lengths: list[int], capacity: int, budget: float, evenly: bool = False) -> None:
         self.capacity = capacity
+        self.evenly = evenly
         self.budget = budget
         self.total = sum(lengths)
         self.stock = np.bincount(lengths, minlength=capacity + 1)
@@ -70,12 +86,14 @@ class Search:
         return bool(outside & of_several) or any(outside >> gain & sums for gain in gains)
 
     def _subsets(self, largest: int, max_waste: int) -> Iterator[Bin]:
-        """Yield all bins around the largest item: fullest first, then those with longer items."""
+        """Yield all bins around the largest item: fullest first, then by the preferred lengths."""
         room = self.capacity - largest
         others = self.stock[: room + 1] - (np.arange(room + 1) == largest)
         lengths = np.flatnonzero(others).tolist()
+        if self.evenly:
+            lengths.sort(key=others.tolist().__getitem__)
         counts = others[lengths].tolist()
-        # reachable[n] holds the sums of the n shortest lengths, so no choice below is a dead end.
+        # reachable[n] holds the sums of the first n lengths, so no choice below is a dead end.
         reachable, sums, fitting = [1], 1, (2 << room) - 1
         for length, count in zip(lengths, counts):
             for _ in range(min(count, room // length)):
@@ -85,7 +103,8 @@ class Search:
         def adding_up_to(rest: int, limit: int) -> Iterator[Bin]:
             if rest == 0:
                 yield []
-            for index in reversed(range(bisect_right(lengths, rest, hi=limit))):
+                return
+            for index in reversed(range(limit if self.evenly else bisect_right(lengths, rest, hi=limit))):
                 length = lengths[index]
                 for taken in range(min(counts[index], rest // length), 0, -1):
                     if reachable[index] >> (rest - taken * length) & 1:
@@ -141,3 +160,37 @@ class Search:
             elif waste + forced_waste(self.stock) <= self._spare():
                 levels.append(self._branches(self._spare() - waste))
         return self.best
+
+
+class Packing(NamedTuple):
+    """Filled bins, and by how many at most an optimal packing has fewer."""
+
+    bins: list[Bin]
+    gap: int
+
+
+def fewest_bins(lengths: list[int], capacity: int, fillings_per_item: float) -> Packing:
+    """Pack the items, looking at about so many fillings for each; infinity gives the optimum."""
+    budget = fillings_per_item * (len(lengths) + SPARE_FILLINGS)
+
+    def searched(items: list[int], evenly: bool) -> Search:
+        nonlocal budget
+        allowed = budget if math.isinf(budget) else min(budget, len(items) + SPARE_FILLINGS)
+        search = Search(items, capacity, allowed, evenly)
+        search.run()
+        budget -= allowed - search.budget
+        return search
+
+    whole = searched(lengths, evenly=False)
+    if whole.budget > 0:
+        return Packing(whole.best, gap=0)
+    unavoidable = forced_waste(np.bincount(lengths, minlength=capacity + 1))
+    best, fewest = whole.best, math.ceil((whole.total + unavoidable) / capacity)
+    start = best_fit(lengths, capacity)
+    for share in TOLERATED_WASTE:
+        if budget <= 0 or len(best) == fewest:
+            break
+        kept = next((n for n, items in enumerate(start) if sum(items) < (1 - share) * capacity), 0)
+        rest = searched(list(chain.from_iterable(start[kept:])), evenly=True)
+        best = min(best, start[:kept] + rest.best, key=len)
+    return Packing(best, len(best) - fewest)

@@ -5,7 +5,9 @@ every shard is packed by bin completion. What a shard cannot fill is mostly its
 so those of all shards are then packed together once more. Only lengths take part in this.
 """
 
+import logging
 import math
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -16,20 +18,19 @@ from pyspark.sql import functions as F
 from linkrank.errors import BadInputError
 from linkrank.llm.common.arrays import bounds_of, row_numbers
 from linkrank.llm.common.frames import join_narrow
-from linkrank.llm.text.bin_completion import Search
-from linkrank.operators.lineage import Scratch, materialize
+from linkrank.llm.text.bin_completion import fewest_bins
+from linkrank.operators.lineage import Scratch, materialize, materialize_measured
+
+logger = logging.getLogger(__name__)
 
 KEY = "piece_key"
-PLACES = f"{KEY} long, length long, sequence_id long, offset long, is_emptiest boolean"
-FILLINGS_PER_PIECE = 1
-FURTHER_FILLINGS = 2_000
+PLACES = f"{KEY} long, length long, sequence_id long, offset long, is_emptiest boolean, gap long"
 
 
-def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
-    """Pack one shard. A sequence takes the key of its first piece as its id."""
+def _pack_shard(shard: pa.Table, capacity: int, fillings_per_piece: float) -> pa.Table:
+    """Pack one shard. A sequence takes the key of its first piece as its id; one row has the gap."""
     shard = shard.sort_by([("length", "ascending"), (KEY, "ascending")])
-    budget = FILLINGS_PER_PIECE * len(shard) + FURTHER_FILLINGS
-    bins = Search(shard["length"].to_pylist(), capacity, budget).run()
+    bins, gap = fewest_bins(shard["length"].to_pylist(), capacity, fillings_per_piece)
 
     lengths = np.fromiter(chain.from_iterable(bins), np.int64)
     keys = np.empty_like(lengths)
@@ -43,6 +44,7 @@ def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
             "sequence_id": keys[bounds[numbers]],
             "offset": used[:-1] - used[bounds[numbers]],
             "is_emptiest": numbers == np.diff(used[bounds]).argmin(),
+            "gap": gap * (np.arange(len(keys)) == 0),
         }
     )
 
@@ -51,7 +53,9 @@ def _sequence_count(places: DataFrame) -> int:
     return places.where("offset = 0").count()
 
 
-def _places(items: DataFrame, capacity: int, shard_pieces: int, scratch: Scratch) -> DataFrame:
+def _places(
+    items: DataFrame, pack_shard: Callable, shard_pieces: int, scratch: Scratch
+) -> DataFrame:
     """Return the rows of ``PLACES`` for the items' keys and lengths."""
     item_count = items.count()
     shard_count = max(math.ceil(item_count / shard_pieces), 1)
@@ -60,18 +64,20 @@ def _places(items: DataFrame, capacity: int, shard_pieces: int, scratch: Scratch
         # The rows are tiny but slow to pack, so Spark must not merge shards by their bytes.
         .repartition(shard_count, "shard")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _pack_shard(shard, capacity), PLACES)
+        .applyInArrow(pack_shard, PLACES)
     )
     leftovers = places.where("is_emptiest")
     if shard_count == 1 or 2 * leftovers.count() > item_count:
         return places
-    repacked = _places(leftovers, capacity, shard_pieces, scratch)
+    repacked = _places(leftovers, pack_shard, shard_pieces, scratch)
     if _sequence_count(repacked) >= _sequence_count(leftovers):
         return places
     return places.where("NOT is_emptiest").union(repacked)
 
 
-def pack(pieces: DataFrame, capacity: int, *, shard_pieces: int = 20_000) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int, *, shard_pieces: int = 20_000, fillings_per_piece: float = 4
+) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     No shard needs more sequences than best-fit decreasing would. Every row is placed, also a
@@ -79,6 +85,11 @@ def pack(pieces: DataFrame, capacity: int, *, shard_pieces: int = 20_000) -> Dat
     their nulls; ``sequence_id``, ``offset`` and ``piece_key`` are replaced or dropped. No rows give
     no rows.
 
+    Args:
+        fillings_per_piece: the budget of the search, which most mixes of lengths never use up. With
+            ``math.inf`` every shard is optimal. If it does run out, a warning says how many
+            sequences that may have cost; see also ``packing_report``.
+
     Raises:
         BadInputError: if a ``length`` is null or not between 1 and ``capacity``, which never holds
             for the result of ``tokens.token_pieces``.
@@ -90,11 +101,27 @@ def pack(pieces: DataFrame, capacity: int, *, shard_pieces: int = 20_000) -> Dat
     if not items.where(f"(length BETWEEN 1 AND {capacity}) IS NOT TRUE").isEmpty():
         raise BadInputError(f"every piece needs a length between 1 and {capacity}")
 
-    full = items.where(F.col("length") == capacity).selectExpr(KEY, KEY, "0L")
+    def pack_shard(shard: pa.Table) -> pa.Table:
+        return _pack_shard(shard, capacity, fillings_per_piece)
+
+    full = items.where(F.col("length") == capacity).selectExpr(KEY, KEY, "0L", "0L")
     with Scratch() as scratch:
-        places = _places(items.where(F.col("length") < capacity), capacity, shard_pieces, scratch)
-        places = materialize(places.select(KEY, "sequence_id", "offset").union(full))
-    return join_narrow(keyed, places, KEY, "inner").drop(KEY)
+        places = _places(items.where(F.col("length") < capacity), pack_shard, shard_pieces, scratch)
+        places, measured = materialize_measured(
+            places.select(KEY, "sequence_id", "offset", "gap").union(full), F.expr("sum(gap) gap")
+        )
+    if measured["gap"]:
+        logger.warning("the search ran out of budget, at most %d sequences short", measured["gap"])
+    return join_narrow(keyed, places.drop("gap"), KEY, "inner").drop(KEY)
+
+
+def packing_report(packed: DataFrame, capacity: int) -> DataFrame:
+    """Return one row: the ``sequences``, the ``fewest`` that could hold their tokens, and the ``gap``."""
+    counted = packed.agg(
+        F.count_if(F.col("offset") == 0).alias("sequences"),
+        F.expr(f"(coalesce(sum(length), 0) + {capacity - 1}) DIV {capacity} AS fewest"),
+    )
+    return counted.withColumn("gap", F.col("sequences") - F.col("fewest"))
 
 
 def sequences(packed: DataFrame) -> DataFrame:

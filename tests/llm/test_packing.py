@@ -14,9 +14,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from linkrank.errors import BadInputError
-from linkrank.llm.text import tokens
+from linkrank.llm.text import bin_completion, tokens
 from linkrank.llm.text.bin_completion import Search, best_fit
-from linkrank.llm.text.packing import pack, sequences
+from linkrank.llm.text.packing import pack, packing_report, sequences
 from tests.llm.support import ODD_TEXTS, doc_frame, prose, with_clashing_columns
 from tests.support import frame
 
@@ -62,6 +62,21 @@ def test_the_search_beats_best_fit_and_never_loses_to_it():
     assert Search(lengths, 12, budget=3).run() == best_fit(lengths, 12)
 
 
+def test_lengths_that_defeat_one_long_search_are_packed_near_the_bound():
+    lengths = np.random.default_rng(0).integers(400, 1001, 20_000).tolist()
+    bins, gap = bin_completion.fewest_bins(lengths, 2048, fillings_per_item=4)
+    assert sorted(chain.from_iterable(bins)) == sorted(lengths) and max(map(sum, bins)) <= 2048
+    assert len(bins) - gap == math.ceil(sum(lengths) / 2048) and gap <= 0.02 * (len(bins) - gap)
+
+
+def test_a_budget_that_runs_out_is_reported_and_can_be_lifted(spark, caplog):
+    pieces = frame(spark, zip([5, 5, 4, 4, 3, 3] * 50), "length int")
+    exact = packing_report(pack(pieces, 12, fillings_per_piece=math.inf), 12)
+    assert exact.first() == (100, 100, 0) and "out of budget" not in caplog.text
+    hasty = packing_report(pack(pieces, 12, fillings_per_piece=0), 12).first()
+    assert hasty.gap > 0 and f"at most {hasty.gap} sequences short" in caplog.text
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_exactly_the_ids_of_the_whole_texts(spark, name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 1000)
