@@ -84,16 +84,16 @@ def _next_frame(data: memoryview) -> tuple[int, memoryview]:
     return magic, data[:end]
 
 
-def _inflate(frame: memoryview, decoder: zstandard.ZstdDecompressor) -> bytes:
-    if zstandard.frame_content_size(frame) > MAX_RECORD_BYTES:
-        raise ValueError(f"the frame claims more than {MAX_RECORD_BYTES} bytes")
-    return decoder.decompress(frame, max_output_size=MAX_RECORD_BYTES)
+def _inflate(frame: memoryview, decoder: zstandard.ZstdDecompressor, max_bytes: int) -> bytes:
+    if zstandard.frame_content_size(frame) > max_bytes:
+        raise ValueError(f"the frame claims more than {max_bytes} bytes")
+    return decoder.decompress(frame, max_output_size=max_bytes)
 
 
 def _decoder_for(content: memoryview) -> zstandard.ZstdDecompressor:
     """Load the content of the dictionary frame, which may itself be compressed."""
     if _number(content, 0, 4) == FRAME_MAGIC:
-        content = _inflate(content, zstandard.ZstdDecompressor())
+        content = _inflate(content, zstandard.ZstdDecompressor(), MAX_RECORD_BYTES)
     dictionary = zstandard.ZstdCompressionDict(bytes(content), zstandard.DICT_TYPE_FULLDICT)
     return zstandard.ZstdDecompressor(dictionary)
 
@@ -146,7 +146,9 @@ def _parse_record(offset: int, data: bytes) -> Record:
     return Record(offset, headers, payload, len(payload))
 
 
-def read_records(archive: bytes | memoryview) -> Iterator[Record]:
+def read_records(
+    archive: bytes | memoryview, max_record_bytes: int = MAX_RECORD_BYTES
+) -> Iterator[Record]:
     """Yield a file's records. Damage costs one record, or the rest if it hides the next frame."""
     data, offset, decoder = memoryview(archive).cast("B"), 0, zstandard.ZstdDecompressor()
     while offset < len(data):
@@ -154,7 +156,7 @@ def read_records(archive: bytes | memoryview) -> Iterator[Record]:
         try:
             magic, frame = _next_frame(frame)
             if magic == FRAME_MAGIC:
-                yield _parse_record(offset, _inflate(frame, decoder))
+                yield _parse_record(offset, _inflate(frame, decoder, max_record_bytes))
             elif magic == DICTIONARY_FRAME_MAGIC:
                 decoder = _decoder_for(frame[SKIPPABLE_HEADER_BYTES:])
         except (ValueError, zstandard.ZstdError) as error:

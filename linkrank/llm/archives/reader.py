@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from linkrank.llm.archives.format import read_records
+from linkrank.errors import StoredStateError
+from linkrank.llm.archives.format import MAX_RECORD_BYTES, read_records
+from linkrank.sources import files
+from linkrank.sources.stored import SUCCESS_MARKER
 
 SUFFIX = ".warc.zst"
+# The suffix under which Spark commits the files of ``write_archives``.
+COMMITTED_SUFFIX = ".txt"
 BATCH_BYTES = 8 * 2**20
 HEADER_BYTES = 1024
 RECORDS = pa.schema(
@@ -31,15 +36,32 @@ NAMED_HEADERS = {
 }
 
 
-def read_archives(spark: SparkSession, path: str, *, strict: bool = False) -> DataFrame:
-    """Return a row per record of the ``.warc.zst`` files at ``path``; no files give no rows.
+def _require_complete(archives: DataFrame, path: str) -> None:
+    """Refuse a folder that a stopped ``write_archives`` left behind, with or without any files."""
+    spark = archives.sparkSession
+    if files.exists(spark, f"{path}/{SUCCESS_MARKER}"):
+        return
+    committed = archives.where(F.col("path").endswith(COMMITTED_SUFFIX))
+    markers = committed.select(F.regexp_replace("path", "[^/]+$", SUCCESS_MARKER)).distinct()
+    if archives.isEmpty() or not all(files.exists(spark, one) for (one,) in markers.collect()):
+        raise StoredStateError(f"the archives at {path} were not written completely")
 
+
+def read_archives(
+    spark: SparkSession, path: str, *, strict: bool = False, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """Return a row per record of the archives at ``path``; no files give no rows.
+
+    These are all ``.warc.zst`` files, and those that ``write_archives`` left under Spark's names.
     Frame checksums, the version, the required headers, the block's length and any digests are
     checked. A task holds one compressed file, which Spark limits to 2 GB, and decodes its records
     a batch at a time.
 
     Args:
-        strict: fail on a damaged record, instead of returning a row with its ``error``.
+        strict: fail on a damaged record, instead of returning a row with its ``error``, and on a
+            folder whose writing was not finished.
+        max_record_bytes: a record that unpacks to more counts as damaged. This keeps a forged frame
+            from filling a task's memory.
 
     Returns:
         The ``archive``, the fields of ``format.Record``, and the ``NAMED_HEADERS`` as columns.
@@ -49,7 +71,7 @@ def read_archives(spark: SparkSession, path: str, *, strict: bool = False) -> Da
         rows, size = [], 0
         for name, content in (pair for batch in batches for pair in zip(*batch.columns)):
             archive = name.as_py()
-            for record in read_records(content.as_buffer()):
+            for record in read_records(content.as_buffer(), max_record_bytes):
                 if strict and record.error:
                     raise ValueError(f"{archive} at byte {record.offset}: {record.error}")
                 rows.append({"archive": archive, **record._asdict()})
@@ -59,7 +81,10 @@ def read_archives(spark: SparkSession, path: str, *, strict: bool = False) -> Da
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
+    names = f"{{*{SUFFIX},part-*{COMMITTED_SUFFIX}}}"
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", names).load(path)
+    if strict:
+        _require_complete(archives.select("path"), path)
     records = archives.select("path", "content").mapInArrow(decode, from_arrow_schema(RECORDS))
     return records.withColumns(
         {column: F.try_element_at("headers", F.lit(name)) for column, name in NAMED_HEADERS.items()}

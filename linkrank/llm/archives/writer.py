@@ -1,4 +1,4 @@
-"""Writing pages as ``.warc.zst`` files, storing each repeated payload once."""
+"""Writing pages as Zstandard WARC files, storing each repeated payload once."""
 
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -8,20 +8,22 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.archives.format import (
     DICTIONARY_FRAME_MAGIC,
+    MAX_RECORD_BYTES,
     SKIPPABLE_MAGICS,
     record_bytes,
     skippable_frame,
 )
-from linkrank.llm.archives.reader import SUFFIX
+from linkrank.llm.archives.reader import COMMITTED_SUFFIX, SUFFIX
 from linkrank.llm.common.frames import join_narrow
 from linkrank.operators.lineage import Scratch
 from linkrank.operators.skew import lookup
 from linkrank.sources import files
+from linkrank.sources.stored import MARKER_OPTION
 
 DICTIONARY_BYTES = 32 * 2**10
 TRAINING_BYTES = 2**20
@@ -99,15 +101,18 @@ def _save(archives: DataFrame, path: str) -> None:
     """
     ending = skippable_frame(SKIPPABLE_MAGICS[0]).decode("ascii")
     as_text = archives.select(F.col("content").cast("string"))
-    as_text.write.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep=ending)
+    writer = as_text.write.option("maxRecordsPerFile", 1).option(MARKER_OPTION, "true")
+    writer.text(path, compression="none", lineSep=ending)
 
+
+def _give_standard_names(spark: SparkSession, path: str) -> None:
     def rename(name: str) -> None:
-        final_name = name.removesuffix(".txt") + SUFFIX
-        files.rename_own_file(archives.sparkSession, f"{path}/{name}", f"{path}/{final_name}")
+        final_name = name.removesuffix(COMMITTED_SUFFIX) + SUFFIX
+        files.rename_own_file(spark, f"{path}/{name}", f"{path}/{final_name}")
 
-    names = files.list_names(archives.sparkSession, path)
+    names = [name for name in files.list_names(spark, path) if name.endswith(COMMITTED_SUFFIX)]
     with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
-        list(pool.map(rename, [name for name in names if name.endswith(".txt")]))
+        list(pool.map(rename, names))
 
 
 def write_archives(
@@ -116,7 +121,9 @@ def write_archives(
     *,
     min_revisit_bytes: int = 100,
     archive_bytes: int = 32 * 2**20,
+    max_record_bytes: int = MAX_RECORD_BYTES,
     captured_at: datetime | None = None,
+    standard_names: bool = False,
 ) -> None:
     """Write a record for each row of ``(page_id, url, html)`` into the new folder ``path``.
 
@@ -124,11 +131,14 @@ def write_archives(
     least ``min_revisit_bytes``, the one with the least id is a response and the others revisit it.
     A page without an id is always a response, and a repeated row is written again. Addresses are
     percent-encoded; a missing one becomes ``about:blank``. Other columns are ignored, and no rows
-    give a folder without archives.
+    give a folder without archives. Spark's commit publishes all files at once.
 
     Args:
         archive_bytes: a file ends with the record that takes it to this size.
+        max_record_bytes: a larger record fails the job, as a reader with this limit would refuse it.
         captured_at: the date of all records, by default the present.
+        standard_names: afterwards rename the files to ``*.warc.zst``, for tools that go by the name.
+            That takes a call per file. ``read_archives`` finds all, however far it gets.
     """
     files.require_unused(pages.sparkSession, path)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -136,8 +146,13 @@ def write_archives(
     pages = pages.select("page_id", "url", payload.alias("payload"))
     pages = pages.withColumn("digest", F.sha2("payload", 256))
 
+    def readable_record(page: dict) -> bytes:
+        if len(record := _page_record(page, date)) > max_record_bytes:
+            raise ValueError(f"page {page['page_id']} needs more than {max_record_bytes} bytes")
+        return record
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (_page_record(page, date) for batch in batches for page in batch.to_pylist())
+        records = (readable_record(page) for batch in batches for page in batch.to_pylist())
         for archive in _archives(records, archive_bytes):
             yield pa.record_batch({"content": [archive]})
 
@@ -145,3 +160,5 @@ def write_archives(
         revisits = _revisits(pages, min_revisit_bytes, scratch)
         typed = join_narrow(pages, revisits, ["page_id", "digest"], "left")
         _save(typed.mapInArrow(encode, "content binary"), path)
+    if standard_names:
+        _give_standard_names(pages.sparkSession, path)

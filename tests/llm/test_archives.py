@@ -7,6 +7,7 @@ import zstandard
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from linkrank.errors import StoredStateError
 from linkrank.llm.archives.format import (
     DICTIONARY_FRAME_MAGIC,
     read_records,
@@ -15,6 +16,7 @@ from linkrank.llm.archives.format import (
 )
 from linkrank.llm.archives.reader import read_archives
 from linkrank.llm.archives.writer import page_id_of, write_archives
+from linkrank.sources import files
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import frame
 
@@ -47,7 +49,8 @@ def test_odd_pages_come_back_exactly(spark, tmp_path, without_broadcasts):
 
 def test_files_are_bounded_and_a_plain_decoder_reads_them(spark, tmp_path):
     rows = [(n, f"http://a.example/{n}", f"<p>{prose(n, 200)}</p>") for n in range(300)]
-    write_archives(page_frame(spark, rows).coalesce(1), f"{tmp_path}/out", archive_bytes=50_000)
+    pages = page_frame(spark, rows).coalesce(1)
+    write_archives(pages, f"{tmp_path}/out", archive_bytes=50_000, standard_names=True)
     archives, records = [path.read_bytes() for path in tmp_path.glob("out/*.warc.zst")], 0
     for data in archives:
         end = 8 + int.from_bytes(data[4:8], "little")
@@ -66,6 +69,32 @@ def test_no_pages_give_no_records_and_no_folder_is_replaced(spark, tmp_path):
         write_archives(page_frame(spark, []), f"{tmp_path}/out")
 
 
+def test_a_stopped_write_is_read_whole_or_refused(spark, tmp_path, monkeypatch):
+    pages = page_frame(spark, [(n, None, prose(n, 20)) for n in range(40)]).repartition(4)
+    renames = iter([files.rename_own_file] * 2)
+    monkeypatch.setattr(files, "rename_own_file", lambda *paths: next(renames, None)(*paths))
+    with pytest.raises(TypeError):
+        write_archives(pages, f"{tmp_path}/out", standard_names=True)
+    assert len(list(tmp_path.glob("out/*.warc.zst"))) == 2
+    assert read_archives(spark, f"{tmp_path}/out", strict=True).count() == 40
+
+    (half := tmp_path / "half-committed").mkdir()
+    for committed in [None, next(tmp_path.glob("out/*.txt"))]:
+        if committed:
+            (half / committed.name).write_bytes(committed.read_bytes())
+        with pytest.raises(StoredStateError):
+            read_archives(spark, str(half), strict=True)
+
+
+def test_writer_and_reader_share_a_limit_on_records(spark, tmp_path):
+    pages = page_frame(spark, [(7, None, "x" * 5000)])
+    with pytest.raises(PythonException, match="page 7 needs more than 5000 bytes"):
+        write_archives(pages, f"{tmp_path}/refused", max_record_bytes=5000)
+    write_archives(pages, f"{tmp_path}/out", max_record_bytes=6000)
+    errors = [read_archives(spark, f"{tmp_path}/out", max_record_bytes=n) for n in (5000, 6000)]
+    assert [bool(read.first().error) for read in errors] == [True, False]
+
+
 def test_variants_of_the_format_are_read():
     dictionary = zstandard.train_dictionary(2000, [prose(n, 90).encode() for n in range(99)])
     streaming = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
