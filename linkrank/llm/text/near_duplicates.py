@@ -9,6 +9,10 @@ bands are then worked off in two steps that together cover every pair in a bucke
    compared with all the others.
 
 Comparisons run in tiles of bounded size, which return only the links that join components.
+
+Pages of one template share buckets without being alike, and the second step would be quadratic in
+them. Such crowds are therefore bucketed anew by their rarest shingles, of which any similar pair
+must share one (prefix filtering; Xiao, Wang, Lin and Yu, 2008). That loses no link.
 """
 
 from collections.abc import Iterator
@@ -20,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from linkrank.llm.common.arrays import bounds_of, list_column, ranges, row_sums
+from linkrank.llm.common.arrays import bounds_of, list_column, ranges, row_numbers, row_sums
 from linkrank.llm.common.frames import identified_texts, join_narrow, limit_text_batches
-from linkrank.llm.common.tallies import KeyGroups
+from linkrank.llm.common.tallies import KeyGroups, Tally, in_blocks, question_schema
 from linkrank.llm.common.tiles import TILE, tiled
 from linkrank.llm.common.words import ROW_BYTES, text_slices
 from linkrank.llm.text.signatures import CirculantHasher, MinHashSettings, shingle_sets
@@ -32,6 +36,8 @@ from linkrank.operators.skew import lookup
 
 DEFAULTS = MinHashSettings()
 TILE_SIDE_BYTES = 2 * 2**20
+# A group is a crowd if its left side fills this share of a tile.
+CROWD_SHARE = 0.5
 SKETCHES = "id long, n_shingles long, weight long, fingerprint binary, buckets array<long>"
 
 
@@ -132,30 +138,85 @@ def _leaders_and_members(members: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _outsiders_and_members(members: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
-    """Set up the second step. Buckets with the same largest component form one group."""
-    followers = scratch.keep(
-        members.where("size > 2 AND id != leader")
-        .join(found, "id", "left")
-        .selectExpr("bucket", "id", "weight", "coalesce(component, id) AS component")
-    )
+def _open_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Set up the second step. Buckets with the same largest component form one group.
+
+    Of a pair that is still to be compared, one is outside that component and one ``can_lead``.
+    Whichever kind a bucket has fewer of is compared with all its members.
+    """
     divided = (
-        followers.groupBy("bucket", "component")
-        .agg(F.count("*").alias("size"))
+        members.groupBy("bucket", "component")
+        .agg(F.count("*").alias("size"), F.count_if("can_lead").alias("leading"))
         .groupBy("bucket")
         .agg(
             F.expr("min(struct(-size, component)).component AS group"),
-            F.count("*").alias("parts"),
+            F.expr("sum(size) - max(size) AS outsiders"),
+            F.expr("sum(leading) AS leading"),
         )
-        .where("parts > 1")
+        .where("outsiders > 0 AND leading > 0")
+    )
+    is_left = "if(leading < outsiders, can_lead, component != group)"
+    return scratch.keep(
+        lookup(members, scratch.keep(divided), "bucket")
+        .groupBy("group", "id", "weight", "component")
+        .agg(F.expr(f"if(bool_or({is_left}), array(false, true), array(false)) AS roles"))
+        .selectExpr("group", "id", "weight", "component", "explode(roles) AS is_left")
     )
-    roles = "if(component = group, array(false), array(false, true))"
-    return (
-        lookup(followers, scratch.keep(divided), "bucket")
-        .select("group", "id", "weight", "component")
-        .distinct()
-        .selectExpr("*", f"explode({roles}) AS is_left")
+
+
+def _rare_shingles(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Return ``(bucket, id, can_lead)`` for each text's rarest shingles that another text has too.
+
+    With all shingles in one order, the first that two sets share leaves room for their whole
+    overlap behind it. That is at least ``min_percent`` of each set, and more of the smaller, for
+    which the shingle ``can_lead``.
+    """
+    blocks, buckets = in_blocks(texts.withColumnRenamed("id", "doc_id"), TILE_SIDE_BYTES)
+    percent = settings.min_percent
+
+    def ask(block: pa.Table) -> pa.Table:
+        tally = Tally(np.concatenate(shingle_sets(block["text"], settings.shingle_words)), buckets)
+        return tally.questions(block["block"][0].as_py(), holders=tally.groups.sizes)
+
+    def rarest(block: pa.Table, answers: pa.Table) -> pa.Table:
+        sets = shingle_sets(block["text"], settings.shingle_words)
+        shingles, bounds = np.concatenate(sets), bounds_of([len(own) for own in sets])
+        holders, rows = Tally(shingles, buckets).read(answers, "holders"), row_numbers(bounds)
+        order = np.lexsort((shingles, holders, rows))
+        sizes, room = np.diff(bounds)[rows], bounds[rows + 1] - np.arange(len(rows))
+        chosen = (100 * room >= percent * sizes) & (holders[order] > 1)
+        return pa.table(
+            {
+                "bucket": shingles[order].view(np.int64),
+                "id": np.asarray(block["doc_id"])[rows],
+                "can_lead": (100 + percent) * room >= 2 * percent * sizes,
+            }
+        ).filter(chosen)
+
+    counted = buckets.answer(blocks.applyInArrow(ask, question_schema("holders")), holders=np.add)
+    with_counts = blocks.cogroup(buckets.by_block(counted))
+    return with_counts.applyInArrow(rarest, "bucket long, id long, can_lead boolean")
+
+
+def _second_step(
+    members: DataFrame, found: DataFrame, texts: DataFrame, settings: MinHashSettings, scratch: Scratch
+) -> DataFrame:
+    """Return the sides of all comparisons that the leaders have left open."""
+    followers = (
+        members.where("size > 2 AND id != leader")
+        .join(found, "id", "left")
+        .selectExpr("bucket", "id", "weight", "coalesce(component, id) component", "true can_lead")
     )
+    sides = _open_pairs(scratch.keep(followers), scratch)
+    weights = sides.where("is_left").groupBy("group").agg(F.sum("weight").alias("left_weight"))
+    crowds = scratch.keep(weights.where(F.col("left_weight") > CROWD_SHARE * TILE_SIDE_BYTES))
+    if crowds.isEmpty():
+        return sides
+    in_crowds = lookup(sides, crowds, "group", "semi").groupBy("id", "component")
+    crowded = scratch.keep(in_crowds.agg(F.max("weight").alias("weight")))
+    rare = _rare_shingles(join_narrow(texts, crowded.select("id"), "id", "semi"), settings)
+    rebucketed = _open_pairs(scratch.keep(rare.join(crowded, "id")), scratch)
+    return lookup(sides, crowds, "group", "anti").unionByName(rebucketed)
 
 
 def near_duplicates(docs: DataFrame, settings: MinHashSettings = DEFAULTS) -> DataFrame:
@@ -179,9 +240,14 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = DEFAULTS) -> Da
             .groupBy("fingerprint")
             .agg(*map(F.expr, ["min(id) id", "max(weight) weight", "first(buckets) buckets"]))
         )
-        firsts = originals.selectExpr("fingerprint", "id AS dst")
-        copies = lookup(sketches.selectExpr("fingerprint", "id AS src"), firsts, "fingerprint")
-        links = scratch.keep(copies.select("src", "dst").where("src != dst"))
+        firsts = originals.selectExpr("fingerprint", "id AS original")
+        rows = lookup(sketches.select("fingerprint", "id", "n_shingles"), firsts, "fingerprint", "left")
+        rows = scratch.keep(rows.drop("fingerprint"))
+        summed = ["max(n_shingles) n_shingles", "count(*) n_rows", "min(original) first"]
+        documents = scratch.keep(rows.groupBy("id").agg(*map(F.expr, summed)))
+        # Copies follow their original. Only an id with several texts ties originals together.
+        tying = lookup(rows.select("id", "original"), documents.where("n_rows > 1"), "id")
+        links = scratch.keep(tying.selectExpr("original src", "first dst").where("src != dst").distinct())
 
         members = _bucket_members(originals, scratch)
         compared = scratch.keep(members.select("id").distinct())
@@ -189,20 +255,17 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = DEFAULTS) -> Da
         with_leaders = _confirmed_links(_leaders_and_members(members), texts, settings, scratch)
         links = links.union(with_leaders)
         found = weakly_connected(links)
-        sides = _outsiders_and_members(members, found, scratch)
+        sides = _second_step(members, found, texts, settings, scratch)
         further = _confirmed_links(sides, texts, settings, scratch)
         if not further.isEmpty():
             found = weakly_connected(links.union(further))
 
         return materialize(
-            sketches.groupBy("id")
-            .agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
-            .join(found, "id", "left")
-            .selectExpr(
+            lookup(documents, found.withColumnRenamed("id", "first"), "first", "left").selectExpr(
                 "id AS doc_id",
                 "n_shingles",
-                "coalesce(component, id) AS component_id",
-                "coalesce(component, id) = id AS kept",
+                "coalesce(component, first, id) AS component_id",
+                "coalesce(component, first, id) = id AS kept",
                 "n_rows",
             )
         )
@@ -221,4 +284,4 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = DEFAULTS)
         least = F.min_by(F.struct("*"), F.struct("text")).alias("row")
         chosen = join_narrow(docs, repeated, "doc_id", "semi").groupBy("doc_id").agg(least)
         kept = kept.unionByName(chosen.select("row.*"))
-    return kept.select(*(f"`{name}`" for name in docs.columns))
+    return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))

@@ -63,6 +63,28 @@ def test_crowds_around_the_threshold_lose_no_link(spark, without_broadcasts, mon
     assert groups(spark, rows, 2) == brute_force(rows, 2)
 
 
+@pytest.mark.parametrize(("size", "own_words"), [(2, 120), (5, 35)])
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch, size, own_words):
+    monkeypatch.setattr(grouping, "TILE_SIDE_BYTES", 20_000)
+    texts = [f"{prose('frame', 180)} {prose(number, own_words)}" for number in range(600)]
+    texts += [edited(texts[-number], 3, number) for number in range(1, 20)] + [prose("frame", 180)]
+    rows, copies, tiled = list(enumerate(texts)), [], grouping.tiled
+
+    def counted(*arguments):
+        copies.append((tiles := tiled(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(grouping, "tiled", counted)
+    assert groups(spark, rows, size) == brute_force(rows, size)
+    assert copies[-1] < 3 * len(rows)
+
+
+def test_an_id_with_two_texts_ties_their_groups_together(spark):
+    one, other = prose(1, 50), prose(2, 50)
+    rows = [(1, one), (2, other), (9, one), (9, other), (9, None), (5, other), (7, "alone")]
+    assert [row[::2] for row in groups(spark, rows, 5)] == [(1, 1), (2, 1), (5, 1), (7, 7), (9, 1)]
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     rows = [*enumerate(ODD_TEXTS * 2), (None, "one"), (3, "one"), (-7, "É a"), (-8, "é A")]
     rows += [(50, "a b c d e f g h"), (51, "a b c d e f g h i"), (52, "a b c d e f g")]
