@@ -90,7 +90,8 @@ def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its probability in the target mixture and whether it was drawn."""
     drawn = recipe.with_mixture_draw(corpus_table(spark, data_dir, "documents"))
     tokens = word_count(F.col("text")).alias("n_tokens")
-    return drawn.select("doc_id", "source", "lang", "topic", tokens, "probability", "sampled")
+    outcome = ("probability", "sampled", "target_miss")
+    return drawn.select("doc_id", "source", "lang", "topic", tokens, *outcome)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,13 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
 
+def production_settings() -> dict[str, object]:
+    """Return the settings above by name, so that a stored result can be tied to them."""
+    return {name: value for name, value in globals().items() if name.isupper() and "_" in name}
+
+
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``embeddings`` or ``pages`` from a corpus's folder."""
+    """Read ``documents``, ``labels``, ``embeddings``, ``pages`` or ``conversations``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -48,11 +53,14 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def with_mixture_draw(docs: DataFrame) -> DataFrame:
-    """Rake the documents' words to the targets; add ``topic``, ``probability`` and ``sampled``."""
+    """Rake the documents' words to the targets; add ``topic``, ``probability`` and ``sampled``.
+
+    ``target_miss`` tells on every row by what share of its tokens the mixture misses the targets.
+    """
     text = F.col("text")
     topical = docs.withColumn("topic", mixing.keyword_topic(text, TOPIC_KEYWORDS, "general"))
     fitted = mixing.fit_mixture(topical, MIXTURE_TARGETS, mixing.word_count(text), SAMPLED_SHARE)
-    return mixing.sample_mixture(topical, fitted)
+    return mixing.sample_mixture(topical, fitted).withColumn("target_miss", F.lit(fitted.miss))
 
 
 def packed_pieces(

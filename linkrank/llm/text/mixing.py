@@ -2,7 +2,7 @@
 
 The corpus is reduced to *cells*, one per combination of, say, source, language and topic. Iterative
 proportional fitting (Deming and Stephan, 1940) then rakes the cells' weights to one dimension's
-targets after another until they stand still. A cell's weight, up to 1, is the probability with
+targets after another until all are met. A cell's weight, up to 1, is the probability with
 which its documents are drawn. All of this is DataFrame code; not even the cells are collected.
 """
 
@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.errors import BadInputError
 from linkrank.functions.chance import uniform_draw
 from linkrank.functions.totals import or_zero, total
 from linkrank.llm.common.frames import BROADCAST_ROWS
@@ -27,6 +28,8 @@ logger = logging.getLogger(__name__)
 CELL = "mixture_cell"
 # The weight of a cell whose supply can never meet its target would grow without end.
 MAX_WEIGHT = 1e100
+# The weights are at rest if a sweep moves no more than this share of what is still amiss.
+AT_REST = 0.01
 
 
 @dataclass(frozen=True)
@@ -64,12 +67,15 @@ class Mixture(NamedTuple):
     Attributes:
         cells: ``(values, tokens, probability)``, with a value for each of the ``dimensions``.
         goals: ``(dimension, value, tokens, goal)``: the tokens at hand, and those wanted.
-        settled: whether the raking came to rest within its sweeps.
+        miss: by how much the worst dimension's expected tokens differ from its goals in all, as a
+            share of the sample's tokens.
+        settled: whether that is within the tolerance.
     """
 
     dimensions: tuple[str, ...]
     cells: DataFrame
     goals: DataFrame
+    miss: float
     settled: bool
 
 
@@ -127,21 +133,24 @@ def fit_mixture(
     token_share: float = 0.5,
     *,
     tolerance: float = 1e-3,
-    max_sweeps: int = 100,
+    strict: bool = False,
 ) -> Mixture:
     """Find probabilities whose sample has ``token_share`` of the tokens, in the target shares.
 
     No document is drawn twice. A value with fewer tokens than its goal is therefore taken whole
-    and falls short, and where targets contradict each other the last dimension prevails; see
-    ``mixture_report``. Repeated rows count as often as they occur. No rows give no cells.
+    and falls short, and where targets contradict each other the last dimension prevails. Raking has
+    no limit on its sweeps: it ends when the targets are met, or when the weights come to rest short
+    of them. That is never silent; see ``Mixture.miss`` and ``mixture_report``. Repeated rows count as
+    often as they occur. No rows give no cells.
 
     Args:
         targets: the target of each column that is a dimension.
         tokens: a document's number of tokens; null is 0.
-        tolerance: raking ends when a sweep moves at most this share of the sample's tokens.
+        tolerance: the ``miss`` up to which the targets count as met.
+        strict: raise ``BadInputError`` if they cannot be met, instead of logging a warning.
     """
-    if not targets or not 0 < token_share <= 1:
-        raise ValueError("a mixture needs a target, and a token_share above 0 and at most 1")
+    if not targets or not 0 < token_share <= 1 or tolerance <= 0:
+        raise ValueError("needs a target, a positive tolerance and a token_share in (0, 1]")
     values = _values(list(targets)).alias("values")
     counted = docs.groupBy(values).agg(total(tokens).alias("tokens"))
     start = F.lit(float(token_share))
@@ -149,26 +158,40 @@ def fit_mixture(
     with Scratch() as latest:
         cells = latest.keep(counted.withColumns({"weight": start, "before": start}))
         budget = token_share * cells.agg(total("tokens")).first()[0]
-        goals, settled = _goals(cells, targets, budget), False
-        for _ in range(max_sweeps):
+        goals = _goals(cells, targets, budget)
+        while True:
             cells = cells.withColumn("before", F.expr("least(weight, 1)"))
             for number, name in enumerate(targets):
                 with Scratch() as scratch:
-                    own_goals = goals.where(F.col("dimension") == name)
-                    cells, _ = latest.supersede(_raked(cells, number, own_goals, scratch))
-            if settled := cells.agg(moved).first()[0] <= tolerance * budget:
+                    raked = _raked(cells, number, goals.where(F.col("dimension") == name), scratch)
+                    cells, measured = latest.supersede(raked, moved.alias("moved"))
+            fitted = cells.selectExpr("values", "tokens", "least(weight, 1) AS probability")
+            miss = _tokens_missed(fitted, list(targets), goals) / (budget or 1)
+            if miss <= tolerance or measured["moved"] <= AT_REST * miss * budget:
                 break
-        else:
-            logger.warning("the mixture was still moving after %d sweeps", max_sweeps)
-        fitted = materialize(cells.selectExpr("values", "tokens", "least(weight, 1) probability"))
-    return Mixture(tuple(targets), fitted, goals, settled)
+        fitted = materialize(fitted)
+    if miss > tolerance:
+        complaint = f"the corpus cannot meet the targets: the mixture is off by {miss:.1%}"
+        if strict:
+            raise BadInputError(complaint)
+        logger.warning(complaint)
+    return Mixture(tuple(targets), fitted, goals, miss, miss <= tolerance)
+
+
+def _against_goals(cells: DataFrame, dimensions: Sequence[str], goals: DataFrame) -> DataFrame:
+    expected = _by_value(cells, dimensions, F.expr("sum(tokens * probability) AS expected"))
+    return goals.join(expected, ["dimension", "value"])
+
+
+def _tokens_missed(cells: DataFrame, dimensions: Sequence[str], goals: DataFrame) -> float:
+    by_dimension = _against_goals(cells, dimensions, goals).groupBy("dimension")
+    missed = by_dimension.agg(F.expr("sum(abs(expected - goal)) AS missed"))
+    return missed.agg(or_zero(F.max("missed"))).first()[0]
 
 
 def mixture_report(mixture: Mixture) -> DataFrame:
     """Return ``(dimension, value, tokens, goal, expected)``, to see where supply fell short."""
-    amount = F.expr("sum(tokens * probability) AS expected")
-    expected = _by_value(mixture.cells, mixture.dimensions, amount)
-    return mixture.goals.join(expected, ["dimension", "value"])
+    return _against_goals(mixture.cells, mixture.dimensions, mixture.goals)
 
 
 def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.errors import BadInputError
 from linkrank.llm.text import mixing
 from linkrank.llm.text.mixing import Target, fit_mixture, mixture_report, sample_mixture
 from tests.llm.support import ODD_TEXTS, doc_frame, plan_of, with_clashing_columns, words_of
@@ -61,12 +62,15 @@ def test_scarce_unwanted_and_null_values(spark, without_broadcasts):
     assert drawn.count() == len(rows)
 
 
-def test_the_last_of_two_contradicting_targets_prevails(spark):
+def test_the_last_of_two_contradicting_targets_prevails(spark, caplog):
     docs = corpus(spark, [(1, "a", "en", None, 100), (2, "b", "de", None, 100)])
     targets = {"lang": Target({"en": 4}), "source": Target({"b": 3})}
     mixture = fit_mixture(docs, targets, docs.tokens)
     chances = dict(sample_mixture(docs, mixture).select("doc_id", "probability").collect())
     assert chances == pytest.approx({1: 0.25, 2: 0.75})
+    assert not mixture.settled and mixture.miss == pytest.approx(1.1) and "110.0%" in caplog.text
+    with pytest.raises(BadInputError, match="cannot meet the targets"):
+        fit_mixture(docs, targets, docs.tokens, strict=True)
 
 
 def test_words_and_topics_of_odd_texts(spark):
