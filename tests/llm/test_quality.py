@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from linkrank.llm.text.boosting import BoostSettings, fit_forest
+from linkrank.llm.text.boosting import BoostSettings, _best_splits, fit_forest
 from linkrank.llm.text.quality import fit_quality_model, score_quality
 from linkrank.llm.text.statistics import named_statistics, statistics_matrix
 from tests.llm.support import ODD_TEXTS, doc_frame, prose
@@ -92,3 +92,20 @@ def test_no_rows_give_no_rows(spark):
     docs = doc_frame(spark, [])
     model = fit_quality_model(docs, label_frame(spark, [(1, 1)]))
     assert score_quality(docs, model).collect() == []
+
+
+def test_histogram_splits_are_those_of_an_exhaustive_search():
+    random, settings = np.random.default_rng(0), BoostSettings(bins=8)
+    binned, nodes = random.integers(8, size=(5, 300)), random.integers(4, size=300)
+    gradients, curvatures = random.normal(size=300), random.random(300)
+
+    def fit(rows):
+        is_large = rows.sum() >= settings.min_leaf_rows
+        return gradients[rows].sum() ** 2 / (curvatures[rows].sum() + settings.l2) if is_large else -1e9
+
+    def fit_after(node, feature, last_bin):
+        left = binned[feature] <= last_bin
+        return fit((nodes == node) & left) + fit((nodes == node) & ~left)
+
+    best = [max(np.ndindex(5, 8), key=lambda split: fit_after(node, *split)) for node in range(4)]
+    assert list(zip(*_best_splits(binned, nodes, 4, [gradients, curvatures], settings))) == best

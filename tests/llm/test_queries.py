@@ -1,18 +1,25 @@
 """The corpus queries and the pipeline on the sample corpus."""
 
 import hashlib
+import math
+import os
+import re
 import zlib
+from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from linkrank.errors import StoredStateError
 from linkrank.llm import queries, queries_sql, recipe
 from linkrank.llm.common.frames import BATCH_SETTING
 from linkrank.llm.text.secrets import find_in_text
 from linkrank.sources.tables import table_path
-from tests.llm.support import ODD_TEXTS, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, least_connected, with_clashing_columns, words_of
 from tests.support import SideBySide, assert_same_rows, frame, rows_of, stored
 
 STATEMENTS = {
@@ -45,6 +52,11 @@ def database(medium_crawl):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def texts(database):
+    return dict(database.sql("SELECT doc_id, text FROM documents").fetchall())
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_a_query_matches_its_sql(results, database, query):
     assert_same_rows(results.table(query), database.sql(STATEMENTS[query]).to_arrow_table())
@@ -75,14 +87,63 @@ def test_no_result_depends_on_the_size_of_batches(spark, results, medium_crawl):
         assert_same_rows(tiny.table(job), results.table(query))
 
 
-def test_secret_digests_and_counts_describe_the_spans(results, database):
-    texts = dict(database.sql("SELECT doc_id, text FROM documents").fetchall())
+def base_spans(text):
+    assigned = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+    rules = {"assign": (assigned, 12), "access": ("(AKIA[A-Z0-9]+)", 18), "hex": ("([0-9a-f]+)", 16)}
+    found = [
+        (kind, *match.span(1))
+        for kind, (pattern, least) in rules.items()
+        for match in re.finditer(pattern, text, re.ASCII)
+        if len(match[1]) >= least
+    ]
+    return ",".join("{}:{}:{}".format(*one) for one in sorted(found, key=lambda one: one[1]))
+
+
+def test_secret_digests_and_counts_describe_the_spans(results, texts):
     for doc_id, *counts, digest, spans in results.rows(queries.secret_spans):
-        assert spans == ",".join("{}:{}:{}".format(*one) for one in find_in_text(texts[doc_id]))
+        assert spans == base_spans(texts[doc_id])
         assert counts == [spans.count(kind) for kind in ("assign", "access", "hex")]
         assert digest == hashlib.sha256(spans.encode()).hexdigest()
 
 
+def tokenised_pieces(texts):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{recipe.TOKENIZER_FILE}")
+    for doc_id, text in texts:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        for number, piece in enumerate(np.split(ids, range(2048, len(ids), 2048))):
+            yield doc_id, number, 2048 * number, len(piece), zlib.crc32(piece)
+
+
+def test_packed_pieces_are_those_of_the_tokenizer_in_the_fewest_sequences(results, texts):
+    rows, filled = results.rows(queries.packed_sequences), Counter()
+    assert [row[:5] for row in rows] == sorted(tokenised_pieces(texts.items()))
+    for *_, length, _, sequence_id, offset in sorted(rows, key=lambda row: row[6]):
+        assert offset == filled[sequence_id] <= 2048 - length
+        filled[sequence_id] += length
+    assert len(filled) == math.ceil(filled.total() / 2048)
+
+
+def test_the_expected_mixture_has_the_target_shares(results, texts):
+    rows = results.table(queries.mixture_sample).to_pandas()
+    assert rows.n_tokens.tolist() == [len(words_of(texts[doc_id])) for doc_id in rows.doc_id]
+    rows["expected"] = rows.n_tokens * rows.probability / (rows.n_tokens.sum() / 2)
+    for name, target in recipe.MIXTURE_TARGETS.items():
+        sums = rows.groupby(name)[["n_tokens", "expected"]].sum()
+        weights = [target.weights.get(value, target.others) for value in sums.index]
+        wanted = sums.n_tokens**target.exponent * weights
+        assert (sums.expected - wanted / wanted.sum()).abs().sum() <= rows.target_miss[0] + 1e-9
+    assert rows.target_miss[0] <= 1e-3
+
+
+def test_embedding_groups_match_all_pairs(results, database):
+    ids, vectors, labels = zip(*database.sql("SELECT vec_id, embedding, label FROM embeddings").fetchall())
+    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.93) & np.equal.outer(labels, labels)
+    roots = least_connected(ids, np.array(ids)[np.argwhere(linked)].tolist())
+    expected = [(one, n - 1, roots[one], roots[one] == one) for one, n in zip(ids, linked.sum(axis=1))]
+    assert results.rows(queries.near_duplicate_embeddings) == sorted(expected)
+
+
 def test_held_out_quality_is_predicted(results, database):
     labels = dict(database.sql("SELECT doc_id, quality FROM labels").fetchall())
     rows = results.rows(queries.quality_scores)
@@ -97,7 +158,9 @@ def test_held_out_labels_change_no_score(spark, small_crawl):
     assert rows_of(recipe.with_quality(docs, labels)) == rows_of(recipe.with_quality(docs, flipped))
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, medium_crawl, tmp_path, monkeypatch):
+def test_each_stage_of_the_pipeline_takes_effect(
+    spark, small_crawl, medium_crawl, tmp_path, monkeypatch
+):
     pieces = rows_of(corpus_pipeline.run(spark, medium_crawl, str(tmp_path)))
     docs = recipe.corpus_table(spark, medium_crawl, "documents")
     tables = [docs, *(stored(spark, tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1])]
@@ -106,12 +169,18 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, medium_crawl, tmp_path,
     assert given.keys() > good.keys() > unique.keys() == masked.keys() > mixed.keys()
     assert len({row.text for row in unique.values()}) == len(unique)
     for doc_id, row in masked.items():
-        assert not find_in_text(row.text) and row.n_chars == len(row.text)
-        assert (row == unique[doc_id]) == (not find_in_text(unique[doc_id].text))
+        before, left = find_in_text(unique[doc_id].text), find_in_text(row.text)
+        assert all(row.text[one.start : one.end].isdigit() for one in left)
+        assert (row == unique[doc_id]) == (before == left) and row.n_chars == len(row.text)
     assert {piece[0] for piece in pieces} == mixed.keys()
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
     assert rows_of(corpus_pipeline.run(spark, medium_crawl, str(tmp_path))) == pieces
+    with pytest.raises(StoredStateError):
+        corpus_pipeline.run(spark, small_crawl, str(tmp_path))
+    monkeypatch.setattr(recipe, "SAMPLED_SHARE", 0.4)
+    with pytest.raises(StoredStateError):
+        corpus_pipeline.run(spark, medium_crawl, str(tmp_path))
 
 
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS * 2], ids=["empty", "odd"])
@@ -119,11 +188,29 @@ def test_stages_take_odd_rows_and_leave_other_columns_alone(spark, small_crawl,
     rows = [(n % 15 or None, text, None, "ab"[n % 2], None) for n, text in enumerate(texts)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
 
+    def docs_in(session):
+        return with_clashing_columns(frame(session, rows, schema)).withColumn("a`b.c", F.lit("mine"))
+
     def on_rows(stage):
-        return lambda own, path: stage(own, with_clashing_columns(frame(own, rows, schema)), path)
+        return lambda own, path: stage(own, docs_in(own), path)
+
+    def chosen(judged, condition):
+        return rows_of(judged.where(condition).select(plain.columns))
 
     *filters, packer = jobs = [on_rows(stage) for _, stage in corpus_pipeline.STAGES]
-    outcomes = SideBySide(spark, jobs, small_crawl)
-    given = set(rows_of(with_clashing_columns(frame(spark, rows, schema))))
-    assert all(set(outcomes.rows(job)) <= given for job in filters)
-    assert {piece[0] for piece in outcomes.rows(packer)} == {row[0] for row in rows} - {None}
+    outcomes, plain = SideBySide(spark, jobs, small_crawl), frame(spark, rows, schema)
+    labels = recipe.corpus_table(spark, small_crawl, "labels")
+    # Id 1 has two texts, of which the empty one stays. Ids 10 to 12 have no words, and 2 and 3 are
+    # the least of their groups.
+    unique = [row for n, row in enumerate(rows) if n in (0, 15, 1, 2, 18, 10, 11, 12)]
+    expected = [
+        chosen(recipe.with_quality(plain, labels), "predicted = 1"),
+        unique,
+        rows,
+        chosen(recipe.with_mixture_draw(plain), "sampled"),
+    ]
+    others = ("mine",) * (len(docs_in(spark).columns) - len(plain.columns))
+    for job, kept in zip(filters, expected, strict=True):
+        assert Counter(outcomes.rows(job)) == Counter(row + others for row in kept)
+    pieces = tokenised_pieces(row[:2] for row in rows if row[0])
+    assert [piece[:5] for piece in outcomes.rows(packer)] == sorted(pieces)
