@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder of the corpus's tables. All but the last return the columns of ``docs``.
-An empty table stays empty. Null and empty texts, and repeated rows, fare as each stage says.
+An empty table stays empty. Every stage reads texts of any length whole, and all but the last pass
+further columns through unchanged, whatever their names. Null and empty texts, and repeated rows,
+fare as each stage says.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from linkrank.llm.text.near_duplicates import drop_near_duplicates
 from linkrank.llm.text.secrets import mask_secrets
 from linkrank.session import fresh_folder
 from linkrank.sources.stored import PartedTable
+from linkrank.sources.tables import table_path
 
 
 def _set_aside(docs: DataFrame, *inputs: str) -> DataFrame:
@@ -39,7 +42,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and correct ``n_chars`` by the difference. All rows stay, and nulls too."""
+    """Mask every confirmed secret and correct ``n_chars`` by the difference.
+
+    Checksums and serial numbers are left alone. All rows stay, repeated ones and nulls too.
+    """
     masked = mask_secrets(_set_aside(docs, "text"))
     growth = F.coalesce(F.length("text") - F.length("document.text"), F.lit(0))
     document = F.col("document").withField("text", F.col("text"))
@@ -50,7 +56,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the words, in the target shares of sources, languages and topics.
 
-    A null source or language is a value of its own, and repeated rows share their draw.
+    A null source or language is a value of its own, and repeated rows share their draw. If the
+    documents cannot meet the targets, a warning says by how much the sample misses them.
     """
     drawn = recipe.with_mixture_draw(_set_aside(docs, "doc_id", "text", "source", "lang"))
     return drawn.where("sampled").select("document.*")
@@ -73,14 +80,27 @@ STAGES = [
 ]
 
 
+def _run_description(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Describe the settings, and the input files by their paths, sizes and times, in one row."""
+    tables = [table_path(sf_dir, name) for name in ("documents", "labels")]
+    inputs = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
+    settings = repr(([name for name, _ in STAGES], recipe.production_settings()))
+    checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return inputs.agg(F.lit(settings).alias("settings"), checksum.alias("input_checksum"))
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet, and return the last.
 
     Args:
         output: the folder for the results, by default a new one on shared storage. A run that is
             started again on the same folder goes on after the last complete stage.
+
+    Raises:
+        StoredStateError: if that folder holds a run on other input or with other settings.
     """
     results = PartedTable(spark, output or fresh_folder(spark, "corpus"))
+    results.claim("run", _run_description(spark, sf_dir))
     docs = recipe.corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stored = results.part(name)

@@ -77,6 +77,14 @@ class PartedTable:
         """Return the named part, whether or not it has been written."""
         return VersionedTable(self.spark, f"{self.path}/{name}")
 
+    def claim(self, name: str, description: DataFrame) -> None:
+        """Record in a part of one row which run the folder belongs to, or refuse another run."""
+        recorded = self.part(name)
+        if not recorded.exists():
+            recorded.replace(description)
+        elif (found := recorded.read().first()) != (wanted := description.first()):
+            raise StoredStateError(f"{self.path} holds a run with {found}, not with {wanted}")
+
     def names(self) -> list[str]:
         """Return the sorted names of all parts that were begun, complete or not."""
         return files.list_names(self.spark, self.path)
