@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.chance import uniform_draw
 
 BROADCAST_ROWS = 500_000
-HEAT_ROWS = 50_000
+HEAT_ROWS = 10_000
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
 

@@ -14,7 +14,7 @@ collided across blocks.
 
 import zlib
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.common.arrays import GOLDEN, bounds_of, list_column, mix, ranges
+from linkrank.llm.common.arrays import GOLDEN, bounds_of, list_column, mix, ranges, starts_run
 from linkrank.llm.common.frames import first_per_group
 from linkrank.llm.common.packed import (
     binary_column,
@@ -32,15 +32,9 @@ from linkrank.llm.common.packed import (
     gap_column,
     varint_column,
 )
-from linkrank.llm.common.tallies import (
-    Buckets,
-    KeyGroups,
-    Parcels,
-    in_blocks,
-    packed_schema,
-    question_schema,
-)
-from linkrank.llm.common.words import Words
+from linkrank.llm.common.tallies import Buckets, Parcels, in_blocks, packed_schema, question_schema
+from linkrank.llm.common.words import Words, text_slices
+from linkrank.operators.layout import MAX_TASKS
 from linkrank.operators.lineage import materialize, tidy
 from linkrank.operators.skew import lookup
 
@@ -96,69 +90,84 @@ class PrefixPolynomials:
 
     def fingerprints(self, starts: np.ndarray, length: int) -> np.ndarray:
         """Return the sum of ``symbols[start + i] * BASE**i`` over the run at each start."""
-        return (self._prefixes[starts + length] - self._prefixes[starts]) * self._shifts[starts]
+        sums = self._prefixes[length:][starts]
+        sums -= self._prefixes[starts]
+        sums *= self._shifts[starts]
+        return sums
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Return the texts' words, whether each is the last before a break, and each text's count."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    words = Words.of(pa.array([text.translate(NORMAL_FORM) for text in encoded]))
+    is_break = words.data == ord("\n")
+    letters = words.data[~is_break & (words.data != ord(" "))]
+    opens = np.zeros(len(words.starts) + 1, bool)
+    opens[words.bounds] = opens[np.searchsorted(words.starts, np.flatnonzero(is_break))] = True
+    return binary_column(letters, bounds_of(words.ends - words.starts)), opens[1:], words.counts
 
 
 class _Block:
     """The words of a block. A *pointer* is ``first word * max_words + length - 1``."""
 
     def __init__(self, rows: pa.Table, max_words: int) -> None:
+        self._number, self._max_words = rows["block"][0].as_py(), max_words
         # Pointers must mean the same when the rows come again in another order.
         rows = rows.sort_by([("lang", "ascending"), ("text", "ascending")])
-        texts = rows["text"].cast(pa.large_binary()).to_pylist()
-        self._words = Words.of(pa.array([text.translate(NORMAL_FORM) for text in texts]))
-        self._number, self._max_words = rows["block"][0].as_py(), max_words
+        texts = rows["text"]
+        words, closes, counts = zip(*(_split(texts[part]) for part in text_slices(texts)))
+        self._words, self._closes = pa.concat_arrays(words), np.concatenate(closes)
         languages = rows["lang"].combine_chunks().dictionary_encode()
         self._languages = languages.dictionary
-        self._language_of = np.repeat(np.asarray(languages.indices), self._words.counts)
-
-    def _spellings(self) -> pa.BinaryArray:
-        words = self._words
-        letters = words.data[(words.data != ord(" ")) & (words.data != ord("\n"))]
-        return binary_column(letters, bounds_of(words.ends - words.starts))
-
-    def _room(self) -> np.ndarray:
-        """Count for every word the words from it up to the next break."""
-        words = self._words
-        before_breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
-        ends = np.sort(np.concatenate([before_breaks, words.bounds]))
-        return np.repeat(ends[1:], np.diff(ends)) - np.arange(len(words.starts))
+        self._language_of = np.repeat(np.asarray(languages.indices), np.concatenate(counts))
+
+    def _symbols(self) -> tuple[np.ndarray, PrefixPolynomials]:
+        """Number the distinct words, and hash each word together with its language."""
+        known = self._words.dictionary_encode()
+        numbers, names = np.asarray(known.indices), self._languages.cast(pa.binary()).to_pylist()
+        symbols = Words.of(known.dictionary).hashes()[numbers]
+        symbols ^= mix(np.array(list(map(zlib.crc32, names)), np.uint64))[self._language_of]
+        return numbers, PrefixPolynomials(symbols)
+
+    def _first_occurrences(
+        self, starts: np.ndarray, length: int, numbers: np.ndarray, polynomials: PrefixPolynomials
+    ) -> np.ndarray:
+        """Map each occurrence to the first with its fingerprint, or to itself if words differ."""
+        # With the start in place of its lowest bits, one sort of plain numbers does the grouping.
+        start_bits = len(numbers).bit_length()
+        entries = polynomials.fingerprints(starts, length)
+        entries >>= start_bits
+        entries <<= start_bits
+        entries |= starts.view(np.uint64)
+        entries.sort()
+        starts = (entries & (2**start_bits - 1)).astype(np.int32)
+        runs = np.flatnonzero(starts_run(entries >> start_bits))
+        firsts = np.repeat(starts[runs], np.diff(runs, append=len(starts)))
+        collides = self._language_of[starts] != self._language_of[firsts]
+        for offset in range(length):
+            collides |= numbers[offset:][starts] != numbers[offset:][firsts]
+        return np.where(collides, starts, firsts)
 
     def questions(self, buckets: Buckets) -> pa.Table:
-        """Return each phrase's fingerprint with its count and a pointer, a row per bucket."""
-        names = self._languages.cast(pa.binary()).to_pylist()
-        salts = np.array([zlib.crc32(name) for name in names], np.uint64)
-        polynomials = PrefixPolynomials(mix(self._words.hashes() + salts[self._language_of]))
-        # Equal for two words exactly if their bytes and their languages are.
-        exact = np.asarray(self._spellings().dictionary_encode().indices, np.int64)
-        exact = exact * len(names) + self._language_of
-
-        room = self._room()
-        counts = np.zeros((len(room), self._max_words), np.int32)
-        keys = np.empty(counts.shape, np.uint64)
+        """Return each fingerprint with its count and a pointer, in a row per bucket and length."""
+        numbers, polynomials = self._symbols()
+        fits, rows = np.ones(len(numbers), bool), []
         for length in range(1, self._max_words + 1):
-            starts = np.flatnonzero(room >= length)
-            keys[starts, length - 1] = fingerprints = mix(polynomials.fingerprints(starts, length))
-            groups = KeyGroups.of(fingerprints)
-            pointed_at = groups.spread(groups.reduce(np.minimum, starts))
-            for offset in range(length):
-                collides = exact[starts + offset] != exact[pointed_at + offset]
-                pointed_at[collides] = starts[collides]
-            counts[:, length - 1] = np.bincount(pointed_at, minlength=len(room))
-
-        pointers = np.flatnonzero(counts)
-        parcels = Parcels(keys.ravel()[pointers], buckets)
-        pointers = pointers[parcels.order]
-        return parcels.rows(
-            self._number,
-            counts=varint_column(counts.ravel()[pointers], parcels.bounds),
-            pointers=gap_column(pointers, parcels.bounds),
-        )
+            firsts = self._first_occurrences(np.flatnonzero(fits), length, numbers, polynomials)
+            counts = np.bincount(firsts)
+            starts = np.flatnonzero(counts)
+            sent = Parcels(polynomials.fingerprints(starts, length), buckets)
+            starts = starts[sent.order]
+            pointers = gap_column(starts * self._max_words + length - 1, sent.bounds)
+            counts = varint_column(counts[starts], sent.bounds)
+            rows.append(sent.rows(self._number, counts=counts, pointers=pointers))
+            fits = fits[:-1] & ~self._closes[length - 1 : -1]
+        return pa.concat_tables(rows)
 
     def phrases(self, answers: pa.Table) -> pa.Table:
         """Spell out the phrases that the answers point to, and add each language's word count."""
         starts, further = np.divmod(flat_gaps(answers["pointers"]), self._max_words)
-        words = self._spellings().take(ranges(starts, further + 1))
+        words = self._words.take(ranges(starts, further + 1))
         joined = pc.binary_join(list_column(words, bounds_of(further + 1)), b" ")
         frequent = [
             self._languages.take(self._language_of[starts]),
@@ -194,6 +203,8 @@ def frequent_phrases(docs: DataFrame, settings: PhraseSettings = DEFAULTS) -> Da
         F.coalesce("text", F.lit("")).alias("text"),
     )
     blocks, buckets = in_blocks(texts, settings.block_bytes, settings.fingerprint_bytes)
+    # A block has a key for every word and length, so more buckets share them.
+    buckets = replace(buckets, count=buckets.count * settings.max_words)
     carried, max_words = ("counts", "pointers"), settings.max_words
     questions = blocks.applyInArrow(
         lambda rows: _Block(rows, max_words).questions(buckets), question_schema(*carried)
@@ -204,6 +215,9 @@ def frequent_phrases(docs: DataFrame, settings: PhraseSettings = DEFAULTS) -> Da
         lambda rows, answers: _Block(rows, max_words).phrases(answers),
         "lang string, phrase string, count long",
     )
+    # A block sends a phrase once, so combining before the shuffle pays only if tasks hold many.
+    if buckets.block_count <= MAX_TASKS:
+        spelled = spelled.repartition("lang", "phrase")
     verified = spelled.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return verified.where(F.col("count") >= settings.min_count)
 
@@ -265,7 +279,8 @@ def collocations(docs: DataFrame, settings: PhraseSettings = DEFAULTS) -> DataFr
 
     Returns:
         ``(lang, phrase, count, score, cut, left_count, right_count, word_total)``: ``cut`` is the
-        number of words before the weakest cut, and ``word_total`` that of all words in the language.
+        number of words before the weakest cut, and ``word_total`` that of all words in the
+        language.
     """
     return score_phrases(materialize(frequent_phrases(docs, settings)), settings.nested_percent)
 

@@ -66,7 +66,8 @@ def test_scores_match_plain_counting(spark, without_broadcasts, settings):
 
 def test_collisions_change_no_count(spark, monkeypatch):
     # Leaves sixteen fingerprints, so phrases collide within blocks and across them.
-    monkeypatch.setattr(phrases, "mix", lambda values: values % np.uint64(16))
+    whole = phrases.PrefixPolynomials.fingerprints
+    monkeypatch.setattr(phrases.PrefixPolynomials, "fingerprints", lambda *run: whole(*run) << 60)
     monkeypatch.setattr(tallies, "COHORT_BLOCKS", 8)
     found = phrases.frequent_phrases(docs_of(spark, corpus()), replace(SMALL, fingerprint_bytes=1))
     expected = [(lang, " ".join(words), n) for (lang, words), n in counted(corpus(), SMALL).items()]
