@@ -28,6 +28,25 @@ def encode_edges(edges: DataFrame, numbers: DataFrame) -> DataFrame:
     )
 
 
+def encode_ranks(ranks: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Replace the ``id`` of each rank by its ``vertex_no``; unknown ids drop out."""
+    return numbers.join(ranks, "id").selectExpr("vertex_no AS id", "rank")
+
+
+def decode_ranks(ranks: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Turn the ranks of numbered vertices into ``(id, vertex_no, rank)``."""
+    numbered = ranks.withColumnRenamed("id", "vertex_no")
+    return numbers.join(numbered, "vertex_no").select("id", "vertex_no", "rank")
+
+
+def has_long_ids(edges: DataFrame) -> bool:
+    """Tell whether numbering the ids pays, as it does for addresses."""
+    if dict(edges.dtypes)["src"] != "string":
+        return False
+    id_bytes = F.avg(F.octet_length("src") + F.octet_length("dst")) / 2
+    return edges.agg(or_zero(id_bytes)).first()[0] >= LONG_ID_BYTES
+
+
 @tidy
 def rank_numbered(
     edges: DataFrame, settings: RankSettings = DEFAULTS, start: DataFrame | None = None
@@ -35,17 +54,14 @@ def rank_numbered(
     """Like ``rank``, but iterating over numbers; returns ``(id, vertex_no, rank)``."""
     numbers = materialize(number_vertices(edges))
     if start is not None:
-        start = numbers.join(start, "id").selectExpr("vertex_no AS id", "rank")
-    ranks = rank(materialize(encode_edges(edges, numbers)), settings, start)
-    numbered = ranks.withColumnRenamed("id", "vertex_no")
-    return numbers.join(numbered, "vertex_no").select("id", "vertex_no", "rank")
+        start = encode_ranks(start, numbers)
+    return decode_ranks(rank(materialize(encode_edges(edges, numbers)), settings, start), numbers)
 
 
 def rank_text_edges(
     edges: DataFrame, settings: RankSettings = DEFAULTS, start: DataFrame | None = None
 ) -> DataFrame:
     """Like ``rank``, but iterating over numbers if the ids are long, as addresses are."""
-    id_bytes = or_zero(F.avg(F.octet_length("src")))
-    if dict(edges.dtypes)["src"] != "string" or edges.agg(id_bytes).first()[0] < LONG_ID_BYTES:
+    if not has_long_ids(edges):
         return rank(edges, settings, start)
     return rank_numbered(edges, settings, start).select("id", "rank")

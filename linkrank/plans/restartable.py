@@ -1,14 +1,21 @@
-"""A ranking run that outlives its application: started again, it goes on from its last save."""
+"""A ranking run that outlives its application: started again, it goes on from its last save.
+
+Long ids are numbered once. The dictionary and the numbered edges are saved too, so iterations and
+saves hold only integers and a second start numbers nothing again. A start removes what it saved as
+soon as that is superseded, so the store holds two iterations at most, besides what stopped starts
+left behind.
+"""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.errors import StoredStateError
 from linkrank.functions.edge_text import COMMENT_MARK
+from linkrank.operators.encoding import decode_ranks, encode_edges, has_long_ids, number_vertices
 from linkrank.operators.graph import with_copies
 from linkrank.operators.layout import laid_out
 from linkrank.operators.lineage import transient
@@ -22,6 +29,8 @@ from linkrank.sources.stored import PartedTable
 
 PARAMETERS_PART = "parameters"
 INPUT_PART = "input"
+DICTIONARY_PART = "dictionary"
+EDGES_PART = "numbered-edges"
 FINAL_PART = "final"
 DRAFT_PART = "ranking-draft"
 
@@ -38,12 +47,30 @@ def iteration_part(number: int) -> str:
     return f"iteration-{number:05d}"
 
 
-def _record_or_compare(store: PartedTable, part: str, row: DataFrame) -> None:
-    recorded = store.part(part)
-    if not recorded.exists():
-        recorded.replace(row)
-    elif (found := recorded.read().first()) != (wanted := row.first()):
-        raise StoredStateError(f"{store.path} holds a run with {found}, not with {wanted}")
+class _Saves:
+    """Writes parts of a store, and can take back exactly the folders that it made for them."""
+
+    def __init__(self, store: PartedTable) -> None:
+        self._store = store
+        self._made: dict[str, str] = {}
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store the rows and return them as stored."""
+        part = self._store.part(name)
+        folder = part.next_folder() if files.exists(part.spark, part.path) else part.path
+        stored = part.replace(rows)
+        self._made[name] = folder
+        return stored
+
+    def read_or_save(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Return a part, which is computed only if no start has saved it yet."""
+        part = self._store.part(name)
+        return part.read() if part.exists() else self.save(name, compute())
+
+    def discard(self, *names: str) -> None:
+        """Remove the named parts as far as they were saved here."""
+        for name in self._made.keys() & names:
+            files.remove_own_folder(self._store.spark, self._made.pop(name))
 
 
 def _claim(store: PartedTable, edges: DataFrame, settings: RankSettings) -> None:
@@ -56,11 +83,7 @@ def _claim(store: PartedTable, edges: DataFrame, settings: RankSettings) -> None
         F.sum("copies").alias("edge_count"),
         F.sum(edge_hashes).alias("edge_checksum"),
     )
-    recorded = store.part(PARAMETERS_PART)
-    if not recorded.exists():
-        recorded.replace(parameters)
-    elif (found := recorded.read().first()) != (wanted := parameters.first()):
-        raise StoredStateError(f"{store.path} holds a run with {found}, not with {wanted}")
+    store.claim(PARAMETERS_PART, parameters)
 
 
 def rank_restartably(
@@ -79,12 +102,22 @@ def rank_restartably(
     newest_first = range(settings.iterations, 0, -1)
     done = next((n for n in newest_first if store.part(iteration_part(n)).exists()), 0)
     start = store.part(iteration_part(done)).read() if done else None
-    with transient(), laid_out(edges) as graph:
-        run = rank_iterations(graph, settings, start, done=done)
-        ranks = next(run).ranks
-        for iteration in islice(run, settings.iterations - done):
-            ranks = store.part(iteration_part(iteration.number)).replace(iteration.ranks)
-        return FinishedRun(final.replace(ranks), done)
+    saves, numbers = _Saves(store), None
+    with transient():
+        if store.part(DICTIONARY_PART).exists() or (not done and has_long_ids(edges)):
+            numbers = saves.read_or_save(DICTIONARY_PART, partial(number_vertices, edges))
+            edges = saves.read_or_save(EDGES_PART, partial(encode_edges, edges, numbers))
+        with laid_out(edges) as graph:
+            run = rank_iterations(graph, settings, start, done=done)
+            ranks = next(run).ranks
+            for iteration in islice(run, settings.iterations - done):
+                ranks = saves.save(iteration_part(iteration.number), iteration.ranks)
+                saves.discard(iteration_part(iteration.number - 1))
+        if numbers is not None:
+            ranks = decode_ranks(ranks, numbers).select("id", "rank")
+        finished = FinishedRun(final.replace(ranks), done)
+    saves.discard(iteration_part(settings.iterations), EDGES_PART, DICTIONARY_PART)
+    return finished
 
 
 def saves_path(prefix: str) -> str:
@@ -116,7 +149,7 @@ def rank_files_restartably(
     if not final.exists():
         files.require_unused(spark, output)
     arguments = F.lit(repr((source, comment, settings))).alias("arguments")
-    _record_or_compare(store, INPUT_PART, spark.range(1, numPartitions=1).select(arguments))
+    store.claim(INPUT_PART, spark.range(1, numPartitions=1).select(arguments))
 
     if final.exists():
         run = FinishedRun(final.read(), settings.iterations)
