@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from linkrank.functions.edge_text import COMMENT_MARK
 from linkrank.plans import text_jobs
 from linkrank.plans.restartable import rank_files_restartably
+from linkrank.plans.stored_graph import rank_store, store_files
 from linkrank.session import get_session
 from linkrank.settings import DEFAULTS, RankSettings
 from linkrank.sources.snapshots import FORMATS
@@ -85,6 +86,16 @@ COMMANDS: dict[str, tuple[Callable, str, str]] = {
         "finish a run from a snapshot",
         "source iteration prefix --damping --iterations --vertex-count --single-file --form",
     ),
+    "store": (
+        store_files,
+        "store edge lists as a graph that can be ranked again and again without a shuffle of links",
+        "source output --no-comments",
+    ),
+    "rank-stored": (
+        rank_store,
+        "rank a stored graph into <prefix>vf",
+        "source prefix --damping --iterations --vertex-count --single-file",
+    ),
     "convert-edges": (
         text_jobs.convert_edges,
         "store edge lists as Parquet",
@@ -106,7 +117,8 @@ def _parse(argv: Sequence[str] | None) -> tuple[Callable, dict]:
     for name, (job, purpose, arguments) in COMMANDS.items():
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(job=job)
-        for argument in [*arguments.split(), "--strict"]:
+        reads_lines = job is not rank_store
+        for argument in arguments.split() + ["--strict"] * reads_lines:
             command.add_argument(argument, **ARGUMENTS[argument])
 
     options = vars(parser.parse_args(argv))

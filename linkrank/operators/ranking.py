@@ -16,7 +16,7 @@ from linkrank.operators.iteration import (
     start_ranks,
     transition_routes,
 )
-from linkrank.operators.layout import Layout, laid_out
+from linkrank.operators.layout import Layout, Routes, laid_out
 from linkrank.operators.lineage import checkpoint, tidy
 from linkrank.operators.ordering import top_k
 from linkrank.settings import DEFAULTS, RankSettings
@@ -35,14 +35,19 @@ def rank_iterations(
     *,
     done: int = 0,
     keep: int | None = 1,
+    routes: Routes | None = None,
 ) -> Iterator[Iteration]:
-    """Run ``iterate`` for the uniform walk; see ``rank`` for ``start``."""
+    """Run ``iterate`` for the uniform walk; see ``rank`` for ``start``.
+
+    Args:
+        routes: the graph's ``transition_routes``, if they are at hand.
+    """
     walk = uniform_walk(graph, settings)
     if start is None:
         ranks = start_ranks(graph.vertices, [walk])
     else:
         ranks = graph.vertices.join(start, "id", "left").select("id", or_zero("rank").alias("rank"))
-    return iterate(transition_routes(graph), [walk], ranks, done=done, keep=keep)
+    return iterate(routes or transition_routes(graph), [walk], ranks, done=done, keep=keep)
 
 
 def rank(
