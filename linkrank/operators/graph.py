@@ -9,6 +9,7 @@ from linkrank.functions.snapshot_text import checked_link, joined_links
 from linkrank.functions.totals import total
 from linkrank.operators.skew import find_hot_keys, lookup_end
 from linkrank.session import shuffle_partitions
+from linkrank.sources.snapshots import require_lines_fit
 
 
 def has_both_ends() -> Column:
@@ -114,13 +115,17 @@ def neighbours(edges: DataFrame) -> DataFrame:
 def _gathered_links(
     edges: DataFrame, sorted_targets: Column, join_runs: Callable[[Column], Column]
 ) -> DataFrame:
-    """Gather ``(id, dst)`` by ``id``. Many tasks finish a hot source's runs, and one joins them."""
+    """Gather ``(id, dst)`` by ``id``. Many tasks finish a hot source's runs, and one joins them.
+
+    A hot source whose links cannot fit one row fails the call before any of that work.
+    """
     sorted_targets = sorted_targets.alias("links")
     hot = find_hot_keys(edges, "id")
     if not hot:
         return edges.groupBy("id").agg(sorted_targets)
 
     is_hot = hot.slice_count("id") > 1
+    require_lines_fit(edges.where(is_hot).withColumnRenamed("id", "src"))
     ordinary = edges.where(~is_hot).groupBy("id").agg(sorted_targets)
     runs = (
         edges.where(is_hot)

@@ -10,15 +10,21 @@ The last line hands back, in equal parts, the rank that leaked at vertices witho
 ``linkrank.operators.ranking`` fuses the same stages for runs of many iterations.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from linkrank.functions.totals import or_zero, total
-from linkrank.operators.graph import adjacency, link_texts, out_degrees, vertices, with_copies
+from linkrank.operators.graph import adjacency, out_degrees, vertices, with_copies
 from linkrank.operators.lineage import checkpoint_measured
 from linkrank.operators.skew import lookup_end
 from linkrank.settings import DEFAULTS, RankSettings
 
+# Turns edges into ``(id, links)``: ``graph.adjacency`` for arrays, ``graph.link_texts`` for text.
+Gather = Callable[[DataFrame], DataFrame]
+
 
 def _with_uniform_share(rows: DataFrame, settings: RankSettings) -> tuple[DataFrame, float]:
     """Return one-per-vertex rows and 1/N, computing the rows only once if N must be counted."""
@@ -50,11 +56,18 @@ def sum_inbound(shares: DataFrame) -> DataFrame:
     return shares.groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inbound"))
 
 
+def _links_or_none(link_lists: DataFrame) -> Column:
+    is_text = isinstance(link_lists.schema["links"].dataType, StringType)
+    return F.coalesce("links", F.lit("") if is_text else F.array()).alias("links")
+
+
 def merge_inbound(link_lists: DataFrame, inbound: DataFrame) -> DataFrame:
-    """Return ``(id, inbound, links)`` for every vertex that has links or receives rank."""
-    return link_lists.join(inbound, "id", "full").select(
-        "id", or_zero("inbound").alias("inbound"), F.coalesce("links", F.array()).alias("links")
-    )
+    """Return ``(id, inbound, links)`` for every vertex that has links or receives rank.
+
+    The links may be arrays or snapshot text.
+    """
+    merged = link_lists.join(inbound, "id", "full")
+    return merged.select("id", or_zero("inbound").alias("inbound"), _links_or_none(link_lists))
 
 
 def damp(inbound: DataFrame, settings: RankSettings = DEFAULTS) -> DataFrame:
@@ -105,25 +118,13 @@ def edges_of(state: DataFrame) -> DataFrame:
     return sources.select("src", F.explode("links").alias("dst"), "share")
 
 
-def state_of(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+def state_of(edges: DataFrame, ranks: DataFrame, gather: Gather = adjacency) -> DataFrame:
     """Attach to each ranked vertex its sorted links, giving ``(id, rank, links)``."""
-    return ranks.join(adjacency(edges), "id", "left").select(
-        "id", "rank", F.coalesce("links", F.array()).alias("links")
-    )
-
-
-def text_state_of(edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Add to ranked vertices their ``links`` as snapshot text, as the last step before writing."""
-    return ranks.join(link_texts(edges), "id", "left").fillna("", ["links"])
-
-
-def arrivals(shares: DataFrame) -> DataFrame:
-    """Return ``(id, inbound)`` for both ends of the edges, without gathering any list of links."""
-    at_ends = shares.selectExpr("stack(2, src, 0D, dst, share) AS (dst, share)")
-    return sum_inbound(at_ends)
+    link_lists = gather(edges)
+    return ranks.join(link_lists, "id", "left").select("id", "rank", _links_or_none(link_lists))
 
 
-def spread(state: DataFrame) -> DataFrame:
+def spread(state: DataFrame, gather: Gather = adjacency) -> DataFrame:
     """Send each row's rank along its links and return ``(id, inbound, links)`` per vertex."""
     edges = edges_of(state)
-    return merge_inbound(adjacency(edges), sum_inbound(edges))
+    return merge_inbound(gather(edges), sum_inbound(edges))

@@ -29,6 +29,7 @@ from linkrank.sources.snapshots import (
     read_text_state,
     require_lines_fit,
     split_state,
+    vertex_ranks,
     write_state,
 )
 from linkrank.sources.stored import write_table
@@ -143,7 +144,6 @@ def ingest(
     parsed = _read_edges(spark, source, output, comment, strict)
     is_writable = ~holds_delimiter(F.col("src")) & ~holds_delimiter(F.col("dst"))
     edges = screen(parsed, is_writable, "id holds @ or ,", strict, quarantine_path(output, "edges"))
-    require_lines_fit(edges)
     vertex_count = settings.vertex_count or max(vertices(edges).count(), 1)
     state = steps.initial_ranks(link_texts(edges), replace(settings, vertex_count=vertex_count))
     write_state(state, output, "text")
@@ -159,11 +159,10 @@ def spread_and_damp(
     strict: bool = False,
 ) -> DataFrame:
     """Write the damped successor of a snapshot; return ``(id, inbound, rank, links)``."""
-    edges = steps.edges_of(_read_snapshot(spark, source, output, strict))
-    require_lines_fit(edges)
-    damped = steps.text_state_of(edges, steps.damp(steps.arrivals(edges), settings))
+    state = _read_snapshot(spark, source, output, strict)
+    damped = steps.damp(steps.spread(state, link_texts), settings)
     write_state(damped, output, "text")
-    return damped
+    return damped.select("id", "inbound", "rank", "links")
 
 
 def restore_leak(
@@ -220,12 +219,11 @@ def resume(
     edges = steps.edges_of(state).select("src", "dst")
     if form == "text":
         require_lines_fit(edges)
-    start = state.groupBy("id").agg(F.sum("rank").alias("rank"))
     remaining = replace(settings, iterations=settings.iterations - iteration)
-    ranks = rank_text_edges(edges, remaining, start)
-    with_links = steps.text_state_of if form == "text" else split_state
+    ranks = rank_text_edges(edges, remaining, vertex_ranks(state))
+    last = steps.state_of(edges, ranks, link_texts) if form == "text" else split_state(edges, ranks)
     write_ranking(ranks, ranking_path(prefix), single_file=single_file)
-    write_state(with_links(edges, ranks), last_snapshot, form)
+    write_state(last, last_snapshot, form)
     return ranks
 
 

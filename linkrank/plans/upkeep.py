@@ -1,25 +1,33 @@
 """Jobs that keep the stored tables of a crawl current."""
 
 import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.errors import StoredStateError
-from linkrank.functions.snapshot_text import joined_links
-from linkrank.functions.totals import or_zero
 from linkrank.operators import changes, graph, steps
 from linkrank.operators.convergence import refresh
 from linkrank.operators.encoding import encode_edges, number_vertices
-from linkrank.operators.lineage import materialized
+from linkrank.operators.lineage import materialized, transient
+from linkrank.operators.periods import link_periods, links_at
 from linkrank.operators.ranking import rank
 from linkrank.operators.standings import change_log
 from linkrank.plans import text_jobs
+from linkrank.plans.stored_graph import StoredGraph
 from linkrank.session import fresh_folder
 from linkrank.sources.edge_list import parse_edges
 from linkrank.sources.quarantine import screen
 from linkrank.sources.rankings import read_ranking
-from linkrank.sources.snapshots import read_state, read_text_state, require_lines_fit, write_state
+from linkrank.sources.snapshots import (
+    read_state,
+    read_text_state,
+    same_state,
+    split_state,
+    vertex_ranks,
+    write_state,
+)
 from linkrank.sources.stored import VersionedTable, write_table
 from linkrank.sources.tables import crawl_edges, published_ranks, read_table, table_path
 
@@ -29,23 +37,35 @@ MASS_TOLERANCE = 1e-6
 def write_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the published ranks with today's links to ``<output>/typed`` and ``<output>/text``.
 
-    Both are read back and compared by checksum. Returns the text snapshot's rows.
+    The typed one spreads a long list of links over several rows. It is written first, so it is
+    there even if some vertex has too many links for a line of text. Both are read back and compared
+    by checksum. Returns the text snapshot's rows.
     """
     output = output or fresh_folder(spark, "snapshot")
     edges = crawl_edges(spark, data_dir)
-    require_lines_fit(edges)
     known = graph.vertices(edges).join(published_ranks(spark, data_dir), "id", "left")
-    write_state(steps.state_of(edges, known.withColumn("rank", or_zero("rank"))), f"{output}/typed")
+    write_state(split_state(edges, known), f"{output}/typed")
     typed = read_state(spark, f"{output}/typed")
-    write_state(steps.text_state_of(edges, steps.ranks_of(typed)), f"{output}/text", "text")
+    as_text = steps.state_of(edges, vertex_ranks(typed), graph.link_texts)
+    write_state(as_text, f"{output}/text", "text")
+    if not same_state(typed, read_state(spark, f"{output}/text", "text")):
+        raise StoredStateError(f"the two snapshots in {output} differ")
     text = read_text_state(spark, f"{output}/text")
-    text = text.withColumn("id", F.col("id").cast(typed.schema["id"].dataType))
+    return text.withColumn("id", F.col("id").cast(typed.schema["id"].dataType))
 
-    typed = typed.withColumn("links", joined_links(F.col("links")))
-    row_hash = F.xxhash64("id", "rank", "links").cast("decimal(19)")
-    if typed.select(row_hash).union(text.select(-row_hash)).groupBy().sum().first()[0]:
-        raise StoredStateError(f"the two snapshots in {output} differ")
-    return text
+
+def tidy_typed_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the crawl's Parquet snapshot to ``<output>/state``, with the same state in even rows.
+
+    The ranks of a vertex's rows are added up, and its links dealt into as few rows of bounded
+    length as they need. Invalid rows go to ``<output>/quarantine``. Returns per vertex, as read
+    back, ``(id, rank, link_count, row_count)``.
+    """
+    output = output or fresh_folder(spark, "tidied")
+    old = read_state(spark, table_path(data_dir, "state_rows"), quarantine=f"{output}/quarantine")
+    write_state(split_state(steps.edges_of(old), vertex_ranks(old)), f"{output}/state")
+    summed = ["sum(rank) AS rank", "sum(size(links)) AS link_count", "count(*) AS row_count"]
+    return read_state(spark, f"{output}/state").groupBy("id").agg(*map(F.expr, summed))
 
 
 def resume_from_typed_snapshot(
@@ -119,3 +139,31 @@ def refresh_ranks_after_changes(
     with materialized(changes.live_edges(states)) as edges:
         ranks = refresh(edges, published_ranks(spark, data_dir))
     return write_table(ranks, output or fresh_folder(spark, "refreshed"))
+
+
+def rank_stored_graph(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Rank the graph in ``store`` without shuffling its links; the first run stores the crawl's."""
+    store = store or fresh_folder(spark, "graph")
+    if not StoredGraph.exists(spark, store):
+        StoredGraph.write(crawl_edges(spark, data_dir), store)
+    return StoredGraph(spark, store).rank()
+
+
+def link_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every link's periods, by the crawl and its feed, as the table ``<output>/periods``.
+
+    Feed rows that are not reports go to ``<output>/quarantine``. ``graph_as_of`` reads the result.
+    """
+    output = output or fresh_folder(spark, "history")
+    feed = read_table(spark, data_dir, "link_changes")
+    reports = screen(feed, changes.is_report(), "not a report", quarantine=f"{output}/quarantine")
+    with transient():
+        periods = link_periods(crawl_edges(spark, data_dir), reports)
+        # In this order Parquet's statistics let a reader skip the periods that ended earlier.
+        by_time = periods.sortWithinPartitions("valid_to", "valid_from")
+        return VersionedTable(spark, f"{output}/periods").replace(by_time)
+
+
+def graph_as_of(spark: SparkSession, history: str, instant: datetime) -> DataFrame:
+    """Read the ``(src, dst, copies)`` of an instant from the output of ``link_history`` alone."""
+    return links_at(VersionedTable(spark, f"{history}/periods").read(), instant)

@@ -2,9 +2,11 @@
 
 from linkrank.plans.common_sql import (
     CRAWL_EDGES,
+    CRAWLED_PAIRS,
     MATRIX,
     MERGED_PAIRS,
     RANKS,
+    REPORTS,
     TEXT_EDGES,
     VERTICES,
     walk,
@@ -50,3 +52,27 @@ seeds AS MATERIALIZED (
 SELECT id, rank, row_number() OVER (ORDER BY rank DESC, id) AS position
 FROM walk WHERE iteration = 10
 """
+
+RANK_STORED_GRAPH = f"WITH RECURSIVE {CRAWL_EDGES}, {RANKS} SELECT id, rank FROM ranks"
+
+LINK_HISTORY = f"""
+WITH {REPORTS}, {CRAWLED_PAIRS},
+states AS (
+    SELECT src, dst, seen_utc, arg_max(copies, change_id)::BIGINT AS copies
+    FROM reports GROUP BY ALL
+    UNION ALL SELECT src, dst, NULL, copies FROM crawled
+),
+changes AS (
+    SELECT * FROM states
+    QUALIFY copies <> lag(copies, 1, 0) OVER (PARTITION BY src, dst ORDER BY seen_utc NULLS FIRST)
+)
+SELECT src, dst, count(*) FILTER (copies > 0) OVER pair AS period_no, copies,
+       seen_utc AS valid_from, lead(seen_utc) OVER pair AS valid_to
+FROM changes WINDOW pair AS (PARTITION BY src, dst ORDER BY seen_utc NULLS FIRST) QUALIFY copies > 0
+"""
+
+TIDY_TYPED_SNAPSHOT = """
+SELECT id, sum(rank_value) AS rank, coalesce(sum(list_count(links)), 0)::BIGINT AS link_count,
+       greatest(ceil(link_count / 20000), 1)::BIGINT AS row_count
+FROM state_rows WHERE id NOTNULL AND isfinite(rank_value) AND rank_value >= 0 GROUP BY id
+"""

@@ -120,7 +120,7 @@ def require_lines_fit(edges: DataFrame) -> None:
 def write_state(state: DataFrame, path: str, form: str = "parquet") -> None:
     """Write a snapshot to a new folder. Both formats keep every double exactly.
 
-    For text, ``links`` may also be what ``steps.text_state_of`` has already checked and joined.
+    For text, ``links`` may also be what ``graph.link_texts`` has already checked and joined.
     """
     _check_format(form)
     if form == "parquet":
@@ -133,9 +133,10 @@ def write_state(state: DataFrame, path: str, form: str = "parquet") -> None:
 
 
 def split_state(edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Return a state whose rows hold about ``LINKS_PER_ROW`` links at most, in no order.
+    """Return a state whose rows hold about ``LINKS_PER_ROW`` links at most, each in order.
 
-    A vertex with more links has several rows, one with its rank and the others with 0.
+    A vertex with more links has several rows, one with its rank and the others with 0. So no task
+    ever holds all links of a hot source.
     """
     row_counts = edges.groupBy("src").agg(F.ceil(F.count("*") / LINKS_PER_ROW).alias("rows"))
     # Even the copies of one pair are dealt over the rows, starting at a row of the pair's own.
@@ -148,12 +149,35 @@ def split_state(edges: DataFrame, ranks: DataFrame) -> DataFrame:
             "array_repeat(dst, int((count - turn + rows - 1) DIV rows)) AS links",
         )
     )
-    lists = dealt.groupBy("id", "row").agg(F.expr("flatten(collect_list(links)) AS links"))
+    gathered = F.expr("sort_array(flatten(collect_list(links))) AS links")
+    lists = dealt.groupBy("id", "row").agg(gathered)
     return lists.join(ranks.selectExpr("*", "0L AS row"), ["id", "row"], "full").selectExpr(
         "id", "coalesce(rank, 0) AS rank", "coalesce(links, array()) AS links"
     )
 
 
+def vertex_ranks(state: DataFrame) -> DataFrame:
+    """Return one ``(id, rank)`` per vertex, which is the sum over its rows."""
+    return state.groupBy("id").agg(F.sum("rank").alias("rank"))
+
+
+def same_state(one: DataFrame, other: DataFrame) -> bool:
+    """Tell by a checksum whether two states hold the same ranks and links.
+
+    Neither the order of the links, nor how they are spread over rows, nor whether the ids are
+    numbers or their text makes a difference.
+    """
+
+    def hashes(state: DataFrame, sign: int) -> DataFrame:
+        links = state.selectExpr("id", "explode(links) AS link")
+        facts = links.selectExpr("xxhash64(string(id), string(link)) AS hash").union(
+            vertex_ranks(state).selectExpr("xxhash64(rank, string(id))")
+        )
+        return facts.select(F.col("hash").cast("decimal(19)") * sign)
+
+    return not hashes(one, 1).union(hashes(other, -1)).groupBy().sum().first()[0]
+
+
 def audit_state_lines(lines: DataFrame) -> DataFrame:
     """Sum up in one row whether the lines of a text snapshot are fit to resume from.
 

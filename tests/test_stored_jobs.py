@@ -1,17 +1,22 @@
 """What the jobs leave in storage, and what happens when they are stopped or run twice."""
 
-from datetime import date
+import random
+from collections import Counter
+from contextlib import contextmanager
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkrank import BadInputError, RankSettings, StoredStateError, parse_edges
-from linkrank.plans import rankings, upkeep
+from linkrank import BadInputError, RankSettings, StoredStateError, parse_edges, read_state
+from linkrank.plans import rankings, upkeep, upkeep_sql
 from linkrank.plans.restartable import iteration_part, rank_restartably
+from linkrank.sources import snapshots
 from linkrank.sources.stored import PartedTable, VersionedTable
 from linkrank.sources.tables import read_table
 from tests import brute_force
-from tests.crawls import ODD_EDGES, feed_row, write_crawl
-from tests.support import by_id, edge_frame, frame, rows_of, stored
+from tests.crawls import MONDAY, ODD_EDGES, feed_row, write_crawl
+from tests.support import assert_same_rows, by_id, edge_frame, frame, rows_of, run_sql, stored
 
 FOUR_ITERATIONS = RankSettings(iterations=4)
 
@@ -20,6 +25,22 @@ def versions(folder):
     return {part.name: len(list(part.iterdir())) for part in folder.iterdir()}
 
 
+@contextmanager
+def recorded_saves(stop_at=None):
+    saved, replace = [], VersionedTable.replace
+
+    def record(table, rows):
+        name = table.path.rpartition("/")[2]
+        if name == stop_at:
+            raise InterruptedError
+        saved.append(name)
+        return replace(table, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTable, "replace", record)
+        yield saved
+
+
 def test_a_stopped_run_continues_from_its_last_complete_save(spark, tmp_path, monkeypatch):
     edges, store = edge_frame(spark, ODD_EDGES), PartedTable(spark, str(tmp_path))
     replace = VersionedTable.replace
@@ -35,16 +56,65 @@ def test_a_stopped_run_continues_from_its_last_complete_save(spark, tmp_path, mo
         patch.setattr(VersionedTable, "replace", stop_in_third_save)
         rank_restartably(edges, store, FOUR_ITERATIONS)
 
-    run = rank_restartably(edges, store, FOUR_ITERATIONS)
-    assert run.resumed_after == 2
+    assert versions(tmp_path) == {"parameters": 1, iteration_part(2): 1, iteration_part(3): 1}
+    with recorded_saves() as saved:
+        run = rank_restartably(edges, store, FOUR_ITERATIONS)
+    assert run.resumed_after == 2 and saved == [iteration_part(3), iteration_part(4), "final"]
     assert by_id(run.ranks) == pytest.approx(brute_force.ranks(ODD_EDGES, 4), abs=1e-12)
+    # What the stopped start left is not this one's to remove.
     saves = versions(tmp_path)
-    assert [saves[iteration_part(number)] for number in (1, 2, 3, 4)] == [1, 1, 2, 1]
+    assert saves == {"parameters": 1, iteration_part(2): 1, iteration_part(3): 1, "final": 1}
 
     assert by_id(rank_restartably(edges, store, FOUR_ITERATIONS).ranks) == by_id(run.ranks)
     assert versions(tmp_path) == saves
 
 
+def test_long_ids_are_numbered_once_and_saved_as_numbers(spark, tmp_path):
+    addresses = [tuple(f"https://pages.example/news/{end}" for end in edge) for edge in ODD_EDGES]
+    edges, store = edge_frame(spark, addresses, "string"), PartedTable(spark, str(tmp_path))
+    with recorded_saves(stop_at=iteration_part(4)) as first, pytest.raises(InterruptedError):
+        rank_restartably(edges, store, FOUR_ITERATIONS)
+    assert first[:3] == ["parameters", "dictionary", "numbered-edges"]
+    assert versions(tmp_path).keys() == {*first[:3], iteration_part(3)}
+    assert dict(stored(spark, tmp_path / iteration_part(3)).dtypes)["id"] == "bigint"
+    with recorded_saves() as second:
+        run = rank_restartably(edges, store, FOUR_ITERATIONS)
+    assert second == [iteration_part(4), "final"]
+    assert by_id(run.ranks) == pytest.approx(brute_force.ranks(addresses, 4), abs=1e-12)
+
+
+def test_a_typed_snapshot_is_split_and_holds_the_state_of_the_text(
+    spark, odd_crawl, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(snapshots, "LINKS_PER_ROW", 5)
+    upkeep.write_snapshot(spark, odd_crawl, str(tmp_path))
+    typed = read_state(spark, f"{tmp_path}/typed")
+    text = read_state(spark, f"{tmp_path}/text", "text")
+    lists = [row.links for row in typed.where("id = 1").collect()]
+    assert sorted(sum(lists, [])) == sorted(dst for src, dst in ODD_EDGES if src == 1)
+    assert max(map(len, lists)) <= 10 and snapshots.same_state(typed, text)
+    for change in ({"links": F.array_distinct("links")}, {"rank": F.col("rank") * 2}):
+        assert not snapshots.same_state(typed.withColumns(change), text)
+
+
+def test_the_graph_of_any_instant_is_read_from_the_history(spark, tmp_path):
+    draw = random.Random(0)
+    times = enumerate(draw.randrange(40) / 4 for _ in range(200))
+    feed = [feed_row(n, 1, draw.choice([2, 2, 99]), draw.randrange(3), at) for n, at in times]
+    delivered = [*feed, *feed[:9], feed_row(999, None, 2, 1, 0)]
+    crawl = write_crawl(tmp_path, link_edges=ODD_EDGES, link_changes=delivered)
+    history = upkeep.link_history(spark, crawl, f"{tmp_path}/history")
+    assert_same_rows(history.toArrow(), run_sql(crawl, upkeep_sql.LINK_HISTORY))
+    assert stored(spark, tmp_path / "history/quarantine").count() == 1
+    for hours in (-1, 0, 3.25, 3.3, 99):
+        instant, copies = MONDAY + timedelta(hours=hours), Counter(ODD_EDGES)
+        for _, src, dst, count, seen_at, _ in sorted(feed, key=lambda row: (row[4], row[0])):
+            if seen_at <= instant:
+                copies[src, dst] = count
+        expected = sorted((*pair, count) for pair, count in copies.items() if count)
+        assert rows_of(upkeep.graph_as_of(spark, f"{tmp_path}/history", instant)) == expected
+
+
 def test_saves_of_another_run_are_refused(spark, tmp_path):
     store, once = PartedTable(spark, str(tmp_path)), RankSettings(iterations=1)
     rank_restartably(edge_frame(spark, [(1, 2)]), store, once)

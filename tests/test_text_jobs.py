@@ -1,6 +1,7 @@
 """The file-to-file jobs, run through the command line. The broken lines are made up."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -61,9 +62,11 @@ def test_a_stopped_rank_command_goes_on_without_repeating_itself(source, tmp_pat
     assert not (tmp_path / "out_vf").exists()
     assert main([*command, "--damping", "0.5"]) == 1
     assert main(["rank", f"{source}/a.txt", *command[2:]]) == 1
-    assert main(command) == 0
+    with mock.patch.object(VersionedTable, "replace", autospec=True, side_effect=replace) as saves:
+        assert main(command) == 0
     assert_ranking(tmp_path / "out_vf", brute_force.ranks(EDGES, 4))
-    assert len(list(tmp_path.glob("out_saves/iteration-*/version-*"))) == 4
+    assert sum("/iteration-" in call.args[0].path for call in saves.call_args_list) == 2
+    assert [path.name for path in tmp_path.glob("out_saves/iteration-*")] == [iteration_part(2)]
 
     finished = set(tmp_path.rglob("*"))
     assert main(command) == 0 and set(tmp_path.rglob("*")) == finished
@@ -97,6 +100,13 @@ def test_an_oversized_line_fails_before_any_iteration(spark, tmp_path, monkeypat
         text_jobs.resume(spark, source, 0, f"{tmp_path}/out_")
 
 
+def test_an_oversized_line_fails_before_it_is_gathered(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(snapshots, "MAX_LINE_BYTES", 100)
+    source = write_lines(tmp_path / "state", "a.txt", ["hub\t1.0@a,b,c,d,e,f"])
+    with pytest.raises(BadInputError, match="vertex hub"):
+        text_jobs.spread_and_damp(spark, source, f"{tmp_path}/out")
+
+
 def test_a_parquet_snapshot_splits_long_lists_and_can_be_resumed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(snapshots, "LINKS_PER_ROW", 20)
     links, out = [1] * 100 + list(range(100)), f"{tmp_path}/out_"
