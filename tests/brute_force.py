@@ -1,6 +1,6 @@
 """Plain single-machine versions of the graph computations, written for clarity only."""
 
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable
 from itertools import combinations, islice
 
@@ -233,3 +233,125 @@ def popular_suggestions(edges: Edges, k: int = 10) -> set:
         unlinked = (dst for dst in popular if dst != src and dst not in linked)
         suggestions.update((src, dst) for dst in islice(unlinked, k))
     return suggestions
+
+
+def _islands(linked: dict) -> list[set]:
+    found, left = [], set(linked)
+    while left:
+        found.append(set(hops_from(linked, next(iter(left)))))
+        left -= found[-1]
+    return found
+
+
+def _least_reachable(linked: dict) -> dict:
+    return {v: least for island in _islands(linked) for least in [min(island)] for v in island}
+
+
+def backbone_rows(edges: Edges) -> list[tuple]:
+    strengths = Counter(tuple(sorted(edge)) for edge in edges if edge[0] != edge[1])
+    tree, kept = {vertex: {vertex} for vertex in vertices(edges)}, []
+    for a, b in sorted(strengths, key=lambda bond: (-strengths[bond], bond)):
+        small, large = sorted((tree[a], tree[b]), key=len)
+        if small is not large:
+            kept.append((a, b))
+            large |= small
+            tree.update(dict.fromkeys(small, large))
+    least = _least_reachable(_neighbours(kept))
+    return sorted((a, b, strengths[a, b], least[a]) for a, b in kept)
+
+
+def _pieces_without(linked: dict, lost: object, island_size: int) -> list[tuple[int, set]]:
+    """Return each piece's size and the lost vertex's neighbours in it.
+
+    Pieces grow in turn, and the last one that is still growing holds all that the others lack.
+    """
+    owner = {start: start for start in linked[lost]}
+    pieces = {start: ({start}, deque([start])) for start in linked[lost]}
+    while len(growing := [name for name, (_, queue) in pieces.items() if queue]) > 1:
+        for name in filter(pieces.__contains__, growing):
+            members, queue = pieces[name]
+            for vertex in linked[queue.popleft()] - members - {lost}:
+                if owner.get(vertex) != name:
+                    others, waiting = pieces.pop(owner.get(vertex), ([vertex], [vertex]))
+                    members.update(others)
+                    queue.extend(waiting)
+                    owner.update(dict.fromkeys(others, name))
+    rest = island_size - 1 - sum(len(members) for members, queue in pieces.values() if not queue)
+    return [(rest if queue else len(part), part & linked[lost]) for part, queue in pieces.values()]
+
+
+def cut_rows(edges: Edges) -> list[tuple]:
+    linked, rows, firm = _neighbours(edges), [], {}
+    for island in _islands(linked):
+        for vertex in island:
+            pieces = _pieces_without(linked, vertex, len(island))
+            sizes = sorted(size for size, _ in pieces)
+            bridged = {other for _, near in pieces if len(near) == 1 for other in near}
+            firm[vertex] = linked[vertex] - bridged
+            rows.append((vertex, len(sizes), len(sizes) > 1, sum(sizes[:-1]), len(bridged)))
+    least = _least_reachable(firm)
+    return sorted((*row, least[row[0]]) for row in rows)
+
+
+def bicliques(edges: Edges, min_sources: int, min_targets: int) -> dict[tuple, frozenset]:
+    """Map each core's targets to its sources, which are an intersection of targets' sources."""
+    edges = [edge for edge in edges if edge[0] != edge[1]]
+    targets, sources = successors(edges), successors(turned(edges))
+    found, waiting = {}, [frozenset(all_of_one) for all_of_one in sources.values()]
+    while waiting:
+        group = waiting.pop()
+        if len(group) >= min_sources and group not in found:
+            shares = Counter(target for source in group for target in targets[source])
+            found[group] = tuple(sorted(one for one in shares if shares[one] == len(group)))
+            waiting += [group & sources[one] for one in shares if shares[one] >= min_sources]
+    return {shared: group for group, shared in found.items() if len(shared) >= min_targets}
+
+
+def core_summary_rows(edges: Edges) -> list[tuple]:
+    cores = bicliques(edges, 10, 5).items()
+    return sorted((",".join(map(str, to)), len(to), len(by), min(by)) for to, by in cores)
+
+
+def equivalence_rows(edges: Edges) -> list[tuple]:
+    names, before = dict.fromkeys(vertices(edges)), None
+    while names != before:
+        heard, firsts, before = defaultdict(Counter), {}, names
+        for src, dst in edges:
+            heard[src]["to", before[dst]] += 1
+            heard[dst]["from", before[src]] += 1
+        names = {v: firsts.setdefault((before[v], frozenset(heard[v].items())), v) for v in before}
+    sizes = Counter(names.values())
+    return [(vertex, name, sizes[name]) for vertex, name in names.items()]
+
+
+def origin_shares(edges: Edges, chosen: Iterable, damping: float = 0.8) -> dict:
+    """Map each chosen vertex to the shares of its origins."""
+    ids, src, dst = indexed(edges)
+    weight, shares = damping / np.bincount(src)[src], {}
+    for vertex in chosen:
+        walks = own = np.array([one == vertex for one in ids], dtype=float)
+        for _ in range(80):
+            walks = own + np.bincount(src, weight * walks[dst], len(ids))
+        shares[vertex] = dict(zip(ids, walks / walks.sum()))
+    return shares
+
+
+def betweenness(edges: Edges) -> dict:
+    ids, src, dst = indexed(sorted(set(edges)))
+    scores, firsts = np.zeros(len(ids)), np.searchsorted(src, np.arange(len(ids) + 1))
+    for start in np.unique(src):
+        paths, frontier, steps = np.zeros(len(ids)), np.array([start]), []
+        paths[start] = 1
+        while len(frontier):
+            degrees = firsts[frontier + 1] - firsts[frontier]
+            ahead = np.repeat(firsts[frontier + 1] - degrees.cumsum(), degrees)
+            leaving = ahead + np.arange(len(ahead))
+            leaving = leaving[paths[dst[leaving]] == 0]
+            steps.append((src[leaving], dst[leaving]))
+            np.add.at(paths, dst[leaving], paths[src[leaving]])
+            frontier = np.unique(dst[leaving])
+        through = np.zeros(len(ids))
+        for near, far in reversed(steps[1:]):
+            np.add.at(through, near, paths[near] / paths[far] * (1 + through[far]))
+        scores += through
+    return dict(zip(ids, scores / max(len(ids) * (len(ids) - 1), 1)))
