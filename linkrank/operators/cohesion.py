@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import unordered_pairs
+from linkrank.operators.islands import weakly_connected
 from linkrank.operators.layout import laid_out
 from linkrank.operators.lineage import materialize, tidy
 from linkrank.operators.narrowing import Search, settle
 from linkrank.operators.propagation import forward_routes
-from linkrank.operators.skew import lookup_end, lookup_ends
+from linkrank.operators.skew import lookup, lookup_end, lookup_ends
 
 
 def _bonds_and_counts(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,19 +46,35 @@ def _links_into_open_layers(links: DataFrame, state: DataFrame) -> DataFrame:
     return lookup_end(links, state.where(F.col("bound") <= highest).select("id"), "dst", "semi")
 
 
+def _chains(bonds: DataFrame, counts: DataFrame) -> DataFrame:
+    """Return ``(id, stand_in)`` for the runs of vertices that have just two neighbours each."""
+    thin = materialize(counts.where("neighbour_count = 2").select("id"))
+    runs = weakly_connected(materialize(lookup_ends(bonds, thin, "semi")))
+    return runs.selectExpr("id", "component AS stand_in")
+
+
 @tidy
 def cores(edges: DataFrame) -> DataFrame:
     """Return ``(id, core_number)``: the greatest k of a set around it where all have k neighbours.
 
     Every vertex starts from its number of neighbours and lowers that bound until its neighbours
-    support it (Montresor, De Pellegrini and Miorandi, 2013), so all layers settle at once.
+    support it (Montresor, De Pellegrini and Miorandi, 2013), so all layers settle at once. The
+    vertices of a chain stand or fall together, so one stands in for all and its length costs no
+    steps.
     """
     bonds, counts = _bonds_and_counts(edges)
-    links = bonds.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    start = counts.where("neighbour_count > 0").selectExpr("id", "neighbour_count AS bound")
-    with laid_out(links) as graph:
+    chains = _chains(bonds, counts)
+    ends = [f"coalesce({end}_stand_in, {end}) AS {end}" for end in ("src", "dst")]
+    bonds = materialize(lookup_ends(bonds, chains, "left").selectExpr(*ends).where("src != dst"))
+    with laid_out(bonds.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")) as graph:
+        start = graph.vertices.selectExpr("id", "out_rows AS bound")
         found = settle(graph, start, Search(forward_routes, _lower_bounds, _links_into_open_layers))
-    return counts.join(found, "id", "left").selectExpr("id", "coalesce(bound, 0) AS core_number")
+    members = counts.join(chains, "id", "left").withColumn("stand_in", F.coalesce("stand_in", "id"))
+    bounds = materialize(found.selectExpr("id AS stand_in", "bound"))
+    # A vertex that took no part has no neighbour, or lies on a bare cycle.
+    return lookup(members, bounds, "stand_in", "left", keys_like=chains).selectExpr(
+        "id", "coalesce(bound, neighbour_count) AS core_number"
+    )
 
 
 @tidy
