@@ -31,7 +31,7 @@ def _first_occurrences(stream: DataFrame) -> DataFrame:
     )
 
 
-def _sightings(feed: DataFrame) -> DataFrame:
+def sightings(feed: DataFrame) -> DataFrame:
     """Keep the reports that a link between two different pages exists."""
     return feed.where(is_report()).where("copies > 0 AND src != dst")
 
@@ -80,7 +80,7 @@ class InlinkBursts(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         window_start = F.window("seen_at", "1 hour", "15 minutes")["start"].alias("window_start")
-        return _first_occurrences(_sightings(source).select(window_start, "dst", "src"))
+        return _first_occurrences(sightings(source).select(window_start, "dst", "src"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new_sources = batch.groupBy("window_start", "dst").agg(F.count("*").alias("source_count"))
@@ -101,7 +101,7 @@ class DailyTopTargets(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         seen_on = utc_day(F.col("seen_at")).alias("seen_on")
-        return _first_occurrences(_sightings(source).select(seen_on, "dst", "src"))
+        return _first_occurrences(sightings(source).select(seen_on, "dst", "src"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The search for hot sources must not run the stateful step a second time.

@@ -1,6 +1,6 @@
 """Streams that keep the graph itself current: its edges, its degrees and its ranking."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import changes
@@ -13,7 +13,7 @@ from linkrank.sources.stored import VersionedTable
 from linkrank.streaming.batch_table import SEED_BATCH, BatchTable, summed_by
 from linkrank.streaming.job import StreamJob
 
-SOURCE_BUCKETS = 4096
+BUCKETS = 4096
 
 
 class EdgeFiles(StreamJob):
@@ -47,14 +47,25 @@ class LinkUpserts(StreamJob):
         return self.links.read()
 
 
+def hash_bucket(*ids: str) -> Column:
+    """Return the ``bucket`` of the rows with these ids."""
+    return F.pmod(F.hash(*[F.col(one).cast("long") for one in ids]), BUCKETS).alias("bucket")
+
+
+def in_buckets_of(stored: DataFrame, news: DataFrame) -> DataFrame:
+    """Read from a table that is sorted by ``bucket`` only the buckets of the new rows."""
+    buckets = [str(bucket) for (bucket,) in news.select("bucket").distinct().collect()]
+    return stored.where(f"bucket IN ({','.join(buckets) or 'NULL'})")
+
+
 def _bucketed_states(states: DataFrame) -> DataFrame:
     """Merge link states and sort them by a hash ``bucket`` of their source.
 
     Parquet's statistics then let a reader skip all but the buckets that it asks for. The sort goes
     on to the target, so even one huge source spans many files.
     """
-    bucket = F.pmod(F.hash(F.col("src").cast("long")), SOURCE_BUCKETS).alias("bucket")
-    return changes.latest_states(states).select("*", bucket).orderBy("bucket", "src", "dst")
+    bucketed = changes.latest_states(states).select("*", hash_bucket("src"))
+    return bucketed.orderBy("bucket", "src", "dst")
 
 
 class GraphFollower(StreamJob):
@@ -70,8 +81,7 @@ class GraphFollower(StreamJob):
 
     def touched_states(self, reports: DataFrame, batch_id: int) -> DataFrame:
         """Read, of the states before a batch, just the buckets that its stored reports touch."""
-        buckets = [str(bucket) for (bucket,) in reports.select("bucket").distinct().collect()]
-        return self.links.unmerged(batch_id - 1).where(f"bucket IN ({','.join(buckets) or 'NULL'})")
+        return in_buckets_of(self.links.unmerged(batch_id - 1), reports)
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's reports; return ``(src, dst, copies)``, the edges each pair gains."""

@@ -12,6 +12,7 @@ from linkrank.streaming import batch_table
 from linkrank.streaming.activity import DailyTopTargets, HourlyActivity, InlinkBursts
 from linkrank.streaming.job import FEED_SCHEMA, watch_feed, watch_lines
 from linkrank.streaming.links import EdgeFiles, LinkUpserts, LiveDegrees, LiveRanks
+from linkrank.streaming.returns import ReturnedLinks
 from tests import brute_force
 from tests.crawls import ODD_EDGES, ODD_FEED, ODD_TABLES, feed_row
 from tests.support import arrow_table, by_id, edge_frame, frame, rows_of, shared_names, write_lines
@@ -38,8 +39,8 @@ def crash_after_storing(job, source):
 def run_with_stops(spark, tmp_path):
     """Deliver the feed shuffled, in overlapping files, each to a new instance of the job."""
 
-    def run(job_class, *arguments):
-        rows = random.Random(7).sample(ODD_FEED, len(ODD_FEED))
+    def run(job_class, *arguments, feed=ODD_FEED):
+        rows = random.Random(7).sample(feed, len(feed))
         inbox = tmp_path / "inbox"
         inbox.mkdir()
         source = watch_feed(spark, str(inbox), files_per_batch=1)
@@ -171,3 +172,21 @@ def test_rollups_bound_what_is_read_and_survive_replays(spark, tmp_path, monkeyp
     assert table.unmerged().count() == 2
     assert rows_of(table.read()) == [("a", 121)]
     assert rows_of(table.read(through=4)) == [("a", 110)]
+
+
+def test_returned_links(run_with_stops):
+    draw = random.Random(1)
+    there_and_back = [(90, 91, 5.5), (91, 90, 5.5), (92, 93, 0.9), (93, 92, 1.9)]
+    there_and_back += [(94, 95, 0), (95, 94, 600)]
+    there_and_back += [(*draw.sample([96, 97, 98], 2), draw.uniform(0, 30)) for _ in range(40)]
+    more = [feed_row(500 + n, src, dst, 1, at) for n, (src, dst, at) in enumerate(there_and_back)]
+    seen = defaultdict(list)
+    for src, dst, seen_at in SIGHTINGS + [(row[1], row[2], row[4]) for row in more]:
+        seen[src, dst].append(seen_at)
+    expected = []
+    for a, b in sorted(pair for pair in seen if pair[0] < pair[1] and pair[::-1] in seen):
+        gaps = [abs(up - down) for up in seen[a, b] for down in seen[b, a]]
+        both_seen = max(min(seen[a, b]), min(seen[b, a]))
+        least = min(gaps)
+        expected.append((a, b, len(gaps), least // HOUR.resolution, least <= HOUR, both_seen))
+    assert utc_rows(run_with_stops(ReturnedLinks, feed=ODD_FEED + more).read()) == expected
