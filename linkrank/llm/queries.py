@@ -8,7 +8,6 @@ from linkrank.llm.archives.reader import read_archives
 from linkrank.llm.archives.writer import page_id_of, write_archives
 from linkrank.llm.recipe import corpus_table
 from linkrank.llm.text.cross_entropy import cross_entropy_difference
-from linkrank.llm.text.mixing import word_count
 from linkrank.llm.text.near_duplicates import near_duplicates
 from linkrank.llm.text.phrases import collocations, top_collocations
 from linkrank.llm.text.repeats import remove_repeats
@@ -89,9 +88,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its probability in the target mixture and whether it was drawn."""
     drawn = recipe.with_mixture_draw(corpus_table(spark, data_dir, "documents"))
-    tokens = word_count(F.col("text")).alias("n_tokens")
     outcome = ("probability", "sampled", "target_miss")
-    return drawn.select("doc_id", "source", "lang", "topic", tokens, *outcome)
+    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", *outcome)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.text import mixing, packing, quality, tokens
+from linkrank.llm.text import mixing, near_duplicates, packing, quality, tokens, topics
 from linkrank.sources.tables import table_path
 
 HELD_OUT_ONE_IN = 5
 QUALITY_THRESHOLD = 0.3
 
-# The tables name no topic, so one is derived from these keywords.
-TOPIC_KEYWORDS = {
-    "legal": ("License", "license", "Copyright", "rights reserved"),
-    "technical": ("://", " = ", "{", "</"),
-    "correspondence": ("@", "Dear ", "Regards"),
-}
+# The tables name no topic, so these many are learned from the texts.
+TOPIC_COUNT = 8
 MIXTURE_TARGETS = {
     "topic": mixing.Target(exponent=0.9),
     "lang": mixing.Target({"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}, others=0.01),
@@ -31,9 +27,14 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
 
-def production_settings() -> dict[str, object]:
-    """Return the settings above by name, so that a stored result can be tied to them."""
-    return {name: value for name, value in globals().items() if name.isupper() and "_" in name}
+def pipeline_settings() -> dict[str, tuple]:
+    """Return what decides the results of the stages, so that stored ones can be tied to it."""
+    return {
+        "quality": (HELD_OUT_ONE_IN, QUALITY_THRESHOLD),
+        "near_duplicates": (near_duplicates.DEFAULTS,),
+        "mixture": (TOPIC_COUNT, MIXTURE_TARGETS, SAMPLED_SHARE),
+        "packing": (TOKENIZER_FILE, SEQUENCE_TOKENS, END_OF_DOCUMENT),
+    }
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,13 +54,14 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def with_mixture_draw(docs: DataFrame) -> DataFrame:
-    """Rake the documents' words to the targets; add ``topic``, ``probability`` and ``sampled``.
+    """Rake the documents' words to the targets, and draw the sample.
 
-    ``target_miss`` tells on every row by what share of its tokens the mixture misses the targets.
+    Adds ``n_tokens``, ``topic``, ``probability`` and ``sampled``. ``target_miss`` tells on every
+    row by what share of its tokens the mixture misses the targets.
     """
-    text = F.col("text")
-    topical = docs.withColumn("topic", mixing.keyword_topic(text, TOPIC_KEYWORDS, "general"))
-    fitted = mixing.fit_mixture(topical, MIXTURE_TARGETS, mixing.word_count(text), SAMPLED_SHARE)
+    counted = docs.withColumn("n_tokens", mixing.word_count(F.col("text")))
+    topical = topics.with_topics(counted, TOPIC_COUNT)
+    fitted = mixing.fit_mixture(topical, MIXTURE_TARGETS, F.col("n_tokens"), SAMPLED_SHARE)
     return mixing.sample_mixture(topical, fitted).withColumn("target_miss", F.lit(fitted.miss))
 
 

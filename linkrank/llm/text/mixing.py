@@ -9,8 +9,6 @@ which its documents are drawn. All of this is DataFrame code; not even the cells
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -84,14 +82,6 @@ def word_count(text: Column) -> Column:
     return or_zero(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
 
 
-def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]], default: str) -> Column:
-    """Name the first topic one of whose keywords occurs, letter for letter, in the whole text."""
-    topic = F.lit(default)
-    for name, words in reversed(list(keywords.items())):
-        topic = F.when(reduce(or_, map(text.contains, words)), name).otherwise(topic)
-    return topic
-
-
 def _values(dimensions: Sequence[str]) -> Column:
     return F.array(*[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in dimensions])
 
@@ -140,8 +130,8 @@ def fit_mixture(
     No document is drawn twice. A value with fewer tokens than its goal is therefore taken whole
     and falls short, and where targets contradict each other the last dimension prevails. Raking has
     no limit on its sweeps: it ends when the targets are met, or when the weights come to rest short
-    of them. That is never silent; see ``Mixture.miss`` and ``mixture_report``. Repeated rows count as
-    often as they occur. No rows give no cells.
+    of them. That is never silent; see ``Mixture.miss`` and ``mixture_report``. Repeated rows count
+    as often as they occur. No rows give no cells.
 
     Args:
         targets: the target of each column that is a dimension.

@@ -73,12 +73,10 @@ def test_the_last_of_two_contradicting_targets_prevails(spark, caplog):
         fit_mixture(docs, targets, docs.tokens, strict=True)
 
 
-def test_words_and_topics_of_odd_texts(spark):
-    texts, text = [*ODD_TEXTS, ODD_TEXTS[-1] + " court", "goal in court"], F.col("text")
-    topic = mixing.keyword_topic(text, {"sport": ["goal", "team"], "law": ["court"]}, "other")
-    found = doc_frame(spark, enumerate(texts)).select("doc_id", mixing.word_count(text), topic)
-    topics = ["other"] * len(ODD_TEXTS) + ["law", "sport"]
-    assert rows_of(found) == [(n, len(words_of(one)), topics[n]) for n, one in enumerate(texts)]
+def test_words_of_odd_texts(spark):
+    docs = doc_frame(spark, enumerate(ODD_TEXTS))
+    found = docs.select("doc_id", mixing.word_count(F.col("text")))
+    assert rows_of(found) == [(n, len(words_of(text))) for n, text in enumerate(ODD_TEXTS)]
 
 
 def test_no_rows_give_no_rows(spark):
