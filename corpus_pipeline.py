@@ -84,7 +84,7 @@ def _run_description(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Describe the settings, and the input files by their paths, sizes and times, in one row."""
     tables = [table_path(sf_dir, name) for name in ("documents", "labels")]
     inputs = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
-    settings = repr(([name for name, _ in STAGES], recipe.production_settings()))
+    settings = repr(([name for name, _ in STAGES], recipe.pipeline_settings()))
     checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return inputs.agg(F.lit(settings).alias("settings"), checksum.alias("input_checksum"))
 
