@@ -1,9 +1,9 @@
 """Preparing a crawled corpus for training language models.
 
 ``text`` filters, deduplicates, scores, mixes and packs documents, ``vectors`` searches and
-deduplicates their embeddings, ``urls`` filters pages by their address, ``archives`` stores them, and
-``conversations`` repairs chats. ``queries`` applies the operators to the tables of a corpus. Nothing
-outside this package depends on it.
+deduplicates their embeddings, ``urls`` filters pages by their address, ``archives`` stores them,
+and ``conversations`` repairs chats. ``queries`` applies the operators to the tables of a corpus.
+Nothing outside this package depends on it.
 """
 
 import sys

@@ -48,7 +48,11 @@ def _require_complete(archives: DataFrame, path: str) -> None:
 
 
 def read_archives(
-    spark: SparkSession, path: str, *, strict: bool = False, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    *,
+    strict: bool = False,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """Return a row per record of the archives at ``path``; no files give no rows.
 

@@ -135,10 +135,11 @@ def write_archives(
 
     Args:
         archive_bytes: a file ends with the record that takes it to this size.
-        max_record_bytes: a larger record fails the job, as a reader with this limit would refuse it.
+        max_record_bytes: a larger record fails the job, as a reader with this limit would refuse
+            it.
         captured_at: the date of all records, by default the present.
-        standard_names: afterwards rename the files to ``*.warc.zst``, for tools that go by the name.
-            That takes a call per file. ``read_archives`` finds all, however far it gets.
+        standard_names: afterwards rename the files to ``*.warc.zst``, for tools that go by the
+            name. That takes a call per file. ``read_archives`` finds all, however far it gets.
     """
     files.require_unused(pages.sparkSession, path)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"

@@ -12,7 +12,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -127,7 +127,7 @@ def _trails(layers: DataFrame, highest: int, stretch_rows: int, costs: EditCosts
 def _solved_in_stretches(
     rows: DataFrame, row_count: int, stretch_rows: int, costs: EditCosts
 ) -> DataFrame:
-    """Like ``_solved_whole``, but no task gets more of a conversation than its share of the rows."""
+    """Like ``_solved_whole``, but no task gets more than its share of a conversation's rows."""
     placed = with_positions(rows, ["conv_id", *ROW_ORDER])
     copies = placed.groupBy("conv_id", "role", F.sha2("text", 256))
     firsts = copies.agg(F.min("position").alias("position")).selectExpr("position", "true AS first")
@@ -190,7 +190,7 @@ def repair_conversations(
     if stretch_rows < 2:
         raise ValueError(f"stretch_rows must be at least 2, not {stretch_rows}")
     rows = turns.where("conv_id IS NOT NULL").selectExpr(
-        "conv_id", "bigint(turn) AS turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
+        "conv_id", "bigint(turn) AS turn", "nvl(role, '') AS role", "nvl(text, '') AS text"
     )
     rows = rows.withColumn("ending", F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1)))
     sizes = rows.groupBy("conv_id").count().where(F.col("count") > stretch_rows)

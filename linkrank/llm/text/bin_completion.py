@@ -5,7 +5,8 @@ fillings, fullest first, and gives a branch up once its waste rules out beating
 far. The first such incumbent comes from best-fit decreasing.
 
 A search over thousands of items cannot undo an early mistake within any budget. If it runs out,
-``fewest_bins`` therefore keeps best-fit's first bins while they are well filled, and searches the rest.
+``fewest_bins`` therefore keeps best-fit's first bins while they are well filled, and searches the
+rest.
 
 A *stock* says how many items of each length remain. Sets of sums are kept as the bits of integers.
 """
@@ -60,7 +61,9 @@ class Search:
             with the longest. That keeps the stock varied where few short items can fill gaps.
     """
 
-    def __init__(self, lengths: list[int], capacity: int, budget: float, evenly: bool = False) -> None:
+    def __init__(
+        self, lengths: list[int], capacity: int, budget: float, evenly: bool = False
+    ) -> None:
         self.capacity = capacity
         self.evenly = evenly
         self.budget = budget
@@ -104,7 +107,9 @@ class Search:
             if rest == 0:
                 yield []
                 return
-            for index in reversed(range(limit if self.evenly else bisect_right(lengths, rest, hi=limit))):
+            if not self.evenly:
+                limit = bisect_right(lengths, rest, hi=limit)
+            for index in reversed(range(limit)):
                 length = lengths[index]
                 for taken in range(min(counts[index], rest // length), 0, -1):
                     if reachable[index] >> (rest - taken * length) & 1:

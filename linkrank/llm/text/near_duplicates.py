@@ -199,7 +199,11 @@ def _rare_shingles(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 
 def _second_step(
-    members: DataFrame, found: DataFrame, texts: DataFrame, settings: MinHashSettings, scratch: Scratch
+    members: DataFrame,
+    found: DataFrame,
+    texts: DataFrame,
+    settings: MinHashSettings,
+    scratch: Scratch,
 ) -> DataFrame:
     """Return the sides of all comparisons that the leaders have left open."""
     followers = (
@@ -241,13 +245,14 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = DEFAULTS) -> Da
             .agg(*map(F.expr, ["min(id) id", "max(weight) weight", "first(buckets) buckets"]))
         )
         firsts = originals.selectExpr("fingerprint", "id AS original")
-        rows = lookup(sketches.select("fingerprint", "id", "n_shingles"), firsts, "fingerprint", "left")
-        rows = scratch.keep(rows.drop("fingerprint"))
+        rows = sketches.select("fingerprint", "id", "n_shingles")
+        rows = scratch.keep(lookup(rows, firsts, "fingerprint", "left").drop("fingerprint"))
         summed = ["max(n_shingles) n_shingles", "count(*) n_rows", "min(original) first"]
         documents = scratch.keep(rows.groupBy("id").agg(*map(F.expr, summed)))
         # Copies follow their original. Only an id with several texts ties originals together.
         tying = lookup(rows.select("id", "original"), documents.where("n_rows > 1"), "id")
-        links = scratch.keep(tying.selectExpr("original src", "first dst").where("src != dst").distinct())
+        links = tying.selectExpr("original AS src", "first AS dst").where("src != dst")
+        links = scratch.keep(links.distinct())
 
         members = _bucket_members(originals, scratch)
         compared = scratch.keep(members.select("id").distinct())

@@ -28,7 +28,7 @@ PLACES = f"{KEY} long, length long, sequence_id long, offset long, is_emptiest b
 
 
 def _pack_shard(shard: pa.Table, capacity: int, fillings_per_piece: float) -> pa.Table:
-    """Pack one shard. A sequence takes the key of its first piece as its id; one row has the gap."""
+    """Pack one shard. A sequence's id is the key of its first piece; one row has the gap."""
     shard = shard.sort_by([("length", "ascending"), (KEY, "ascending")])
     bins, gap = fewest_bins(shard["length"].to_pylist(), capacity, fillings_per_piece)
 
@@ -116,7 +116,7 @@ def pack(
 
 
 def packing_report(packed: DataFrame, capacity: int) -> DataFrame:
-    """Return one row: the ``sequences``, the ``fewest`` that could hold their tokens, and the ``gap``."""
+    """Count the ``sequences``, the ``fewest`` that could hold their tokens, and the ``gap``."""
     counted = packed.agg(
         F.count_if(F.col("offset") == 0).alias("sequences"),
         F.expr(f"(coalesce(sum(length), 0) + {capacity - 1}) DIV {capacity} AS fewest"),

@@ -21,7 +21,7 @@ ALLOW, BLOCK = VERDICTS = ("allow", "block")
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 USER_PORT_OR_FINAL_DOT = r"(?s)^.*@|\.?(:[0-9]*)?\z"
 RULE_LINE = r"(?s)^\s*(\S*)\s*([^/]*?)(/.*?)?\s*\z"
-# Neither a host nor a path can hold this, so no prefix reaches from one part of a key into the next.
+# No host or path can hold this, so no prefix reaches from one part of a key into the next.
 PART_END = "#"
 
 
@@ -87,7 +87,7 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame, scratch: Scratch) ->
 def judge_urls(
     pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, bare_hosts: bool = False
 ) -> DataFrame:
-    """Add to rows with a ``url`` its ``host`` and ``path``, the ``rule`` that fits and a ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the ``rule`` that fits it and a ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lowered. The path goes
     on from there up to ``?`` or ``#``. Both are empty for a null url and for one without ``://``,
@@ -107,7 +107,8 @@ def judge_urls(
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, HOST_AND_PATH, group) for group in (1, 2))
     host = _lowered(F.regexp_replace(host, USER_PORT_OR_FINAL_DOT, "") if bare_hosts else host)
-    located = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
+    others = pages.drop("host", "path", "rule", "verdict")
+    located = others.withColumns({"host": host, "path": path})
     with Scratch() as scratch:
         rules = _checked(rules, scratch)
         addresses = scratch.keep(located.select("host", "path").distinct())

@@ -67,8 +67,8 @@ class Directions(NamedTuple):
 
     def take(self, rows: np.ndarray) -> "Directions":
         """Return the chosen rows."""
-        chosen = enumerate(rows.tolist())
-        return Directions(self.heads[rows], {n: self.tails[r] for n, r in chosen if r in self.tails})
+        tails = {n: self.tails[row] for n, row in enumerate(rows.tolist()) if row in self.tails}
+        return Directions(self.heads[rows], tails)
 
     def cosines(self, others: "Directions") -> np.ndarray:
         """Return the cosines of the whole vectors, with a row for each of these."""

@@ -71,25 +71,26 @@ def _audited(
     quantiser: Quantiser, auditors: pa.Table, rows: DataFrame, min_cosine: float, recall: float
 ) -> Quantiser:
     """Find all true links of the auditors, and widen the reach until it serves enough of them."""
-    own, step = Directions.of(auditors["embedding"], quantiser.width), link_radius(min_cosine) / REACH_STEPS
+    step = link_radius(min_cosine) / REACH_STEPS
+    own = Directions.of(auditors["embedding"], quantiser.width)
     own_ids, own_labels = (np.asarray(auditors[name])[:, None] for name in ("id", "label"))
 
     def links_by_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _in_parts(batches):
             others = Directions.of(part["embedding"], quantiser.width)
-            linked = own.cosines(others) >= min_cosine
-            linked &= (own_labels == np.asarray(part["label"])) & (own_ids != np.asarray(part["id"]))
+            linked = (own.cosines(others) >= min_cosine) & (own_ids != np.asarray(part["id"]))
+            linked &= own_labels == np.asarray(part["label"])
             near, far = linked.any(axis=1), linked.any(axis=0)
             needed = quantiser.needed_reaches(own.heads[near], others.heads[far])
             found = np.unique(np.ceil(needed[linked[np.ix_(near, far)]] / step), return_counts=True)
             yield pa.record_batch({"reach": found[0] * step, "links": found[1]})
 
-    tallied = rows.mapInArrow(links_by_reach, "reach double, links long").groupBy("reach").sum("links")
-    if not (found := tallied.collect()):
+    tallied = rows.mapInArrow(links_by_reach, "reach double, links long")
+    if not (found := tallied.groupBy("reach").sum("links").collect()):
         return quantiser
     reaches, links = np.array(found).T
     reach = max(quantiser.reach, np.quantile(reaches, recall, weights=links, method="inverted_cdf"))
-    logger.info("the probes reach %d of %d audited links", links[reaches <= reach].sum(), links.sum())
+    logger.info("probes reach %d of %d audited links", links[reaches <= reach].sum(), links.sum())
     return replace(quantiser, reach=float(reach))
 
 
@@ -188,11 +189,11 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Link vectors that share a ``label`` and have a cosine of ``min_cosine`` or more.
 
-    No link is below the threshold, and with ``IndexSettings(recall=1)`` none is missed. A null label,
-    and a vector that is null, empty, zero or holds a null or non-finite component, links with
-    nothing. Missing components count as 0, and an overlong vector is compared whole without widening
-    the others. Rows without a ``vec_id`` are left out and a repeated id counts once. Other columns
-    are ignored, and no rows give no rows.
+    No link is below the threshold, and with ``IndexSettings(recall=1)`` none is missed. A null
+    label, and a vector that is null, empty, zero or holds a null or non-finite component, links
+    with nothing. Missing components count as 0, and an overlong vector is compared whole without
+    widening the others. Rows without a ``vec_id`` are left out and a repeated id counts once. Other
+    columns are ignored, and no rows give no rows.
 
     Returns:
         Per vector ``(vec_id, n_links, component_id, kept)``: its number of direct links, the least

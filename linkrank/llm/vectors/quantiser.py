@@ -107,7 +107,7 @@ class Quantiser:
         return farther / np.maximum(2 * gaps, 1e-6)
 
     def needed_reaches(self, units: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Return for each pair the least reach at which the one in the lower list finds the other."""
+        """Return for each pair the reach that the one in the lower list needs to find the other."""
         homes, other_homes = self.homes(units), self.homes(others)
         onward = self.border_distances(units, homes)[:, other_homes]
         back = self.border_distances(others, other_homes)[:, homes].T
@@ -186,7 +186,8 @@ def fit_quantiser(
     index = Quantiser(centroids, codebooks, reach=0.0)
     if settings.recall == 1:
         return replace(index, reach=link_radius(min_cosine))
-    ones, others = sample[random.choice(held_out if len(held_out) else fitted, (2, CALIBRATION_ROWS))]
+    unseen = held_out if len(held_out) else fitted
+    ones, others = sample[random.choice(unseen, (2, CALIBRATION_ROWS))]
     offsets = np.array([random.normal(size=ones.shape) * sample.any(axis=0), ones - others])
     reach = max(
         _sufficient_reach(index, sample, rows, offsets, min_cosine, settings.recall)

@@ -92,7 +92,7 @@ class Shard:
             start = end
 
     def search(self, queries: np.ndarray, floors: np.ndarray) -> Found:
-        """Find each query's best k among the scores above its floor. A later candidate loses a tie."""
+        """Find each query's best k scores above its floor. A later candidate loses a tie."""
         best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.dtype)
         thresholds = floors.copy()
         for postings in self.ranges:
@@ -150,7 +150,8 @@ def _hits(asking: pa.Table, queries: np.ndarray, shard: Shard, kind: type) -> It
     floors = [-math.inf if kth is None else kth - 1 for kth in asking["kth"].to_pylist()]
     for start in range(0, max(len(queries), 1), QUERIES_AT_ONCE):
         some = slice(start, start + QUERIES_AT_ONCE)
-        rows, ids, scores = shard.search(_as_type(queries[some], kind), np.array(floors[some], kind))
+        weights = _as_type(queries[some], kind)
+        rows, ids, scores = shard.search(weights, np.array(floors[some], kind))
         yield pa.table({"query_id": query_ids[some][rows], "vec_id": ids} | _score_columns(scores))
 
 

@@ -21,7 +21,7 @@ OTHER_COSTS = EditCosts(rerole=3, delete=4, insert=1, truncated=2)
 
 def turns_of(spark, rows, schema=SCHEMA):
     turns = with_clashing_columns(frame(spark, rows, schema).repartition(3))
-    return turns.withColumns({name: F.lit("mine") for name in ("position", "fault", "edit", "cost")})
+    return turns.withColumns(dict.fromkeys(["position", "fault", "edit", "cost"], F.lit("mine")))
 
 
 def random_rows(seed, conversations, longest):
@@ -80,7 +80,7 @@ def test_a_conversation_with_most_rows_and_many_copies_is_shared_out(spark, as_i
 
 
 def test_the_edits_describe_and_apply_the_repair(spark):
-    said = [("assistant", "Hello."), ("user", "Hi!"), ("user", "Hi!"), ("tool", "Yes"), ("user", "?")]
+    said = [("assistant", "Hello."), *[("user", "Hi!")] * 2, ("tool", "Yes"), ("user", "?")]
     rows = [("chat", 2 * n, *turn) for n, turn in enumerate(said)]
     turns = turns_of(spark, rows, SCHEMA.replace("long", "string", 1))
     edits = repair_conversations(turns, EditCosts(rerole=2, delete=9, insert=2, truncated=3))

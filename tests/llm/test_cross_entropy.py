@@ -5,8 +5,10 @@ from collections import Counter
 
 import pytest
 
+from linkrank.llm.queries import target_likeness
 from linkrank.llm.recipe import corpus_table
 from linkrank.llm.text.cross_entropy import ModelSettings, cross_entropy_difference
+from tests.brute_force import load
 from tests.llm.support import ODD_TEXTS, doc_frame, plan_of, prose, words_of
 
 IN_TARGET = "doc_id % 3 = 0"
@@ -24,13 +26,13 @@ def counts_of(documents):
     return grams, contexts
 
 
-def brute_force(rows, settings):
-    split = [(doc_id, words_of((text or "").lower())) for doc_id, text in rows]
+def brute_force(rows, settings, in_target=lambda doc_id: doc_id % 3 == 0):
+    split = [(doc_id, words_of((text or "").encode().lower().decode())) for doc_id, text in rows]
     seen = Counter(word for _, words in split for word in words)
     known = {word for word, count in seen.items() if count >= settings.min_word_count}
     named = [(doc_id, [w if w in known else "<unknown>" for w in words]) for doc_id, words in split]
     documents = [(doc_id, n_grams([*words, "<end>"], settings.order)) for doc_id, words in named]
-    target = counts_of([tokens for doc_id, tokens in documents if doc_id % 3 == 0])
+    target = counts_of([tokens for doc_id, tokens in documents if in_target(doc_id)])
     background = counts_of([tokens for _, tokens in documents])
 
     def loss(tokens, model, is_counted):
@@ -46,7 +48,7 @@ def brute_force(rows, settings):
         return bits / len(tokens)
 
     for doc_id, tokens in documents:
-        losses = loss(tokens, target, doc_id % 3 == 0), loss(tokens, background, True)
+        losses = loss(tokens, target, in_target(doc_id)), loss(tokens, background, True)
         yield doc_id, len(tokens), *losses, losses[0] - losses[1]
 
 
@@ -64,6 +66,15 @@ def test_scores_match_plain_counting(spark, order, min_word_count):
     assert_like_plain_counting(spark, rows, ModelSettings(order, 5.0, min_word_count))
 
 
+def test_the_sample_corpus_is_scored_as_by_plain_counting(spark, small_crawl):
+    labels = load(small_crawl, "labels", "doc_id", "quality", "toxic")
+    target = {doc_id for doc_id, quality, toxic in labels if quality and not toxic}
+    rows = load(small_crawl, "documents", "doc_id", "text")
+    wanted = sorted(brute_force(rows, ModelSettings(), target.__contains__))
+    found = sorted(target_likeness(spark, small_crawl).collect())
+    assert list(map(tuple, found)) == [pytest.approx(row, abs=1e-9) for row in wanted]
+
+
 def test_a_single_document_still_has_a_known_end(spark):
     assert_like_plain_counting(spark, [(0, "one two one")], ModelSettings())
 

@@ -64,7 +64,7 @@ def test_crowds_around_the_threshold_lose_no_link(spark, without_broadcasts, mon
 
 
 @pytest.mark.parametrize(("size", "own_words"), [(2, 120), (5, 35)])
-def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch, size, own_words):
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch, size, own_words):
     monkeypatch.setattr(grouping, "TILE_SIDE_BYTES", 20_000)
     texts = [f"{prose('frame', 180)} {prose(number, own_words)}" for number in range(600)]
     texts += [edited(texts[-number], 3, number) for number in range(1, 20)] + [prose("frame", 180)]

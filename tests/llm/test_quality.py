@@ -100,8 +100,9 @@ def test_histogram_splits_are_those_of_an_exhaustive_search():
     gradients, curvatures = random.normal(size=300), random.random(300)
 
     def fit(rows):
-        is_large = rows.sum() >= settings.min_leaf_rows
-        return gradients[rows].sum() ** 2 / (curvatures[rows].sum() + settings.l2) if is_large else -1e9
+        if rows.sum() < settings.min_leaf_rows:
+            return -np.inf
+        return gradients[rows].sum() ** 2 / (curvatures[rows].sum() + settings.l2)
 
     def fit_after(node, feature, last_bin):
         left = binned[feature] <= last_bin

@@ -89,7 +89,7 @@ def test_no_result_depends_on_the_size_of_batches(spark, results, medium_crawl):
 
 def base_spans(text):
     assigned = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    rules = {"assign": (assigned, 12), "access": ("(AKIA[A-Z0-9]+)", 18), "hex": ("([0-9a-f]+)", 16)}
+    rules = dict(assign=(assigned, 12), access=("(AKIA[A-Z0-9]+)", 18), hex=("([0-9a-f]+)", 16))
     found = [
         (kind, *match.span(1))
         for kind, (pattern, least) in rules.items()
@@ -136,11 +136,12 @@ def test_the_expected_mixture_has_the_target_shares(results, texts):
 
 
 def test_embedding_groups_match_all_pairs(results, database):
-    ids, vectors, labels = zip(*database.sql("SELECT vec_id, embedding, label FROM embeddings").fetchall())
+    rows = database.sql("SELECT vec_id, embedding, label FROM embeddings").fetchall()
+    ids, vectors, labels = zip(*rows)
     units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & np.equal.outer(labels, labels)
     roots = least_connected(ids, np.array(ids)[np.argwhere(linked)].tolist())
-    expected = [(one, n - 1, roots[one], roots[one] == one) for one, n in zip(ids, linked.sum(axis=1))]
+    expected = [(v, n - 1, roots[v], roots[v] == v) for v, n in zip(ids, linked.sum(axis=1))]
     assert results.rows(queries.near_duplicate_embeddings) == sorted(expected)
 
 
@@ -188,8 +189,8 @@ def test_stages_take_odd_rows_and_leave_other_columns_alone(spark, small_crawl,
     rows = [(n % 15 or None, text, None, "ab"[n % 2], None) for n, text in enumerate(texts)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
 
-    def docs_in(session):
-        return with_clashing_columns(frame(session, rows, schema)).withColumn("a`b.c", F.lit("mine"))
+    def docs_in(own):
+        return with_clashing_columns(frame(own, rows, schema)).withColumn("a`b.c", F.lit("mine"))
 
     def on_rows(stage):
         return lambda own, path: stage(own, docs_in(own), path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkrank.errors import BadInputError
 from linkrank.llm.urls import sweep
-from linkrank.llm.urls.rules import judge_urls, listed_rules
+from linkrank.llm.urls.rules import VERDICTS, judge_urls, listed_rules
 from tests.llm.support import plan_of, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -61,7 +61,7 @@ def random_address(draw):
 @pytest.mark.parametrize("seed", [0, 1])
 def test_nested_rules_over_many_bins_match_the_loop(spark, as_if_large, seed):
     draw = random.Random(seed)
-    rules = [(*random_address(draw), draw.choice(["allow", "block"])) for _ in range(20 + 400 * seed)]
+    rules = [(*random_address(draw), draw.choice(VERDICTS)) for _ in range(20 + 400 * seed)]
     urls = ["https://{}{}?q".format(*random_address(draw)) for _ in range(1500)]
     urls += ODD_URLS * 2 + ["http://a.net/a"] * 700
     assert judged(spark, urls, rules) == [judged_by_loop(url, rules) for url in urls]

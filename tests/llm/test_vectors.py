@@ -154,7 +154,8 @@ def neighbours_at(cosine, units, offsets):
 def test_unsampled_pairs_of_skewed_vectors_are_within_reach():
     random = np.random.default_rng(3)
     skew = np.arange(1, 385)[:, None] ** -0.5 * np.linalg.qr(random.normal(size=(384, 384)))[0]
-    sample, units, offsets = (unit_rows(random.normal(size=(n, 384)) @ skew) for n in (8192, 900, 900))
+    drawn = unit_rows(random.normal(size=(10_000, 384)) @ skew)
+    sample, units, offsets = np.split(drawn, [8200, 9100])
     index = quantiser.fit_quantiser(sample, 316, 0.93, IndexSettings())
     needed = index.needed_reaches(units, neighbours_at(0.94, units, offsets)).diagonal()
     assert (needed <= index.reach).mean() >= 0.97
