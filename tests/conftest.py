@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.buffer.pageSize", "2m")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone far from UTC and off the hour shows up any calendar code that depends on it.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
