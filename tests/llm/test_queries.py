@@ -201,9 +201,8 @@ def test_stages_take_odd_rows_and_leave_other_columns_alone(spark, small_crawl,
     *filters, packer = jobs = [on_rows(stage) for _, stage in corpus_pipeline.STAGES]
     outcomes, plain = SideBySide(spark, jobs, small_crawl), frame(spark, rows, schema)
     labels = recipe.corpus_table(spark, small_crawl, "labels")
-    # Id 1 has two texts, of which the empty one stays. Ids 10 to 12 have no words, and 2 and 3 are
-    # the least of their groups.
-    unique = [row for n, row in enumerate(rows) if n in (0, 15, 1, 2, 18, 10, 11, 12)]
+    # Rows without an id or words stay, and so does the lesser text of each group's least id.
+    unique = [row for n, row in enumerate(rows) if n in (0, 15, 1, 2, 18, 5, 10, 11, 12)]
     expected = [
         chosen(recipe.with_quality(plain, labels), "predicted = 1"),
         unique,
