@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from linkrank.llm.common.arrays import bounds_of, row_sums
+from linkrank.llm.common.arrays import bounds_of
 from linkrank.llm.common.words import LOW_BYTES, eight_byte_windows
 
 # A varint (LEB128) holds seven bits per byte, lowest first; the eighth says that more follow.
@@ -58,6 +58,12 @@ def flat_varints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def varint_bounds(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Return the bounds that go with ``flat_varints``."""
+    byte_bounds = bounds_of(np.asarray(pc.binary_length(column)))
+    return np.searchsorted(np.flatnonzero(_flat_bytes(column) < MORE), byte_bounds)
+
+
 def gap_column(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Store longs that ascend within each row as their differences, which are small."""
     gaps, firsts = np.diff(values, prepend=0), bounds[bounds < len(values)]
@@ -67,7 +73,5 @@ def gap_column(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 
 def flat_gaps(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Return what ``gap_column`` stored, row after row."""
-    byte_bounds = bounds_of(np.asarray(pc.binary_length(column)))
-    sizes = row_sums(_flat_bytes(column) < MORE, byte_bounds)
-    running = bounds_of(flat_varints(column))
-    return running[1:] - np.repeat(running[bounds_of(sizes)[:-1]], sizes)
+    bounds, running = varint_bounds(column), bounds_of(flat_varints(column))
+    return running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds))

@@ -109,10 +109,20 @@ class Buckets:
     key_bytes: int
     lanes: int = 1
 
+    @property
+    def cohorts(self) -> int:
+        """Into how many cohorts the blocks fall."""
+        return math.ceil(self.block_count / COHORT_BLOCKS)
+
     def by_block(self, rows: DataFrame) -> GroupedData:
         """Group texts or answers by their ``block``, ready to be cogrouped."""
         return _in_turn(rows, F.col("block"), self.block_count)
 
+    def by_bucket(self, rows: DataFrame, bucket: str = "bucket") -> GroupedData:
+        """Group rows by their bucket, given in SQL, and by the cohort of their ``block``."""
+        number = F.expr(f"({bucket}) * {self.cohorts} + block % {self.cohorts}")
+        return _in_turn(rows, number, self.lanes * self.count * self.cohorts)
+
     def answer(self, questions: DataFrame, **combiners: np.ufunc) -> DataFrame:
         """Return ``(block, bucket)`` and the named columns, combined over all blocks key by key."""
         return self.respond(questions, combiners, _all_totals, packed_schema(*combiners))
@@ -121,8 +131,7 @@ class Buckets:
         self, questions: DataFrame, combiners: Mapping[str, np.ufunc], reply: Reply, schema: str
     ) -> DataFrame:
         """Combine the named columns over all blocks key by key, and let ``reply`` answer."""
-        cohorts = math.ceil(self.block_count / COHORT_BLOCKS)
-        lanes = self.lanes * self.count
+        cohorts, lanes = self.cohorts, self.lanes * self.count
         above = Buckets(cohorts, min(cohorts, COHORT_BLOCKS), self.key_bytes, lanes)
 
         def replied(rows: pa.Table, totals: Mapping[str, np.ndarray]) -> pa.Table:
@@ -146,15 +155,11 @@ class Buckets:
             tally = Tally(flat_hashes(rows["keys"], self.key_bytes), above)
             return replied(rows, {name: tally.read(answers, name) for name in combiners})
 
-        def by_bucket(rows: DataFrame, lane: str) -> GroupedData:
-            number = F.expr(f"({lane}) * {cohorts} + block % {cohorts}")
-            return _in_turn(rows, number, lanes * cohorts)
-
-        buckets = by_bucket(questions, "bucket")
+        buckets = self.by_bucket(questions)
         if cohorts == 1:
             return buckets.applyInArrow(settle, schema)
         relayed = buckets.applyInArrow(pass_up, question_schema(*combiners))
-        answers = by_bucket(above.answer(relayed, **combiners), f"bucket DIV {above.count}")
+        answers = self.by_bucket(above.answer(relayed, **combiners), f"bucket DIV {above.count}")
         return buckets.cogroup(answers).applyInArrow(pass_down, schema)
 
 

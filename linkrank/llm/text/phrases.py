@@ -5,7 +5,7 @@ counted by Rabin-Karp fingerprints, each the difference of two prefix polynomial
 
 1. A block of documents sends every fingerprint once, with its count and a pointer to an occurrence.
 2. Buckets add up the counts and return the pointers of the frequent fingerprints.
-3. Each block spells out the phrases at its pointers, and Spark adds these up by their text.
+3. Each block spells out the phrases at its pointers, and these are added up by their text.
 
 A collision can only raise a fingerprint's count, so no frequent phrase is missed. Nor is any count
 wrong: a block compares the words of the occurrences that it merges, and step 3 parts phrases that
@@ -20,6 +20,7 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +31,11 @@ from linkrank.llm.common.packed import (
     flat_gaps,
     flat_varints,
     gap_column,
+    varint_bounds,
     varint_column,
 )
 from linkrank.llm.common.tallies import Buckets, Parcels, in_blocks, packed_schema, question_schema
 from linkrank.llm.common.words import Words, text_slices
-from linkrank.operators.layout import MAX_TASKS
 from linkrank.operators.lineage import materialize, tidy
 from linkrank.operators.skew import lookup
 
@@ -124,7 +125,7 @@ class _Block:
     def _symbols(self) -> tuple[np.ndarray, PrefixPolynomials]:
         """Number the distinct words, and hash each word together with its language."""
         known = self._words.dictionary_encode()
-        numbers, names = np.asarray(known.indices), self._languages.cast(pa.binary()).to_pylist()
+        numbers, names = np.asarray(known.indices), self._languages.to_pylist()
         symbols = Words.of(known.dictionary).hashes()[numbers]
         symbols ^= mix(np.array(list(map(zlib.crc32, names)), np.uint64))[self._language_of]
         return numbers, PrefixPolynomials(symbols)
@@ -164,20 +165,35 @@ class _Block:
             fits = fits[:-1] & ~self._closes[length - 1 : -1]
         return pa.concat_tables(rows)
 
-    def phrases(self, answers: pa.Table) -> pa.Table:
-        """Spell out the phrases that the answers point to, and add each language's word count."""
+    def spelled(self, answers: pa.Table) -> pa.Table:
+        """Replace the answers' pointers by compressed lines of ``language<TAB>phrase``."""
         starts, further = np.divmod(flat_gaps(answers["pointers"]), self._max_words)
-        words = self._words.take(ranges(starts, further + 1))
-        joined = pc.binary_join(list_column(words, bounds_of(further + 1)), b" ")
-        frequent = [
-            self._languages.take(self._language_of[starts]),
-            joined.view(pa.string()),
-            flat_varints(answers["counts"]),
-        ]
-        word_counts = np.bincount(self._language_of, minlength=len(self._languages))
-        totals = [self._languages, pa.array([""] * len(word_counts)), word_counts]
-        names = ["lang", "phrase", "count"]
-        return pa.concat_tables([pa.table(frequent, names), pa.table(totals, names)])
+        words = list_column(self._words.take(ranges(starts, further + 1)), bounds_of(further + 1))
+        languages = self._languages.take(self._language_of[starts])
+        lines = pc.binary_join_element_wise(languages, pc.binary_join(words, b" "), b"\t")
+        texts = pc.binary_join(list_column(lines, varint_bounds(answers["counts"])), b"\n")
+        packed = pa.array(map(zstandard.ZstdCompressor(1).compress, texts.to_pylist()), pa.binary())
+        return answers.select(["block", "bucket", "counts"]).append_column("lines", packed)
+
+    def word_totals(self, buckets: Buckets) -> pa.Table:
+        """Return a row like those of ``spelled``, in which empty phrases count all words."""
+        counts = np.bincount(self._language_of, minlength=len(self._languages))
+        lines = b"\n".join(language + b"\t" for language in self._languages.to_pylist())
+        return pa.table(
+            {
+                "block": [self._number],
+                "bucket": [self._number % buckets.count],
+                "counts": varint_column(counts, np.array([0, len(counts)])),
+                "lines": [zstandard.compress(lines)],
+            }
+        )
+
+
+def _summed_by_text(rows: pa.Table) -> pa.Table:
+    texts = pa.array(map(zstandard.decompress, rows["lines"].to_pylist()), pa.binary())
+    lines = pc.list_flatten(pc.split_pattern(texts, b"\n"))
+    counted = pa.table({"line": lines, "count": flat_varints(rows["counts"])})
+    return counted.group_by("line", use_threads=False).aggregate([("count", "sum")])
 
 
 def frequent_phrases(docs: DataFrame, settings: PhraseSettings = DEFAULTS) -> DataFrame:
@@ -195,30 +211,35 @@ def frequent_phrases(docs: DataFrame, settings: PhraseSettings = DEFAULTS) -> Da
             rows.select(["block", "bucket"])
             .append_column("counts", varint_column(flat_varints(rows["counts"])[chosen], bounds))
             .append_column("pointers", gap_column(flat_gaps(rows["pointers"])[chosen], bounds))
+            .filter(np.diff(bounds) > 0)
         )
 
+    def spell(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block(rows, settings.max_words)
+        return pa.concat_tables([block.word_totals(buckets), block.spelled(answers)])
+
     texts = docs.select(
         F.xxhash64("doc_id", "text").alias("doc_id"),
-        F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
+        # In hex, no name of a language can break a line.
+        F.hex(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))).cast("binary").alias("lang"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
     blocks, buckets = in_blocks(texts, settings.block_bytes, settings.fingerprint_bytes)
     # A block has a key for every word and length, so more buckets share them.
     buckets = replace(buckets, count=buckets.count * settings.max_words)
-    carried, max_words = ("counts", "pointers"), settings.max_words
     questions = blocks.applyInArrow(
-        lambda rows: _Block(rows, max_words).questions(buckets), question_schema(*carried)
+        lambda rows: _Block(rows, settings.max_words).questions(buckets),
+        question_schema("counts", "pointers"),
     )
-    summed = {"counts": np.add}
-    pointers = buckets.respond(questions, summed, frequent_pointers, packed_schema(*carried))
-    spelled = blocks.cogroup(buckets.by_block(pointers)).applyInArrow(
-        lambda rows, answers: _Block(rows, max_words).phrases(answers),
-        "lang string, phrase string, count long",
+    pointers = buckets.respond(
+        questions, {"counts": np.add}, frequent_pointers, packed_schema("counts", "pointers")
     )
-    # A block sends a phrase once, so combining before the shuffle pays only if tasks hold many.
-    if buckets.block_count <= MAX_TASKS:
-        spelled = spelled.repartition("lang", "phrase")
-    verified = spelled.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    with_pointers = blocks.cogroup(buckets.by_block(pointers))
+    spelled = with_pointers.applyInArrow(spell, packed_schema("counts", "lines"))
+    summed = buckets.by_bucket(spelled).applyInArrow(_summed_by_text, "line binary, count_sum long")
+    language, phrase = (F.substring_index(F.col("line").cast("string"), "\t", n) for n in (1, -1))
+    by_text = summed.groupBy(F.unhex(language).cast("string").alias("lang"), phrase.alias("phrase"))
+    verified = by_text.agg(F.sum("count_sum").alias("count"))
     return verified.where(F.col("count") >= settings.min_count)
 
 
