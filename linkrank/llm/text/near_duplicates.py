@@ -213,8 +213,9 @@ def _second_step(
     )
     sides = _open_pairs(scratch.keep(followers), scratch)
     weights = sides.where("is_left").groupBy("group").agg(F.sum("weight").alias("left_weight"))
-    crowds = scratch.keep(weights.where(F.col("left_weight") > CROWD_SHARE * TILE_SIDE_BYTES))
-    if crowds.isEmpty():
+    crowds = weights.where(F.col("left_weight") > CROWD_SHARE * TILE_SIDE_BYTES)
+    crowds, measured = scratch.keep_measured(crowds, F.count("*").alias("crowds"))
+    if not measured["crowds"]:
         return sides
     in_crowds = lookup(sides, crowds, "group", "semi").groupBy("id", "component")
     crowded = scratch.keep(in_crowds.agg(F.max("weight").alias("weight")))
@@ -245,20 +246,21 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = DEFAULTS) -> Da
             .agg(*map(F.expr, ["min(id) id", "max(weight) weight", "first(buckets) buckets"]))
         )
         firsts = originals.selectExpr("fingerprint", "id AS original")
-        rows = sketches.select("fingerprint", "id", "n_shingles")
-        rows = scratch.keep(lookup(rows, firsts, "fingerprint", "left").drop("fingerprint"))
+        rows = lookup(sketches.drop("buckets"), firsts, "fingerprint", "left")
         summed = ["max(n_shingles) n_shingles", "count(*) n_rows", "min(original) first"]
-        documents = scratch.keep(rows.groupBy("id").agg(*map(F.expr, summed)))
-        # Copies follow their original. Only an id with several texts ties originals together.
-        tying = lookup(rows.select("id", "original"), documents.where("n_rows > 1"), "id")
-        links = tying.selectExpr("original AS src", "first AS dst").where("src != dst")
-        links = scratch.keep(links.distinct())
+        documents, measured = scratch.keep_measured(
+            rows.groupBy("id").agg(*map(F.expr, summed)), F.max("n_rows").alias("most_rows")
+        )
 
         members = _bucket_members(originals, scratch)
         compared = scratch.keep(members.select("id").distinct())
         texts = scratch.keep(join_narrow(texts, compared, "id", "semi"))
-        with_leaders = _confirmed_links(_leaders_and_members(members), texts, settings, scratch)
-        links = links.union(with_leaders)
+        links = _confirmed_links(_leaders_and_members(members), texts, settings, scratch)
+        # Copies follow their original. Only an id with several texts ties originals together.
+        if measured["most_rows"] not in (None, 1):
+            tying = lookup(rows.select("id", "original"), documents.where("n_rows > 1"), "id")
+            ties = tying.select("original", "first").where("original != first").distinct()
+            links = links.union(scratch.keep(ties))
         found = weakly_connected(links)
         sides = _second_step(members, found, texts, settings, scratch)
         further = _confirmed_links(sides, texts, settings, scratch)
