@@ -25,11 +25,20 @@ def limit_text_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def long_id(docs: DataFrame) -> Column:
+    """Return ``doc_id`` as a long.
+
+    A needless cast would leave an alias, which Spark drops from only some copies of a plan. Those
+    then no longer share their shuffle.
+    """
+    own = F.col("doc_id")
+    return own if docs.select(own).dtypes[0][1] == "bigint" else own.cast("long").alias("doc_id")
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """Return ``(doc_id, text)`` of the rows that have an id; a null text becomes empty."""
-    return docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
-    )
+    identified = docs.where(F.col("doc_id").isNotNull())
+    return identified.select(long_id(docs), F.coalesce("text", F.lit("")).alias("text"))
 
 
 def join_narrow(wide: DataFrame, narrow: DataFrame, on: str | list[str], how: str) -> DataFrame:

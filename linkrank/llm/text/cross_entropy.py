@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.common.arrays import bounds_of, mix, ranges, row_numbers
-from linkrank.llm.common.frames import identified_texts
+from linkrank.llm.common.frames import identified_texts, long_id
 from linkrank.llm.common.tallies import Buckets, KeyGroups, Tally, in_blocks, question_schema
 from linkrank.llm.common.words import Words
 
@@ -170,7 +170,7 @@ def cross_entropy_difference(
         token; the score is the first loss less the second.
     """
     # A row without a text marks its id as a target. It lands in the block of that document.
-    marks = target.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
+    marks = target.select(long_id(target)).dropna().distinct()
     rows = identified_texts(docs).unionByName(marks, allowMissingColumns=True)
     blocks, buckets = in_blocks(rows, block_bytes, KEY_BYTES)
 

@@ -10,8 +10,11 @@ from linkrank.llm.common import tallies
 from linkrank.llm.common.arrays import bounds_of
 from linkrank.llm.common.packed import flat_gaps, gap_column
 from linkrank.llm.common.tallies import Tally, in_blocks, question_schema
+from linkrank.llm.recipe import corpus_table
 from linkrank.llm.text.cross_entropy import cross_entropy_difference
+from linkrank.llm.text.phrases import frequent_phrases
 from linkrank.llm.text.repeats import remove_repeats
+from linkrank.session import session_settings
 from tests.llm.support import doc_frame, plan_of, prose
 from tests.support import assert_same_rows
 
@@ -60,8 +63,13 @@ def scored(docs):
 @pytest.mark.parametrize("operator", [cut, scored])
 def test_further_levels_change_no_result(spark, monkeypatch, operator):
     docs = doc_frame(spark, ROWS)
-    with_one_level = operator(docs)
-    expected = with_one_level.toArrow()
-    assert "ENSURE_REQUIREMENTS" not in plan_of(cut(docs))
+    expected = operator(docs).toArrow()
     monkeypatch.setattr(tallies, "COHORT_BLOCKS", 6)
     assert_same_rows(operator(docs).toArrow(), expected)
+
+
+@pytest.mark.parametrize("operator", [remove_repeats, frequent_phrases])
+def test_all_steps_share_one_shuffle_of_the_texts(spark, small_crawl, operator):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(operator(corpus_table(spark, small_crawl, "documents")))
+    assert plan.count("FileScan") == 1
