@@ -49,8 +49,10 @@ def _links_into_open_layers(links: DataFrame, state: DataFrame) -> DataFrame:
 def _chains(bonds: DataFrame, counts: DataFrame) -> DataFrame:
     """Return ``(id, stand_in)`` for the runs of vertices that have just two neighbours each."""
     thin = materialize(counts.where("neighbour_count = 2").select("id"))
-    runs = weakly_connected(materialize(lookup_ends(bonds, thin, "semi")))
-    return runs.selectExpr("id", "component AS stand_in")
+    within_runs = materialize(lookup_ends(bonds, thin, "semi"))
+    if within_runs.isEmpty():
+        return within_runs.toDF("id", "stand_in")
+    return weakly_connected(within_runs).selectExpr("id", "component AS stand_in")
 
 
 @tidy
