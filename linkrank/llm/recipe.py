@@ -59,8 +59,8 @@ def with_mixture_draw(docs: DataFrame) -> DataFrame:
     Adds ``n_tokens``, ``topic``, ``probability`` and ``sampled``. ``target_miss`` tells on every
     row by what share of its tokens the mixture misses the targets.
     """
-    counted = docs.withColumn("n_tokens", mixing.word_count(F.col("text")))
-    topical = topics.with_topics(counted, TOPIC_COUNT)
+    topical = topics.with_topics(docs.drop("n_tokens"), TOPIC_COUNT)
+    topical = topical.withColumnRenamed("n_words", "n_tokens")
     fitted = mixing.fit_mixture(topical, MIXTURE_TARGETS, F.col("n_tokens"), SAMPLED_SHARE)
     return mixing.sample_mixture(topical, fitted).withColumn("target_miss", F.lit(fitted.miss))
 

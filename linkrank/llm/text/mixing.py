@@ -77,11 +77,6 @@ class Mixture(NamedTuple):
     settled: bool
 
 
-def word_count(text: Column) -> Column:
-    """Count the runs of characters other than ASCII white space; a null text has none."""
-    return or_zero(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
-
-
 def _values(dimensions: Sequence[str]) -> Column:
     return F.array(*[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in dimensions])
 

@@ -11,11 +11,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.totals import or_zero
 from linkrank.llm.common.frames import bounded_sample, join_narrow
 from linkrank.operators.lineage import Scratch, materialize
 from linkrank.operators.skew import lookup
 
 KEY = "topic_key"
+WHITE_SPACE = r"[\x20\x09-\x0D]"
 HASH_BITS = 64
 # Shorter words are mostly grammar, which all topics share.
 MIN_WORD_BYTES = 6
@@ -29,17 +31,21 @@ LEAST_GAIN = 0.02
 
 
 def _projections(keyed: DataFrame) -> DataFrame:
-    """Return ``(KEY, lang, vector)`` once for each distinct text that has a content word."""
-    words = keyed.select(KEY, "lang", F.explode(F.split("text", r"\s")).alias("word"))
-    hashed = words.where(F.octet_length("word") >= MIN_WORD_BYTES).select(
-        KEY, "lang", F.xxhash64("word").alias("hash")
+    """Return ``(KEY, lang, n_words, vector)`` per distinct text; without content, no vector."""
+    split = keyed.select(KEY, "lang", F.split("text", WHITE_SPACE).alias("words"))
+    counted = split.withColumn("n_words", F.size(F.array_remove("words", "")).cast("long"))
+    described, is_content = [KEY, "lang", "n_words"], F.octet_length("word") >= MIN_WORD_BYTES
+    hashed = (
+        counted.select(*described, F.posexplode("words").alias("place", "word"))
+        .where(is_content | (F.col("place") == 0))
+        .select(*described, F.when(is_content, F.xxhash64("word")).otherwise(0).alias("hash"))
     )
-    signs = [f"2D * sum(shiftright(hash, {bit}) & 1) - count(*)" for bit in range(HASH_BITS)]
-    summed = hashed.groupBy(KEY, "lang").agg(F.expr(f"array({', '.join(signs)}) AS sums"))
+    ones = [f"sum(shiftright(hash, {bit}) & 1)" for bit in range(HASH_BITS)]
+    signs = ", ".join(f"2D * {count} - count_if(hash != 0)" for count in ones)
+    summed = hashed.groupBy(*described).agg(F.expr(f"array({signs}) AS sums"))
     length = "explode(array(sqrt(aggregate(sums, 0D, (total, x) -> total + x * x)))) AS length"
-    return summed.selectExpr("*", length).selectExpr(
-        KEY, "coalesce(lang, '') AS lang", "transform(sums, x -> x / greatest(length, 1)) AS vector"
-    )
+    vector = "if(length > 0, transform(sums, x -> x / length), NULL) AS vector"
+    return summed.selectExpr("*", length).selectExpr(KEY, "nvl(lang, '') lang", "n_words", vector)
 
 
 def _each(aggregate: str, width: int) -> Column:
@@ -112,17 +118,22 @@ def _clustered(points: DataFrame, count: int) -> DataFrame:
 def with_topics(docs: DataFrame, count: int = 8) -> DataFrame:
     """Learn up to ``count`` topics from all rows of ``(lang, text)``, and add each row's ``topic``.
 
+    The one pass over the words also counts them, which adds ``n_words``.
+
     Topics are named ``topic-1`` and so on. Texts of any length are read whole. A null text, and one
     without a content word, has ``NO_TOPIC``; a null language is one of its own. Equal rows count
     once and share their topic, and of equally near topics the first wins. All rows stay, and no
-    rows give no rows. Columns named ``topic`` or ``topic_key`` are replaced or dropped.
+    rows give no rows. Columns named like the new ones or ``topic_key`` are replaced or dropped.
     """
     if count < 1:
         raise ValueError(f"count must be positive, not {count}")
-    keyed = docs.drop("topic").withColumn(KEY, F.xxhash64(F.isnull("lang"), "lang", "text"))
+    key = F.xxhash64(F.isnull("lang"), "lang", "text")
+    keyed = docs.drop("topic", "n_words").withColumn(KEY, key)
     with Scratch() as scratch:
-        points = _latent(scratch.keep(_projections(keyed)), count, scratch)
-        named = _clustered(points, count).selectExpr(KEY, "concat('topic-', number) AS topic")
-        topics = materialize(named)
-    topical = join_narrow(keyed, topics, KEY, "left").drop(KEY)
-    return topical.withColumn("topic", F.coalesce("topic", F.lit(NO_TOPIC)))
+        texts = scratch.keep(_projections(keyed))
+        points = _latent(texts.where("vector IS NOT NULL"), count, scratch)
+        numbers = _clustered(points, count).select(KEY, "number")
+        learned = materialize(texts.select(KEY, "n_words").join(numbers, KEY, "left"))
+    described = join_narrow(keyed, learned.withColumnRenamed("number", "topic"), KEY, "left")
+    topic = F.coalesce(F.concat(F.lit("topic-"), "topic"), F.lit(NO_TOPIC))
+    return described.drop(KEY).withColumns({"topic": topic, "n_words": or_zero("n_words")})
