@@ -91,7 +91,7 @@ def base_spans(text):
     assigned = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = dict(assign=(assigned, 12), access=("(AKIA[A-Z0-9]+)", 18), hex=("([0-9a-f]+)", 16))
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, least) in rules.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least
