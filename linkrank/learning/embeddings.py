@@ -6,19 +6,64 @@ graph, and a principal component analysis then keeps the strongest of those. The
 distributed throughout; only a small covariance matrix is collected.
 """
 
+from collections.abc import Sequence
+from itertools import batched
+
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, Normalizer, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.layout import laid_out
-from linkrank.operators.lineage import checkpoint
-from linkrank.operators.propagation import two_way_routes
+from linkrank.operators.layout import Layout, laid_out
+from linkrank.operators.lineage import RollingCheckpoint, tidy
+from linkrank.operators.propagation import with_self_links
+from linkrank.operators.tiles import Grid, Inbox, Tiles, Values, cheapest_width
 
 EXTRA_DIRECTIONS = 8
 
 
+def _pulls(tiles: Tiles) -> DataFrame:
+    """Cache every vertex's own pull, and the sum of that and its neighbours' pulls."""
+    grid, graph = tiles.grid, tiles.grid.graph
+    pulls = graph.vertices.selectExpr("id", "1 / sqrt(out_rows + in_rows)")
+    own = grid.pack(pulls, lambda pull: Values(pull, pull))
+    both = tiles.step(
+        own, lambda inbox, pull: Values(kept=np.vstack([pull, inbox.folded(1)])), grid.kept(own)
+    )
+    return graph.cache(grid.kept(both))
+
+
+def _smoothed(tiles: Tiles, pulls: DataFrame, axes: Sequence[str], steps: int) -> DataFrame:
+    """Draw random coordinates on some axes and average them over neighbours; return the state."""
+
+    def pulled(points: np.ndarray, own: np.ndarray) -> Values:
+        return Values(points * own[0], points)
+
+    def averaged(inbox: Inbox, own: np.ndarray) -> Values:
+        return pulled(inbox.folded(len(axes)) / own[1], own)
+
+    grid, saves = tiles.grid, RollingCheckpoint()
+    draws = [f"xxhash64('{axis}', id) / {2.0**63!r}D" for axis in axes]
+    state, _ = saves.save(grid.pack(grid.graph.vertices.selectExpr("id", *draws), pulled, pulls))
+    for _ in range(steps):
+        state, _ = saves.save(tiles.step(state, averaged, pulls))
+    return state
+
+
+@tidy
+def _points(graph: Layout, axes: Sequence[str], steps: int) -> DataFrame:
+    """Return ``(id, point)``. The axes are independent, so a large graph takes a few at a time."""
+    at_once = min(len(axes), cheapest_width(graph))
+    grid = Grid(graph, at_once, links_per_edge=2)
+    both_ways = graph.edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    tiles = Tiles(grid, with_self_links(graph, both_ways))
+    pulls = _pulls(tiles)
+    states = [_smoothed(tiles, pulls, some, steps) for some in batched(axes, at_once)]
+    return grid.unpack(states, axes).select("id", F.array(*axes).alias("point"))
+
+
 def embed_vertices(edges: DataFrame, dimensions: int = 16, steps: int = 4) -> DataFrame:
     """Return ``(id, embedding)``: a unit vector per vertex, to be compared by dot product.
 
@@ -26,18 +71,8 @@ def embed_vertices(edges: DataFrame, dimensions: int = 16, steps: int = 4) -> Da
     sharing a hub says little.
     """
     axes = [f"axis_{index}" for index in range(dimensions + EXTRA_DIRECTIONS)]
-    averages = [F.expr(f"sum(pull * {axis}) / sum(pull) AS {axis}") for axis in axes]
-    own_pull = F.expr("max(if(src = dst, pull, NULL)) AS pull")
-    with laid_out(edges, value_bytes=8 * (len(axes) + 1)) as graph:
-        routes = two_way_routes(graph)
-        points = graph.vertices.selectExpr(
-            "id",
-            "1 / sqrt(out_rows + in_rows) AS pull",
-            *[f"xxhash64('{axis}', id) / {2.0**63!r}D AS {axis}" for axis in axes],
-        )
-        for _ in range(steps):
-            points = routes.send(points).groupBy(F.col("dst").alias("id")).agg(own_pull, *averages)
-        points = checkpoint(points.select("id", F.array(*axes).alias("point")))
+    with laid_out(edges) as graph:
+        points = _points(graph, axes, steps)
 
     if graph.vertex_count < 2:
         any_unit_vector = F.array_repeat(F.lit(dimensions**-0.5), dimensions)

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linkrank.operators import layout, skew
+from linkrank.operators import layout, skew, tiles
 from linkrank.session import session_settings, shared_folder
 from linkrank.sources import files
 from linkrank.sources.stored import VersionedTable
@@ -36,6 +37,16 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def tiled(block_bytes: int = 256) -> Iterator[mock.Mock]:
+    """Put even small graphs on tiles, in several blocks and strips, and require a step on them."""
+    sizes = {"MIN_EDGES": 0, "BLOCK_BYTES": block_bytes, "PART_BYTES": block_bytes // 2}
+    spy = mock.patch.object(tiles.Tiles, "step", autospec=True, side_effect=tiles.Tiles.step)
+    with mock.patch.multiple(tiles, **sizes), spy as step:
+        yield step
+    assert step.called
+
+
 class SideBySide:
     """Runs jobs on one crawl at the same time, each in a session of its own.
 
