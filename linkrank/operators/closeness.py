@@ -1,18 +1,35 @@
-"""Harmonic centrality from sketches of growing balls (Boldi and Vigna, "HyperBall", 2013)."""
+"""Harmonic centrality from sketches of growing balls (Boldi and Vigna, "HyperBall", 2013).
 
-from pyspark.sql import DataFrame
+In a large graph most balls fill their sketch, which then crosses every link in step after step. But
+a vertex that so many others reach is also reached by many of a random sample, the *pivots*, whose
+searches cost one bit each (Eppstein and Wang, 2004). Only the other vertices need sketches there.
+"""
+
+from functools import partial
+from itertools import count
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.operators.layout import laid_out
-from linkrank.operators.lineage import tidy
+from linkrank.operators.layout import Layout, laid_out
+from linkrank.operators.lineage import Scratch, materialize, tidy
 from linkrank.operators.narrowing import Search, settle
 from linkrank.operators.paths import downstream
 from linkrank.operators.propagation import Rule, forward_routes
 from linkrank.operators.skew import lookup_end
+from linkrank.operators.tiles import Grid, Inbox, Tiles, Values, pays_to_tile, summed_totals
 
 # A standard error of 3%; balls of up to about a hundred vertices are counted exactly.
 SKETCH_BITS = 10
 
+# A vertex is widely reached if this share of the pivots reaches it.
+WIDE_SHARE = 0.2
+# A sample will do if so few vertices are widely reached and yet have a greater standard error.
+PIVOT_COUNTS = (256, 1024, 4096)
+SAMPLING_ERROR = 0.04
+NOISY_SHARE = 0.0005
+
 # After h steps a ball holds the vertices within h links. Those that it gained then add 1 / h each.
 GROWING = Rule(
     gathered=[
@@ -36,14 +53,89 @@ def _edges_below_growth(edges: DataFrame, state: DataFrame) -> DataFrame:
     return lookup_end(edges, downstream(edges, state.where("active")), "src", "semi")
 
 
+def _from_sketches(graph: Layout) -> DataFrame:
+    """Return ``(id, centrality)``. Only balls that have just grown are sent on."""
+    own = graph.vertices.groupBy("id").agg(F.hll_sketch_agg("id", SKETCH_BITS).alias("ball"))
+    start = own.selectExpr("*", "0 AS hops", "1L AS size", "0D AS centrality", "true AS active")
+    grown = settle(graph, start, Search(forward_routes, GROWING, _edges_below_growth))
+    return grown.select("id", "centrality")
+
+
+def _at_pivots(words: int, numbers: np.ndarray) -> Values:
+    """Give each pivot its bit. Below its bits a vertex keeps the bytes of two sums of doubles."""
+    places = np.flatnonzero(numbers)
+    word, bit = np.divmod(numbers[0, places].astype(np.uint64) - 1, 64)
+    kept = np.zeros((words + 2, numbers.size), np.uint64)
+    kept[word, places] = 1 << bit
+    return Values(kept[:words], kept)
+
+
+def _united_bits(bits: np.ndarray, _: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.bitwise_or.reduceat(bits, starts)
+
+
+def _one_link_on(hops: int, inbox: Inbox, own: np.ndarray) -> Values:
+    """Add 1 / hops, and its square, for each pivot that arrives for the first time."""
+    seen, sums = own[:-2], own[-2:].view(np.float64)
+    fresh = inbox.folded(len(seen), np.uint64, np.bitwise_or) & ~seen
+    gained = np.bitwise_count(fresh).sum(axis=0)
+    sums = sums + [gained / hops, gained / hops**2]
+    return Values(fresh, np.vstack([seen | fresh, sums.view(np.uint64)]), [gained.sum()])
+
+
+def _pivot_sums(kept: np.ndarray) -> np.ndarray:
+    return np.vstack([np.bitwise_count(kept[:-2]).sum(axis=0), kept[-2:].view(np.float64)])
+
+
+def _from_pivots(graph: Layout, pivots: int) -> DataFrame:
+    """Return ``(id, sampled, error, is_wide)``: an estimate and its standard error."""
+    sources, draw = graph.vertices.where("out_rows > 0").select("id"), [F.xxhash64("id"), "id"]
+    source_count = max(sources.count(), 1)
+    pivots = min(pivots, source_count)
+    words, scale = -(-pivots // 64), source_count / pivots
+    number = F.row_number().over(Window.orderBy("id"))
+    drawn = sources.orderBy(*draw).limit(pivots).select("id", number)
+    grid = Grid(graph, words)
+    tiles = Tiles(grid, graph.edges)
+    with Scratch() as scratch:
+        state = scratch.keep(grid.pack(drawn, partial(_at_pivots, words)))
+        for hops in count(1):
+            moved = tiles.step(state, partial(_one_link_on, hops), grid.kept(state), _united_bits)
+            state, measured = scratch.supersede(moved, *summed_totals("gained"))
+            if not measured["gained"]:
+                break
+        spread = f"greatest(squares - sum * sum / {pivots}, 0)"
+        return materialize(
+            grid.unpack([state], ["pivots", "sum", "squares"], read=_pivot_sums).selectExpr(
+                "id",
+                f"sum * {scale!r}D AS sampled",
+                f"sqrt({spread} * {scale * (scale - 1)!r}D) AS error",
+                f"pivots >= {WIDE_SHARE * pivots!r}D AS is_wide",
+            )
+        )
+
+
+def _completed(edges: DataFrame, sampled: DataFrame) -> DataFrame:
+    """Sketch the vertices that are not widely reached; none that leads to one of them is either."""
+    narrow = materialize(sampled.where("NOT is_wide").select("id"))
+    upstream = materialize(lookup_end(edges, narrow, "dst", "semi").select("src", "dst"))
+    with laid_out(upstream, value_bytes=2**SKETCH_BITS) as graph:
+        both = sampled.join(_from_sketches(graph), "id", "left")
+    return both.selectExpr("id", "if(is_wide, sampled, nvl(centrality, 0)) AS centrality_estimate")
+
+
 @tidy
 def harmonic_centrality(edges: DataFrame) -> DataFrame:
     """Return ``(id, centrality_estimate)``: the sum of 1 / distance from all other vertices.
 
-    Paths have any length. Only balls that have just grown are sent on.
+    Paths have any length.
     """
     with laid_out(edges.select("src", "dst"), value_bytes=2**SKETCH_BITS) as graph:
-        own = graph.vertices.groupBy("id").agg(F.hll_sketch_agg("id", SKETCH_BITS).alias("ball"))
-        start = own.selectExpr("*", "0 AS hops", "1L AS size", "0D AS centrality", "true AS active")
-        grown = settle(graph, start, Search(forward_routes, GROWING, _edges_below_growth))
-    return grown.selectExpr("id", "centrality AS centrality_estimate")
+        for pivots in PIVOT_COUNTS if pays_to_tile(graph) else ():
+            sampled = _from_pivots(graph, pivots)
+            noisy = sampled.where(f"is_wide AND error > {SAMPLING_ERROR!r}D * sampled")
+            if noisy.count() <= NOISY_SHARE * graph.vertex_count:
+                break
+        else:
+            return _from_sketches(graph).toDF("id", "centrality_estimate")
+    return _completed(graph.edges, sampled)
