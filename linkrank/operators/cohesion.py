@@ -1,20 +1,34 @@
 """How tightly each vertex is woven into the graph, ignoring directions, repeats and self-loops."""
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import unordered_pairs
 from linkrank.operators.islands import weakly_connected
-from linkrank.operators.layout import laid_out
-from linkrank.operators.lineage import materialize, tidy
+from linkrank.operators.layout import Layout, laid_out
+from linkrank.operators.lineage import Scratch, materialize, tidy
 from linkrank.operators.narrowing import Search, settle
 from linkrank.operators.propagation import forward_routes
+from linkrank.operators.sizing import small_tasks
 from linkrank.operators.skew import lookup, lookup_end, lookup_ends
+from linkrank.operators.tiles import (
+    Grid,
+    Inbox,
+    Tiles,
+    Values,
+    narrowed,
+    pays_to_tile,
+    summed_totals,
+)
 
 
 def _bonds_and_counts(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return each linked pair once as ``(src, dst)``, and every vertex's ``neighbour_count``."""
-    pairs = materialize(unordered_pairs(edges).selectExpr("low AS src", "high AS dst"))
+    with small_tasks(edges):
+        pairs = materialize(unordered_pairs(edges).selectExpr("low AS src", "high AS dst"))
     ends = pairs.selectExpr("explode(array(src, dst)) AS id", "src != dst AS is_bond")
     counts = ends.groupBy("id").agg(F.count_if("is_bond").alias("neighbour_count"))
     return pairs.where("src != dst"), materialize(counts)
@@ -46,6 +60,46 @@ def _links_into_open_layers(links: DataFrame, state: DataFrame) -> DataFrame:
     return lookup_end(links, state.where(F.col("bound") <= highest).select("id"), "dst", "semi")
 
 
+def _edge_by_edge(bounds: np.ndarray, copies: np.ndarray, _: np.ndarray) -> np.ndarray:
+    return bounds if copies.max() == 1 else np.repeat(bounds, copies)
+
+
+def _supported_bounds(inbox: Inbox, own: np.ndarray) -> Values:
+    """Do what ``_lower_bounds`` does, with a counter for each k from a vertex's bound to 0."""
+    before = own[0].astype(np.int64)
+    zero_at = np.cumsum(before + 1) - 1
+    votes = np.zeros(zero_at[-1] + 1, np.int64)
+    for places, counts, (heard,) in zip(inbox.places, inbox.counts, inbox.values):
+        capped = np.minimum(heard, np.repeat(own[0, places], counts))
+        votes += np.bincount(np.repeat(zero_at[places], counts) - capped, minlength=len(votes))
+    so_far, first_at = np.cumsum(votes), zero_at - before
+    of_others = so_far[first_at] - votes[first_at]
+    # A counter's k is zero_at less its place, and the votes up to it come from bounds of k or more.
+    suffices = so_far + np.arange(len(votes)) >= np.repeat(of_others + zero_at, before + 1)
+    bounds = narrowed(np.add.reduceat(suffices, first_at) - 1)
+    return Values(bounds, bounds, [np.count_nonzero(bounds < before)])
+
+
+def _settled_on_tiles(graph: Layout) -> DataFrame:
+    """Return the final ``(id, bound)``, for about a byte of shuffle per link and step."""
+    grid = Grid(graph)
+    tiles = Tiles(grid, graph.edges)
+    # A set in which all have k neighbours has k * k links or more.
+    start = graph.vertices.selectExpr("id", f"least(out_rows, {math.isqrt(graph.edge_rows)})")
+    with Scratch() as scratch:
+        state = scratch.keep(grid.pack(start, lambda most: Values(narrowed(most), narrowed(most))))
+        measured = {"fallen": True}
+        while measured["fallen"]:
+            lowered = tiles.step(state, _supported_bounds, grid.kept(state), _edge_by_edge)
+            state, measured = scratch.supersede(lowered, *summed_totals("fallen"))
+        return materialize(grid.unpack([state], ["bound"], np.int64))
+
+
+def _settled_on_rows(graph: Layout) -> DataFrame:
+    start = graph.vertices.selectExpr("id", "out_rows AS bound")
+    return settle(graph, start, Search(forward_routes, _lower_bounds, _links_into_open_layers))
+
+
 def _chains(bonds: DataFrame, counts: DataFrame) -> DataFrame:
     """Return ``(id, stand_in)`` for the runs of vertices that have just two neighbours each."""
     thin = materialize(counts.where("neighbour_count = 2").select("id"))
@@ -69,8 +123,7 @@ def cores(edges: DataFrame) -> DataFrame:
     ends = [f"coalesce({end}_stand_in, {end}) AS {end}" for end in ("src", "dst")]
     bonds = materialize(lookup_ends(bonds, chains, "left").selectExpr(*ends).where("src != dst"))
     with laid_out(bonds.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")) as graph:
-        start = graph.vertices.selectExpr("id", "out_rows AS bound")
-        found = settle(graph, start, Search(forward_routes, _lower_bounds, _links_into_open_layers))
+        found = _settled_on_tiles(graph) if pays_to_tile(graph) else _settled_on_rows(graph)
     members = counts.join(chains, "id", "left").withColumn("stand_in", F.coalesce("stand_in", "id"))
     bounds = materialize(found.selectExpr("id AS stand_in", "bound"))
     # A vertex that took no part has no neighbour, or lies on a bare cycle.
