@@ -76,13 +76,18 @@ def week_column(monday: date) -> str:
 
 
 def copies_by_week(states: DataFrame, reports: DataFrame, mondays: Sequence[date]) -> DataFrame:
-    """Return ``(src, dst)`` with the pair's number of edges at the end of each given week."""
-    rows = states.unionByName(reports.select(*LINK_STATE_COLUMNS))
-    week = F.col("week")
+    """Return ``(src, dst)`` with the pair's number of edges at the end of each given week.
+
+    Most pairs are never reported on, and take no part in the sorting.
+    """
+    is_dated, week = F.col("seen_at").isNotNull(), utc_week(F.col("seen_at"))
+    crawled = states.where(~is_dated).select("src", "dst", "copies")
+    dated = states.where(is_dated).unionByName(reports.select(*LINK_STATE_COLUMNS))
 
     def copies_after(monday: date) -> Column:
-        latest = F.max(F.when(week.isNull() | (week <= monday), _by_recency()))
-        return or_zero(latest["copies"]).alias(week_column(monday))
+        return F.max(F.when(week <= monday, _by_recency()))["copies"].alias(week_column(monday))
 
-    dated = rows.withColumn("week", utc_week(F.col("seen_at")))
-    return dated.groupBy("src", "dst").agg(*map(copies_after, mondays))
+    reported = dated.groupBy("src", "dst").agg(*map(copies_after, mondays))
+    both = crawled.join(reported.hint("shuffle_hash"), ["src", "dst"], "full")
+    weeks = [or_zero(F.coalesce(name, "copies")).alias(name) for name in map(week_column, mondays)]
+    return both.select("src", "dst", *weeks)
