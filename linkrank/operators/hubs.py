@@ -1,43 +1,76 @@
 """Hub and authority scores (Kleinberg, "Authoritative sources in a hyperlinked environment")."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.totals import total
 from linkrank.operators.graph import reverse, with_copies
-from linkrank.operators.layout import Load, laid_out
+from linkrank.operators.layout import Layout, Load, laid_out
 from linkrank.operators.lineage import RollingCheckpoint
+from linkrank.operators.tiles import Grid, Inbox, Tiles, Values, pays_to_tile, summed_totals
 
 # A pass multiplies the total by at most the number of edges, so ten unscaled passes stay far
 # from the largest double.
 PASSES_PER_CHECKPOINT = 10
 
 
-def hub_authority_scores(edges: DataFrame, iterations: int = 20) -> DataFrame:
-    """Return ``(id, hub, authority)``; each score sums to 1 over the vertices.
+def _passes_on_rows(graph: Layout, iterations: int) -> tuple[DataFrame, DataFrame]:
+    """Return ``(id, score)`` after the last two passes.
 
-    An iteration sends hub scores along the edges to get authorities, and those back to get hubs.
     Scaling commutes with both passes, so it waits for the next checkpoint and the passes between
     run as one job.
     """
-    if iterations < 1:
-        raise ValueError(f"iterations must be positive, not {iterations}")
-    links = with_copies(edges).select("src", "dst", "copies")
     copies = F.sum("copies").alias("copies")
     target = F.col("dst").alias("id")
     arrived = F.expr("sum(copies * score) AS score")
-    with laid_out(links) as graph:
-        directions = [
-            graph.routes(links, Load.FORWARD, copies),
-            graph.routes(reverse(links), Load.BACKWARD, copies),
-        ]
-        saves = RollingCheckpoint(keep=2)
-        scores = graph.vertices.selectExpr("id", "1D AS score")
-        for passes, routes in enumerate(directions * iterations, start=1):
-            previous, scores = scores, routes.send(scores).groupBy(target).agg(arrived)
-            if passes % PASSES_PER_CHECKPOINT == 0 or passes >= 2 * iterations - 1:
-                scores, measured = saves.save(scores, total("score").alias("mass"))
-                scores = scores.withColumn("score", F.col("score") / (measured["mass"] or 1))
+    directions = [
+        graph.routes(graph.edges, Load.FORWARD, copies),
+        graph.routes(reverse(graph.edges), Load.BACKWARD, copies),
+    ]
+    saves = RollingCheckpoint(keep=2)
+    scores = graph.vertices.selectExpr("id", "1D AS score")
+    for passes, routes in enumerate(directions * iterations, start=1):
+        previous, scores = scores, routes.send(scores).groupBy(target).agg(arrived)
+        if passes % PASSES_PER_CHECKPOINT == 0 or passes >= 2 * iterations - 1:
+            scores, measured = saves.save(scores, total("score").alias("mass"))
+            scores = scores.withColumn("score", F.col("score") / (measured["mass"] or 1))
+    return previous, scores
+
+
+def _scaled_sums(mass: float, inbox: Inbox) -> Values:
+    scores = inbox.folded(1) / mass
+    return Values(scores, scores, [np.sum(scores)])
+
+
+def _passes_on_tiles(graph: Layout, iterations: int) -> tuple[DataFrame, DataFrame]:
+    """Do the same for a large graph. Each pass scales by the total of the one before."""
+    grid, saves = Grid(graph), RollingCheckpoint(keep=2)
+    directions = [Tiles(grid, links, ["copies"]) for links in (graph.edges, reverse(graph.edges))]
+    state, _ = saves.save(grid.pack(graph.vertices.selectExpr("id", "1D"), Values))
+    mass = 1.0
+    for tiles in directions * iterations:
+        previous, moved = (state, mass), tiles.step(state, partial(_scaled_sums, mass))
+        state, measured = saves.save(moved, *summed_totals("mass"))
+        mass = measured["mass"] or 1.0
+    return tuple(
+        grid.unpack([state], ["score"]).withColumn("score", F.col("score") / mass)
+        for state, mass in (previous, (state, mass))
+    )
+
+
+def hub_authority_scores(edges: DataFrame, iterations: int = 20) -> DataFrame:
+    """Return ``(id, hub, authority)``; each score sums to 1 over the vertices.
+
+    An iteration sends hub scores along the edges to get authorities, and those back to get hubs.
+    """
+    if iterations < 1:
+        raise ValueError(f"iterations must be positive, not {iterations}")
+    with laid_out(with_copies(edges).select("src", "dst", "copies")) as graph:
+        passes = _passes_on_tiles if pays_to_tile(graph) else _passes_on_rows
+        previous, scores = passes(graph, iterations)
     authorities = previous.withColumnRenamed("score", "authority")
     hubs = scores.withColumnRenamed("score", "hub")
     return hubs.join(authorities, "id", "full").fillna(0.0, ["hub", "authority"])
