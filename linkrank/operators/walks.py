@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.chance import uniform_draw
+from linkrank.functions.totals import total
 from linkrank.operators.graph import single_edges
-from linkrank.operators.layout import Layout, laid_out
+from linkrank.operators.layout import ROW_BYTES, Layout, laid_out, task_count
 from linkrank.operators.lineage import checkpoint_measured, materialize, tidy
 from linkrank.operators.ordering import with_positions
 from linkrank.operators.skew import HotKeys, hot_threshold
+from linkrank.session import session_settings, shuffle_partitions
 from linkrank.settings import DEFAULTS
 
 STEPS_PER_CHECKPOINT = 3
@@ -80,7 +82,7 @@ class _Exits:
         )
         self._hot = hot
         self._key = hot.join_columns("slot")
-        self._exits = graph.cache(hot.copy(exits, "slot").repartition(*self._key))
+        self._exits = graph.cache(hot.copy(exits, "slot").repartition(graph.tasks, *self._key))
 
     def follow(self, picked: DataFrame) -> DataFrame:
         """Add to rows with a ``slot`` the ``id`` and the span of the vertex behind it."""
@@ -108,17 +110,24 @@ def _move(walkers: DataFrame, exits: _Exits, damping: float) -> DataFrame:
 
 
 def _walk_out(walkers: DataFrame, exits: _Exits, damping: float) -> Iterator[DataFrame]:
-    """Yield where the walkers stand after each step, a few steps at a time, while any is left."""
+    """Yield where the walkers stand after each step, a few steps at a time, while any is left.
+
+    Most steps move only a few survivors, so the tasks that gather them dwindle as well.
+    """
+    spark = walkers.sparkSession
+    tasks = most_tasks = shuffle_partitions(spark)
     for step in count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
         crowds = [walkers := _move(walkers, exits, damping) for _ in range(STEPS_PER_CHECKPOINT)]
         is_last = F.col("step") == step
-        saved, measured = checkpoint_measured(
-            reduce(DataFrame.union, crowds), F.count_if(is_last).alias("left")
-        )
+        with session_settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            saved, measured = checkpoint_measured(
+                reduce(DataFrame.union, crowds), total(F.ceil("walkers"), is_last).alias("left")
+            )
         yield saved
         if not measured["left"]:
             return
         walkers = saved.where(is_last)
+        tasks = min(most_tasks, task_count(spark, measured["left"] * WALKER_BYTES // ROW_BYTES))
 
 
 @tidy
