@@ -18,11 +18,14 @@ from linkrank.functions.totals import total
 from linkrank.operators.graph import degrees
 from linkrank.operators.lineage import materialize, materialize_measured, tidy
 from linkrank.operators.ordering import best_first, top_per_group, with_positions
+from linkrank.operators.sizing import small_tasks
 from linkrank.operators.skew import lookup, lookup_ends
 from linkrank.session import shuffle_partitions
 
 SIGNALS = ("links_back", "focus", "popularity")
 POSITIONS_PER_RANGE = 2**16
+# An edge gives about three candidates, each as wide as three edges; this sizes the tasks.
+ROWS_PER_EDGE = 9
 
 
 def _direct_evidence(links: DataFrame) -> DataFrame:
@@ -69,8 +72,7 @@ def _fit(sums: dict[str, float]) -> Column:
 
 
 @tidy
-def suggest_links(edges: DataFrame, k: int = 10) -> DataFrame:
-    """Return ``(src, dst, position)``: for each source, ``k`` other vertices it has no edge to."""
+def _suggestions(edges: DataFrame, k: int) -> DataFrame:
     distinct = materialize(edges.select("src", "dst").distinct())
     vertices = with_positions(
         degrees(distinct).select("id", "in_degree", "out_degree"), best_first("in_degree")
@@ -81,6 +83,8 @@ def suggest_links(edges: DataFrame, k: int = 10) -> DataFrame:
     evidence = _direct_evidence(links).unionByName(popular, allowMissingColumns=True)
     candidates, sums = materialize_measured(
         evidence.where("src != dst")
+        # A pair has three rows at most, so combining them before the shuffle would only spill.
+        .repartition("src", "dst")
         .groupBy("src", "dst")
         .agg(
             *[total(name).alias(name) for name in ("linked", "links_back", "focus")],
@@ -91,3 +95,9 @@ def suggest_links(edges: DataFrame, k: int = 10) -> DataFrame:
     order = [_fit(sums).desc(), *best_first("popularity", "dst")]
     best = top_per_group(candidates.where("linked = 0"), "src", order, k)
     return best.select("src", "dst", "position")
+
+
+def suggest_links(edges: DataFrame, k: int = 10) -> DataFrame:
+    """Return ``(src, dst, position)``: for each source, ``k`` other vertices it has no edge to."""
+    with small_tasks(edges, ROWS_PER_EDGE):
+        return _suggestions(edges, k)
