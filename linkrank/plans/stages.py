@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import graph, steps
 from linkrank.operators.flows import mass_balance
+from linkrank.operators.lineage import materialize
+from linkrank.operators.sizing import small_tasks
 from linkrank.sources.tables import crawl_edges, published_ranks
 
 
@@ -19,7 +21,9 @@ def dangling_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every page's links out and in, with and without repeats."""
-    degrees = graph.degrees(graph.link_counts(crawl_edges(spark, data_dir)))
+    edges = crawl_edges(spark, data_dir)
+    with small_tasks(edges):
+        degrees = materialize(graph.degrees(graph.link_counts(edges)))
     return degrees.withColumnsRenamed(
         {"out_rows": "distinct_targets", "in_rows": "distinct_sources"}
     )
