@@ -7,7 +7,9 @@ from linkrank.operators.cocitation import cocited_pairs
 from linkrank.operators.convergence import error_bounds
 from linkrank.operators.correlation import correlations
 from linkrank.operators.graph import out_degrees, reverse
+from linkrank.operators.lineage import materialize
 from linkrank.operators.ranking import rank
+from linkrank.operators.sizing import small_tasks
 from linkrank.sources.edge_list import audit_edge_lines
 from linkrank.sources.snapshots import audit_state_lines
 from linkrank.sources.tables import crawl_edges, page_sites, published_ranks, read_table
@@ -25,7 +27,9 @@ def audit_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the link table before ranking: size, dirt, dead ends and the largest degrees."""
-    return profile.summarize(read_table(spark, data_dir, "link_edges"))
+    rows = read_table(spark, data_dir, "link_edges")
+    with small_tasks(rows):
+        return materialize(profile.summarize(rows))
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
