@@ -8,6 +8,8 @@ All vertices are traced at once. Each starts with its own share as a *residual*;
 hands it on to the sources of the vertex where it lies. The walks from any vertex weigh at most
 ``1 / (1 - damping)`` together. That bounds both what the residuals left under a threshold can add
 to a share, and how often any vertex is pushed at, so no hub becomes a hot key.
+
+A large graph reaches the same bound by ``heavy_paths``, which moves a fraction of the rows.
 """
 
 import math
@@ -16,15 +18,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import reverse, transition_weights
+from linkrank.operators.heavy_paths import tiled_intakes, traced_shares
 from linkrank.operators.layout import Layout, Load, laid_out
 from linkrank.operators.lineage import Scratch, materialize, tidy
 from linkrank.operators.propagation import Rule, spread
+from linkrank.operators.tiles import pays_to_tile
 from linkrank.settings import DEFAULTS
 
 # How much of the allowed error may come from the intakes being a little too low.
 INTAKE_ERROR_SHARE = 0.25
 # About how many residuals a vertex holds in the busiest step, which sizes the tasks.
 RESIDUALS_PER_VERTEX = 100
+# What a link takes while it is grouped into its target's list.
+LINK_BYTES = 48
+# Smaller errors are beyond the single precision in which large graphs are traced.
+MIN_PACKED_ERROR = 1e-3
 
 
 def _intakes(graph: Layout, damping: float, tolerance: float) -> DataFrame:
@@ -61,11 +69,24 @@ def rank_origins(
     """
     if not (0 < max_error < min_share and 0 < damping < 1):
         raise ValueError("needs 0 < max_error < min_share, and a damping strictly between 0 and 1")
-    is_due = F.col("residual") > max_error * (1 - damping) / damping
-    is_listed = F.col("share") >= min_share - max_error
+    due, listed = max_error * (1 - damping) / damping, min_share - max_error
+    tolerance = max_error * INTAKE_ERROR_SHARE
+    with laid_out(edges, value_bytes=LINK_BYTES) as graph:
+        is_packed = pays_to_tile(graph) and max_error >= MIN_PACKED_ERROR
+        intakes = tiled_intakes(graph, damping, tolerance) if is_packed else None
+    if is_packed:
+        return traced_shares(graph, intakes, damping, due, listed)
+    return _pushed_in_steps(edges, damping, tolerance, due, listed)
+
+
+def _pushed_in_steps(
+    edges: DataFrame, damping: float, tolerance: float, due: float, listed: float
+) -> DataFrame:
+    """Keep a row for every residual, and push all that are above ``due`` until none is."""
+    is_due, is_listed = F.col("residual") > due, F.col("share") >= listed
     matrix = materialize(transition_weights(edges))
     with laid_out(matrix) as graph:
-        intakes = _intakes(graph, damping, max_error * INTAKE_ERROR_SHARE)
+        intakes = _intakes(graph, damping, tolerance)
 
     residuals = graph.vertex_count * RESIDUALS_PER_VERTEX
     with laid_out(reverse(matrix), residuals) as graph, Scratch() as scratch:

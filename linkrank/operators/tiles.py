@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from linkrank.functions.totals import total
 from linkrank.operators.layout import TARGET_TASK_ROWS, Layout, Load, task_count
-from linkrank.operators.lineage import checkpoint
+from linkrank.operators.lineage import checkpoint, checkpoint_measured, transient
 
 # With fewer edges than this, starting Python in every step costs more than packing saves.
 MIN_EDGES = 2_000_000
@@ -86,6 +86,8 @@ def cheapest_width(graph: Layout) -> int:
 
 def weighted_sums(values: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Add up what the links carry to each target, whose links begin at one of the ``starts``."""
+    if values.dtype == np.float32:
+        return np.add.reduceat(values.astype(np.float64) * weights, starts).astype(np.float32)
     return np.add.reduceat(values * weights, starts)
 
 
@@ -241,11 +243,24 @@ class Grid:
             values = read(np.vstack(_matrices(kept, "kept", "turn")))
             yield [part["ids"][0].values, *values.astype(dtype, copy=False)]
 
-        turns = [one.selectExpr("part", "kept", f"{turn} turn") for turn, one in enumerate(states)]
         fields = [(name, pa.from_numpy_dtype(dtype)) for name in names]
         schema = pa.schema([("id", to_arrow_type(self.graph.id_type)), *fields])
-        placed = self.by_part(reduce(DataFrame.union, turns))
-        return _cogrouped(self.ids, placed, "part", unpacked, schema)
+        return _cogrouped(self.ids, self._in_turns(states), "part", unpacked, schema)
+
+    def total(self, states: Sequence[DataFrame], measure: Callable[[np.ndarray], float]) -> float:
+        """Add up over the parts what ``measure`` finds in the values that the states keep."""
+
+        def measured(kept: pa.Table) -> pa.Table:
+            amount = measure(np.vstack(_matrices(kept, "kept", "turn")))
+            return pa.table({"amount": [float(amount)]})
+
+        amounts = self._in_turns(states).groupBy("part").applyInArrow(measured, "amount double")
+        with transient():
+            return checkpoint_measured(amounts, total("amount").alias("all"))[1]["all"]
+
+    def _in_turns(self, states: Sequence[DataFrame]) -> DataFrame:
+        turns = [one.selectExpr("part", "kept", f"{turn} turn") for turn, one in enumerate(states)]
+        return self.by_part(reduce(DataFrame.union, turns))
 
 
 def _beside(parts: DataFrame, own: DataFrame | None) -> DataFrame:
