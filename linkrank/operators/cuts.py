@@ -5,18 +5,35 @@ some other bond leads out of a subtree is a minimum and a maximum over that inte
 a bridge if none does. Tree bonds that lie on a common cycle form a *block*, and removing a vertex
 leaves one piece for each block around it.
 
+Most of a large graph lies in a ``solid_core``, inside which there is nothing to find. A small
+stand-in takes its place, so the forest and the tour span only the rest.
+
 Below, a vertex also stands for the tree bond to its parent.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.totals import total
 from linkrank.operators.forests import bond_strengths, euler_tour, follow_to_ends, spanning_forest
-from linkrank.operators.graph import vertices
+from linkrank.operators.graph import edge_ends, vertices
 from linkrank.operators.islands import name_components, weakly_connected
-from linkrank.operators.lineage import materialize, tidy
+from linkrank.operators.layout import laid_out
+from linkrank.operators.lineage import materialize, materialize_measured, tidy
+from linkrank.operators.sizing import small_tasks
 from linkrank.operators.skew import lookup, lookup_end, lookup_ends
+from linkrank.operators.solid_core import solid_core
+from linkrank.operators.tiles import pays_to_tile
+
+
+class _Omitted(NamedTuple):
+    """So many vertices that stay joined to the ``anchor``, or without it to the ``deputy``."""
+
+    size: int
+    anchor: object
+    deputy: object
 
 
 def _subtree_reach(tour: DataFrame, others: DataFrame) -> DataFrame:
@@ -93,6 +110,57 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
         of its bonds whose loss splits the island; and the ``group_id``, the least id that it
         reaches without crossing a bridge.
     """
+    with laid_out(edges.select("src", "dst").dropna()) as graph:
+        members = solid_core(graph) if pays_to_tile(graph) else None
+    corners = [] if members is None else members.where("is_core").orderBy("id").take(3)
+    if len(corners) < 3:
+        return _from_tour(edges)
+    return _around_core(graph.edges, members, [corner.id for corner in corners])
+
+
+def _around_core(edges: DataFrame, members: DataFrame, corners: list) -> DataFrame:
+    """Describe all vertices, given which of them ``is_core``, and the three least of those.
+
+    The core's bonds give way to bonds from two ``corners`` to the third, and to each core vertex
+    with a neighbour outside. No single loss separates these either.
+    """
+    core = members.where("is_core").select("id")
+    outside = materialize(members.where("NOT is_core").select("id"))
+    with small_tasks(edges):
+        leaving, entering = (lookup_end(edges, outside, end, "semi") for end in ("src", "dst"))
+        fringe = materialize(leaving.unionByName(entering))
+    needed = edge_ends(fringe).select("id").union(core.where(F.col("id").isin(corners))).distinct()
+    core, measured = materialize_measured(
+        core.join(needed.withColumn("is_needed", F.lit(True)), "id", "left").fillna(False),
+        F.count_if(~F.col("is_needed")).alias("omitted"),
+    )
+    hubs = F.array(*[F.lit(corner).cast(core.schema["id"].dataType) for corner in corners[:2]])
+    stand_in = core.where("is_needed").select("id", F.explode(hubs)).toDF("src", "dst")
+    omitted = _Omitted(measured["omitted"], *corners[:2])
+    described = materialize(_from_tour(fringe.unionByName(stand_in), omitted))
+    group = described.where(F.col("id") == omitted.anchor).select("group_id")
+    inner = core.where("NOT is_needed").crossJoin(F.broadcast(group))
+    return described.union(inner.selectExpr("id", "1L", "false", "0L", "0L", "group_id"))
+
+
+def _counted_in(tour: DataFrame, tree: DataFrame, omitted: _Omitted) -> tuple[DataFrame, DataFrame]:
+    """Add the omitted vertices to the size of their island, and of the subtrees that hold them."""
+    anchor, deputy = (tour.where(F.col("id") == one).first() for one in omitted[1:])
+
+    def more(condition: Column) -> Column:
+        is_their_island = F.col("component") == anchor.component
+        return F.when(condition & is_their_island, omitted.size).otherwise(0)
+
+    time = F.when(F.col("parent") == anchor.id, deputy.enters).otherwise(anchor.enters)
+    timed = tree.join(tour.select("id", "component", "enters", "leaves"), "id")
+    size = F.col("size") + more(time.between(F.col("enters"), F.col("leaves")))
+    return (
+        tour.withColumn("component_size", F.col("component_size") + more(F.lit(True))),
+        materialize(timed.withColumn("size", size).select(tree.columns)),
+    )
+
+
+def _from_tour(edges: DataFrame, omitted: _Omitted | None = None) -> DataFrame:
     bonds = materialize(bond_strengths(edges))
     tour = euler_tour(spanning_forest(bonds))
     placed = lookup_ends(
@@ -100,6 +168,8 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
     )
     others = materialize(placed.where("NOT (src_parent <=> dst OR dst_parent <=> src)"))
     tree = materialize(_tree_bonds(tour, others))
+    if omitted:
+        tour, tree = _counted_in(tour, tree, omitted)
 
     members = tour.join(tree.select("id", "is_bridge"), "id", "left")
     tops = follow_to_ends(members.selectExpr("id", "if(NOT is_bridge, parent, id) AS next"))
