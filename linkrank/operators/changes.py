@@ -29,11 +29,14 @@ def _by_recency() -> Column:
     return F.struct("seen_at", "change_id", "copies")
 
 
+def undated(pairs: DataFrame) -> DataFrame:
+    """Turn counted pairs into link states that no report has touched."""
+    return pairs.selectExpr("*", "timestamp(NULL) AS seen_at", "bigint(NULL) AS change_id")
+
+
 def crawl_states(edges: DataFrame) -> DataFrame:
     """Return the link states of a full crawl."""
-    return link_counts(edges).selectExpr(
-        "*", "timestamp(NULL) AS seen_at", "bigint(NULL) AS change_id"
-    )
+    return undated(link_counts(edges))
 
 
 def latest_states(states: DataFrame) -> DataFrame:

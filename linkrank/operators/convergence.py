@@ -3,19 +3,24 @@
 import math
 from itertools import islice
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.totals import or_zero, total
-from linkrank.operators.iteration import Iteration
+from linkrank.operators.iteration import Iteration, transitions
 from linkrank.operators.layout import Layout, laid_out
 from linkrank.operators.lineage import checkpoint_measured, tidy
 from linkrank.operators.ordering import top_k
 from linkrank.operators.ranking import rank_iterations
+from linkrank.operators.tiles import pays_to_tile
 from linkrank.settings import DEFAULTS, RankSettings
 
 MAX_STRIDE = 8
 MIN_TOLERANCE = 1e-14
+# A rank that travels in single precision is rounded twice, so an iteration is off by this in all.
+SINGLE_ROUNDING = 2 * 2**-24
+MAX_ROUNDING_SHARE = 0.01
 
 
 def _side_by_side(before: Iteration, after: Iteration) -> DataFrame:
@@ -35,7 +40,11 @@ def _growth_range(before: Iteration, after: Iteration) -> tuple[float, float]:
 
 
 def _run_until(
-    graph: Layout, tolerance: float, damping: float, start: DataFrame | None
+    graph: Layout,
+    tolerance: float,
+    damping: float,
+    start: DataFrame | None,
+    precision: type = np.float64,
 ) -> list[Iteration]:
     """Iterate until the total change is below ``tolerance``; return the last stride's iterations.
 
@@ -44,7 +53,8 @@ def _run_until(
     """
     if tolerance < MIN_TOLERANCE or damping >= 1:
         raise ValueError(f"convergence needs tolerance >= {MIN_TOLERANCE} and damping < 1")
-    run = rank_iterations(graph, RankSettings(damping), start, keep=MAX_STRIDE + 1)
+    routes = transitions(graph, precision=precision)
+    run = rank_iterations(graph, RankSettings(damping), start, keep=MAX_STRIDE + 1, routes=routes)
     recent = list(islice(run, 3))
     while (change := _total_change(*recent[-2:])) >= tolerance:
         stride = min(MAX_STRIDE, int(math.log(tolerance / change, damping)) + 1)
@@ -86,12 +96,16 @@ def refresh(
     """Return ``(id, rank)`` within ``max_error``, summed over all vertices, of the fixed point.
 
     All later changes add up to at most ``damping / (1 - damping)`` times the last one, so the
-    bound holds for any ``previous`` ranking, however stale. A good one saves iterations.
+    bound holds for any ``previous`` ranking, however stale. A good one saves iterations. A large
+    graph sends single precision where that takes only a sliver of the allowed error.
     """
-    tolerance = max_error * (1 - damping) / damping if damping else math.inf
+    allowed, precision = max_error * (1 - damping), np.float64
     with laid_out(edges) as graph:
+        if pays_to_tile(graph) and SINGLE_ROUNDING <= allowed * (1 - damping) * MAX_ROUNDING_SHARE:
+            allowed, precision = allowed - SINGLE_ROUNDING, np.float32
+        tolerance = allowed / damping if damping else math.inf
         start = None if previous is None else _warm_start(graph, previous)
-        return _run_until(graph, tolerance, damping, start)[-1].ranks
+        return _run_until(graph, tolerance, damping, start, precision)[-1].ranks
 
 
 @tidy

@@ -108,21 +108,23 @@ class TiledMatrix(NamedTuple):
 
     Attributes:
         out_degrees: ``id`` and its out-degree, once for all walks or once for each.
+        precision: the type of the numbers that travel; ranks and sums are always doubles.
     """
 
     tiles: Tiles
     out_degrees: DataFrame
+    precision: type = np.float64
 
 
 Transitions = Routes | TiledMatrix
 
 
-def transitions(graph: Layout, walk_count: int = 1) -> Transitions:
+def transitions(graph: Layout, walk_count: int = 1, precision: type = np.float64) -> Transitions:
     """Cache the transition matrix in the form that suits the graph, for so many walks at once."""
     if not pays_to_tile(graph):
         return transition_routes(graph)
     tiles = Tiles(Grid(graph, walk_count), with_copies(graph.edges), ["copies"])
-    return TiledMatrix(tiles, graph.vertices.select("id", "out_degree"))
+    return TiledMatrix(tiles, graph.vertices.select("id", "out_degree"), precision)
 
 
 def start_ranks(vertices: DataFrame, walks: Sequence[Walk]) -> DataFrame:
@@ -130,16 +132,19 @@ def start_ranks(vertices: DataFrame, walks: Sequence[Walk]) -> DataFrame:
     return vertices.selectExpr("id", *[f"{walk.restarted(1.0)} AS {walk.name}" for walk in walks])
 
 
-def _shared_out(ranks: np.ndarray, constants: np.ndarray) -> Values:
+def _shared_out(precision: type, ranks: np.ndarray, constants: np.ndarray) -> Values:
     """Divide ranks among the out-edges. What leaves in all is the next inbound mass."""
     degrees = constants[: -len(ranks)]
     leaving = np.where(degrees > 0, ranks, 0.0)
-    return Values(leaving / np.maximum(degrees, 1), ranks, leaving.sum(axis=1))
+    return Values((leaving / np.maximum(degrees, 1)).astype(precision), ranks, leaving.sum(axis=1))
 
 
-def _damped(dampings: list, restarts: list, inbox: Inbox, constants: np.ndarray) -> Values:
+def _damped(
+    precision: type, dampings: list, restarts: list, inbox: Inbox, constants: np.ndarray
+) -> Values:
     followed = np.c_[dampings] * inbox.folded(len(dampings))
-    return _shared_out(followed + np.c_[restarts] * constants[-len(restarts) :], constants)
+    ranks = followed + np.c_[restarts] * constants[-len(restarts) :]
+    return _shared_out(precision, ranks, constants)
 
 
 def _tiled_constants(
@@ -172,11 +177,12 @@ def _iterate_on_tiles(
     grid, names = matrix.tiles.grid, [walk.name for walk in walks]
     constants, masses = _tiled_constants(matrix, walks, preferences), summed_totals(*names)
     start = first.ranks.selectExpr("id", *[f"double({name})" for name in names])
-    state, inbound_mass = saves.save(grid.pack(start, _shared_out, constants), *masses)
+    packed = grid.pack(start, partial(_shared_out, matrix.precision), constants)
+    state, inbound_mass = saves.save(packed, *masses)
     for number in count(first.number + 1):
         leaked = {walk.name: walk.leaked(inbound_mass[walk.name]) for walk in walks}
         restarts = [walk.restarting(leaked) * walk.share for walk in walks]
-        update = partial(_damped, [walk.damping for walk in walks], restarts)
+        update = partial(_damped, matrix.precision, [walk.damping for walk in walks], restarts)
         state, inbound_mass = saves.save(matrix.tiles.step(state, update, constants), *masses)
         yield Iteration(number, grid.unpack([state], names), leaked)
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from linkrank.functions.totals import or_zero
 from linkrank.operators.iteration import (
     Iteration,
+    Transitions,
     Walk,
     after,
     iterate,
     start_ranks,
     transitions,
 )
-from linkrank.operators.layout import Layout, Routes, laid_out
+from linkrank.operators.layout import Layout, laid_out
 from linkrank.operators.lineage import checkpoint, tidy
 from linkrank.operators.ordering import top_k
 from linkrank.settings import DEFAULTS, RankSettings
@@ -35,12 +36,12 @@ def rank_iterations(
     *,
     done: int = 0,
     keep: int | None = 1,
-    routes: Routes | None = None,
+    routes: Transitions | None = None,
 ) -> Iterator[Iteration]:
     """Run ``iterate`` for the uniform walk; see ``rank`` for ``start``.
 
     Args:
-        routes: the graph's ``transition_routes``, if they are at hand.
+        routes: the graph's ``transitions``, if they are at hand.
     """
     walk = uniform_walk(graph, settings)
     if start is None:

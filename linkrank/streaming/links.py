@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import changes
 from linkrank.operators.convergence import refresh
-from linkrank.operators.graph import degrees, link_counts
+from linkrank.operators.graph import degrees, link_counts, with_copies
 from linkrank.operators.lineage import transient
+from linkrank.operators.sizing import small_tasks
 from linkrank.sources.edge_list import parse_edges
 from linkrank.sources.quarantine import screen
 from linkrank.sources.stored import VersionedTable
@@ -68,13 +69,22 @@ def _bucketed_states(states: DataFrame) -> DataFrame:
     return bucketed.orderBy("bucket", "src", "dst")
 
 
+def _bucketed_crawl(crawl: DataFrame) -> DataFrame:
+    """Return a crawl's ``_bucketed_states``; the shuffle that sorts the edges also counts them."""
+    order = ["bucket", "src", "dst"]
+    ranged = with_copies(crawl).select("*", hash_bucket("src")).repartitionByRange(*order)
+    states = changes.undated(ranged.groupBy(*order).agg(F.sum("copies").alias("copies")))
+    return states.select(*changes.LINK_STATE_COLUMNS, "bucket").sortWithinPartitions(*order)
+
+
 class GraphFollower(StreamJob):
     """Base of the jobs that apply the feed to the link states of a full ``crawl``."""
 
     def __init__(self, spark: SparkSession, output: str, crawl: DataFrame) -> None:
         super().__init__(spark, output)
         self.links = BatchTable(spark, f"{output}/links", _bucketed_states)
-        self.links.seed(_bucketed_states(changes.crawl_states(crawl)))
+        with small_tasks(crawl):
+            self.links.seed(_bucketed_crawl(crawl))
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.where(changes.is_report()).withColumn("copies", F.col("copies").cast("long"))
