@@ -29,6 +29,9 @@ def _side_by_side(before: Iteration, after: Iteration) -> DataFrame:
 
 
 def _total_change(before: Iteration, after: Iteration) -> float:
+    if before.packed and after.packed:
+        (grid, earlier), (_, later) = before.packed, after.packed
+        return grid.total([earlier, later], lambda ranks: np.abs(ranks[1] - ranks[0]).sum())
     return _side_by_side(before, after).agg(total(F.expr("abs(rank - earlier)"))).first()[0]
 
 

@@ -74,11 +74,13 @@ class Iteration:
     Attributes:
         ranks: ``id`` and one column per walk, read from a checkpoint.
         leaked: the rank that each walk lost at dead ends and got back.
+        packed: on tiles, the grid and the state that keep the ranks without their ids.
     """
 
     number: int
     ranks: DataFrame
     leaked: dict[str, float]
+    packed: tuple[Grid, DataFrame] | None = None
 
 
 def transition_routes(graph: Layout) -> Routes:
@@ -184,7 +186,7 @@ def _iterate_on_tiles(
         restarts = [walk.restarting(leaked) * walk.share for walk in walks]
         update = partial(_damped, matrix.precision, [walk.damping for walk in walks], restarts)
         state, inbound_mass = saves.save(matrix.tiles.step(state, update, constants), *masses)
-        yield Iteration(number, grid.unpack([state], names), leaked)
+        yield Iteration(number, grid.unpack([state], names), leaked, (grid, state))
 
 
 def iterate(

@@ -1,5 +1,7 @@
 """How little the rankings of large graphs shuffle and write."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -36,3 +38,11 @@ def test_a_stream_stores_the_crawl_with_one_shuffle(spark):
     seed = links._bucketed_crawl(crawl)
     assert shuffles(seed) == 1
     assert seed.collect() == links._bucketed_states(changes.crawl_states(crawl)).collect()
+
+
+def test_convergence_on_tiles_joins_no_ids(spark):
+    edges = edge_frame(spark, ODD_EDGES)
+    with tiled(block_bytes=4096), mock.patch.object(convergence, "_side_by_side") as join:
+        last = convergence.converge(edges, tolerance=1e-2, damping=0.5)
+    assert not join.called
+    assert last.number == convergence.converge(edges, tolerance=1e-2, damping=0.5).number
