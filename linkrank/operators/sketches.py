@@ -1,19 +1,22 @@
 """Estimates from mergeable sketches and samples, for questions that need no exact answer."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.totals import or_zero
-from linkrank.operators.layout import Load, laid_out
-from linkrank.operators.lineage import RollingCheckpoint, checkpoint
+from linkrank.operators.layout import Layout, Load, laid_out
+from linkrank.operators.lineage import checkpoint, tidy
 from linkrank.operators.propagation import with_self_links
+from linkrank.operators.short_sketches import ball_sizes
+from linkrank.operators.tiles import MIN_EDGES
 
 # A distinct-count sketch with 2**bits registers has a standard error of 1.04 / sqrt(2**bits).
 GRAPH_SKETCH_BITS = 14
 VERTEX_SKETCH_BITS = 9
+USUAL_SHORT_SKETCH_BYTES = 96
 
 # A key at the reporting threshold is expected this often in the sample, which puts the allowed
 # error twelve standard deviations away.
@@ -78,32 +81,37 @@ def heavy_vertices(edges: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
+def _native_ball_sizes(graph: Layout, max_hops: int, bits: int) -> Iterator[DataFrame]:
+    """Like ``ball_sizes``, with Spark's own sketches, which are longer but need no Python."""
+    target = F.col("dst").alias("id")
+    routes = graph.routes(with_self_links(graph, graph.edges.select("src", "dst")), Load.FORWARD)
+    balls = routes.links.groupBy(target).agg(F.hll_sketch_agg("src", bits).alias("ball"))
+    for hops in range(1, max_hops + 1):
+        if hops < max_hops:
+            balls = checkpoint(balls)
+        yield balls.selectExpr("id", "hll_sketch_estimate(ball) AS size")
+        balls = routes.send(balls).groupBy(target).agg(F.hll_union_agg("ball").alias("ball"))
+
+
+@tidy
 def supporter_counts(edges: DataFrame, max_hops: int = 3) -> DataFrame:
     """Return ``(id, hops, supporter_estimate)``: how many other vertices are so few links away.
 
     The vertices within h links of a target are those within h - 1 links of it or of one of its
     sources. Each vertex keeps that set as a small sketch and merges the sketches it is sent
-    (Boldi, Rosa and Vigna, "HyperANF", 2011), so no path is ever listed.
+    (Boldi, Rosa and Vigna, "HyperANF", 2011), so no path is ever listed. A large graph sends
+    ``short_sketches``, which have as many registers.
     """
     if max_hops < 1:
         raise ValueError(f"max_hops must be positive, not {max_hops}")
-    target = F.col("dst").alias("id")
     never_falling = F.max("others").over(Window.partitionBy("id").orderBy("hops"))
-    with laid_out(edges, value_bytes=2**VERTEX_SKETCH_BITS) as graph:
-        routes = graph.routes(with_self_links(graph, edges.select("src", "dst")), Load.FORWARD)
-        saves = RollingCheckpoint(keep=None)
-        sources = F.hll_sketch_agg("src", VERTEX_SKETCH_BITS).alias("ball")
-        balls = [routes.links.groupBy(target).agg(sources)]
-        for _ in range(max_hops - 1):
-            balls[-1], _ = saves.save(balls[-1])
-            merged = F.hll_union_agg("ball").alias("ball")
-            balls.append(routes.send(balls[-1]).groupBy(target).agg(merged))
-
+    is_large = edges.count() >= MIN_EDGES
+    value_bytes = USUAL_SHORT_SKETCH_BYTES if is_large else 2**VERTEX_SKETCH_BITS
+    with laid_out(edges, value_bytes=value_bytes) as graph:
+        measure = ball_sizes if is_large else _native_ball_sizes
         sizes = [
-            ball.selectExpr("id", f"{hops} AS hops", "hll_sketch_estimate(ball) - 1 AS others")
-            for hops, ball in enumerate(balls, start=1)
+            ball.selectExpr("id", f"{hops} AS hops", "size - 1 AS others")
+            for hops, ball in enumerate(measure(graph, max_hops, VERTEX_SKETCH_BITS), start=1)
         ]
         estimate = never_falling.alias("supporter_estimate")
-        counts = checkpoint(reduce(DataFrame.union, sizes).select("id", "hops", estimate))
-        saves.clear()
-        return counts
+        return checkpoint(reduce(DataFrame.union, sizes).select("id", "hops", estimate))
