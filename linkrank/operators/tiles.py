@@ -31,8 +31,9 @@ MIN_EDGES = 2_000_000
 BLOCK_BYTES = 128 * 2**20
 PART_BYTES = 16 * 2**20
 MIN_BLOCKS = 2
-# Every strip is a branch of a step's plan, so further tasks come from further blocks.
-USUAL_STRIPS = 16
+# A further block adds a message per target, and a further strip only a branch to a step's plan.
+# So tasks come from strips first, up to this many.
+USUAL_STRIPS = 32
 MIN_WIDTH = 4
 
 HEADER = "<8sqq"

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from linkrank.operators import changes, convergence, tiles
+from linkrank.operators.layout import laid_out
 from linkrank.streaming import links
 from tests import brute_force
 from tests.crawls import ODD_EDGES
@@ -46,3 +47,14 @@ def test_convergence_on_tiles_joins_no_ids(spark):
         last = convergence.converge(edges, tolerance=1e-2, damping=0.5)
     assert not join.called
     assert last.number == convergence.converge(edges, tolerance=1e-2, damping=0.5).number
+
+
+def blocks_for(edges, tasks, width):
+    with laid_out(edges) as graph, mock.patch.object(tiles, "task_count", return_value=tasks):
+        grid = tiles.Grid(graph, width)
+    assert grid.blocks * grid.strips >= tasks
+    return grid.blocks
+
+
+def test_a_hundred_tasks_send_a_target_four_messages_of_rank_and_trust(spark):
+    assert blocks_for(edge_frame(spark, ODD_EDGES), tasks=100, width=2) == 4
