@@ -1,5 +1,6 @@
 """How little the rankings of large graphs shuffle and write."""
 
+from pathlib import Path
 from unittest import mock
 
 import numpy as np
@@ -7,10 +8,11 @@ import pytest
 
 from linkrank.operators import changes, convergence, tiles
 from linkrank.operators.layout import laid_out
+from linkrank.plans import rankings
 from linkrank.streaming import links
 from tests import brute_force
 from tests.crawls import ODD_EDGES
-from tests.support import by_id, edge_frame, tiled
+from tests.support import by_id, edge_frame, shared_names, tiled
 
 
 def shuffles(rows):
@@ -58,3 +60,11 @@ def blocks_for(edges, tasks, width):
 
 def test_a_hundred_tasks_send_a_target_four_messages_of_rank_and_trust(spark):
     assert blocks_for(edge_frame(spark, ODD_EDGES), tasks=100, width=2) == 4
+
+
+def test_a_history_leaves_only_its_compressed_files(spark, small_crawl, tmp_path):
+    before = shared_names(spark)
+    stored = rankings.rank_history(spark, small_crawl, str(tmp_path / "history"))
+    assert shared_names(spark) <= before
+    assert {file.suffixes[-2] for file in Path(tmp_path).rglob("*.parquet")} == {".zstd"}
+    assert stored.select("iteration").distinct().count() == 20
