@@ -190,6 +190,7 @@ class Grid:
         members = self.by_part(graph.vertices.select(self.part_of("id").alias("part"), "id"))
         ids = F.sort_array(F.collect_list("id")).alias("ids")
         self.ids = checkpoint(members.groupBy("part").agg(ids))
+        self.block_ids = graph.cache(self.by_block(self.ids))
 
     def part_of(self, column: str) -> Column:
         """Return the part of the id in a column."""
@@ -294,7 +295,7 @@ class Tiles:
         targets = ("targets", pa.list_(to_arrow_type(grid.graph.id_type)))
         arrays = [(name, pa.binary()) for name in ("sources", "starts", "weights", "counts")]
         schema = pa.schema([PART, BLOCK, targets, *arrays])
-        rows = _cogrouped(placed, grid.by_block(grid.ids), "block", _tile_rows, schema)
+        rows = _cogrouped(placed, grid.block_ids, "block", _tile_rows, schema)
         rows = rows.repartitionById(grid.blocks, "block")
         return grid.graph.cache(rows.sortWithinPartitions("block"))
 

@@ -68,3 +68,11 @@ def test_a_history_leaves_only_its_compressed_files(spark, small_crawl, tmp_path
     assert shared_names(spark) <= before
     assert {file.suffixes[-2] for file in Path(tmp_path).rglob("*.parquet")} == {".zstd"}
     assert stored.select("iteration").distinct().count() == 20
+
+
+def test_a_start_shuffles_the_ids_once_for_all_strips(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "PART_BYTES", 32)
+    spy = mock.patch.object(tiles.Grid, "by_block", autospec=True, side_effect=tiles.Grid.by_block)
+    with laid_out(edge_frame(spark, ODD_EDGES)) as graph, spy as by_block:
+        assert tiles.Tiles(tiles.Grid(graph), graph.edges).grid.strips > 1
+    assert by_block.call_count == 1
