@@ -67,6 +67,16 @@ def live_edges(states: DataFrame) -> DataFrame:
     return states.where("copies > 0").select("src", "dst", "copies")
 
 
+def edges_after(crawl: DataFrame, reports: DataFrame) -> DataFrame:
+    """Return the ``live_edges`` of a crawl after the reports, for one shuffle of the crawl.
+
+    Most pairs are never reported on, and take no part in the sorting.
+    """
+    reported = latest_states(reports).selectExpr("src", "dst", "copies AS reported")
+    both = link_counts(crawl).join(reported.hint("shuffle_hash"), ["src", "dst"], "full")
+    return live_edges(both.withColumn("copies", F.coalesce("reported", "copies")))
+
+
 def report_weeks(reports: DataFrame) -> Iterator[date]:
     """Return the Mondays of the UTC weeks in which something was seen, in order."""
     weeks = reports.select(utc_week(F.col("seen_at")).alias("monday")).distinct()

@@ -10,9 +10,10 @@ from linkrank.errors import StoredStateError
 from linkrank.operators import changes, graph, steps
 from linkrank.operators.convergence import refresh
 from linkrank.operators.encoding import encode_edges, number_vertices
-from linkrank.operators.lineage import materialized, transient
+from linkrank.operators.lineage import Scratch, materialized, transient
 from linkrank.operators.periods import link_periods, links_at
 from linkrank.operators.ranking import rank
+from linkrank.operators.sizing import small_tasks
 from linkrank.operators.standings import change_log
 from linkrank.plans import text_jobs
 from linkrank.plans.stored_graph import StoredGraph
@@ -135,8 +136,10 @@ def refresh_ranks_after_changes(
 ) -> DataFrame:
     """Store the ranks of the changed graph, to within 0.001, starting from the published ones."""
     reports = read_table(spark, data_dir, "link_changes").where(changes.is_report())
-    states = changes.apply_reports(changes.crawl_states(crawl_edges(spark, data_dir)), reports)
-    with materialized(changes.live_edges(states)) as edges:
+    crawl = crawl_edges(spark, data_dir)
+    with Scratch() as scratch:
+        with small_tasks(crawl):
+            edges = scratch.keep(changes.edges_after(crawl, reports))
         ranks = refresh(edges, published_ranks(spark, data_dir))
     return write_table(ranks, output or fresh_folder(spark, "refreshed"))
 

@@ -9,10 +9,11 @@ import pytest
 from linkrank.operators import changes, convergence, tiles
 from linkrank.operators.layout import laid_out
 from linkrank.plans import rankings
+from linkrank.sources.tables import crawl_edges, read_table
 from linkrank.streaming import links
 from tests import brute_force
 from tests.crawls import ODD_EDGES
-from tests.support import by_id, edge_frame, shared_names, tiled
+from tests.support import by_id, edge_frame, rows_of, shared_names, tiled
 
 
 def shuffles(rows):
@@ -76,3 +77,12 @@ def test_a_start_shuffles_the_ids_once_for_all_strips(spark, monkeypatch):
     with laid_out(edge_frame(spark, ODD_EDGES)) as graph, spy as by_block:
         assert tiles.Tiles(tiles.Grid(graph), graph.edges).grid.strips > 1
     assert by_block.call_count == 1
+
+
+def test_reports_are_applied_with_one_shuffle_of_each_side(spark, odd_crawl):
+    crawl = crawl_edges(spark, odd_crawl)
+    reports = read_table(spark, odd_crawl, "link_changes").where(changes.is_report())
+    edges = changes.edges_after(crawl, reports)
+    assert shuffles(edges) == 2
+    states = changes.apply_reports(changes.crawl_states(crawl), reports)
+    assert rows_of(edges) == rows_of(changes.live_edges(states))
