@@ -153,7 +153,8 @@ def _audit(due: float, listed: float, pushes: pa.Table) -> pa.Table:
     rows, traces = pc.list_parent_indices(sources).to_numpy(), traced.indices.to_numpy()
     amounts = pushes["amount"].to_numpy().astype(np.float64)
     handed_on = amounts[rows] * weights.flatten().to_numpy()
-    started, pushed = (amounts * pushes[name].to_numpy() for name in ("is_start", "is_first"))
+    pushed = amounts * pushes["is_first"].to_numpy()
+    started = pushed * pushes["is_start"].to_numpy()
 
     pairs = np.r_[traces, traces[rows]].astype(np.int64) << 32 | ids.indices.to_numpy()
     pairs, entries = np.unique(pairs, return_inverse=True)
