@@ -95,16 +95,22 @@ def refresh(
     previous: DataFrame | None,
     max_error: float = 1e-3,
     damping: float = DEFAULTS.damping,
+    *,
+    may_round: bool = False,
 ) -> DataFrame:
     """Return ``(id, rank)`` within ``max_error``, summed over all vertices, of the fixed point.
 
     All later changes add up to at most ``damping / (1 - damping)`` times the last one, so the
-    bound holds for any ``previous`` ranking, however stale. A good one saves iterations. A large
-    graph sends single precision where that takes only a sliver of the allowed error.
+    bound holds for any ``previous`` ranking, however stale. A good one saves iterations.
+
+    Args:
+        may_round: lets a large graph send single precision, which halves an iteration's bytes,
+            where that takes only a sliver of the allowed error.
     """
     allowed, precision = max_error * (1 - damping), np.float64
+    has_room = SINGLE_ROUNDING <= allowed * (1 - damping) * MAX_ROUNDING_SHARE
     with laid_out(edges) as graph:
-        if pays_to_tile(graph) and SINGLE_ROUNDING <= allowed * (1 - damping) * MAX_ROUNDING_SHARE:
+        if may_round and has_room and pays_to_tile(graph):
             allowed, precision = allowed - SINGLE_ROUNDING, np.float32
         tolerance = allowed / damping if damping else math.inf
         start = None if previous is None else _warm_start(graph, previous)

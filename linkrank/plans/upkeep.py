@@ -140,7 +140,7 @@ def refresh_ranks_after_changes(
     with Scratch() as scratch:
         with small_tasks(crawl):
             edges = scratch.keep(changes.edges_after(crawl, reports))
-        ranks = refresh(edges, published_ranks(spark, data_dir))
+        ranks = refresh(edges, published_ranks(spark, data_dir), may_round=True)
     return write_table(ranks, output or fresh_folder(spark, "refreshed"))
 
 

@@ -147,7 +147,8 @@ class LiveRanks(GraphFollower):
         previous = self.ranks.read() if self.ranks.exists() else None
         if previous is None or not differences.isEmpty():
             with transient():
-                self.ranks.replace(refresh(self.edges.unmerged(batch_id), previous, self.max_error))
+                edges = self.edges.unmerged(batch_id)
+                self.ranks.replace(refresh(edges, previous, self.max_error, may_round=True))
 
     def read(self) -> DataFrame:
         return self.ranks.read()

@@ -22,7 +22,7 @@ def shuffles(rows):
 
 @pytest.mark.parametrize(("max_error", "precision"), [(1e-3, np.float32), (1e-6, np.float64)])
 def test_a_refresh_sends_single_precision_if_its_bound_allows(spark, max_error, precision):
-    sent, step = set(), tiles.Tiles.step
+    edges, sent, step = edge_frame(spark, ODD_EDGES), set(), tiles.Tiles.step
 
     def noting(self, state, *arguments):
         sent.add(tiles._to_matrix(state.toArrow()["sent"][0]).dtype.type)
@@ -30,7 +30,7 @@ def test_a_refresh_sends_single_precision_if_its_bound_allows(spark, max_error,
 
     with tiled(block_bytes=4096) as spy:
         spy.side_effect = noting
-        ranks = by_id(convergence.refresh(edge_frame(spark, ODD_EDGES), None, max_error, 0.2))
+        ranks = by_id(convergence.refresh(edges, None, max_error, 0.2, may_round=True))
     true = brute_force.ranks(ODD_EDGES, 40, 0.2)
     assert sent == {precision}
     assert sum(abs(ranks[page] - true[page]) for page in true) <= max_error
