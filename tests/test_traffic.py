@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from linkrank.operators import changes, convergence, tiles
+from linkrank.operators.graph import reverse
 from linkrank.operators.layout import laid_out
 from linkrank.plans import rankings
 from linkrank.sources.tables import crawl_edges, read_table
@@ -86,3 +87,7 @@ def test_reports_are_applied_with_one_shuffle_of_each_side(spark, odd_crawl):
     assert shuffles(edges) == 2
     states = changes.apply_reports(changes.crawl_states(crawl), reports)
     assert rows_of(edges) == rows_of(changes.live_edges(states))
+
+
+def test_sixty_tasks_add_no_block_to_the_reversed_graph(spark):
+    assert blocks_for(reverse(edge_frame(spark, ODD_EDGES)), tasks=60, width=1) == tiles.MIN_BLOCKS
