@@ -91,3 +91,7 @@ def test_reports_are_applied_with_one_shuffle_of_each_side(spark, odd_crawl):
 
 def test_sixty_tasks_add_no_block_to_the_reversed_graph(spark):
     assert blocks_for(reverse(edge_frame(spark, ODD_EDGES)), tasks=60, width=1) == tiles.MIN_BLOCKS
+
+
+def test_a_hundred_tasks_send_a_target_four_messages_of_rank(spark):
+    assert blocks_for(edge_frame(spark, ODD_EDGES), tasks=100, width=1) == 4
