@@ -50,10 +50,14 @@ class Load(Enum):
     TWO_WAY = "out_rows + in_rows"
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """Choose how many tasks share the rows: all cores if that pays, and whole waves beyond."""
+def task_count(spark: SparkSession, rows: int, density: int = 1) -> int:
+    """Choose how many tasks share the rows: all cores if that pays, and whole waves beyond.
+
+    Args:
+        density: how many of these rows take the room of an ordinary one.
+    """
     cores = spark.sparkContext.defaultParallelism
-    whole_waves = cores * math.ceil(rows / TARGET_TASK_ROWS / cores)
+    whole_waves = cores * math.ceil(rows / density / TARGET_TASK_ROWS / cores)
     ceiling = max(MAX_TASKS, shuffle_partitions(spark))
     return max(2, min(math.ceil(rows / MIN_TASK_ROWS), whole_waves, ceiling))
 

@@ -3,8 +3,9 @@
 A step over ``layout.Routes`` shuffles an id with every value, and a row per target from every task.
 Here ids are turned into places once. The vertices are hashed into *parts*, which form a grid of
 *blocks* and *strips*; a tile holds the links from one block to one strip. A block's values are
-shuffled once and read by each of its tiles, so a target gets one number per block, however many
-tasks share the links.
+shuffled once, so a target gets one number per block, however many tasks share the links. Every
+tile is packed by a task of its own. It is then so small that a step takes a whole *band* of strips
+in one task per block, which reads the block's values once for all of them.
 
 A *state* has one row per part. Its matrices have a row for each value and a column for each vertex.
 """
@@ -12,7 +13,8 @@ A *state* has one row per part. Its matrices have a row for each value and a col
 import math
 import struct
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from linkrank.functions.totals import total
 from linkrank.operators.layout import TARGET_TASK_ROWS, Layout, Load, task_count
-from linkrank.operators.lineage import checkpoint, checkpoint_measured, transient
+from linkrank.operators.lineage import cached_scan, checkpoint, checkpoint_measured, transient
 
 # With fewer edges than this, starting Python in every step costs more than packing saves.
 MIN_EDGES = 2_000_000
@@ -35,6 +37,10 @@ MIN_BLOCKS = 2
 # So tasks come from strips first, up to this many.
 USUAL_STRIPS = 32
 MIN_WIDTH = 4
+# A packed link takes about five bytes, so this many tiles weigh as much as a full block.
+BAND_TILES = 6
+# How many bytes of links a task gathers before it sorts them into bundles.
+SORTING_BYTES = 32 * 2**20
 
 HEADER = "<8sqq"
 HEADER_BYTES = struct.calcsize(HEADER)
@@ -43,6 +49,7 @@ STATE = pa.schema(
     [PART, ("sent", pa.binary()), ("kept", pa.binary()), ("totals", pa.list_(pa.float64()))]
 )
 MESSAGES = pa.schema([PART, BLOCK, ("values", pa.binary())])
+BUNDLES = pa.schema([BLOCK, ("strip", pa.int32()), ("links", pa.binary())])
 
 
 class Values(NamedTuple):
@@ -150,8 +157,42 @@ def _state_row(part: pa.Table, update: Callable, arrived: Inbox | np.ndarray) ->
     return [part["part"], [_to_bytes(sent)], [_to_bytes(kept)], [list(map(float, totals))]]
 
 
-def _tile_rows(links: pa.Table, parts: pa.Table) -> Iterator[list]:
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= SORTING_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _compressed(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _bundles(strips: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sort links by their ``tile``, a bounded number at a time, into a compressed row for each."""
+    for links in _gathered(batches):
+        keys = [narrowed(links[name].to_numpy()) for name in ("src_part", "dst_part", "tile")]
+        links = links.take(np.lexsort(keys))
+        starts = _run_starts(links["tile"].to_numpy())
+        blocks, strip = np.divmod(links["tile"].to_numpy()[starts], strips)
+        links, runs = links.drop_columns("tile"), pairwise([*starts, len(links)])
+        cells = [_compressed(links[start:end]) for start, end in runs]
+        yield pa.record_batch([blocks, strip, cells], schema=BUNDLES)
+
+
+def _tile_rows(bundles: pa.Table, parts: pa.Table) -> Iterator[list]:
     """Pack a tile into a row per part of targets, merging repeats and dropping cancelled pairs."""
+    streams = (pa.ipc.open_stream(cell.as_buffer()) for cell in bundles["links"])
+    links = pa.concat_tables(stream.read_all() for stream in streams)
     src_parts, dst_parts = links["src_part"].to_numpy(), links["dst_part"].to_numpy()
     columns = [links[name].to_numpy() for name in links.column_names if name.startswith("weight")]
     sources, block_size = np.full(len(links), -1, np.int32), 0
@@ -174,7 +215,7 @@ def _tile_rows(links: pa.Table, parts: pa.Table) -> Iterator[list]:
             counts = np.add.reduceat(weights[0], starts)
             named = pa.ListArray.from_arrays([0, len(starts)], ids.dictionary.take(targets[starts]))
             packed = ([_to_bytes(narrowed(one))] for one in (origins, starts, weights, counts))
-            yield [[part], links["block"][:1], named, *packed]
+            yield [[part], bundles["block"][:1], named, *packed]
 
 
 class Grid:
@@ -187,6 +228,9 @@ class Grid:
         self.blocks = math.ceil(max(MIN_BLOCKS, size / BLOCK_BYTES, tasks / USUAL_STRIPS))
         for_hubs = graph.heaviest[Load.TWO_WAY] / TARGET_TASK_ROWS
         self.strips = math.ceil(max(max(tasks, size / PART_BYTES) / self.blocks, for_hubs))
+        # The messages of a wide state outweigh the links, so its bands hold fewer tiles.
+        step_tasks = task_count(graph.edges.sparkSession, rows, max(BAND_TILES // width, 1))
+        self.bands = math.ceil(max(step_tasks, size / PART_BYTES) / self.blocks)
         members = self.by_part(graph.vertices.select(self.part_of("id").alias("part"), "id"))
         ids = F.sort_array(F.collect_list("id")).alias("ids")
         self.ids = checkpoint(members.groupBy("part").agg(ids))
@@ -280,23 +324,40 @@ class Tiles:
         self.grid = grid
         ends = [F.col(end).cast(grid.graph.id_type) for end in ("src", "dst")]
         numbers = [f"bigint(coalesce({one}, 0)) AS weight_{at}" for at, one in enumerate(weights)]
-        links = links.select(*ends, *map(F.expr, numbers))
-        strips = [self._packed_strip(links, strip) for strip in range(grid.strips)]
-        self._strips = [strip.drop("targets", "counts") for strip in strips]
-        arrivals = [strip.select("part", "block", "targets", "counts") for strip in strips]
-        self._inboxes = self._resolved(reduce(DataFrame.union, arrivals))
+        bundled = self._bundled(links.select(*ends, *map(F.expr, numbers)))
+        try:
+            bundles = cached_scan(bundled)
+            # The strips start together, and on different executors each would fill the cache.
+            bundles.count()
+            bands = [self._packed_band(bundles, band) for band in range(grid.bands)]
+            self._bands = [band.drop("targets", "counts") for band in bands]
+            arrivals = [band.select("part", "block", "targets", "counts") for band in bands]
+            self._inboxes = self._resolved(reduce(DataFrame.union, arrivals))
+            # This fills every cache, so that the bundles can go.
+            self._inboxes.count()
+        finally:
+            bundled.unpersist()
+
+    def _bundled(self, links: DataFrame) -> DataFrame:
+        """Read the links once, into bundles from which every strip picks its own."""
+        grid = self.grid
+        links = links.withColumns({f"{end}_part": grid.part_of(end) for end in ("src", "dst")})
+        block, strip = F.floor(F.col("src_part") / grid.strips), F.col("dst_part") % grid.strips
+        placed = links.withColumn("tile", (block * grid.strips + strip).cast("int"))
+        return placed.mapInArrow(partial(_bundles, grid.strips), from_arrow_schema(BUNDLES))
 
-    def _packed_strip(self, links: DataFrame, strip: int) -> DataFrame:
+    def _packed_strip(self, bundles: DataFrame, strip: int) -> DataFrame:
         grid = self.grid
-        parts = {f"{end}_part": grid.part_of(end) for end in ("src", "dst")}
-        block = F.floor(parts["src_part"] / grid.strips).cast("int").alias("block")
-        links = links.where(parts["dst_part"] % grid.strips == strip).select(block, "*")
-        placed = links.repartitionById(grid.blocks, "block").withColumns(parts)
+        placed = bundles.where(F.col("strip") == strip).repartitionById(grid.blocks, "block")
         targets = ("targets", pa.list_(to_arrow_type(grid.graph.id_type)))
         arrays = [(name, pa.binary()) for name in ("sources", "starts", "weights", "counts")]
         schema = pa.schema([PART, BLOCK, targets, *arrays])
-        rows = _cogrouped(placed, grid.block_ids, "block", _tile_rows, schema)
-        rows = rows.repartitionById(grid.blocks, "block")
+        return _cogrouped(placed, grid.block_ids, "block", _tile_rows, schema)
+
+    def _packed_band(self, bundles: DataFrame, band: int) -> DataFrame:
+        grid = self.grid
+        strips = [self._packed_strip(bundles, at) for at in range(band, grid.strips, grid.bands)]
+        rows = reduce(DataFrame.union, strips).repartitionById(grid.blocks, "block")
         return grid.graph.cache(rows.sortWithinPartitions("block"))
 
     def _resolved(self, arrivals: DataFrame) -> DataFrame:
@@ -325,15 +386,15 @@ class Tiles:
             carry: makes a message of the sources' values, link by link, like ``weighted_sums``.
         """
 
-        def send(tile: pa.Table, block: pa.Table) -> Iterator[list]:
-            arrays = [map(_to_matrix, tile[name]) for name in ("sources", "weights", "starts")]
+        def send(band: pa.Table, block: pa.Table) -> Iterator[list]:
+            arrays = [map(_to_matrix, band[name]) for name in ("sources", "weights", "starts")]
             rows = [([], *links) for links in zip(*arrays)]
             for index, pieces in enumerate(zip(*_matrices(block, "sent", "part"))):
                 values = np.concatenate(pieces)
                 for message, (sources,), weights, (starts,) in rows:
                     weight = weights[index % len(weights)]
                     message.append(carry(values.take(sources), weight, starts))
-            yield [tile["part"], tile["block"], [_to_bytes(np.stack(row[0])) for row in rows]]
+            yield [band["part"], band["block"], [_to_bytes(np.stack(row[0])) for row in rows]]
 
         def receive(part: pa.Table, messages: pa.Table) -> Iterator[list]:
             lists = [part[name][0].values for name in ("places", "counts")]
@@ -342,6 +403,6 @@ class Tiles:
             yield _state_row(part, update, Inbox(part["size"][0].as_py(), places, counts, values))
 
         blocks = self.grid.by_block(state.select("part", "sent"))
-        sent = [_cogrouped(strip, blocks, "block", send, MESSAGES) for strip in self._strips]
+        sent = [_cogrouped(band, blocks, "block", send, MESSAGES) for band in self._bands]
         messages = self.grid.by_part(reduce(DataFrame.union, sent))
         return _cogrouped(_beside(self._inboxes, own), messages, "part", receive, STATE)

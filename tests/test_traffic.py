@@ -4,9 +4,11 @@ from pathlib import Path
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from linkrank.operators import changes, convergence, tiles
+from linkrank import RankSettings, rank
+from linkrank.operators import changes, convergence, layout, tiles
 from linkrank.operators.graph import reverse
 from linkrank.operators.layout import laid_out
 from linkrank.plans import rankings
@@ -95,3 +97,55 @@ def test_sixty_tasks_add_no_block_to_the_reversed_graph(spark):
 
 def test_a_hundred_tasks_send_a_target_four_messages_of_rank(spark):
     assert blocks_for(edge_frame(spark, ODD_EDGES), tasks=100, width=1) == 4
+
+
+def test_the_links_are_read_once_for_all_strips(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "PART_BYTES", 64)
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    with laid_out(reverse(edge_frame(spark, ODD_EDGES))) as graph:
+        links = graph.edges.mapInArrow(counting, graph.edges.schema)
+        grid = tiles.Grid(graph)
+        ones = grid.pack(graph.vertices.selectExpr("id", "1D"), tiles.Values)
+        state = tiles.Tiles(grid, links).step(ones, lambda inbox: (None, inbox.folded(1), ()))
+        arrived = by_id(grid.unpack([state], ["arrived"]), "arrived")
+    assert grid.strips > 1
+    assert read.value == len(ODD_EDGES)
+    assert arrived == by_id(graph.vertices, "in_degree")
+
+
+def test_bundles_hold_every_link_of_their_tile(monkeypatch):
+    monkeypatch.setattr(tiles, "SORTING_BYTES", 1000)
+    ids = np.arange(100)
+    links = pa.table({"src": ids, "src_part": ids % 4, "dst_part": ids % 5, "tile": ids % 6})
+    bundles, found = pa.Table.from_batches(tiles._bundles(3, links.to_batches(7))), []
+    for bundle in bundles.to_pylist():
+        sources = pa.ipc.open_stream(bundle["links"]).read_all()["src"].to_pylist()
+        found += [(src, bundle["block"], bundle["strip"]) for src in sources]
+    assert len(bundles) == 3 * 6
+    assert sorted(found) == [(src, *divmod(src % 6, 3)) for src in range(100)]
+
+
+def scattered_edges(spark, monkeypatch, tasks):
+    """Return edges with a popular target, and make them fill at least so many tasks."""
+    edges = [(page % 97, page * page % 89 if page % 3 else 0) for page in range(1200)]
+    tasks = max(tasks, 2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(layout, "MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(layout, "TARGET_TASK_ROWS", len(edges) / tasks)
+    return edges
+
+
+def test_a_step_reads_a_block_once_for_several_strips(spark, monkeypatch):
+    edges = scattered_edges(spark, monkeypatch, tasks=12)
+    with tiled(block_bytes=4096) as step:
+        with mock.patch.object(tiles, "_cogrouped", side_effect=tiles._cogrouped) as paired:
+            reach = by_id(rank(reverse(edge_frame(spark, edges)), RankSettings(iterations=1)))
+    readers = sum(call.args[-1] is tiles.MESSAGES for call in paired.call_args_list)
+    assert 0 < readers < step.call_args.args[0].grid.strips
+    turned = [(dst, src) for src, dst in edges]
+    assert reach == pytest.approx(brute_force.ranks(turned, 1), abs=1e-12)
