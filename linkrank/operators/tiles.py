@@ -5,7 +5,8 @@ Here ids are turned into places once. The vertices are hashed into *parts*, whic
 *blocks* and *strips*; a tile holds the links from one block to one strip. A block's values are
 shuffled once, so a target gets one number per block, however many tasks share the links. Every
 tile is packed by a task of its own. It is then so small that a step takes a whole *band* of strips
-in one task per block, which reads the block's values once for all of them.
+in one task per block, which reads the block's values once for all of them. The links to a hot
+target are dealt over several strips, and it gets a number from each of those tiles.
 
 A *state* has one row per part. Its matrices have a row for each value and a column for each vertex.
 """
@@ -33,8 +34,8 @@ MIN_EDGES = 2_000_000
 BLOCK_BYTES = 128 * 2**20
 PART_BYTES = 16 * 2**20
 MIN_BLOCKS = 2
-# A further block adds a message per target, and a further strip only a branch to a step's plan.
-# So tasks come from strips first, up to this many.
+# A further block adds a message per target, and a further band only a branch to a step's plan.
+# So a step's tasks come from bands of strips first, up to this many.
 USUAL_STRIPS = 32
 MIN_WIDTH = 4
 # A packed link takes about five bytes, so this many tiles weigh as much as a full block.
@@ -44,12 +45,12 @@ SORTING_BYTES = 32 * 2**20
 
 HEADER = "<8sqq"
 HEADER_BYTES = struct.calcsize(HEADER)
-PART, BLOCK = ("part", pa.int32()), ("block", pa.int32())
+PART, BLOCK, TILE = ("part", pa.int32()), ("block", pa.int32()), ("tile", pa.int32())
 STATE = pa.schema(
     [PART, ("sent", pa.binary()), ("kept", pa.binary()), ("totals", pa.list_(pa.float64()))]
 )
-MESSAGES = pa.schema([PART, BLOCK, ("values", pa.binary())])
-BUNDLES = pa.schema([BLOCK, ("strip", pa.int32()), ("links", pa.binary())])
+MESSAGES = pa.schema([PART, TILE, ("values", pa.binary())])
+BUNDLES = pa.schema([TILE, BLOCK, ("strip", pa.int32()), ("links", pa.binary())])
 
 
 class Values(NamedTuple):
@@ -61,11 +62,11 @@ class Values(NamedTuple):
 
 
 class Inbox(NamedTuple):
-    """What a part of ``size`` vertices has received, with an entry per block in each list.
+    """What a part of ``size`` vertices has received, with an entry per tile in each list.
 
     Attributes:
-        places: the vertices that the block links to.
-        counts: how many edges lead from the block to each of them.
+        places: the vertices that the tile links to.
+        counts: how many edges of the tile lead to each of them.
     """
 
     size: int
@@ -183,10 +184,10 @@ def _bundles(strips: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         keys = [narrowed(links[name].to_numpy()) for name in ("src_part", "dst_part", "tile")]
         links = links.take(np.lexsort(keys))
         starts = _run_starts(links["tile"].to_numpy())
-        blocks, strip = np.divmod(links["tile"].to_numpy()[starts], strips)
+        tiles = links["tile"].to_numpy()[starts]
         links, runs = links.drop_columns("tile"), pairwise([*starts, len(links)])
         cells = [_compressed(links[start:end]) for start, end in runs]
-        yield pa.record_batch([blocks, strip, cells], schema=BUNDLES)
+        yield pa.record_batch([tiles, *np.divmod(tiles, strips), cells], schema=BUNDLES)
 
 
 def _tile_rows(bundles: pa.Table, parts: pa.Table) -> Iterator[list]:
@@ -215,7 +216,7 @@ def _tile_rows(bundles: pa.Table, parts: pa.Table) -> Iterator[list]:
             counts = np.add.reduceat(weights[0], starts)
             named = pa.ListArray.from_arrays([0, len(starts)], ids.dictionary.take(targets[starts]))
             packed = ([_to_bytes(narrowed(one))] for one in (origins, starts, weights, counts))
-            yield [[part], bundles["block"][:1], named, *packed]
+            yield [[part], bundles["block"][:1], bundles["tile"][:1], named, *packed]
 
 
 class Grid:
@@ -224,12 +225,12 @@ class Grid:
     def __init__(self, graph: Layout, width: int = 1, links_per_edge: int = 1) -> None:
         rows = graph.vertex_count + graph.edge_rows * links_per_edge
         tasks, size = task_count(graph.edges.sparkSession, rows), 8 * width * graph.vertex_count
+        # The messages of a wide state outweigh the links, so its bands hold fewer tiles.
+        step_tasks = task_count(graph.edges.sparkSession, rows, max(BAND_TILES // width, 1))
         self.graph = graph
-        self.blocks = math.ceil(max(MIN_BLOCKS, size / BLOCK_BYTES, tasks / USUAL_STRIPS))
+        self.blocks = math.ceil(max(MIN_BLOCKS, size / BLOCK_BYTES, step_tasks / USUAL_STRIPS))
         for_hubs = graph.heaviest[Load.TWO_WAY] / TARGET_TASK_ROWS
         self.strips = math.ceil(max(max(tasks, size / PART_BYTES) / self.blocks, for_hubs))
-        # The messages of a wide state outweigh the links, so its bands hold fewer tiles.
-        step_tasks = task_count(graph.edges.sparkSession, rows, max(BAND_TILES // width, 1))
         self.bands = math.ceil(max(step_tasks, size / PART_BYTES) / self.blocks)
         members = self.by_part(graph.vertices.select(self.part_of("id").alias("part"), "id"))
         ids = F.sort_array(F.collect_list("id")).alias("ids")
@@ -331,7 +332,7 @@ class Tiles:
             bundles.count()
             bands = [self._packed_band(bundles, band) for band in range(grid.bands)]
             self._bands = [band.drop("targets", "counts") for band in bands]
-            arrivals = [band.select("part", "block", "targets", "counts") for band in bands]
+            arrivals = [band.select("part", "tile", "targets", "counts") for band in bands]
             self._inboxes = self._resolved(reduce(DataFrame.union, arrivals))
             # This fills every cache, so that the bundles can go.
             self._inboxes.count()
@@ -342,7 +343,10 @@ class Tiles:
         """Read the links once, into bundles from which every strip picks its own."""
         grid = self.grid
         links = links.withColumns({f"{end}_part": grid.part_of(end) for end in ("src", "dst")})
-        block, strip = F.floor(F.col("src_part") / grid.strips), F.col("dst_part") % grid.strips
+        # Dealing by source keeps the rows of a pair together, so that they still merge or cancel.
+        shift = F.pmod(F.hash("src"), grid.graph.hot_vertices(Load.TWO_WAY).slice_count("dst"))
+        block = F.floor(F.col("src_part") / grid.strips)
+        strip = (F.col("dst_part") + shift) % grid.strips
         placed = links.withColumn("tile", (block * grid.strips + strip).cast("int"))
         return placed.mapInArrow(partial(_bundles, grid.strips), from_arrow_schema(BUNDLES))
 
@@ -351,7 +355,7 @@ class Tiles:
         placed = bundles.where(F.col("strip") == strip).repartitionById(grid.blocks, "block")
         targets = ("targets", pa.list_(to_arrow_type(grid.graph.id_type)))
         arrays = [(name, pa.binary()) for name in ("sources", "starts", "weights", "counts")]
-        schema = pa.schema([PART, BLOCK, targets, *arrays])
+        schema = pa.schema([PART, BLOCK, TILE, targets, *arrays])
         return _cogrouped(placed, grid.block_ids, "block", _tile_rows, schema)
 
     def _packed_band(self, bundles: DataFrame, band: int) -> DataFrame:
@@ -361,10 +365,10 @@ class Tiles:
         return grid.graph.cache(rows.sortWithinPartitions("block"))
 
     def _resolved(self, arrivals: DataFrame) -> DataFrame:
-        """Cache with each part which of its vertices the entries of a block's message are for."""
+        """Cache with each part which of its vertices the entries of a tile's message are for."""
 
         def resolved(part: pa.Table, heard: pa.Table) -> Iterator[list]:
-            heard, ids = heard.sort_by("block"), part["ids"][0]
+            heard, ids = heard.sort_by("tile"), part["ids"][0]
             places = [_to_bytes(_places(targets.values, ids)) for targets in heard["targets"]]
             yield [part["part"], [len(ids)], [places], [heard["counts"].to_pylist()]]
 
@@ -394,12 +398,12 @@ class Tiles:
                 for message, (sources,), weights, (starts,) in rows:
                     weight = weights[index % len(weights)]
                     message.append(carry(values.take(sources), weight, starts))
-            yield [band["part"], band["block"], [_to_bytes(np.stack(row[0])) for row in rows]]
+            yield [band["part"], band["tile"], [_to_bytes(np.stack(row[0])) for row in rows]]
 
         def receive(part: pa.Table, messages: pa.Table) -> Iterator[list]:
             lists = [part[name][0].values for name in ("places", "counts")]
             places, counts = ([_to_matrix(cell)[0] for cell in cells] for cells in lists)
-            values = _matrices(messages, "values", "block")
+            values = _matrices(messages, "values", "tile")
             yield _state_row(part, update, Inbox(part["size"][0].as_py(), places, counts, values))
 
         blocks = self.grid.by_block(state.select("part", "sent"))

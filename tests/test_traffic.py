@@ -1,5 +1,6 @@
 """How little the rankings of large graphs shuffle and write."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 
@@ -8,15 +9,17 @@ import pyarrow as pa
 import pytest
 
 from linkrank import RankSettings, rank
-from linkrank.operators import changes, convergence, layout, tiles
+from linkrank.operators import changes, convergence, layout, skew, tiles
 from linkrank.operators.graph import reverse
+from linkrank.operators.iteration import after
 from linkrank.operators.layout import laid_out
+from linkrank.operators.ranking import rank_iterations
 from linkrank.plans import rankings
 from linkrank.sources.tables import crawl_edges, read_table
 from linkrank.streaming import links
 from tests import brute_force
 from tests.crawls import ODD_EDGES
-from tests.support import by_id, edge_frame, rows_of, shared_names, tiled
+from tests.support import by_id, edge_frame, frame, rows_of, shared_names, tiled
 
 
 def shuffles(rows):
@@ -149,3 +152,27 @@ def test_a_step_reads_a_block_once_for_several_strips(spark, monkeypatch):
     assert 0 < readers < step.call_args.args[0].grid.strips
     turned = [(dst, src) for src, dst in edges]
     assert reach == pytest.approx(brute_force.ranks(turned, 1), abs=1e-12)
+
+
+def test_six_times_the_links_send_a_target_no_more_messages(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    with laid_out(edge_frame(spark, ODD_EDGES)) as graph:
+        small, large = (
+            tiles.Grid(replace(graph, vertex_count=5_500_000 * times, edge_rows=60_000_000 * times))
+            for times in (1, 6)
+        )
+    assert large.blocks == small.blocks
+    assert large.blocks * large.strips * layout.TARGET_TASK_ROWS >= large.graph.edge_rows
+
+
+def test_the_links_to_a_hot_target_are_shared_among_strips(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 4)
+    edges = scattered_edges(spark, monkeypatch, tasks=8)
+    rows = [(*edge, 1) for edge in edges] + [(999, 0, 2), (999, 0, -2)]
+    with tiled(block_bytes=4096) as step:
+        with laid_out(frame(spark, rows, "src long, dst long, copies long")) as graph:
+            ranks = by_id(after(2, rank_iterations(graph, RankSettings())))
+            packed = step.call_args.args[0]
+            senders = packed._inboxes.selectExpr("max(size(places))").first()[0]
+    assert senders > packed.grid.blocks
+    assert ranks == pytest.approx(brute_force.ranks(edges, 2), abs=1e-12)
